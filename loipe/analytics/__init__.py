@@ -1,0 +1 @@
+"""The figures behind dashboards and reports: standings, careers, races and split times."""

@@ -1,0 +1,212 @@
+"""Athletes over time: careers, streaks, form, names, cohorts, shooting and home advantage."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from loipe.codes import INDIVIDUAL_DISCIPLINES
+from loipe.functions.instants import MICROS_PER_DAY, utc_date
+from loipe.functions.names import plain_name
+from loipe.functions.points import WORLD_CUP, cup_points
+from loipe.functions.seasons import season_year
+from loipe.functions.text import is_present, present, whole
+from loipe.operators.groups import Groups
+from loipe.operators.joins import lookup
+from loipe.operators.scans import count_before, first_after, last_before, latest_before
+from loipe.operators.versions import versions
+from loipe.scratch import materialise
+
+_CAREER_ORDER = ("race_start", "race_id")
+_SHOTS_PER_BOUT = 5
+
+
+def careers(starts: DataFrame) -> DataFrame:
+    """The athlete directory with all-time totals on the uniform points scale."""
+
+    def latest(name: str) -> Column:
+        known_at = F.when(F.col(name).isNotNull(), F.struct(*_CAREER_ORDER))
+        return F.max_by(name, known_at).alias(name)
+
+    totals = starts.groupBy("ibu_id").agg(
+        latest("name"),
+        latest("nationality"),
+        F.min("race_start").alias("first_start"),
+        F.max("race_start").alias("last_start"),
+        F.count_distinct("season_id").alias("seasons"),
+        F.count("*").alias("starts"),
+        F.count_if(F.col("rank") == 1).alias("wins"),
+        F.count_if(F.col("rank") <= 3).alias("podiums"),
+        F.min("rank").alias("best_rank"),
+        F.sum(cup_points(WORLD_CUP)).alias("points"),
+    )
+    return Groups.of(totals).position("all_time_position", "points", descending=True).rows()
+
+
+def streaks(starts: DataFrame, worst_rank: int = 10, shortest: int = 3) -> DataFrame:
+    """Each athlete's unbroken runs of at least `shortest` finishes no worse than `worst_rank`.
+
+    The finishes of one run are those with the same number of other results before them.
+    """
+    is_good = (F.col("rank") <= worst_rank).eqNullSafe(True)
+    order = F.struct(*_CAREER_ORDER)
+    results = materialise(starts.select("ibu_id", *_CAREER_ORDER, "rank"))
+    marked = Groups.of(results, "ibu_id").scan(
+        _CAREER_ORDER, {"setbacks": count_before(~is_good), "next_race": first_after("race_id")}
+    )
+    return (
+        marked.rows()
+        .where(is_good)
+        .groupBy("ibu_id", "setbacks")
+        .agg(
+            F.min_by("race_id", order).alias("first_race_id"),
+            F.max_by("race_id", order).alias("last_race_id"),
+            F.min("race_start").alias("started_at"),
+            F.max("race_start").alias("ended_at"),
+            F.count("*").alias("races"),
+            F.count_if(F.col("rank") == 1).alias("wins"),
+            F.bool_or(F.col("next_race").isNull()).alias("is_open"),
+        )
+        .where(F.col("races") >= shortest)
+        .drop("setbacks")
+    )
+
+
+def form(starts: DataFrame, recent_races: int = 5) -> DataFrame:
+    """Each start with the athlete's workload and form as they were known before the race.
+
+    A start puts three entries on its athlete's timeline: a reading 30 days ahead of the race, a
+    reading at the race, and its outcome. Readings sort before outcomes of the same instant, so a
+    race sees neither itself nor a simultaneous one, and the 30-day count is the difference of two
+    running counts.
+    """
+    month_before, at_race, outcome = range(3)
+    moment = F.unix_micros("race_start")
+    kind = F.col("kind")
+    timeline = (
+        materialise(starts.select("ibu_id", *_CAREER_ORDER, "rank", "misses"))
+        .withColumn("kind", F.explode(F.lit([month_before, at_race, outcome])))
+        .withColumn("at", moment - F.when(kind == month_before, 30 * MICROS_PER_DAY).otherwise(0))
+    )
+    is_outcome = kind == outcome
+    finish = F.when(is_outcome & F.col("rank").isNotNull(), F.struct("rank", "misses"))
+    readings = Groups.of(timeline, "ibu_id").scan(
+        ["at", "kind", "race_id"],
+        {
+            "started": count_before(is_outcome),
+            "last_start": last_before(F.when(is_outcome, F.col("race_start"))),
+            "recent": latest_before(finish, recent_races),
+        },
+    )
+
+    def reading(which: int, value: Column) -> Column:
+        return F.max(F.when(kind == which, value))
+
+    started = F.col("started")
+    rest = F.datediff(utc_date("race_start"), utc_date("last_start"))
+    return (
+        readings.rows()
+        .where(~is_outcome)
+        .groupBy("race_id", "ibu_id")
+        .agg(
+            reading(at_race, started).alias("prior_starts"),
+            (reading(at_race, started) - reading(month_before, started)).alias("starts_30_days"),
+            reading(at_race, rest).alias("rest_days"),
+            reading(at_race, _mean(F.col("recent.rank"))).alias("form_rank"),
+            reading(at_race, _mean(F.col("recent.misses"))).alias("form_misses"),
+        )
+    )
+
+
+def _mean(values: Column) -> Column:
+    """The mean of an array's non-null values; null if there are none."""
+    known = F.array_compact(values)
+    return F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, x: total + x), F.size(known))
+
+
+def identity_history(starts: DataFrame) -> DataFrame:
+    """The periods in which each athlete raced under one name and nation."""
+    named = starts.select("ibu_id", *_CAREER_ORDER, "name", "nationality").dropna()
+    history = versions(
+        materialise(named),
+        "ibu_id",
+        _CAREER_ORDER,
+        state=[plain_name("name"), "nationality"],
+        keep=["name", "nationality"],
+    )
+    return history.withColumnRenamed("observations", "starts")
+
+
+def debut_cohorts(starts: DataFrame) -> DataFrame:
+    """How many of each season's newcomers start, and score, so many seasons later."""
+    years = starts.groupBy("ibu_id", season_year("race_start").alias("year")).agg(
+        F.bool_or(cup_points(WORLD_CUP) > 0).alias("scored")
+    )
+    # Both windows see at most one row per year.
+    debut = F.min("year").over(Window.partitionBy("ibu_id"))
+    cohort_size = F.max("athletes").over(Window.partitionBy("debut_year"))
+    return (
+        years.withColumn("debut_year", debut)
+        .groupBy("debut_year", (F.col("year") - F.col("debut_year")).alias("years_since"))
+        .agg(F.count("*").alias("athletes"), F.count_if("scored").alias("scorers"))
+        .withColumn("cohort_size", cohort_size)
+        .withColumn("retention", F.col("athletes") / F.col("cohort_size"))
+    )
+
+
+def home_advantage(starts: DataFrame, events: DataFrame) -> DataFrame:
+    """Per nation, the same athletes' mean placing (rank over last rank) at home and abroad."""
+    ranked = materialise(
+        starts.dropna(subset="rank").select("race_id", "event_id", "ibu_id", "nationality", "rank")
+    )
+    hosts = events.groupBy("event_id").agg(F.min(present("nat")).alias("host")).dropna()
+    fields = ranked.groupBy("race_id", "event_id").agg(F.max("rank").alias("last_rank"))
+    races = lookup(fields, hosts, ["event_id"]).drop("event_id")
+
+    placing, at_home = F.col("rank") / F.col("last_rank"), F.col("nationality") == F.col("host")
+    athletes = (
+        lookup(ranked.dropna(subset="nationality"), races, ["race_id"])
+        .groupBy("ibu_id", "nationality")
+        .agg(
+            F.count_if(at_home).alias("home_starts"),
+            F.count_if(~at_home).alias("away_starts"),
+            F.avg(F.when(at_home, placing)).alias("home_placing"),
+            F.avg(F.when(~at_home, placing)).alias("away_placing"),
+        )
+        .dropna()
+    )
+    return athletes.groupBy("nationality").agg(
+        F.count("*").alias("athletes"),
+        *(F.sum(name).alias(name) for name in ("home_starts", "away_starts")),
+        *(F.avg(name).alias(name) for name in ("home_placing", "away_placing")),
+    )
+
+
+def shooting_accuracy(results: DataFrame, competitions: DataFrame) -> DataFrame:
+    """Each athlete's prone and standing hit rate per season, from the stored feed tables."""
+    cards = (
+        results.where((F.col("is_team") == "False") & is_present("ibu_id"))
+        .where(F.col("shootings").rlike(whole(r"[0-5](?:\+[0-5])*+")))
+        .select("race_id", "ibu_id", F.translate("shootings", "+", "").alias("digits"))
+        .distinct()
+    )
+    courses = (
+        competitions.where(F.col("discipline_id").isin(*INDIVIDUAL_DISCIPLINES))
+        .where(F.col("shooting_positions").rlike(whole("[PS]+")))
+        .select("race_id", "season_id", "shooting_positions")
+        .distinct()
+    )
+    bout = F.col("bout")
+    misses, shots = F.substring("digits", bout, 1).cast("int"), F.col("bouts") * _SHOTS_PER_BOUT
+    return (
+        cards.join(courses, "race_id")
+        .where(F.length("digits") <= F.length("shooting_positions"))
+        .withColumn("bout", F.explode(F.sequence(F.lit(1), F.length("digits"))))
+        .groupBy("season_id", "ibu_id", F.substring("shooting_positions", bout, 1).alias("position"))
+        .agg(
+            F.count("*").alias("bouts"),
+            F.count_if(misses == 0).alias("clean_bouts"),
+            F.sum(misses).alias("misses"),
+        )
+        .withColumn("hit_rate", (shots - F.col("misses")) / shots)
+    )

@@ -1,0 +1,71 @@
+"""Precomputed totals for every combination that a dashboard can filter on."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loipe.functions.seasons import season_of_id
+from loipe.functions.text import is_present
+from loipe.models.starts import is_athlete
+
+_DIMENSIONS = ("season_id", "discipline_id", "nationality")
+# 2^14 registers: a standard error of about 0.8% in at most 16 kB per sketch.
+_SKETCH_BITS = 14
+
+
+def cube(starts: DataFrame) -> DataFrame:
+    """Starts, athletes, podiums and shooting per subset of season, discipline and nation.
+
+    `rolled_up` has a bit for each dimension that is totalled over (4, 2 and 1, in that order),
+    which tells a total from a true null. Starts are summed per athlete before the eightfold
+    expansion.
+    """
+    per_athlete = starts.groupBy(*_DIMENSIONS, "ibu_id").agg(
+        F.count("*").alias("starts"),
+        F.count_if(F.col("rank") <= 3).alias("podiums"),
+        F.count_if(F.col("rank").isNull()).alias("unranked"),
+        F.sum("misses").alias("misses"),
+        F.count("misses").alias("shot"),
+    )
+    totals = per_athlete.cube(*_DIMENSIONS).agg(
+        F.sum("starts").alias("starts"),
+        F.count_distinct("ibu_id").alias("athletes"),
+        F.sum("podiums").alias("podiums"),
+        F.sum("unranked").alias("unranked"),
+        F.try_divide(F.sum("misses"), F.sum("shot")).alias("mean_misses"),
+        F.grouping_id().cast("int").alias("rolled_up"),
+    )
+    return totals.select("rolled_up", *totals.columns[:-1])
+
+
+def athlete_sketches(results: DataFrame) -> DataFrame:
+    """Per season and nation of stored results, the row count and a HyperLogLog of the athletes."""
+    is_complete = is_present("race_id") & is_present("ibu_id") & is_present("nat")
+    return (
+        results.where(is_athlete() & is_complete)
+        .groupBy(season_of_id("race_id").alias("season_id"), "nat")
+        .agg(
+            F.count("*").alias("result_rows"),
+            F.hll_sketch_agg("ibu_id", _SKETCH_BITS).alias("athletes"),
+        )
+    )
+
+
+def active_athletes(results: DataFrame, sketch_folder: str) -> DataFrame:
+    """Estimated distinct athletes per season and nation, with 'ALL' for the totals of either.
+
+    The sketches are stored in `sketch_folder` and all figures are merged from there, so neither
+    these totals nor later ones over other groupings read the results again.
+    """
+    sketches = athlete_sketches(results)
+    sketches.write.mode("overwrite").parquet(sketch_folder)
+    stored = results.sparkSession.read.schema(sketches.schema).parquet(sketch_folder)
+    return (
+        stored.cube("season_id", "nat")
+        .agg(
+            F.sum("result_rows").alias("result_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("athletes")).alias("athletes"),
+        )
+        .fillna("ALL")
+    )

@@ -1,0 +1,149 @@
+"""The reports over the tables in a folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loipe.analytics import athletes, dashboards, races, rivals, splits, standings
+from loipe.models.catalog import Models
+from loipe.scratch import new_folder
+from loipe.sources.exports import export_by_season
+from loipe.sources.warehouse import Dataset
+
+
+def world_cup_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The individual cups of every season, overall and by discipline."""
+    return standings.world_cup(Models.at(spark, data_dir).athlete_starts)
+
+
+def nations_cup_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national cup of every season."""
+    models = Models.at(spark, data_dir)
+    return standings.nations_cup(models.athlete_starts, models.bronze_results, models.mart_races)
+
+
+def weekly_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall cup as it stood after every race week."""
+    return standings.weekly(Models.at(spark, data_dir).athlete_starts)
+
+
+def medal_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each nation's medals at major games over all history."""
+    models = Models.at(spark, data_dir)
+    return standings.medal_table(models.bronze_results, models.mart_races)
+
+
+def rescoring_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the uniform scale moves athletes in the season standings."""
+    return standings.rescoring_impact(Models.at(spark, data_dir).athlete_starts)
+
+
+def season_digest_export(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Each season's top ten, exported to `folder` as CSV and read back."""
+    leaders = standings.season_leaders(Models.at(spark, data_dir).athlete_starts)
+    return export_by_season(leaders, folder or new_folder(spark, "digest"))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals for every combination of season, discipline and nation."""
+    return dashboards.cube(Models.at(spark, data_dir).athlete_starts)
+
+
+def approx_active_athletes(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Estimated athletes per season and nation, from sketches that are stored in `folder`."""
+    results = Models.at(spark, data_dir).stored_results
+    return dashboards.active_athletes(results, folder or new_folder(spark, "sketches"))
+
+
+def shooting_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's prone and standing hit rate per season."""
+    read = Dataset(spark, data_dir).read
+    return athletes.shooting_accuracy(read("raw_results"), read("raw_competitions"))
+
+
+def athlete_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The athlete directory with all-time totals."""
+    return athletes.careers(Models.at(spark, data_dir).athlete_starts)
+
+
+def top_ten_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of three or more top-ten finishes."""
+    return athletes.streaks(Models.at(spark, data_dir).athlete_starts)
+
+
+def athlete_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each starter's form and workload before the race."""
+    return athletes.form(Models.at(spark, data_dir).athlete_starts)
+
+
+def athlete_identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names and nations under which each athlete raced."""
+    return athletes.identity_history(Models.at(spark, data_dir).athlete_starts)
+
+
+def debut_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each season's newcomers stay."""
+    return athletes.debut_cohorts(Models.at(spark, data_dir).athlete_starts)
+
+
+def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each nation's placings at home and abroad."""
+    models = Models.at(spark, data_dir)
+    return athletes.home_advantage(models.athlete_starts, models.bronze_events)
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of every pair of athletes who met at least three times."""
+    return rivals.head_to_head(Models.at(spark, data_dir).athlete_starts)
+
+
+def race_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each individual race was."""
+    return races.margins(Models.at(spark, data_dir).athlete_starts)
+
+
+def pursuit_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places that each pursuer gained on their sprint result."""
+    return races.pursuit_gains(Models.at(spark, data_dir).athlete_starts)
+
+
+def relay_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relay leg times and positions at each exchange."""
+    return races.relay_legs(Models.at(spark, data_dir).stored_results)
+
+
+def venue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each venue's altitude, times and shooting difficulty."""
+    models = Models.at(spark, data_dir)
+    return races.venue_profile(models.athlete_starts, models.bronze_events)
+
+
+def split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each start's time went."""
+    models = Models.at(spark, data_dir)
+    return splits.time_profile(models.athlete_starts, models.tables.read("raw_splits"))
+
+
+def athlete_skill_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's ski speed, shooting speed and misses against their fields."""
+    models = Models.at(spark, data_dir)
+    return splits.skill_profiles(models.athlete_starts, models.tables.read("raw_splits"))
+
+
+def lap_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's skiing position after every lap."""
+    return splits.lap_positions(Dataset(spark, data_dir).read("raw_splits"))
+
+
+def split_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split times that are probably false readings."""
+    return splits.outliers(Dataset(spark, data_dir).read("raw_splits"))
+
+
+def approx_split_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fast, typical and slow times for every split type and season."""
+    return splits.benchmark_times(Dataset(spark, data_dir).read("raw_splits"))

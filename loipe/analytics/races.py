@@ -1,0 +1,139 @@
+"""Single races and venues: margins, pursuit gains, relay legs and venue profiles."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from loipe.functions.durations import exact_micros, in_seconds
+from loipe.functions.instants import MICROS_PER_SECOND
+from loipe.functions.text import is_present, whole
+from loipe.models.starts import finish_micros, is_athlete
+from loipe.operators.groups import Groups
+from loipe.operators.joins import lookup
+from loipe.operators.scans import last_before
+from loipe.scratch import materialise
+
+
+def margins(starts: DataFrame) -> DataFrame:
+    """How close each race was: its winning margin, median time and finishers within a minute."""
+    finish = F.when(F.col("rank").isNotNull(), finish_micros())
+    times = materialise(starts.select("race_id", finish.alias("time")))
+    fields = Groups.of(times, "race_id").aggregate(best=F.min("time")).median(median="time").rows()
+
+    gap = F.col("time") - F.col("best")
+    margin = F.when(F.count_if(gap == 0) > 1, 0.0).otherwise(F.min(F.when(gap > 0, gap)))
+    return (
+        fields.where(F.col("best").isNotNull())
+        .groupBy("race_id")
+        .agg(
+            F.count("*").alias("starters"),
+            F.count("time").alias("finishers"),
+            in_seconds(F.min("time")).alias("best_seconds"),
+            in_seconds(margin).alias("margin_seconds"),
+            in_seconds(F.min("median")).alias("median_seconds"),
+            F.count_if(gap <= 60 * MICROS_PER_SECOND).alias("within_minute"),
+        )
+    )
+
+
+def pursuit_gains(starts: DataFrame) -> DataFrame:
+    """Each pursuit result beside the sprint that set its start order, and the places gained.
+
+    An athlete's sprints and pursuits of one event go on one timeline, pursuits first within an
+    instant. The last sprint before each pursuit is then found without pairing them all.
+    """
+    meeting = ("ibu_id", "event_id", "cat_id")
+    is_sprint = F.col("is_sprint")
+    entries = (
+        starts.where(F.col("discipline_id").isin("SP", "PU"))
+        .select(
+            *meeting,
+            "race_id",
+            "race_start",
+            "rank",
+            (F.col("discipline_id") == "SP").alias("is_sprint"),
+        )
+        .dropna()
+    )
+    linked = (
+        Groups.of(materialise(entries), *meeting)
+        .scan(
+            ["race_start", "is_sprint", "race_id"],
+            {"sprint": last_before(F.when(is_sprint, F.struct("race_id", "rank")))},
+        )
+        .rows()
+        .where(~is_sprint & F.col("sprint").isNotNull())
+        .select(
+            "race_id",
+            "ibu_id",
+            F.col("sprint.race_id").alias("sprint_race_id"),
+            F.col("sprint.rank").alias("sprint_rank"),
+            F.col("rank").alias("pursuit_rank"),
+            (F.col("sprint.rank") - F.col("rank")).alias("places_gained"),
+        )
+    )
+    pursuits = Groups.of(materialise(linked), "race_id")
+    return pursuits.position("gain_position", "places_gained", descending=True).rows()
+
+
+def relay_legs(results: DataFrame) -> DataFrame:
+    """Leg times and positions at each exchange, from stored relay members' running clocks."""
+    member = F.struct("clock", F.isnull("ibu_id").alias("is_unknown"), "ibu_id")
+    legs = (
+        results.where(is_athlete() & F.col("leg").rlike(whole("[1-9]")))
+        .where(is_present("race_id") & is_present("nat"))
+        .withColumn("clock", exact_micros("total_time"))
+        .where(F.col("clock").isNotNull())
+        .groupBy("race_id", "nat", F.col("leg").cast("int").alias("leg"))
+        .agg(F.min(member).alias("member"))
+        .select("race_id", "nat", "leg", "member.ibu_id", "member.clock")
+    )
+    placed = Groups.of(materialise(legs), "race_id", "leg").position("position", "clock").rows()
+
+    # A team has at most nine legs.
+    team = Window.partitionBy("race_id", "nat").orderBy("leg")
+    leg, clock = F.col("leg"), F.col("clock")
+    follows_on = F.lag("leg").over(team) == leg - 1
+    leg_time = F.when(leg == 1, clock).when(follows_on, clock - F.lag("clock").over(team))
+    return placed.select(
+        "race_id",
+        "nat",
+        "leg",
+        "ibu_id",
+        in_seconds(clock).alias("clock_seconds"),
+        in_seconds(leg_time).alias("leg_seconds"),
+        "position",
+        F.when(follows_on, F.lag("position").over(team) - F.col("position")).alias("places_gained"),
+    )
+
+
+def venue_profile(starts: DataFrame, events: DataFrame) -> DataFrame:
+    """Venues by altitude, finish times and shooting difficulty in each kind of race."""
+    hosted = events.where(is_present("organizer_id"))
+    venues = hosted.groupBy("event_id").agg(F.min("organizer_id").alias("organizer_id")).dropna()
+    altitudes = hosted.groupBy("organizer_id").agg(F.max("altitude").alias("altitude"))
+    races = (
+        starts.dropna(subset=["rank", "seconds", "misses"])
+        .groupBy("race_id", "event_id", "cat_id", "discipline_id")
+        .agg(
+            F.count("*").alias("finishes"),
+            F.min("seconds").alias("best"),
+            F.sum("seconds").alias("seconds"),
+            F.sum("misses").alias("misses"),
+            F.count_if(F.col("misses") == 0).alias("clean"),
+        )
+    )
+    finishes = F.sum("finishes")
+    return (
+        lookup(races, lookup(venues, altitudes, ["organizer_id"]), ["event_id"])
+        .groupBy("organizer_id", "cat_id", "discipline_id", "altitude")
+        .agg(
+            F.count("*").alias("races"),
+            finishes.alias("finishes"),
+            F.min("best").alias("record_seconds"),
+            (F.sum("seconds") / finishes).alias("mean_seconds"),
+            (F.sum("misses") / finishes).alias("mean_misses"),
+            (F.sum("clean") / finishes).alias("clean_share"),
+        )
+    )

@@ -1,0 +1,105 @@
+"""Head-to-head records of athletes who have met repeatedly.
+
+Pairing everyone within each race would be quadratic in an open race of millions. It is also
+unnecessary. Order all races by field size and let each athlete set aside their `meetings - 1`
+largest ones: two athletes who share `meetings` races still share the smallest of those among the
+races that both kept (the prefix filter of set-similarity joins; Chaudhuri, Ganti and Kaushik,
+2006). So only kept races are paired, and set-aside ones are looked up for the pairs found. The
+result is exact and counts every race.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from loipe.operators.joins import lookup, stack, with_keys, without_keys
+from loipe.scratch import materialise
+
+_PAIR = ("ibu_id_a", "ibu_id_b")
+_TALLIES = ("meetings", "a_ahead", "b_ahead", "tied")
+
+
+def head_to_head(starts: DataFrame, meetings: int = 3, block_size: int = 256) -> DataFrame:
+    """One row per pair that was ranked in at least `meetings` common races.
+
+    `block_size` only tunes the plan: fields up to it are cheaper to pair than to set aside, and
+    larger fields that must be paired after all are spread over tasks in blocks of about that size.
+    """
+    ranked = materialise(
+        starts.dropna(subset="rank").select("race_id", "ibu_id", "rank", "race_start")
+    )
+    regulars = ranked.groupBy("ibu_id").count().where(F.col("count") >= meetings).select("ibu_id")
+    entries = materialise(with_keys(ranked, regulars))
+
+    largest_first = Window.partitionBy("ibu_id").orderBy(F.desc("field"), "race_id")
+    in_large_fields = materialise(lookup(entries, _fields_over(entries, block_size), ["race_id"]))
+    set_aside = materialise(
+        in_large_fields.withColumn("nth", F.row_number().over(largest_first))
+        .where(F.col("nth") < meetings)
+        .select("race_id", "ibu_id")
+    )
+    records = _tally(_pair_in_blocks(without_keys(entries, set_aside), block_size))
+    if not set_aside.isEmpty():
+        records = _add_set_aside(materialise(records), in_large_fields.drop("field"), set_aside)
+    return records.where(F.col("meetings") >= meetings)
+
+
+def _fields_over(entries: DataFrame, size: int) -> DataFrame:
+    fields = entries.groupBy("race_id").agg(F.count("*").alias("field"))
+    return fields.where(F.col("field") > size)
+
+
+def _as_side(entries: DataFrame, side: str) -> DataFrame:
+    renamed = entries.withColumnsRenamed({"ibu_id": f"ibu_id_{side}", "rank": f"rank_{side}"})
+    return renamed if side == "a" else renamed.drop("race_start")
+
+
+def _pair_in_blocks(entries: DataFrame, block_size: int) -> DataFrame:
+    """The meetings among `entries`; each join key covers two blocks of one race's field."""
+    blocks = F.ifnull(F.ceil(F.col("field") / block_size), F.lit(1))
+    own, every = F.pmod(F.xxhash64("ibu_id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    sized = lookup(entries, _fields_over(entries, block_size), ["race_id"], "left")
+    tile = ["race_id", "block_a", "block_b"]
+    # The join's output is far larger than its input, so its tasks must not be merged by input size.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side_a = sized.withColumn("block_a", own).withColumn("block_b", every).repartition(tasks, *tile)
+    side_b = sized.withColumn("block_a", every).withColumn("block_b", own)
+    return (
+        _as_side(side_a, "a")
+        .join(_as_side(side_b, "b"), tile)
+        .where(F.col("ibu_id_a") < F.col("ibu_id_b"))
+    )
+
+
+def _add_set_aside(records: DataFrame, entries: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """Add each pair's meetings in the races that either of the two set aside."""
+    involved = set_aside.select("ibu_id").distinct()
+    pairs = records.select(*_PAIR)
+    for athlete in _PAIR:
+        pairs = with_keys(pairs, involved.toDF(athlete))
+    to_check = stack(
+        lookup(pairs, set_aside.withColumnRenamed("ibu_id", athlete), [athlete])
+        for athlete in _PAIR
+    ).distinct()
+    met = lookup(to_check, _as_side(entries, "a"), ["race_id", "ibu_id_a"])
+    met = lookup(met, _as_side(entries, "b"), ["race_id", "ibu_id_b"])
+    return (
+        stack([records, _tally(met)])
+        .groupBy(*_PAIR)
+        .agg(
+            *(F.sum(name).alias(name) for name in _TALLIES),
+            F.max("last_meeting").alias("last_meeting"),
+        )
+    )
+
+
+def _tally(met: DataFrame) -> DataFrame:
+    rank_a, rank_b = F.col("rank_a"), F.col("rank_b")
+    return met.groupBy(*_PAIR).agg(
+        F.count("*").alias("meetings"),
+        F.count_if(rank_a < rank_b).alias("a_ahead"),
+        F.count_if(rank_b < rank_a).alias("b_ahead"),
+        F.count_if(rank_a == rank_b).alias("tied"),
+        F.max("race_start").alias("last_meeting"),
+    )

@@ -1,0 +1,155 @@
+"""Split times: where an athlete's time went, skills against the field, laps and false readings."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from loipe.functions.durations import exact_micros, in_seconds
+from loipe.functions.seasons import season_of_id
+from loipe.functions.text import is_present, present, whole
+from loipe.models.starts import finish_micros
+from loipe.operators.groups import Groups
+from loipe.scratch import materialise
+
+SKILLS = ("ski_ratio", "shooting_ratio", "extra_misses")
+# The split types that total a race's skiing, range visits and shooting.
+_TOTALS = {"course": "CRST", "range": "RNGT", "shooting": "STTM"}
+_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def _with_totals(starts: DataFrame, splits: DataFrame) -> DataFrame:
+    """The starts that have a readable total, with each total in microseconds."""
+    totals = (
+        splits.where(F.col("type_id").isin(*_TOTALS.values()))
+        .withColumn("time", exact_micros("total_time"))
+        .groupBy("race_id", "ibu_id")
+        .agg(
+            *(
+                F.min(F.when(F.col("type_id") == type_id, F.col("time"))).alias(name)
+                for name, type_id in _TOTALS.items()
+            )
+        )
+        .dropna(how="all", subset=list(_TOTALS))
+    )
+    return starts.join(totals, ["race_id", "ibu_id"])
+
+
+def time_profile(starts: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each start's course, range and shooting time, and what is left over: mostly penalties."""
+    other = finish_micros() - F.col("course") - F.col("range")
+    return _with_totals(starts, splits).select(
+        "race_id",
+        "ibu_id",
+        "rank",
+        "seconds",
+        *(in_seconds(name).alias(f"{name}_seconds") for name in _TOTALS),
+        F.round(in_seconds(other), 3).alias("other_seconds"),
+    )
+
+
+def skill_profiles(starts: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each athlete's ski time, shooting time and misses against the medians of their fields.
+
+    A time below half or above twice the median is a false reading and leaves that start out.
+    """
+
+    def is_plausible(name: str) -> Column:
+        median = F.col(f"median_{name}")
+        return F.col(name).between(median / 2, median * 2)
+
+    is_kept = is_plausible("course") & is_plausible("shooting") & F.col("misses").isNotNull()
+    timed = _with_totals(starts, splits).select("race_id", "ibu_id", "course", "shooting", "misses")
+    return (
+        Groups.of(materialise(timed), "race_id")
+        .median(median_course="course", median_shooting="shooting")
+        .apply(lambda rows: rows.where(is_kept))
+        .median(median_misses="misses")
+        .rows()
+        .groupBy("ibu_id")
+        .agg(
+            F.count("*").alias("races"),
+            F.avg(F.col("course") / F.col("median_course")).alias("ski_ratio"),
+            F.avg(F.col("shooting") / F.col("median_shooting")).alias("shooting_ratio"),
+            F.avg(F.col("misses") - F.col("median_misses")).alias("extra_misses"),
+        )
+    )
+
+
+def lap_positions(splits: DataFrame) -> DataFrame:
+    """Each athlete's running course time, position and gap after every lap up to a missing one."""
+    laps = (
+        splits.where(F.col("type_id").startswith("CRS"))
+        .where(F.col("type_id").rlike(whole("CRS[1-9][0-9]?")))
+        .where(present("leg").isNull() & is_present("ibu_id"))
+        .groupBy("race_id", "ibu_id", F.substring("type_id", 4, 2).cast("int").alias("lap"))
+        .agg(F.min(exact_micros("total_time")).alias("time"))
+        .dropna(subset="time")
+    )
+    # An athlete has at most 99 laps in a race.
+    so_far = Window.partitionBy("race_id", "ibu_id").orderBy("lap")
+    unbroken = (
+        laps.withColumn("elapsed", F.sum("time").over(so_far))
+        .withColumn("laps_timed", F.count("*").over(so_far))
+        .where(F.col("laps_timed") == F.col("lap"))
+    )
+    return (
+        Groups.of(materialise(unbroken), "race_id", "lap")
+        .position("position", "elapsed")
+        .aggregate(fastest=F.min("elapsed"))
+        .rows()
+        .select(
+            "race_id",
+            "ibu_id",
+            "lap",
+            in_seconds("time").alias("lap_seconds"),
+            in_seconds("elapsed").alias("elapsed_seconds"),
+            "position",
+            in_seconds(F.col("elapsed") - F.col("fastest")).alias("gap_seconds"),
+        )
+    )
+
+
+def outliers(splits: DataFrame, spreads: int = 8, fewest_readings: int = 10) -> DataFrame:
+    """Readings more than `spreads` median absolute deviations away from their field's median."""
+    readings = (
+        splits.where(is_present("ibu_id"))
+        .select("race_id", "type_id", "ibu_id", exact_micros("total_time").alias("time"))
+        .dropna(subset="time")
+        .distinct()
+    )
+    distance, spread = F.abs(F.col("time") - F.col("median")), F.col("spread")
+    return (
+        Groups.of(materialise(readings), "race_id", "type_id")
+        .median(median="time")
+        .apply(lambda rows: rows.withColumn("distance", distance))
+        .median(spread="distance")
+        .aggregate(readings=F.count("*"))
+        .rows()
+        .where((F.col("readings") >= fewest_readings) & (spread > 0))
+        .where(distance > spreads * spread)
+        .select(
+            "race_id",
+            "type_id",
+            "ibu_id",
+            in_seconds("time").alias("seconds"),
+            in_seconds("median").alias("median_seconds"),
+            in_seconds(spread).alias("spread_seconds"),
+        )
+    )
+
+
+def benchmark_times(splits: DataFrame, accuracy: int = 2_000) -> DataFrame:
+    """Fast, typical and slow times per season and split type, from mergeable quantile sketches.
+
+    Each figure is a real reading, at most `1 / accuracy` of the readings away from its quantile.
+    """
+    quantiles = F.percentile_approx("seconds", list(_QUANTILES.values()), accuracy)
+    return (
+        splits.withColumn("seconds", in_seconds(exact_micros("total_time")))
+        .groupBy(season_of_id("race_id").alias("season_id"), "type_id")
+        .agg(F.count("seconds").alias("readings"), quantiles.alias("quantiles"))
+        .where(F.col("readings") > 0)
+        .withColumns({name: F.get("quantiles", at) for at, name in enumerate(_QUANTILES)})
+        .drop("quantiles")
+    )

@@ -1,0 +1,174 @@
+"""Cup standings and medal counts. Equal scores share a position everywhere."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from loipe.codes import TEAM_DISCIPLINES
+from loipe.functions.instants import utc_date
+from loipe.functions.points import NATIONS_CUP, WORLD_CUP, cup_points, is_eligible
+from loipe.functions.text import is_present
+from loipe.operators.groups import Groups
+from loipe.operators.joins import lookup, stack
+from loipe.scratch import materialise
+
+OVERALL = "ALL"
+_CUP = ("season_id", "cat_id")
+_SCORERS_PER_NATION = 3
+_MEDALS = ("gold", "silver", "bronze")
+
+
+def world_cup(starts: DataFrame) -> DataFrame:
+    """The individual cup per season and category: overall and for each discipline."""
+    totals = (
+        starts.withColumn("points", cup_points(WORLD_CUP))
+        .withColumn("cup", F.explode(F.array(F.lit(OVERALL), "discipline_id")))
+        .groupBy(*_CUP, "cup", "ibu_id")
+        .agg(
+            F.count("*").alias("starts"),
+            F.count_if(F.col("rank") == 1).alias("wins"),
+            F.sum("points").alias("points"),
+        )
+    )
+    return _with_position(totals, [*_CUP, "cup"], "points")
+
+
+def nations_cup(starts: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
+    """The national cup: per race, a nation's three best athletes or its best team score.
+
+    `results` and `races` are the typed results and the race mart, which alone have the teams.
+    """
+    # A filter on a row number lets Spark keep only the best three of each group in every task
+    # before the shuffle, so this window is safe for a field of any size.
+    best_first = Window.partitionBy("race_id", "nationality").orderBy("rank")
+    athletes = (
+        starts.withColumn("is_team", F.lit(False))
+        .where(is_eligible(NATIONS_CUP))
+        .dropna(subset=["rank", "nationality"])
+        .withColumn("place_in_nation", F.row_number().over(best_first))
+        .where(F.col("place_in_nation") <= _SCORERS_PER_NATION)
+        .select(*_CUP, "nationality", cup_points(NATIONS_CUP).alias("individual_points"))
+    )
+    team_results = results.where(F.col("is_team") & is_present("nationality"))
+    team_races = races.where(F.col("discipline_id").isin(*TEAM_DISCIPLINES))
+    teams = (
+        team_results.select("race_id", "nationality", "is_team", "rank")
+        .distinct()
+        .join(team_races.select("race_id", *_CUP, "discipline_id").distinct(), "race_id")
+        .groupBy("race_id", *_CUP, "nationality")
+        .agg(F.max(cup_points(NATIONS_CUP)).alias("team_points"))
+        .drop("race_id")
+    )
+    totals = (
+        stack([athletes, teams])
+        .fillna(0)
+        .groupBy(*_CUP, "nationality")
+        .agg(*(F.sum(name).alias(name) for name in ("individual_points", "team_points")))
+        .withColumn("points", F.col("individual_points") + F.col("team_points"))
+    )
+    return _with_position(totals, _CUP, "points")
+
+
+def weekly(starts: DataFrame) -> DataFrame:
+    """The overall cup after each of its race weeks, for everyone who has scored by then."""
+    points = cup_points(WORLD_CUP)
+    athlete = [*_CUP, "ibu_id"]
+    earned = materialise(
+        starts.groupBy(*athlete, F.trunc(utc_date("race_start"), "week").alias("week_start")).agg(
+            F.sum(points).alias("earned"), F.bool_or(points > 0).alias("scored")
+        )
+    )
+    # Each list, and each window over one athlete below, holds one entry per week of one season.
+    calendars = earned.groupBy(*_CUP).agg(F.collect_set("week_start").alias("weeks"))
+    entrants = (
+        earned.groupBy(*athlete)
+        .agg(
+            F.min(F.when(F.col("scored"), F.col("week_start"))).alias("entered"),
+            F.collect_list(F.struct("week_start", "earned")).alias("earnings"),
+        )
+        .where(F.col("entered").isNotNull())
+    )
+    so_far = F.filter("earnings", lambda week: week["week_start"] <= F.col("week_start"))
+    total = F.aggregate(so_far, F.lit(0).cast("long"), lambda sum_, week: sum_ + week["earned"])
+    tables = (
+        lookup(entrants, calendars, _CUP)
+        .withColumn("week_start", F.explode("weeks"))
+        .where(F.col("week_start") >= F.col("entered"))
+        .select(*_CUP, "week_start", "ibu_id", total.alias("points"))
+    )
+    placed = (
+        Groups.of(materialise(tables), *_CUP, "week_start")
+        .position("position", "points", descending=True)
+        .aggregate(behind_leader=F.max("points"))
+        .rows()
+    )
+    last_week = F.lag("position").over(Window.partitionBy(*athlete).orderBy("week_start"))
+    return placed.withColumns(
+        {
+            "behind_leader": F.col("behind_leader") - F.col("points"),
+            "places_gained": last_week - F.col("position"),
+        }
+    )
+
+
+def rescoring_impact(starts: DataFrame) -> DataFrame:
+    """Season standings under the points awarded at the time, beside those on the uniform scale."""
+    totals = starts.groupBy(*_CUP, "ibu_id").agg(
+        F.ifnull(F.sum("awarded_points"), F.lit(0)).alias("awarded"),
+        F.sum(cup_points(WORLD_CUP)).alias("rescored"),
+        F.count("awarded_points").alias("awards"),
+    )
+    return (
+        Groups.of(materialise(totals), *_CUP)
+        .aggregate(awards_in_cup=F.sum("awards"))
+        .apply(lambda rows: rows.where(F.col("awards_in_cup") > 0).drop("awards", "awards_in_cup"))
+        .position("awarded_position", "awarded", descending=True)
+        .position("rescored_position", "rescored", descending=True)
+        .rows()
+        .withColumn("places_gained", F.col("awarded_position") - F.col("rescored_position"))
+    )
+
+
+def medal_table(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Each nation's medals at Olympic games and championships; a team's medal counts once."""
+    games = F.when(F.col("is_olympic_games"), "olympic").when(
+        F.col("is_world_championship"), "championship"
+    )
+    for_teams = F.col("discipline_id").isin(*TEAM_DISCIPLINES).eqNullSafe(True)
+    finals = races.select("race_id", games.alias("games"), for_teams.alias("for_teams"))
+    podiums = results.where(F.col("rank").between(1, len(_MEDALS)) & is_present("nationality"))
+    counts = (
+        podiums.select("race_id", "nationality", "ibu_id", "rank", "is_team")
+        .distinct()
+        .join(finals.dropna(subset="games").distinct(), "race_id")
+        .where(~F.col("for_teams") | F.col("is_team"))
+        .select("games", "race_id", "nationality", "ibu_id", "rank")
+        .distinct()
+        .groupBy("games", "nationality")
+        .agg(*(F.count_if(F.col("rank") == n).alias(name) for n, name in enumerate(_MEDALS, 1)))
+    )
+    return _with_position(counts, ["games"], *_MEDALS)
+
+
+def season_leaders(starts: DataFrame, places: int = 10) -> DataFrame:
+    """The top of each overall cup, under the name and nation of each athlete's latest start."""
+    latest = F.max_by(F.struct("name", "nationality"), F.struct("race_start", "race_id"))
+    # As a limited rank, this window is cut down in every task before the shuffle.
+    position = F.rank().over(Window.partitionBy(*_CUP).orderBy(F.desc("points")))
+    return (
+        starts.where(F.col("season_id").isNotNull())
+        .groupBy(*_CUP, "ibu_id")
+        .agg(latest.alias("latest"), F.sum(cup_points(WORLD_CUP)).alias("points"))
+        .where(F.col("points") > 0)
+        .withColumn("position", position)
+        .where(F.col("position") <= places)
+        .select(*_CUP, "ibu_id", "latest.*", F.col("position").cast("long"), "points")
+    )
+
+
+def _with_position(totals: DataFrame, table: Sequence[str], *scores: str) -> DataFrame:
+    groups = Groups.of(materialise(totals), *table)
+    return groups.position("position", *scores, descending=True).rows()
