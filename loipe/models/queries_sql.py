@@ -75,10 +75,12 @@ def typed(kind: str) -> str:
 
 def typed_results(corrected: bool = False) -> str:
     """The typed results with their times, and `source`."""
+    total = f"coalesce({sql.display_time('total_time_seconds')}, if(source = 'feed', NULL, '00:00:00.0'))"
     renamed = {
-        name: f"{name}_seconds, {sql.display_time(f'{name}_seconds')} AS {name}"
-        for name in ("total_time", "behind")
-    } | {"nat": "nat AS nationality"}
+        "total_time": f"total_time_seconds, {total} AS total_time",
+        "behind": f"behind_seconds, {sql.display_time('behind_seconds')} AS behind",
+        "nat": "nat AS nationality",
+    }
     return f"""
     SELECT {listed(renamed.get(name, name) for name in schemas.RESULTS.names)}, source
     FROM (SELECT *, {sql.finish_seconds("total_time", corrected)} AS total_time_seconds,
