@@ -1,16 +1,15 @@
-"""Athletes over time: careers, streaks, form, names, cohorts, shooting and home advantage."""
+"""Athletes over time: careers, streaks, form, names, cohorts and home advantage."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loipe.codes import INDIVIDUAL_DISCIPLINES
 from loipe.functions.instants import MICROS_PER_DAY, utc_date
 from loipe.functions.names import plain_name
 from loipe.functions.points import WORLD_CUP, cup_points
 from loipe.functions.seasons import season_year
-from loipe.functions.text import is_present, present, whole
+from loipe.functions.text import present
 from loipe.operators.groups import Groups
 from loipe.operators.joins import lookup
 from loipe.operators.scans import count_before, first_after, last_before, latest_before
@@ -18,7 +17,6 @@ from loipe.operators.versions import versions
 from loipe.scratch import materialise
 
 _CAREER_ORDER = ("race_start", "race_id")
-_SHOTS_PER_BOUT = 5
 
 
 def careers(starts: DataFrame) -> DataFrame:
@@ -180,33 +178,3 @@ def home_advantage(starts: DataFrame, events: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in ("home_starts", "away_starts")),
         *(F.avg(name).alias(name) for name in ("home_placing", "away_placing")),
     )
-
-
-def shooting_accuracy(results: DataFrame, competitions: DataFrame) -> DataFrame:
-    """Each athlete's prone and standing hit rate per season, from the stored feed tables."""
-    cards = (
-        results.where((F.col("is_team") == "False") & is_present("ibu_id"))
-        .where(F.col("shootings").rlike(whole(r"[0-5](?:\+[0-5])*+")))
-        .select("race_id", "ibu_id", F.translate("shootings", "+", "").alias("digits"))
-        .distinct()
-    )
-    courses = (
-        competitions.where(F.col("discipline_id").isin(*INDIVIDUAL_DISCIPLINES))
-        .where(F.col("shooting_positions").rlike(whole("[PS]+")))
-        .select("race_id", "season_id", "shooting_positions")
-        .distinct()
-    )
-    bout = F.col("bout")
-    misses, shots = F.substring("digits", bout, 1).cast("int"), F.col("bouts") * _SHOTS_PER_BOUT
-    return (
-        cards.join(courses, "race_id")
-        .where(F.length("digits") <= F.length("shooting_positions"))
-        .withColumn("bout", F.explode(F.sequence(F.lit(1), F.length("digits"))))
-        .groupBy("season_id", "ibu_id", F.substring("shooting_positions", bout, 1).alias("position"))
-        .agg(
-            F.count("*").alias("bouts"),
-            F.count_if(misses == 0).alias("clean_bouts"),
-            F.sum(misses).alias("misses"),
-        )
-        .withColumn("hit_rate", (shots - F.col("misses")) / shots)
-    )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from loipe.functions.seasons import season_of_id
 from loipe.functions.text import is_present
 from loipe.models.starts import is_athlete
+from loipe.sources.tables import store
 
+SKETCH_TABLE = "athlete_sketches"
 _DIMENSIONS = ("season_id", "discipline_id", "nationality")
 # 2^14 registers: a standard error of about 0.8% in at most 16 kB per sketch.
 _SKETCH_BITS = 14
@@ -58,11 +60,9 @@ def active_athletes(results: DataFrame, sketch_folder: str) -> DataFrame:
     The sketches are stored in `sketch_folder` and all figures are merged from there, so neither
     these totals nor later ones over other groupings read the results again.
     """
-    sketches = athlete_sketches(results)
-    sketches.write.mode("overwrite").parquet(sketch_folder)
-    stored = results.sparkSession.read.schema(sketches.schema).parquet(sketch_folder)
     return (
-        stored.cube("season_id", "nat")
+        store(athlete_sketches(results), sketch_folder, SKETCH_TABLE)
+        .cube("season_id", "nat")
         .agg(
             F.sum("result_rows").alias("result_rows"),
             F.hll_sketch_estimate(F.hll_union_agg("athletes")).alias("athletes"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loipe.analytics import athletes, dashboards, races, rivals, splits, standings
+from loipe.analytics import athletes, dashboards, races, rivals, shooting, splits, standings
 from loipe.models.catalog import Models
 from loipe.scratch import new_folder
 from loipe.sources.exports import export_by_season
@@ -43,7 +43,7 @@ def season_digest_export(
 ) -> DataFrame:
     """Each season's top ten, exported to `folder` as CSV and read back."""
     leaders = standings.season_leaders(Models.at(spark, data_dir).athlete_starts)
-    return export_by_season(leaders, folder or new_folder(spark, "digest"))
+    return export_by_season(leaders, folder or new_folder(spark, "exports"), "season_digest")
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,13 @@ def approx_active_athletes(
 def shooting_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each athlete's prone and standing hit rate per season."""
     read = Dataset(spark, data_dir).read
-    return athletes.shooting_accuracy(read("raw_results"), read("raw_competitions"))
+    return shooting.accuracy(read("raw_results"), read("raw_competitions"))
+
+
+def team_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each nation's spares and penalty loops in team races, per season and position."""
+    read = Dataset(spark, data_dir).read
+    return shooting.team_shooting(read("raw_results"), read("raw_competitions"))
 
 
 def athlete_careers(spark: SparkSession, data_dir: str) -> DataFrame:

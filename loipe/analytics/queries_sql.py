@@ -106,6 +106,21 @@ SELECT season_id, ibu_id, letters[n] AS position, count(*) AS bouts,
        sum(5 - missed) / (5 * count(*)) AS hit_rate
 FROM shot GROUP BY ALL"""
 
+TEAM_SHOOTING = rf"""
+WITH cards AS (
+    SELECT DISTINCT race_id, nat, ibu_id, leg, string_split(shootings, ' ') AS pairs FROM raw_results
+    WHERE is_team = 'False' AND {present("nat")} IS NOT NULL
+      AND (shootings || ' ') SIMILAR TO '([0-5]\+[0-3] )+'),
+courses AS (
+    SELECT DISTINCT race_id, season_id, shooting_positions AS letters FROM raw_competitions
+    WHERE discipline_id IN ('TM', 'RL', 'SR') AND shooting_positions SIMILAR TO '[PS]+')
+SELECT season_id, nat, letters[n] AS position, count(*) AS bouts,
+       count(*) FILTER (pair = '0+0') AS clean_bouts, sum(pair[3]::INTEGER)::BIGINT AS spares,
+       sum(pair[1]::INTEGER)::BIGINT AS penalty_loops
+FROM (SELECT season_id, nat, letters, unnest(pairs) AS pair, generate_subscripts(pairs, 1) AS n
+      FROM cards JOIN courses USING (race_id) WHERE len(pairs) <= length(letters))
+GROUP BY ALL"""
+
 ATHLETE_CAREERS = f"""
 WITH {_STARTS}
 SELECT ibu_id,

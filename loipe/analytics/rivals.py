@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loipe.operators.joins import lookup, stack, with_keys, without_keys
 from loipe.scratch import materialise
+from loipe.session import shuffle_partitions
 
 _PAIR = ("ibu_id_a", "ibu_id_b")
 _TALLIES = ("meetings", "a_ahead", "b_ahead", "tied")
@@ -62,7 +63,7 @@ def _pair_in_blocks(entries: DataFrame, block_size: int) -> DataFrame:
     sized = lookup(entries, _fields_over(entries, block_size), ["race_id"], "left")
     tile = ["race_id", "block_a", "block_b"]
     # The join's output is far larger than its input, so its tasks must not be merged by input size.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(entries.sparkSession)
     side_a = sized.withColumn("block_a", own).withColumn("block_b", every).repartition(tasks, *tile)
     side_b = sized.withColumn("block_a", every).withColumn("block_b", own)
     return (

@@ -1,0 +1,79 @@
+"""Prone and standing shooting, from the shooting strings of the stored feed tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loipe.codes import INDIVIDUAL_DISCIPLINES, TEAM_DISCIPLINES
+from loipe.functions.text import is_present, whole
+
+_SHOTS_PER_BOUT = 5
+# A team member's bout: penalty loops, then spare cartridges used.
+_TEAM_BOUT = r"[0-5]\+[0-3]"
+
+
+def accuracy(results: DataFrame, competitions: DataFrame) -> DataFrame:
+    """Each athlete's prone and standing hit rate per season, from the stored feed tables."""
+    cards = (
+        results.where((F.col("is_team") == "False") & is_present("ibu_id"))
+        .where(F.col("shootings").rlike(whole(r"[0-5](?:\+[0-5])*+")))
+        .select("race_id", "ibu_id", F.translate("shootings", "+", "").alias("digits"))
+        .distinct()
+    )
+    bout = F.col("bout")
+    misses, shots = F.substring("digits", bout, 1).cast("int"), F.col("bouts") * _SHOTS_PER_BOUT
+    return (
+        cards.join(_courses(competitions, INDIVIDUAL_DISCIPLINES), "race_id")
+        .where(F.length("digits") <= F.length("shooting_positions"))
+        .withColumn("bout", F.explode(F.sequence(F.lit(1), F.length("digits"))))
+        .groupBy("season_id", "ibu_id", _position(bout))
+        .agg(
+            F.count("*").alias("bouts"),
+            F.count_if(misses == 0).alias("clean_bouts"),
+            F.sum(misses).alias("misses"),
+        )
+        .withColumn("hit_rate", (shots - F.col("misses")) / shots)
+    )
+
+
+def team_shooting(results: DataFrame, competitions: DataFrame) -> DataFrame:
+    """Each nation's spare cartridges and penalty loops per season and position in team races.
+
+    The members' own strings ('0+2 1+3') are read, since a team's row only sums them up.
+    """
+    cards = (
+        results.where((F.col("is_team") == "False") & is_present("nat"))
+        .where(F.col("shootings").rlike(whole(f"{_TEAM_BOUT}(?: {_TEAM_BOUT})*+")))
+        .select("race_id", "nat", "ibu_id", "leg", "shootings")
+        .distinct()
+    )
+    bouts = F.split("shootings", " ")
+    penalties, spares = (F.substring("bout", at, 1).cast("int") for at in (1, 3))
+    return (
+        cards.join(_courses(competitions, TEAM_DISCIPLINES), "race_id")
+        .where(F.size(bouts) <= F.length("shooting_positions"))
+        .select("*", F.posexplode(bouts).alias("before", "bout"))
+        .groupBy("season_id", "nat", _position(F.col("before") + 1))
+        .agg(
+            F.count("*").alias("bouts"),
+            F.count_if(penalties + spares == 0).alias("clean_bouts"),
+            F.sum(spares).alias("spares"),
+            F.sum(penalties).alias("penalty_loops"),
+        )
+    )
+
+
+def _courses(competitions: DataFrame, disciplines: Sequence[str]) -> DataFrame:
+    return (
+        competitions.where(F.col("discipline_id").isin(*disciplines))
+        .where(F.col("shooting_positions").rlike(whole("[PS]+")))
+        .select("race_id", "season_id", "shooting_positions")
+        .distinct()
+    )
+
+
+def _position(bout: Column) -> Column:
+    return F.substring("shooting_positions", bout, 1).alias("position")

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """Hadoop's file system and path objects, for which PySpark has no wrappers."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -33,16 +34,20 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
 
 
 class Note:
-    """A few JSON values in a file, by which a job tells its next run where it stood.
+    """A few JSON values in a file, such as where a job stood when it was stopped.
 
-    A file that is absent, empty or cut off reads as no note, so a stop while it is being written
-    is the same as a stop just before.
+    A file that is absent, empty or cut off reads as no note.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self.path = path
 
+    @classmethod
+    def about(cls, spark: SparkSession, folder: str, subject: str) -> Note:
+        """The library's own note on something in a folder."""
+        return cls(spark, f"{folder}/_notes/{subject}.json")
+
     def read(self) -> dict[str, Any] | None:
         """The values last written, or None."""
         file_system, hadoop_path = _locate(self._spark, self.path)
@@ -73,6 +78,31 @@ class Note:
             stream.close()
 
 
+class Output:
+    """The subfolder `name` of a caller's folder, which Spark may overwrite on every run.
+
+    The caller's folder itself is never overwritten, and neither is anything that the library did
+    not put there: the file of the output's `note`, even an empty one, is the sign of ownership.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
+        self._spark = spark
+        self.path = f"{folder}/{name}"
+        self.note = Note.about(spark, folder, name)
+
+    def is_foreign(self) -> bool:
+        """Whether something that the library did not write is in the output's place."""
+        return exists(self._spark, self.path) and not exists(self._spark, self.note.path)
+
+    def claim(self) -> str:
+        """The path to write to. Raises FileExistsError if it is foreign."""
+        if not exists(self._spark, self.note.path):
+            if exists(self._spark, self.path):
+                raise FileExistsError(f"{self.path} was written by something else.")
+            self.note.clear()
+        return self.path
+
+
 class OwnFolder:
     """A folder with a fresh random name: the only kind of path that the library ever removes."""
 

@@ -11,19 +11,23 @@ from loipe.functions.instants import MICROS_PER_SECOND, clock_text
 from loipe.functions.text import whole
 
 _FRACTION = r"(?:\.[0-9]+)?"
+# Clock readings, whose minutes and seconds stay below 60.
 _MINUTES_CLOCK = rf"[0-5]?[0-9]:[0-5][0-9]{_FRACTION}"
 _HOURS_CLOCK = rf"[0-9]+:[0-5][0-9]:[0-5][0-9]{_FRACTION}"
-_GAP = rf"(?:[0-9]+:)?[0-9]+{_FRACTION}"
-_ANY_CLOCK = rf"(?:[0-9]+:){{0,2}}[0-9]+{_FRACTION}"
+# Spans of one, two or three fields, each of any size.
+_SECONDS = rf"[0-9]+{_FRACTION}"
+_MINUTES = f"[0-9]+:{_SECONDS}"
+_HOURS = f"[0-9]+:{_MINUTES}"
 
 
 def finish_seconds(text: ColumnOrName, hours: bool = False) -> Column:
     """A finish time shaped M:SS or MM:SS, cut to tenths; H:MM:SS too if `hours`; else null."""
     text = as_column(text)
-    shapes = f"{_MINUTES_CLOCK}|{_HOURS_CLOCK}" if hours else _MINUTES_CLOCK
-    to_tenths = F.substring(_last_field(text), 1, len("SS.t")).cast("double")
-    tenths = _whole_minutes(text) * 600 + F.rint(to_tenths * 10)
-    return F.when(text.rlike(whole(shapes)), tenths / 10)
+    minutes = F.when(text.rlike(whole(_MINUTES_CLOCK)), _first_field(text))
+    if hours:
+        minutes = minutes.when(text.rlike(whole(_HOURS_CLOCK)), _with_hours(text))
+    to_tenths = F.substring(_last_field(text), 1, len("SS.t")).try_cast("double")
+    return (minutes * 600 + F.rint(to_tenths * 10)) / 10
 
 
 def gap_seconds(text: ColumnOrName, hours: bool = False, missing_as_null: bool = False) -> Column:
@@ -32,15 +36,18 @@ def gap_seconds(text: ColumnOrName, hours: bool = False, missing_as_null: bool =
     The published marts read a null gap as 0 and 'nan' as NaN. `missing_as_null` makes both null.
     """
     text = as_column(text)
-    shapes = f"{_GAP}|{_HOURS_CLOCK}" if hours else _GAP
-    clock = F.substring_index(text, "+", -1)
-    seconds = _whole_minutes(clock) * 60 + _last_field(clock).cast("double")
-    gap = F.when(text.rlike(whole(rf"\+?(?:{shapes})")), seconds)
+
+    def is_shaped(pattern: str) -> Column:
+        return text.rlike(whole(rf"\+?{pattern}"))
+
+    minutes = F.when(is_shaped(_MINUTES), _first_field(text)).when(is_shaped(_SECONDS), 0.0)
+    if hours:
+        minutes = minutes.when(is_shaped(_HOURS_CLOCK), _with_hours(text))
+    gap = minutes * 60 + _last_field(text).try_cast("double")
     if missing_as_null:
         return gap
-    return gap.when(text.isNull(), 0.0).when(
-        text.isin(ARCHIVE_MISSING, f"+{ARCHIVE_MISSING}"), float("nan")
-    )
+    is_nan = text.isin(ARCHIVE_MISSING, f"+{ARCHIVE_MISSING}")
+    return F.when(text.isNull(), 0.0).when(is_nan, float("nan")).otherwise(gap)
 
 
 def display_time(seconds: ColumnOrName) -> Column:
@@ -49,9 +56,8 @@ def display_time(seconds: ColumnOrName) -> Column:
     Hours wrap at 24, and tenths round half to even without a carry: 59.96 is '00:00:59.10'.
     """
     seconds = as_column(seconds)
-    tenths = F.rint(seconds % 1 * 10).cast("int").cast("string")
-    text = F.concat(clock_text((seconds % 86_400).cast("int")), F.lit("."), tenths)
-    return F.when(seconds < float("inf"), text)
+    tenths = F.rint(seconds % 1 * 10).try_cast("int").cast("string")
+    return F.concat(clock_text((seconds % 86_400).try_cast("int")), F.lit("."), tenths)
 
 
 def exact_micros(text: ColumnOrName) -> Column:
@@ -61,9 +67,17 @@ def exact_micros(text: ColumnOrName) -> Column:
     exact, so equal times tie, and no run of digits can overflow.
     """
     text = as_column(text)
-    last = F.rint(_last_field(text).cast("double") * MICROS_PER_SECOND)
-    micros = _whole_minutes(text) * (60 * MICROS_PER_SECOND) + last
-    return F.when(text.rlike(whole(f"(?=.*[1-9]){_ANY_CLOCK}")), micros)
+
+    def is_shaped(pattern: str) -> Column:
+        return text.rlike(whole(f"(?=[0:.]*+[1-9]){pattern}"))
+
+    minutes = (
+        F.when(is_shaped(_MINUTES), _first_field(text))
+        .when(is_shaped(_SECONDS), 0.0)
+        .when(is_shaped(_HOURS), _with_hours(text))
+    )
+    last = F.rint(_last_field(text).try_cast("double") * MICROS_PER_SECOND)
+    return minutes * (60 * MICROS_PER_SECOND) + last
 
 
 def in_seconds(micros: ColumnOrName) -> Column:
@@ -71,13 +85,14 @@ def in_seconds(micros: ColumnOrName) -> Column:
     return as_column(micros) / MICROS_PER_SECOND
 
 
+def _first_field(clock: Column) -> Column:
+    return F.substring_index(clock, ":", 1).cast("double")
+
+
 def _last_field(clock: Column) -> Column:
     return F.substring_index(clock, ":", -1)
 
 
-def _whole_minutes(clock: Column) -> Column:
-    """The hours and minutes fields together, in minutes; absent fields count as 0."""
-    fields = F.substring_index(F.concat(F.lit("0:0:"), clock), ":", -3)
-    hours = F.substring_index(fields, ":", 1)
-    minutes = _last_field(F.substring_index(fields, ":", 2))
-    return hours.cast("double") * 60 + minutes.cast("double")
+def _with_hours(clock: Column) -> Column:
+    """The first two of three fields together, in minutes."""
+    return _first_field(clock) * 60 + _last_field(F.substring_index(clock, ":", 2)).cast("double")

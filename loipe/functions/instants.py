@@ -57,8 +57,9 @@ def load_stamp(moment: ColumnOrName) -> Column:
 
 def clock_text(seconds_of_day: Column) -> Column:
     """Whole seconds since midnight as HH:MM:SS."""
-    fields = (seconds_of_day / 3600, seconds_of_day % 3600 / 60, seconds_of_day % 60)
-    return F.concat_ws(":", *(F.lpad(part.cast("int").cast("string"), 2, "0") for part in fields))
+    hours, minutes = (F.call_function("div", seconds_of_day, F.lit(unit)) for unit in (3600, 60))
+    hh, mm, ss = (F.lpad(n.cast("string"), 2, "0") for n in (hours, minutes % 60, seconds_of_day % 60))
+    return F.concat(hh, F.lit(":"), mm, F.lit(":"), ss)
 
 
 def as_utc(moment: datetime) -> datetime:

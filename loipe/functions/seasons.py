@@ -7,16 +7,18 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loipe.codes import FIRST_SEASON_YEAR
 from loipe.functions import ColumnOrName, as_column
 from loipe.functions.instants import as_utc, utc_date
 
 _FIRST_MONTH = 7
+_ID_FORMAT = "%02d%02d"
 
 
 def season_of_year(start_year: ColumnOrName) -> Column:
     """The id of the season that starts in a year."""
     year = as_column(start_year)
-    return F.when(year.isNotNull(), F.format_string("%02d%02d", year % 100, (year + 1) % 100))
+    return F.when(year.isNotNull(), F.format_string(_ID_FORMAT, year % 100, (year + 1) % 100))
 
 
 def season_year(moment: ColumnOrName) -> Column:
@@ -37,5 +39,18 @@ def season_of_id(event_or_race_id: ColumnOrName) -> Column:
 def current_season(as_of: datetime) -> str:
     """The id of the season under way at `as_of`."""
     moment = as_utc(as_of)
-    year = moment.year - (moment.month < _FIRST_MONTH)
-    return f"{year % 100:02d}{(year + 1) % 100:02d}"
+    return _season_id(moment.year - (moment.month < _FIRST_MONTH))
+
+
+def history_years(as_of: datetime) -> range:
+    """The start years of all seasons up to that of the year of `as_of`, begun or not."""
+    return range(FIRST_SEASON_YEAR, as_utc(as_of).year + 1)
+
+
+def all_seasons(as_of: datetime) -> list[str]:
+    """The ids of the seasons of `history_years`, newest first."""
+    return [_season_id(year) for year in reversed(history_years(as_of))]
+
+
+def _season_id(start_year: int) -> str:
+    return _ID_FORMAT % (start_year % 100, (start_year + 1) % 100)

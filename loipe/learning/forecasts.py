@@ -19,6 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loipe.files import Output
 from loipe.functions.instants import as_utc
 from loipe.functions.text import whole
 from loipe.operators.groups import Groups
@@ -28,6 +29,10 @@ from loipe.scratch import materialise
 
 log = logging.getLogger(__name__)
 
+# The names under which the fitted models are saved in the model folder.
+TOP_TEN_MODEL = "top_ten_model"
+FINISH_TIME_MODEL = "finish_time_model"
+
 _TOP = 10
 # No race weighs more in training than this many starts, or one open race would set the model.
 _FULL_FIELD = 100
@@ -53,8 +58,9 @@ def top_ten_chances(starts: DataFrame, cutoff: datetime, model_folder: str) -> F
             LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, tol=1e-4),
         ]
     )
+    saved = Output(starts.sparkSession, model_folder, TOP_TEN_MODEL)
     scored = materialise(
-        _fit_and_score(pipeline, rows, cutoff, model_folder).select(
+        _fit_and_score(pipeline, rows, cutoff, saved).select(
             "race_id", "ibu_id", "label", vector_to_array("probability")[1].alias("probability")
         )
     )
@@ -117,7 +123,8 @@ def finish_times(
             LinearRegression(weightCol="weight", regParam=1e-4, solver="normal"),
         ]
     )
-    scored = _fit_and_score(pipeline, rows.dropna(subset="label"), cutoff, model_folder).select(
+    saved = Output(starts.sparkSession, model_folder, FINISH_TIME_MODEL)
+    scored = _fit_and_score(pipeline, rows.dropna(subset="label"), cutoff, saved).select(
         "race_id", "ibu_id", "seconds", F.exp("prediction").alias("predicted_seconds")
     )
     error = scored.agg(F.avg(F.abs(F.col("predicted_seconds") / F.col("seconds") - 1))).first()[0]
@@ -175,11 +182,11 @@ def _weight() -> Column:
 
 
 def _fit_and_score(
-    pipeline: Pipeline, rows: DataFrame, cutoff: datetime, model_folder: str
+    pipeline: Pipeline, rows: DataFrame, cutoff: datetime, saved: Output
 ) -> DataFrame:
     rows = materialise(rows)
     is_past = F.col("race_start") < as_utc(cutoff)
     if rows.where(is_past).isEmpty():
         raise ValueError(f"There are no races before {cutoff} to learn from.")
-    pipeline.fit(rows.where(is_past)).write().overwrite().save(model_folder)
-    return PipelineModel.load(model_folder).transform(rows.where(~is_past))
+    pipeline.fit(rows.where(is_past)).write().overwrite().save(saved.claim())
+    return PipelineModel.load(saved.path).transform(rows.where(~is_past))

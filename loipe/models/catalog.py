@@ -14,19 +14,21 @@ from loipe.functions import labels
 from loipe.functions.points import NATIONS_CUP, WORLD_CUP, Cup, without_negatives
 from loipe.models import bronze, marts, starts
 from loipe.operators.joins import stack
+from loipe.scratch import materialise
 from loipe.sources import schemas
 from loipe.sources.warehouse import Dataset
 
-MODEL_NAMES = (
+MAIN_MART = "results_with_points"
+PUBLISHED_MODELS = (
     "bronze_events",
     "bronze_competitions",
     "bronze_results",
     "mart_seasons",
     "mart_stages",
     "mart_races",
-    "results_with_points",
-    "athlete_starts",
+    MAIN_MART,
 )
+MODEL_NAMES = (*PUBLISHED_MODELS, "athlete_starts")
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,11 @@ CORRECTED = MartOptions(
 )
 
 
+def _keep_races(name: str, rows: DataFrame) -> DataFrame:
+    """Store the race mart alone, so that Spark knows its size when it is joined to the results."""
+    return materialise(rows) if name == "mart_races" else rows
+
+
 class Models:
     """The models derived from a dataset's stored tables, each defined on first use.
 
@@ -73,13 +80,13 @@ class Models:
         self,
         tables: Dataset,
         options: MartOptions = AS_PUBLISHED,
-        keep: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
+        keep: Callable[[str, DataFrame], DataFrame] = _keep_races,
         only_races: DataFrame | None = None,
     ) -> None:
         self.tables = tables
         self.options = options
         self._keep = keep
-        self._only_races = only_races
+        self._only_races = None if only_races is None else materialise(only_races.select("race_id"))
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, options: MartOptions = AS_PUBLISHED) -> Models:
@@ -147,8 +154,8 @@ class Models:
     @cached_property
     def results_with_points(self) -> DataFrame:
         """The main mart: each result with its race, place among compatriots and cup points."""
-        numbered = marts.with_team_numbers(marts.with_races(self.bronze_results, self.mart_races))
-        return self._keep("results_with_points", self._with_points(numbered))
+        numbered = marts.with_team_numbers(self.bronze_results, self.mart_races)
+        return self._keep(MAIN_MART, self._with_points(numbered))
 
     @cached_property
     def athlete_starts(self) -> DataFrame:

@@ -16,8 +16,8 @@ from loipe.scratch import materialise
 
 # Within a season, these columns tell one stage from another and settle ties between their starts.
 _STAGE_IDENTITY = ("event_id", "location", "event_name", "nat", "nat_long")
-# Results of equal rank are numbered in this order, so that every rebuild gives the same numbers.
-_FINISHING_ORDER = ("rank", "result_order", "ibu_id", "discipline_id", "stage_num")
+# Results are numbered in this order, so only repeats of one entrant can swap their numbers.
+_FINISHING_ORDER = "rank result_order ibu_id discipline_id stage_num race_start_time".split()
 
 
 def seasons(
@@ -127,10 +127,19 @@ def with_races(results: DataFrame, race_rows: DataFrame) -> DataFrame:
     return results.join(details, "race_id").select(*results.columns, *race_columns)
 
 
-def with_team_numbers(results: DataFrame) -> DataFrame:
-    """Add `athlete_team_num`: the place among compatriots in an individual race, else 1."""
-    order = (F.asc_nulls_last(name) for name in _FINISHING_ORDER)
-    numbered = Groups.of(results, "race_id", "nationality").row_number("athlete_team_num", *order)
+def with_team_numbers(results: DataFrame, race_rows: DataFrame) -> DataFrame:
+    """`with_races` plus `athlete_team_num`: the place among compatriots if it applies, else 1.
+
+    Races are parted by size before the join. Ordinary ones are then joined and numbered in one
+    shuffle, and a huge one never holds up a task of theirs.
+    """
+    entrants = results.groupBy("race_id").agg(F.count("*").alias("entrants"))
+    versions = race_rows.groupBy("race_id").agg(F.count("*").alias("versions"))
+    sizes = entrants.join(versions, "race_id").select(
+        "race_id", (F.col("entrants") * F.col("versions")).alias("count")
+    )
+    compatriots = Groups.of(with_races(results, race_rows), "race_id", "nationality", sizes=sizes)
+    numbered = compatriots.row_number("athlete_team_num", *map(F.asc_nulls_last, _FINISHING_ORDER))
     is_placed = F.col("discipline_id").isin(*INDIVIDUAL_DISCIPLINES) & F.col("rank").isNotNull()
     number = F.when(is_placed, F.col("athlete_team_num").cast("int")).otherwise(1)
     return numbered.rows().withColumn("athlete_team_num", number)

@@ -144,7 +144,8 @@ SELECT *,
        {sql.WORLD_CUP_POINTS} AS new_wc, {sql.NATIONS_CUP_POINTS} AS new_nc
 FROM ({BRONZE_RESULTS}) JOIN races USING (race_id)
 WINDOW compatriots AS (
-    PARTITION BY race_id, nationality ORDER BY rank, result_order, ibu_id, discipline_id, stage_num)"""
+    PARTITION BY race_id, nationality
+    ORDER BY rank, result_order, ibu_id, discipline_id, stage_num, race_start_time)"""
 
 ATHLETE_TEAM_NUMBERS = f"""
 SELECT race_id, nationality, ibu_id, discipline_id, rank, athlete_team_num

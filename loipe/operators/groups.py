@@ -10,15 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loipe.functions import ColumnOrName
-from loipe.operators.joins import lookup, stack
+from loipe.operators.joins import lookup, one_of, stack
 from loipe.operators.scans import Scan, count_before, scan_slices, scan_window, sum_before
 from loipe.scratch import materialise
-from loipe.session import max_group_rows
+from loipe.session import max_group_rows, slice_rows
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -43,20 +45,24 @@ class Groups:
     _is_oversized: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> Groups:
+    def of(cls, rows: DataFrame, *keys: str, sizes: DataFrame | None = None) -> Groups:
         """Measure the groups with one job over the key columns. No keys mean one large group.
 
-        `rows` is evaluated again by the later steps, so materialise it first if it is costly.
+        `rows` is evaluated again by the later steps, so materialise it first if it is costly, or
+        give `sizes`: some of the keys with a `count` that none of their groups exceeds.
         """
         if not keys:
             return cls(keys, None, rows)
-        fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-        large = _oversized_fingerprints(rows, fingerprint)
-        if not large:
+        limit = max_group_rows(rows.sparkSession)
+        sizes = _estimated_sizes(rows, keys, limit) if sizes is None else sizes
+        large = sizes.where(F.col("count") > limit).drop("count")
+        listed = large.take(_MOST_LISTED_GROUPS + 1)
+        if not listed:
             return cls(keys, rows, None)
-        if len(large) > _MOST_LISTED_GROUPS:
+        if len(listed) > _MOST_LISTED_GROUPS:
             return cls(keys, None, rows)
-        is_oversized = F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in large)})")
+        # Testing key by key may take in a few more groups, but the scan can skip files by it.
+        is_oversized = reduce(and_, map(one_of, large.columns, zip(*listed)))
         return cls(keys, rows.where(~is_oversized), rows.where(is_oversized), is_oversized)
 
     @classmethod
@@ -105,8 +111,13 @@ class Groups:
             return rows.withColumn(name, F.row_number().over(window).cast("long"))
 
         def in_slices(rows: DataFrame) -> DataFrame:
-            counted = _scan_sorted(rows, self.keys, order, {name: count_before()})
-            return counted.withColumn(name, F.col(name) + 1)
+            # Places are consecutive within each task of the sort, so a row's number is its place
+            # plus one offset per group and task.
+            placed, stretch = _in_order(rows, self.keys, order), [*self.keys, "_task"]
+            so_far = F.sum(F.count("*")).over(Window.partitionBy(*self.keys).orderBy("_task"))
+            offsets = placed.groupBy(*stretch).agg((so_far - F.max("_place")).alias("_offset"))
+            numbered = lookup(placed, offsets, stretch)
+            return numbered.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(name))
 
         return self.apply(in_windows, in_slices)
 
@@ -160,31 +171,34 @@ class Groups:
         return self.apply(in_windows, from_totals)
 
 
-def _oversized_fingerprints(rows: DataFrame, fingerprint: str) -> list[int]:
-    limit = max_group_rows(rows.sparkSession)
+def _estimated_sizes(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     share = min(1.0, _PROBED_ROWS_AT_LIMIT / limit)
-    sizes = rows.sample(share, seed=0).groupBy(F.expr(fingerprint).alias("group")).count()
-    large = sizes.where(F.col("count") > limit * share).take(_MOST_LISTED_GROUPS + 1)
-    return [row.group for row in large]
+    return rows.sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("count"))
 
 
-def _scan_sorted(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *passes: Mapping[str, Scan]
-) -> DataFrame:
-    """Scan groups of any size: fix their order by a distributed sort, then go slice by slice.
+def _in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Fix the order of groups of any size by a distributed sort: a rising `_place`, and `_task`.
 
     The sort's last key is a row id, so that even copies of one row spread over many tasks. Both
     ids are taken from or written to a stored table, so a retried task sees the same ones.
     """
-    slice_rows = max_group_rows(rows.sparkSession)
-    rows = (
+    row_id = F.monotonically_increasing_id
+    return materialise(
         materialise(rows)
-        .withColumn("_place", F.monotonically_increasing_id())
+        .withColumn("_place", row_id())
         .orderBy(*keys, *order, "_place")
-        .withColumn("_place", F.monotonically_increasing_id())
+        .withColumns({"_place": row_id(), "_task": F.spark_partition_id()})
     )
-    for scans in passes:
-        rows = scan_slices(materialise(rows), keys, F.col("_place"), slice_rows, scans)
+
+
+def _scan_sorted(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *passes: Mapping[str, Scan]
+) -> DataFrame:
+    """Scan groups of any size slice by slice."""
+    length = slice_rows(rows.sparkSession)
+    for done, scans in enumerate(passes):
+        stored = materialise(rows) if done else _in_order(rows, keys, order).drop("_task")
+        rows = scan_slices(stored, keys, F.col("_place"), length, scans)
     return rows.drop("_place")
 
 

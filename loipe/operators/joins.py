@@ -1,11 +1,12 @@
-"""Joining many rows to the one row of their key, and stacking tables."""
+"""Joining many rows to the one row of their key, picking rows by key, and stacking tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,6 +33,15 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_anti")
 
 
+def one_of(column: str, values: Collection[Any]) -> Column:
+    """Whether a column has one of a few values, None among them; never null.
+
+    Unlike a join, this reaches the Parquet scan and lets it skip row groups.
+    """
+    is_listed = F.col(column).isin(sorted({value for value in values if value is not None}))
+    return F.isnull(column) | is_listed if None in values else F.isnotnull(column) & is_listed
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, aligned by column name; a column that a table lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

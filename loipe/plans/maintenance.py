@@ -45,7 +45,7 @@ def _reload_archive(warehouse: Warehouse, lines_of: Callable[[str], DataFrame])
 
 def history_rows(responses: DataFrame) -> DataFrame:
     """Every record of every usable result response, once however often it was delivered."""
-    once = feed.usable(responses, feed.RESULTS).select(*responses.columns).distinct()
+    once = feed.usable(responses.distinct(), feed.RESULTS)
     rows = feed.records(once, feed.RESULTS, "payload_id", "fetched_at", "race_id")
     return rows.select("payload_id", "record_no", "fetched_at", *schemas.RESULTS.names)
 
@@ -60,7 +60,7 @@ def append_result_history(responses: DataFrame, warehouse: Warehouse) -> int:
     if history.exists():
         known = history.read().where(F.col("record_no") == 1).select("payload_id")
         responses = without_keys(responses, known)
-    added = history.append(materialise(history_rows(responses)))
+    added = history.append(history_rows(responses))
     log.info("Appended %d rows to %s.", added, history.path)
     return added
 

@@ -9,44 +9,34 @@ from pyspark.sql import functions as F
 
 from loipe.functions.seasons import season_of_id
 from loipe.models import bronze
-from loipe.models.catalog import AS_PUBLISHED, MartOptions, Models
+from loipe.models.catalog import AS_PUBLISHED, MAIN_MART, PUBLISHED_MODELS, MartOptions, Models
 from loipe.operators.joins import stack
-from loipe.plans.refresh import Refresh
+from loipe.plans.refresh import Keys, Loads, Refresh
 from loipe.quality import values
 from loipe.session import concurrently
-from loipe.sources.tables import BY_RACE, BY_SEASON, Layout
+from loipe.sources.tables import Table
 from loipe.sources.warehouse import Dataset, Warehouse
 
-MAIN_MART = "results_with_points"
 
-# One row per season is not worth a folder per season.
-_ONE_FOLDER = Layout("season_id", lambda key: F.lit("all"))
-PUBLISHED_LAYOUTS = {
-    "bronze_events": BY_SEASON,
-    "bronze_competitions": BY_SEASON,
-    "bronze_results": BY_RACE,
-    "mart_seasons": _ONE_FOLDER,
-    "mart_stages": BY_SEASON,
-    "mart_races": BY_SEASON,
-    MAIN_MART: BY_RACE,
-}
-
-
-def rebuild_marts(source: Dataset, target: Warehouse, options: MartOptions = AS_PUBLISHED) -> Models:
+def rebuild_marts(
+    source: Dataset, target: Warehouse, options: MartOptions = AS_PUBLISHED
+) -> Models:
     """Hourly: write the seven models over their earlier versions and name a view after each.
 
     Each model is computed once, from the written copies of those it builds on. Nothing else in
     `target` is touched. The returned models read what was written.
     """
+    spark = target.spark
 
     def write(name: str, rows: DataFrame) -> DataFrame:
-        table = target.table(name, PUBLISHED_LAYOUTS.get(name))
+        # Only the main mart is ever updated by key; the others are spared that layout's shuffle.
+        table = target.table(name) if name == MAIN_MART else Table(spark, target.path, name)
         table.overwrite(rows)
         written = table.read()
         written.createOrReplaceTempView(name)
         return written
 
-    models, spark = Models(source, options, keep=write), target.spark
+    models = Models(source, options, keep=write)
 
     def calendar_models() -> None:
         concurrently(spark, lambda: models.bronze_events, lambda: models.bronze_competitions)
@@ -62,6 +52,19 @@ def rebuild_marts(source: Dataset, target: Warehouse, options: MartOptions = AS_
     return models
 
 
+def register_views(target: Warehouse, database: str) -> None:
+    """Name the published models in a catalog database, where dashboards' own sessions see them."""
+    spark = target.spark
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
+    quoted = database.replace("`", "``")
+    for name in PUBLISHED_MODELS:
+        path = Table(spark, target.path, name).path.replace("`", "``")
+        columns = ", ".join(f"`{column}`" for column in target.read(name).columns)
+        spark.sql(
+            f"CREATE OR REPLACE VIEW `{quoted}`.{name} AS SELECT {columns} FROM parquet.`{path}`"
+        )
+
+
 def row_counts(published: Models) -> DataFrame:
     """The rows of each published model per season."""
 
@@ -70,23 +73,27 @@ def row_counts(published: Models) -> DataFrame:
         season = F.col("season_id") if "season_id" in rows.columns else season_of_id("race_id")
         return rows.select(F.lit(name).alias("model"), season.alias("season_id"))
 
-    rows = stack(seasons(name) for name in PUBLISHED_LAYOUTS)
+    rows = stack(seasons(name) for name in PUBLISHED_MODELS)
     return rows.groupBy("model", "season_id").agg(F.count("*").alias("row_count"))
 
 
-def update_main_mart(
-    source: Dataset, target: Warehouse, races: DataFrame, options: MartOptions = AS_PUBLISHED
-) -> None:
-    """Recompute the main mart for `races` alone; a mart that does not exist yet is built whole.
+def refresh_results_and_mart(
+    refresh: Refresh, target: Warehouse, races: Keys = None, options: MartOptions = AS_PUBLISHED
+) -> Loads:
+    """Refresh some races' results and recompute the main mart for the replaced ones alone.
 
     A race's rows depend on no other race's results, so this equals a full rebuild as long as the
-    calendar is unchanged. A race whose results are gone disappears from the mart.
+    calendar is unchanged. A race whose results are gone disappears from the mart, and a mart that
+    does not exist yet is built whole.
     """
-    mart = target.table(MAIN_MART, PUBLISHED_LAYOUTS[MAIN_MART])
-    if mart.exists():
-        mart.replace(races, Models(source, options, only_races=races).results_with_points)
-    else:
-        mart.overwrite(Models(source, options).results_with_points)
+    loads = refresh.results(races)
+    mart, replaced = target.table(MAIN_MART), loads.get("raw_results")
+    if not mart.exists():
+        mart.overwrite(Models(refresh.warehouse, options).results_with_points)
+    elif replaced is not None:
+        models = Models(refresh.warehouse, options, only_races=replaced)
+        mart.replace(replaced, models.results_with_points)
+    return loads
 
 
 def race_day(

@@ -12,9 +12,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loipe.models.catalog import Models
+from loipe.functions.seasons import all_seasons
+from loipe.models.catalog import MAIN_MART, Models
 from loipe.operators.joins import lookup, stack
-from loipe.plans import maintenance, publish, reports, worklists
+from loipe.plans import maintenance, publish, reports, requests, worklists
 from loipe.plans.refresh import Loads, Refresh
 from loipe.sources import archive, schemas
 from loipe.sources.warehouse import Dataset, Warehouse
@@ -121,10 +122,9 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and points per race and nation in a stored mart that followed a results refresh."""
     jobs = _trial(spark, data_dir)
     warehouse = jobs.warehouse
-    warehouse.table(publish.MAIN_MART).overwrite(Models(warehouse).results_with_points)
-    replaced = jobs.results()["raw_results"].select("race_id")
-    publish.update_main_mart(warehouse, warehouse, replaced)
-    totals = _point_totals(warehouse.read(publish.MAIN_MART), "race_id", "nationality")
+    warehouse.table(MAIN_MART).overwrite(Models(warehouse).results_with_points)
+    replaced = publish.refresh_results_and_mart(jobs, warehouse)["raw_results"].select("race_id")
+    totals = _point_totals(warehouse.read(MAIN_MART), "race_id", "nationality")
     return _flagged(totals, replaced, "was_replaced", if_listed=True)
 
 
@@ -194,7 +194,7 @@ def started_unfinished_races(
 def season_events(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The events whose races a refresh of all seasons would ask for."""
     events = Dataset(spark, data_dir).read("raw_events")
-    return worklists.season_events(events, worklists.all_seasons(spark, as_of))
+    return worklists.season_events(events, all_seasons(as_of))
 
 
 def season_finished_races(
@@ -202,7 +202,13 @@ def season_finished_races(
 ) -> DataFrame:
     """The races whose results a refresh of all seasons would ask for."""
     competitions = Dataset(spark, data_dir).read("raw_competitions")
-    return worklists.season_finished_races(competitions, worklists.all_seasons(spark, as_of))
+    return worklists.season_finished_races(competitions, all_seasons(as_of))
+
+
+def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed requests that are needed to fill the gaps in the stored tables."""
+    snapshot = Dataset(spark, data_dir)
+    return requests.pending(snapshot, snapshot)
 
 
 def _trial(spark: SparkSession, data_dir: str) -> Refresh:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from loipe.functions.duckdb_sql import instant, season_of_year, season_year, union_all
+from loipe.functions.duckdb_sql import instant, integer, season_of_year, season_year, union_all
 from loipe.models import queries_sql as models
 from loipe.sources import queries_sql as sources
 from loipe.sources import schemas
@@ -217,3 +217,26 @@ SELECT race_id[3:6] AS season_id, sum(copies)::BIGINT AS rows_before, count(*) A
        count(DISTINCT race_id) AS races
 FROM (SELECT *, count(*) AS copies FROM raw_results GROUP BY ALL)
 GROUP BY ALL"""
+
+_TIMED_RACES = f"""
+SELECT race_id, greatest(max({integer("nr_legs", "TINYINT")}), 0)::INTEGER AS legs,
+       greatest(max({integer("nr_shootings", "TINYINT")}), 0)::INTEGER AS shootings
+FROM raw_competitions WHERE status_id = '11' AND has_analysis = 'True' AND race_id IS NOT NULL
+GROUP BY race_id"""
+
+EXPECTED_SPLITS = sources.split_types(_TIMED_RACES)
+
+PENDING_REQUESTS = union_all(
+    f"""
+    SELECT '{table}' AS source, {sources.LANDED[table][0]} AS request_key,
+           {"type_id" if "type_id" in keys else "NULL::VARCHAR"} AS type_id,
+           count(DISTINCT payload_id) AS failures, max(fetched_at) AS last_failure
+    FROM (SELECT {keys} FROM ({wanted}) EXCEPT SELECT {keys} FROM {loaded})
+    LEFT JOIN ({sources.deliveries(table)}) USING ({keys})
+    GROUP BY {keys} HAVING count(reason) = count(payload_id)"""
+    for table, keys, wanted, loaded in (
+        ("competition_payloads", "event_id", "FROM raw_events", "raw_competitions"),
+        ("result_payloads", "race_id", _backlog("raw_competitions"), "raw_results"),
+        ("split_payloads", "race_id, type_id", EXPECTED_SPLITS, "raw_splits"),
+    )
+)

@@ -9,7 +9,7 @@ after a stop and then leave the same tables.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -18,23 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loipe.functions.seasons import current_season, season_of_instant
-from loipe.operators.joins import stack, with_keys, without_keys
+from loipe.functions.seasons import all_seasons, current_season, season_of_instant
+from loipe.operators.joins import one_of, stack
 from loipe.plans import worklists
 from loipe.scratch import materialise
 from loipe.session import concurrently
 from loipe.sources import feed, ingest, schemas
-from loipe.sources.tables import Layout
+from loipe.sources.keyed import Layout
 from loipe.sources.warehouse import Dataset, Warehouse
 
 log = logging.getLogger(__name__)
 
 REJECTED_TABLE = "rejected_responses"
 _BY_FETCH_TIME = Layout("fetched_at", season_of_instant)
+# A work list up to this length becomes a filter in the scan; a longer one is joined.
+_MOST_LISTED_KEYS = 500
 
 # The keys to refresh: a DataFrame with the key column, the ids themselves, or None for all landed.
 Keys = DataFrame | Collection[str] | None
-# Per stored table, the keys that a job replaced and the `fetched_at` of the response it used.
+# Per stored table, the key and `fetched_at` of each response with which a job replaced rows.
 Loads = dict[str, DataFrame]
 
 
@@ -59,43 +61,44 @@ class Refresh:
 
     def events(self, seasons: Keys = None) -> Loads:
         """Replace each season's events with the top-tier ones of its newest non-empty listing."""
-        choice = self._choose(feed.EVENTS, seasons)
-        if choice is None:
+        listings = self._choose(feed.EVENTS, seasons)
+        if listings is None:
             return {}
-        rows = ingest.top_tier(ingest.event_rows(choice.with_bodies)).drop("requested_season")
-        rows, requested = materialise(rows), choice.chosen.select("season_id").distinct()
-        loads = self._store(choice, {feed.EVENTS: with_keys(rows, requested)})
+        rows = materialise(ingest.top_tier(ingest.event_rows(listings.chosen)))
+        is_stray = F.col("season_id") != F.col("requested_season")
+        own, strays = (rows.where(kind).drop("requested_season") for kind in (~is_stray, is_stray))
+        loads = self._store(listings, {feed.EVENTS: own})
         # An event may state another season than the one it was listed under. It is stored as
         # stated, where no later refresh of the listed season would replace it, so only once.
-        strays = without_keys(rows, requested)
         if not strays.isEmpty():
             self.warehouse.table("raw_events").append_new(strays, ["event_id", "updated_at"])
         return loads
 
     def competitions(self, events: Keys = None) -> Loads:
         """Replace each event's races with its newest list; an empty list removes them."""
-        choice = self._choose(feed.COMPETITIONS, events)
-        if choice is None:
+        lists = self._choose(feed.COMPETITIONS, events)
+        if lists is None:
             return {}
-        return self._store(choice, {feed.COMPETITIONS: ingest.competition_rows(choice.with_bodies)})
+        return self._store(lists, {feed.COMPETITIONS: ingest.competition_rows(lists.chosen)})
 
     def results(self, races: Keys = None) -> Loads:
         """Replace each race's results with its newest list; an empty list removes them."""
-        choice = self._choose(feed.RESULTS, races)
-        if choice is None:
+        lists = self._choose(feed.RESULTS, races)
+        if lists is None:
             return {}
-        return self._store(choice, {feed.RESULTS: ingest.result_rows(choice.with_bodies)})
+        return self._store(lists, {feed.RESULTS: ingest.result_rows(lists.chosen)})
 
     def splits(self, races: Keys = None, record: StructType = schemas.SPLIT_RECORD) -> Loads:
         """Replace each race's splits with the types that its newest result header calls for.
 
         `record` declares the fields of a split record; new ones become new columns.
         """
-        choice = self._choose(feed.RESULTS, races)
-        if choice is None:
+        lists = self._choose(feed.RESULTS, races)
+        if lists is None:
             return {}
-        rows, rejected = self._splits_of(choice, record)
-        return self._store(choice, {feed.SPLITS: rows}, rejected)
+        splits = self._choose_splits(lists)
+        batches = {feed.SPLITS: ingest.split_rows(splits.chosen, record)}
+        return self._store(lists, batches, splits.rejected)
 
     def races(self, races: Keys = None) -> Loads:
         """Refresh splits and results from one choice of responses.
@@ -103,21 +106,23 @@ class Refresh:
         Splits go first: a race counts as loaded once it has results, so after a stop in between
         it is picked again.
         """
-        choice = self._choose(feed.RESULTS, races)
-        if choice is None:
+        lists = self._choose(feed.RESULTS, races)
+        if lists is None:
             return {}
-        splits, rejected = self._splits_of(choice, schemas.SPLIT_RECORD)
-        results = ingest.result_rows(choice.with_bodies)
-        return self._store(choice, {feed.SPLITS: splits, feed.RESULTS: results}, rejected)
-
-    def seasons(self, seasons: DataFrame | Collection[str]) -> Loads:
+        splits = self._choose_splits(lists)
+        batches = {
+            feed.SPLITS: ingest.split_rows(splits.chosen),
+            feed.RESULTS: ingest.result_rows(lists.chosen),
+        }
+        return self._store(lists, batches, splits.rejected)
+
+    def seasons(self, seasons: Collection[str]) -> Loads:
         """Refresh seasons from their events down, each step reading what the one before wrote."""
-        seasons = self._key_table("season_id", seasons)
+        stored = self.warehouse.read
         loads = self.events(seasons)
-        events = worklists.season_events(self.warehouse.read("raw_events"), seasons)
-        loads |= self.competitions(events)
-        races = worklists.season_finished_races(self.warehouse.read("raw_competitions"), seasons)
-        return loads | self.races(races)
+        loads |= self.competitions(worklists.season_events(stored("raw_events"), seasons))
+        loads |= self.races(worklists.season_finished_races(stored("raw_competitions"), seasons))
+        return loads
 
     def season(self, as_of: datetime, season_id: str | None = None) -> Loads:
         """Monthly: refresh one season, by default the current one."""
@@ -164,34 +169,30 @@ class Refresh:
 
     def backfill(self, as_of: datetime) -> Loads:
         """Rebuild the four feed tables from nothing for all seasons; the archive is left alone."""
-        seasons = worklists.all_seasons(self.warehouse.spark, as_of)
-        return replace(self, discard=True).seasons(seasons)
-
-    def _key_table(self, key: str, keys: DataFrame | Collection[str]) -> DataFrame:
-        if isinstance(keys, DataFrame):
-            return keys.select(key)
-        listed = F.explode(F.lit(sorted(keys)).cast("array<string>")).alias(key)
-        return self.warehouse.spark.range(1, numPartitions=1).select(listed)
+        return replace(self, discard=True).seasons(all_seasons(as_of))
 
     def _choose(self, endpoint: feed.Endpoint, keys: Keys) -> feed.Choice | None:
-        """The responses to load for some keys, or None if the step has nothing to do."""
+        """The responses to load for some keys, or None if there are no keys."""
+        key = endpoint.keys[0]
+        if isinstance(keys, DataFrame):
+            keys = materialise(keys.select(key))
+        listed = _listed_if_few(keys, key)
+        if listed == [] and not self.discard:
+            log.info("Nothing to refresh in %s.", endpoint.stored_table)
+            return None
         responses = self.landing.read(endpoint.landed_table)
-        if keys is not None:
-            # Fixed now, because a work list may read the very table that is about to change.
-            wanted = materialise(self._key_table(endpoint.keys[0], keys).distinct())
-            if not self.discard and wanted.isEmpty():
-                log.info("Nothing to refresh in %s.", endpoint.stored_table)
-                return None
-            responses = with_keys(responses, wanted)
+        if listed is not None:
+            responses = responses.where(one_of(key, listed))
+        elif keys is not None:
+            responses = responses.join(keys, key, "left_semi")
         return feed.choose_newest(responses, endpoint)
 
-    def _splits_of(self, results: feed.Choice, record: StructType) -> tuple[DataFrame, DataFrame]:
-        """The split rows of the chosen races, and their broken split responses."""
-        types = materialise(ingest.split_types(ingest.race_headers(results.chosen)))
+    def _choose_splits(self, results: feed.Choice) -> feed.Choice:
         responses = self.landing.read(feed.SPLITS.landed_table)
-        expected = with_keys(responses, types.select(*feed.SPLITS.keys))
-        choice = feed.choose_newest(expected, feed.SPLITS)
-        return ingest.split_rows(choice.with_bodies, types, record), choice.rejected
+        races = _listed_if_few(results.chosen, "race_id")
+        if races is not None:
+            responses = responses.where(one_of("race_id", races))
+        return ingest.choose_splits(responses, results.chosen)
 
     def _store(
         self, choice: feed.Choice, batches: dict[feed.Endpoint, DataFrame], *rejected: DataFrame
@@ -206,9 +207,17 @@ class Refresh:
                     table.overwrite(rows)
                 else:
                     table.replace(choice.chosen, rows)
-                loads[table.name] = choice.chosen.select(table.layout.key, "fetched_at").distinct()
+                loads[table.name] = choice.chosen.select(table.layout.key, "fetched_at")
             return loads
 
         report = partial(record_rejected, self.warehouse, stack([choice.rejected, *rejected]))
         loads, _ = concurrently(self.warehouse.spark, write, report)
         return loads
+
+
+def _listed_if_few(keys: Keys, key: str) -> list[str] | None:
+    """The ids in a work list; None if it stands for all or is a table of too many to fetch."""
+    if not isinstance(keys, DataFrame):
+        return None if keys is None else list(keys)
+    first = keys.select(key).take(_MOST_LISTED_KEYS + 1)
+    return [row[key] for row in first] if len(first) <= _MOST_LISTED_KEYS else None

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loipe.codes import FINISHED, FIRST_SEASON_YEAR
+from loipe.codes import FINISHED
 from loipe.functions.instants import as_utc, instant
-from loipe.functions.seasons import season_of_year, season_year
+from loipe.functions.seasons import history_years, season_of_year, season_year
+from loipe.functions.text import integer
 from loipe.operators.groups import Groups
-from loipe.operators.joins import with_keys
+from loipe.operators.joins import one_of, with_keys
+from loipe.sources.ingest import split_types
 
 
 def is_finished() -> Column:
@@ -19,23 +22,15 @@ def is_finished() -> Column:
     return F.col("status_id") == str(FINISHED)
 
 
-def all_seasons(spark: SparkSession, as_of: datetime) -> DataFrame:
-    """Every season up to the one that starts in the year of `as_of`, even if it has not begun."""
-    years = spark.range(FIRST_SEASON_YEAR, as_utc(as_of).year + 1, numPartitions=1)
-    return years.select(
-        season_of_year("id").alias("season_id"), F.col("id").cast("int").alias("start_year")
-    )
-
-
-def season_events(events: DataFrame, seasons: DataFrame) -> DataFrame:
+def season_events(events: DataFrame, seasons: Collection[str]) -> DataFrame:
     """The ids of the stored events of some seasons."""
-    return with_keys(events, seasons.select("season_id")).select("event_id").distinct()
+    return events.where(one_of("season_id", seasons)).select("event_id").distinct()
 
 
-def season_finished_races(competitions: DataFrame, seasons: DataFrame) -> DataFrame:
+def season_finished_races(competitions: DataFrame, seasons: Collection[str]) -> DataFrame:
     """The ids of the finished races of some seasons."""
     finished = competitions.where(is_finished() & F.col("race_id").isNotNull())
-    return with_keys(finished, seasons.select("season_id")).select("race_id").distinct()
+    return finished.where(one_of("season_id", seasons)).select("race_id").distinct()
 
 
 def active_events(events: DataFrame, as_of: datetime) -> DataFrame:
@@ -53,6 +48,25 @@ def started_unfinished_races(
     return with_keys(running, active_events(events, as_of)).select("event_id", "race_id")
 
 
+def events_without_races(events: DataFrame, competitions: DataFrame) -> DataFrame:
+    """The ids of the stored events that have no stored races."""
+    listed, loaded = (rows.select("event_id").distinct() for rows in (events, competitions))
+    return listed.join(loaded, "event_id", "left_anti")
+
+
+def expected_splits(competitions: DataFrame) -> DataFrame:
+    """The split types that the finished, timed ones among stored races should have."""
+    return split_types(
+        competitions.where(is_finished() & (F.col("has_analysis") == "True"))
+        .where(F.col("race_id").isNotNull())
+        .groupBy("race_id")
+        .agg(
+            F.greatest(F.max(integer("nr_legs", "tinyint")), F.lit(0)).alias("legs"),
+            F.greatest(F.max(integer("nr_shootings", "tinyint")), F.lit(0)).alias("shootings"),
+        )
+    )
+
+
 def loaded_races(results: DataFrame) -> DataFrame:
     """The ids of the races that have stored results."""
     return results.select("race_id").distinct()
@@ -92,6 +106,10 @@ def stalest_seasons(competitions: DataFrame, k: int = 1) -> DataFrame:
 
 def season_calendar(competitions: DataFrame, as_of: datetime) -> DataFrame:
     """Every season with the races stored under its id, those dated in it, and its staleness."""
+    years = history_years(as_of)
+    seasons = competitions.sparkSession.range(years.start, years.stop, numPartitions=1).select(
+        season_of_year("id").alias("season_id"), F.col("id").cast("int").alias("start_year")
+    )
     dated = competitions.groupBy(season_year(instant("start_time")).alias("start_year")).agg(
         F.count("*").alias("dated_races")
     )
@@ -99,8 +117,7 @@ def season_calendar(competitions: DataFrame, as_of: datetime) -> DataFrame:
     # This window sees one row per season, however many races there are.
     turn = F.row_number().over(Window.partitionBy(is_stored).orderBy(*_refresh_order()))
     return (
-        all_seasons(competitions.sparkSession, as_of)
-        .join(season_freshness(competitions), "season_id", "left")
+        seasons.join(season_freshness(competitions), "season_id", "left")
         .join(dated, "start_year", "left")
         .fillna(0, ["stored_races", "dated_races"])
         .select(

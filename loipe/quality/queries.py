@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loipe.models.catalog import Models
-from loipe.quality import integrity, responses, values
+from loipe.quality import editions, integrity, responses, values
 from loipe.scratch import new_folder
 from loipe.sources.warehouse import Dataset
 
@@ -65,3 +65,15 @@ def split_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contradictions within each individual race's results."""
     return integrity.result_consistency(Models.at(spark, data_dir).stored_results)
+
+
+def split_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split totals that differ from the sum of their laps or shootings."""
+    read = Dataset(spark, data_dir).read
+    return integrity.split_total_mismatches(read("raw_competitions"), read("raw_splits"))
+
+
+def archive_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reloading the archive from the landed CSV lines would change."""
+    tables = Dataset(spark, data_dir)
+    return editions.archive_changes(tables.read("archive_lines"), tables)

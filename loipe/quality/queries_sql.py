@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
-from loipe.functions.duckdb_sql import exact_seconds, integer, listed, present, union_all, unsigned
+from loipe.functions.duckdb_sql import (
+    INDIVIDUAL,
+    exact_seconds,
+    integer,
+    listed,
+    present,
+    union_all,
+    unsigned,
+)
 from loipe.models.previews_sql import PARSED_TIMESTAMPS, REQUIRED_INTEGERS
 from loipe.models.queries_sql import stored
+from loipe.plans.queries_sql import EXPECTED_SPLITS, RELOAD_ARCHIVE
 from loipe.sources import queries_sql as sources
 from loipe.sources import schemas
 
@@ -114,16 +123,10 @@ WITH events AS ({stored("events")}), competitions AS ({stored("competitions")}),
      results AS ({stored("results")}), splits AS (FROM raw_splits)
 {union_all(_FINDINGS)}"""
 
-_TIMED_RACES = f"""
-SELECT race_id, greatest(max({integer("nr_legs", "TINYINT")}), 0)::INTEGER AS legs,
-       greatest(max({integer("nr_shootings", "TINYINT")}), 0)::INTEGER AS shootings
-FROM raw_competitions WHERE status_id = '11' AND has_analysis = 'True' AND race_id IS NOT NULL
-GROUP BY race_id"""
-
 SPLIT_COVERAGE = f"""
 SELECT race_id, type_id, coalesce(n, 0) AS stored_rows,
        if(type_name IS NULL, 'unexpected', if(n IS NULL, 'missing', 'loaded')) AS state
-FROM ({sources.split_types(_TIMED_RACES)})
+FROM ({EXPECTED_SPLITS})
 FULL JOIN (SELECT race_id, type_id, count(*) AS n FROM raw_splits GROUP BY ALL)
     USING (race_id, type_id)"""
 
@@ -143,3 +146,39 @@ FROM (
                       AND ahead.place < own.place AND ahead.seconds > own.seconds) AS is_overtaken
     FROM entries AS own)
 GROUP BY race_id HAVING count(*) FILTER (is_team IN ('True', '1')) = 0"""
+
+SPLIT_TOTAL_MISMATCHES = f"""
+WITH readings AS (
+    SELECT race_id, ibu_id, type_id, min({exact_seconds("total_time")}) AS t FROM raw_splits
+    WHERE {present("ibu_id")} IS NOT NULL GROUP BY ALL),
+races AS (
+    SELECT race_id, max({integer("nr_shootings", "TINYINT")})::INTEGER AS shootings
+    FROM raw_competitions WHERE discipline_id IN {INDIVIDUAL} GROUP BY ALL)
+SELECT race_id, ibu_id, total.type_id, total.t::DOUBLE AS total_seconds,
+       sum(part.t)::DOUBLE AS summed_seconds
+FROM readings AS total JOIN readings AS part USING (race_id, ibu_id) JOIN races USING (race_id)
+WHERE total.type_id || ' ' || regexp_replace(part.type_id, '[0-9]+', '9')
+      IN ('CRST CRS9', 'RNGT RNG9', 'STTM S9TM')
+GROUP BY race_id, ibu_id, total.type_id, total.t, shootings
+HAVING count(part.t) = shootings + (total.type_id = 'CRST')::INTEGER
+   AND abs(sum(part.t) - total.t) > 1"""
+
+ARCHIVE_CHANGES = union_all(
+    f"""
+    WITH old AS (SELECT {key} AS k, [{listed(schema.names)}] AS cells FROM archive_{kind}),
+    new AS (SELECT cells[{schema.names.index(key) + 1}] AS k, cells FROM ({RELOAD_ARCHIVE})
+            WHERE kind = '{kind}')
+    SELECT '{kind}' AS kind, k AS key_value,
+           CASE WHEN NOT EXISTS (FROM old WHERE old.k IS NOT DISTINCT FROM moved.k) THEN 'added'
+                WHEN NOT EXISTS (FROM new WHERE new.k = moved.k) THEN 'removed'
+                ELSE 'corrected' END AS change,
+           count(*) FILTER (came) AS rows_added, count(*) FILTER (NOT came) AS rows_removed
+    FROM (SELECT k, true AS came FROM (FROM new EXCEPT ALL FROM old)
+          UNION ALL SELECT k, false FROM (FROM old EXCEPT ALL FROM new)) AS moved
+    GROUP BY k"""
+    for kind, key, schema in (
+        ("events", "event_id", schemas.EVENTS),
+        ("competitions", "race_id", schemas.COMPETITIONS),
+        ("results", "race_id", schemas.RESULTS),
+    )
+)

@@ -11,19 +11,20 @@ from loipe.operators.joins import lookup, stack, with_keys
 from loipe.operators.versions import versions
 from loipe.scratch import materialise
 from loipe.sources import feed, ingest, schemas
+from loipe.sources.tables import store
 from loipe.sources.warehouse import Dataset
 
+QUARANTINE_TABLE = "quarantined_responses"
 _COMPARED_VALUES = ("rank", "irm", "total_time")
 
 
 def quarantine(landing: Dataset, folder: str) -> DataFrame:
-    """Write every broken response, with its body and the reason, to `folder` and read it back."""
+    """Store every broken response, with its body and the reason, in `folder` and read it back."""
     broken = stack(
         feed.rejections(feed.inspect(landing.read(each.landed_table), each), each, "body")
         for each in feed.ENDPOINTS
     )
-    broken.write.mode("overwrite").parquet(folder)
-    return landing.spark.read.schema(broken.schema).parquet(folder)
+    return store(broken.distinct(), folder, QUARANTINE_TABLE)
 
 
 def schema_drift(landing: Dataset) -> DataFrame:
@@ -103,7 +104,7 @@ def result_corrections(stored: DataFrame, responses: DataFrame) -> DataFrame:
     )
     sides = {
         "old": with_keys(stored, choice.chosen.select("race_id")),
-        "new": ingest.result_rows(choice.with_bodies),
+        "new": ingest.result_rows(choice.chosen),
     }
     rows = stack(
         side_rows.select("race_id", "ibu_id", *_COMPARED_VALUES, F.lit(side).alias("side"))

@@ -13,10 +13,12 @@ from loipe.functions.text import whole
 from loipe.models import bronze
 from loipe.operators.joins import stack
 from loipe.sources import schemas
+from loipe.sources.tables import store
 from loipe.sources.warehouse import Dataset
 
 log = logging.getLogger(__name__)
 
+QUARANTINE_TABLE = "unreadable_values"
 _PROFILED_TOKENS = (*MISSING_TOKENS, "NONE")
 
 
@@ -55,13 +57,11 @@ def log_violations(tables: Dataset, typings: Iterable[bronze.Typing]) -> None:
 
 
 def quarantine_violations(tables: Dataset, folder: str, strict: bool = False) -> DataFrame:
-    """Write the offending rows to `folder` and count them per table, column and value.
+    """Store the offending rows in `folder` and count them per table, column and value.
 
     With `strict`, any violation then raises `UnreadableValues`.
     """
-    found = violations(tables)
-    found.write.mode("overwrite").parquet(folder)
-    written = tables.spark.read.schema(found.schema).parquet(folder)
+    written = store(violations(tables), folder, QUARANTINE_TABLE)
     if strict and not written.isEmpty():
         raise UnreadableValues(f"{written.count()} stored values are unreadable; see {folder}.")
     return written.groupBy("table_name", "column_name", "bad_value").agg(

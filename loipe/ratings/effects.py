@@ -1,12 +1,12 @@
 """Athletes' strength and pace, fitted against the fields and courses that they raced.
 
-Both fits keep their state on the starts and alternate between a pass by race and a pass by
-athlete: two shuffles per iteration and no join.
+Both fits store the starts once. An iteration joins them to the latest estimates and aggregates
+new ones, so only one row per athlete is ever carried from one iteration to the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +15,11 @@ from loipe.operators.groups import Groups
 from loipe.operators.joins import lookup, stack
 from loipe.operators.scans import scan_slices, sum_before
 from loipe.scratch import materialise
-from loipe.session import max_group_rows
-
-Pass = Callable[[Groups], DataFrame]
+from loipe.session import slice_rows
 
 # Iterations between two cuts of the lineage, and so the most work that a lost executor can undo.
-_CUT_EVERY = 5
+# The iterations in between share one shuffle of the starts.
+_CUT_EVERY = 4
 
 
 def strengths(starts: DataFrame, iterations: int = 20) -> DataFrame:
@@ -30,41 +29,50 @@ def strengths(starts: DataFrame, iterations: int = 20) -> DataFrame:
     1/pool over everyone ranked with or ahead of it. A prior of one even race keeps the strengths
     of athletes with few starts near 1.
     """
-    ranked = starts.dropna(subset="rank").select("race_id", "ibu_id", "rank")
-
-    def by_race(races: Groups) -> DataFrame:
-        return races.apply(_loads_in_windows, _loads_in_slices).rows()
-
-    def by_athlete(athletes: Groups) -> DataFrame:
-        totals = athletes.aggregate(races=F.count("*"), loads=F.sum("load")).rows()
-        strength = (1 + F.col("races")) / (1 + F.col("loads"))
-        return totals.select(*ranked.columns, strength.alias("strength"))
-
-    fitted = _alternate(ranked.withColumn("strength", F.lit(1.0)), by_race, by_athlete, iterations)
-    return fitted.groupBy("ibu_id").agg(
-        F.count("*").alias("races"), F.max("strength").alias("strength")
+    ranked = materialise(starts.dropna(subset="rank").select("race_id", "ibu_id", "rank"))
+    # Every iteration sorts by race, which goes much faster on a number than on a long id.
+    fields = materialise(
+        ranked.groupBy("race_id").count().withColumn("race", F.monotonically_increasing_id())
     )
+    entries = materialise(lookup(ranked, fields, ["race_id"]).select("race", "ibu_id", "rank"))
+    races = Groups.of(entries, "race", sizes=fields.drop("race_id"))
+
+    raced = F.count("*")
+    athletes = entries.groupBy("ibu_id").agg(raced.alias("races"), F.lit(1.0).alias("strength"))
+    for done in range(1, iterations + 1):
+        athletes = (
+            races.apply(partial(lookup, table=athletes.drop("races"), keys=["ibu_id"]))
+            .apply(_loads_in_windows, _loads_in_slices)
+            .rows()
+            .groupBy("ibu_id")
+            .agg(raced.alias("races"), ((1 + raced) / (1 + F.sum("load"))).alias("strength"))
+        )
+        # With huge fields, two branches of the next iteration read the strengths.
+        if done % _CUT_EVERY == 0 or races.oversized is not None:
+            athletes = materialise(athletes)
+    return athletes
 
 
-def _loads_in_windows(starts: DataFrame) -> DataFrame:
-    race = Window.partitionBy("race_id")
-    pooled = starts.withColumn("pool", F.sum("strength").over(race.orderBy(F.desc("rank"))))
+def _loads_in_windows(entries: DataFrame) -> DataFrame:
+    race = Window.partitionBy("race")
+    pooled = entries.withColumn("pool", F.sum("strength").over(race.orderBy(F.desc("rank"))))
     return pooled.withColumn("load", F.sum(1 / F.col("pool")).over(race.orderBy("rank")))
 
 
-def _loads_in_slices(starts: DataFrame) -> DataFrame:
-    """The same sums for huge fields, over one row per rank and a bounded range of ranks at a time."""
-    rank, width = F.col("rank"), max_group_rows(starts.sparkSession)
-    starts = materialise(starts)
-    ranks = starts.groupBy("race_id", "rank").agg(
-        F.count("*").alias("tied"), F.sum("strength").alias("strength")
+def _loads_in_slices(entries: DataFrame) -> DataFrame:
+    """The same sums for huge fields, over one row per rank and a range of ranks at a time."""
+    rank, width = F.col("rank"), slice_rows(entries.sparkSession)
+    ranks = materialise(
+        entries.groupBy("race", "rank").agg(
+            F.count("*").alias("tied"), F.sum("strength").alias("strength")
+        )
     )
-    pooled = scan_slices(ranks, ["race_id"], -rank, width, {"behind": sum_before("strength")})
+    pooled = scan_slices(ranks, ["race"], -rank, width, {"behind": sum_before("strength")})
     own = F.col("tied") / (F.col("strength") + F.col("behind"))
-    shares = materialise(pooled.select("race_id", "rank", own.alias("own")))
-    loaded = scan_slices(shares, ["race_id"], rank, width, {"ahead": sum_before("own")})
-    loads = loaded.select("race_id", "rank", (F.col("ahead") + F.col("own")).alias("load"))
-    return lookup(starts, loads, ["race_id", "rank"])
+    shares = materialise(pooled.select("race", "rank", own.alias("own")))
+    loaded = scan_slices(shares, ["race"], rank, width, {"ahead": sum_before("own")})
+    loads = loaded.select("race", "rank", (F.col("ahead") + F.col("own")).alias("load"))
+    return lookup(entries, loads, ["race", "rank"])
 
 
 def adjusted_pace(starts: DataFrame, iterations: int = 15) -> DataFrame:
@@ -73,35 +81,32 @@ def adjusted_pace(starts: DataFrame, iterations: int = 15) -> DataFrame:
     The two effects on the logarithm of the time are fitted in turn, the athlete's shrunk by one
     average race. Pursuits are left out because their times include start gaps.
     """
-    finishes = (
+    if iterations < 1:
+        raise ValueError("The fit needs at least one iteration.")
+    finishes = materialise(
         starts.dropna(subset=["rank", "seconds"])
         .where(F.col("discipline_id") != "PU")
         .select("race_id", "ibu_id", F.log("seconds").alias("y"))
-        .withColumns({"race": F.lit(0.0), "athlete": F.lit(0.0)})
     )
 
-    def by_race(races: Groups) -> DataFrame:
-        return races.aggregate(race=F.avg(F.col("y") - F.col("athlete"))).rows()
-
-    def by_athlete(athletes: Groups) -> DataFrame:
-        totals = athletes.aggregate(excess=F.sum(F.col("y") - F.col("race")), n=F.count("*")).rows()
-        return totals.withColumn("athlete", F.col("excess") / (F.col("n") + 1)).drop("excess", "n")
-
-    fitted = _alternate(finishes, by_race, by_athlete, iterations)
+    def fit(rows: DataFrame, key: str, prior_races: int) -> DataFrame:
+        """Per key, the shrunk mean of what the other side's `effect` leaves of the times."""
+        effect = F.sum(F.col("y") - F.col("effect")) / (F.count("*") + prior_races)
+        return rows.groupBy(key).agg(F.count("*").alias("finishes"), effect.alias("effect"))
+
+    rows = finishes.withColumn("effect", F.lit(0.0))
+    for left in reversed(range(iterations)):
+        races = fit(rows, "race_id", prior_races=0)
+        if left % _CUT_EVERY == 0:
+            races = materialise(races)
+        athletes = fit(lookup(finishes, races, ["race_id"]), "ibu_id", prior_races=1)
+        rows = lookup(finishes, athletes, ["ibu_id"])
     return stack(
-        fitted.groupBy(F.lit(kind).alias("kind"), F.col(key).alias("id")).agg(
-            F.count("*").alias("finishes"), F.exp(F.max(kind)).alias("factor")
+        effects.select(
+            F.lit(kind).alias("kind"),
+            F.col(key).alias("id"),
+            "finishes",
+            F.exp("effect").alias("factor"),
         )
-        for kind, key in (("athlete", "ibu_id"), ("race", "race_id"))
+        for kind, key, effects in (("athlete", "ibu_id", athletes), ("race", "race_id", races))
     )
-
-
-def _alternate(starts: DataFrame, by_race: Pass, by_athlete: Pass, iterations: int) -> DataFrame:
-    """Apply the two passes in turn. Group sizes are measured once, as no pass changes them."""
-    starts = materialise(starts)
-    races, athletes = Groups.of(starts, "race_id"), Groups.of(starts, "ibu_id")
-    for done in range(1, iterations + 1):
-        starts = by_athlete(athletes.regroup(by_race(races.regroup(starts))))
-        if done % _CUT_EVERY == 0 or done == iterations:
-            starts = materialise(starts)
-    return starts

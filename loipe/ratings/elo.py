@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loipe import files
 from loipe.functions.seasons import season_year
 from loipe.operators.groups import Groups
-from loipe.operators.joins import lookup
-from loipe.scratch import materialise, new_folder
+from loipe.operators.joins import lookup, stack
+from loipe.scratch import materialise
 from loipe.session import max_group_rows
 
 START_RATING = 1500.0
-_RATINGS = "ibu_id string, season_year int, races bigint, rating double"
+
+# By how much a start's score beats what its rating promises against the mean of its rivals'.
+_SURPRISE = "score - 1 / (1 + pow(10, ((field_total - rating) / rivals - rating) / 400))"
 
 
 def elo_ratings(starts: DataFrame, k_factor: float = 200.0) -> DataFrame:
@@ -21,27 +22,19 @@ def elo_ratings(starts: DataFrame, k_factor: float = 200.0) -> DataFrame:
 
     A start is one game against the mean rating of the rest of its field, scored by the share of
     that field left behind. Ratings move once a year, so the years are a loop and all starts of a
-    year are rated together. Each new rating is filed under its athlete's next active year: a year
-    then reads only its own starts and ratings, and idle athletes cost nothing.
+    year are rated together. A year reads only its own starts and the ratings of athletes who have
+    a start still to come; retired ones cost nothing.
     """
-    spark, folder = starts.sparkSession, new_folder(starts.sparkSession, "elo")
-    games = _games(starts).withColumn("year", F.col("season_year"))
-    games.hint("rebalance", "year").write.partitionBy("year").parquet(f"{folder}/games")
-    read_games = spark.read.schema(games.drop("year").schema).parquet
-    read_ratings = spark.read.schema(_RATINGS).option("recursiveFileLookup", True).parquet
-
+    games = materialise(_games(starts), by="season_year")
+    ledger = games.limit(0).selectExpr("ibu_id", "season_year", "next_year", "0L races", "0D rating")
+    history = [ledger]
     # One row per year of the history.
-    years = sorted(read_games(f"{folder}/games").groupBy("season_year").count().collect())
-    for year, size in years:
-        known = f"{folder}/ratings/next_year={year}"
-        rated = _rate_year(
-            read_games(f"{folder}/games/year={year}"),
-            read_ratings(*([known] if files.exists(spark, known) else [])),
-            k_factor,
-            is_small=size <= max_group_rows(spark),
-        )
-        rated.write.mode("append").partitionBy("next_year").parquet(f"{folder}/ratings")
-    return read_ratings(*([f"{folder}/ratings"] if years else []))
+    for year, size in sorted(games.groupBy("season_year").count().collect()):
+        due, waiting = ledger.where(f"next_year = {year}"), ledger.where(f"next_year > {year}")
+        rated = _rate_year(games.where(f"season_year = {year}"), size, due, k_factor)
+        ledger = materialise(rated.unionByName(waiting))
+        history.append(ledger.where(f"season_year = {year}"))
+    return stack(history).drop("next_year")
 
 
 def _games(starts: DataFrame) -> DataFrame:
@@ -70,24 +63,21 @@ def _games(starts: DataFrame) -> DataFrame:
     return lookup(scored, careers, ["ibu_id", "season_year"])
 
 
-def _rate_year(games: DataFrame, ratings: DataFrame, k_factor: float, is_small: bool) -> DataFrame:
-    """The ratings after one year's games, from the ratings of its athletes before it."""
+def _rate_year(games: DataFrame, size: int, ratings: DataFrame, k_factor: float) -> DataFrame:
+    """The ratings after one year's `size` games, from the `ratings` of its athletes before it."""
+    is_small = size <= max_group_rows(games.sparkSession)
     ratings = ratings.select("ibu_id", "rating")
     if is_small:
         # A year that is no more than one task's work is done without any shuffle or broadcast.
         games, ratings = games.coalesce(1), ratings.coalesce(1).hint("merge")
     rated = lookup(games, ratings, ["ibu_id"], "left").fillna(START_RATING, "rating")
     races = Groups.known_small(rated, "race_id") if is_small else Groups.of(rated, "race_id")
-
-    rating = F.col("rating")
-    opposition = (F.col("field_total") - rating) / F.col("rivals")
-    surprise = F.col("score") - 1 / (1 + F.pow(10.0, (opposition - rating) / 400))
     return (
-        races.aggregate(field_total=F.sum(rating))
+        races.aggregate(field_total=F.sum("rating"))
         .rows()
         .groupBy("ibu_id", "season_year", "next_year")
         .agg(
             F.count("*").alias("races"),
-            (F.max(rating) + k_factor * F.avg(surprise)).alias("rating"),
+            (F.max("rating") + k_factor * F.avg(F.expr(_SURPRISE))).alias("rating"),
         )
     )

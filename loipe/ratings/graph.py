@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loipe.operators.components import with_component
-from loipe.operators.joins import lookup
+from loipe.operators.joins import lookup, stack
 from loipe.scratch import materialise
 
 _PODIUM = (1, 2, 3)
@@ -31,41 +31,53 @@ def pools(starts: DataFrame) -> DataFrame:
 def win_graph_rank(starts: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Weighted PageRank over edges from each athlete to those who beat them to a podium place.
 
-    A score is a base that is the same for everyone, plus what the athlete receives. Only athletes
-    who ever stood on a podium receive anything, so all others are summed into one giver per race
-    before the loop, and the loop carries podium athletes alone. Scores sum to their number.
+    Every iteration gives all athletes the same base, so a score is the last base plus, for each
+    number of hops, the base of that many iterations earlier times what arrives in that many hops
+    when everyone holds 1. Only athletes who ever stood on a podium receive anything, so all others
+    drop out after the first hop. Scores sum to the number of athletes.
     """
     step = F.least("rank", F.lit(len(_PODIUM) + 1)).alias("step")
     ranked = materialise(starts.dropna(subset="rank").select("race_id", "ibu_id", step))
     podiums = materialise(ranked.where(F.col("step").isin(*_PODIUM)))
     athletes = materialise(_out_weights(ranked, podiums))
-    givers = materialise(
-        lookup(ranked, athletes.where(F.col("weight") > 0), ["ibu_id"])
-        .groupBy("race_id", "step", F.when(F.col("receives"), F.col("ibu_id")).alias("ibu_id"))
-        .agg(F.sum(1 / F.col("weight")).alias("share"))
+    givers = lookup(ranked, athletes.where(F.col("weight") > 0), ["ibu_id"])
+    onward = materialise(givers.where("receives"))
+
+    held, arrivals = givers.withColumn("amount", F.lit(1.0)), []
+    for hops in range(1, iterations + 1):
+        arrived = materialise(_hop(held, podiums, damping))
+        arrivals.append(arrived.withColumn("hops", F.lit(hops)))
+        held = lookup(onward, arrived, ["ibu_id"])
+    unmoved = athletes.select("ibu_id", F.lit(1.0).alias("amount"), F.lit(0).alias("hops"))
+    walks = stack([unmoved, *arrivals])
+
+    base = F.get(F.lit(_bases(walks, iterations)), iterations - F.col("hops"))
+    return walks.groupBy("ibu_id").agg(F.sum(F.col("amount") * base).alias("score"))
+
+
+def _hop(held: DataFrame, podiums: DataFrame, damping: float) -> DataFrame:
+    """The damped `amount` that each athlete gets when starts hand theirs on to those ahead."""
+    to_steps = F.array(*(F.expr(f"sum(amount / weight) FILTER (WHERE step > {n})") for n in _PODIUM))
+    races = held.groupBy("race_id").agg(to_steps.alias("to_steps"))
+    return (
+        lookup(podiums, races, ["race_id"])
+        .groupBy("ibu_id")
+        .agg((damping * F.expr("sum(element_at(to_steps, step))")).alias("amount"))
     )
 
-    count, base = athletes.count(), 1.0
-    received = podiums.select("ibu_id", F.lit(0.0).alias("received")).limit(0)
-    bonus = damping * F.ifnull("received", F.lit(0.0))
-    to_steps = F.array(*(F.sum(F.when(F.col("step") > n, F.col("given"))) for n in _PODIUM))
-    for _ in range(iterations if count else 0):
-        races = (
-            lookup(givers, received, ["ibu_id"], "left")
-            .withColumn("given", F.col("share") * (base + bonus))
-            .groupBy("race_id")
-            .agg(to_steps.alias("to_steps"))
-        )
-        received = materialise(
-            lookup(podiums, races, ["race_id"])
-            .groupBy("ibu_id")
-            .agg(F.sum(F.element_at("to_steps", F.col("step"))).alias("received"))
-        )
-        # What nobody received is the score of unbeaten athletes, which goes evenly to all.
-        unclaimed = count - (received.agg(F.sum("received")).first()[0] or 0.0)
-        base = 1 - damping + damping * unclaimed / count
-    scores = lookup(athletes, received, ["ibu_id"], "left")
-    return scores.select("ibu_id", (base + bonus).alias("score"))
+
+def _bases(walks: DataFrame, iterations: int) -> list[float]:
+    """Everyone's base after 0, 1, ... iterations: whatever keeps the mean score at 1.
+
+    That takes in the scores of unbeaten athletes, which go evenly to all.
+    """
+    # One row per number of hops.
+    totals = dict(walks.groupBy("hops").agg(F.sum("amount")).dropna().collect())
+    bases = [1.0]
+    for _ in range(iterations):
+        arrived = sum(totals.get(hops, 0.0) * base for hops, base in enumerate(reversed(bases), 1))
+        bases.append(1 - arrived / totals.get(0, 1.0))
+    return bases
 
 
 def _out_weights(ranked: DataFrame, podiums: DataFrame) -> DataFrame:

@@ -36,15 +36,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return _claim(spark, label).path
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, by: str | None = None) -> DataFrame:
     """Compute `rows` once, now, and return them as a table in the shared folder.
 
     This cuts the lineage. Unlike a row checkpoint, a Parquet table can be read column by column
-    and tells the planner its true size, so later joins broadcast it only while it is small.
+    and tells the planner its true size, so later joins broadcast it only while it is small. `by`
+    names a column with few values, each of which can then be read on its own.
     """
     spark = rows.sparkSession
     path = _claim(spark, "step").path
-    rows.write.parquet(path)
+    writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -14,6 +14,7 @@ T = TypeVar("T")
 
 MAX_GROUP_ROWS = "spark.loipe.maxGroupRows"
 SHARDS_PER_SEASON = "spark.loipe.shardsPerSeason"
+_SHUFFLE_PARTITIONS_PER_SHARD = 200
 
 # Joins on a hot key rely on adaptive execution to split it, also where that costs a shuffle.
 _RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
@@ -50,9 +51,23 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """The length of such slices: short enough that a task may be dealt several of them."""
+    return max(1, max_group_rows(spark) // 4)
+
+
 def shards_per_season(spark: SparkSession) -> int:
-    """Into how many folders a new table spreads each season; a load rewrites whole folders."""
-    return int(spark.conf.get(SHARDS_PER_SEASON, "1"))
+    """Into how many folders a new table spreads each season; a load rewrites whole folders.
+
+    Unless it is set, this grows with the shuffle partitions, which are sized to the data.
+    """
+    default = max(1, shuffle_partitions(spark) // _SHUFFLE_PARTITIONS_PER_SHARD)
+    return int(spark.conf.get(SHARDS_PER_SEASON, str(default)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks into which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loipe.files import Output
+
 _FOLDER_COLUMN = "season"
 # Common CSV quoting, without Spark's trimming, so that text reads back exactly as it was.
 _DIALECT = {
@@ -17,18 +19,19 @@ _DIALECT = {
 }
 
 
-def export_by_season(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace the export in `folder` by one subfolder of CSV per season, and read it back.
+def export_by_season(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the export `name` in `folder` by one subfolder of CSV per season; read it back.
 
     `season_id` stays a column of the files, so each file is complete without its folder's name.
     """
+    path = Output(rows.sparkSession, folder, name).claim()
     (
         rows.withColumn(_FOLDER_COLUMN, F.url_encode("season_id"))
         .hint("rebalance", _FOLDER_COLUMN)
         .write.options(**_DIALECT, partitionOverwriteMode="static")
         .partitionBy(_FOLDER_COLUMN)
         .mode("overwrite")
-        .csv(folder)
+        .csv(path)
     )
     reader = rows.sparkSession.read.schema(rows.schema)
-    return reader.options(**_DIALECT, multiLine=True, recursiveFileLookup=True).csv(folder)
+    return reader.options(**_DIALECT, multiLine=True, recursiveFileLookup=True).csv(path)

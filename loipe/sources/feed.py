@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -36,6 +37,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _RECORDS_FIELD = "Results"
 _HEADER_FIELD = "Competition"
 _END_FIELD = "_end"
+_MOST_FIELDS = 500
 
 
 @dataclass(frozen=True)
@@ -121,51 +123,48 @@ def usable(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 
 def rejections(inspected: DataFrame, endpoint: Endpoint, *extra: str) -> DataFrame:
-    """One row per broken response, in the same columns for every endpoint."""
-    return (
-        inspected.where(F.col("reason").isNotNull())
-        .select(
-            F.lit(endpoint.landed_table).alias("source"),
-            "payload_id",
-            F.col(endpoint.keys[0]).alias("request_key"),
-            "fetched_at",
-            "reason",
-            *extra,
-        )
-        .distinct()
+    """The broken ones among inspected responses, in the same columns for every endpoint."""
+    return inspected.where(F.col("reason").isNotNull()).select(
+        F.lit(endpoint.landed_table).alias("source"),
+        "payload_id",
+        F.col(endpoint.keys[0]).alias("request_key"),
+        "fetched_at",
+        "reason",
+        *extra,
     )
 
 
 @dataclass(frozen=True)
 class Choice:
-    """The newest usable response of each key, and the responses that were found broken."""
+    """The newest usable response of each key and the broken responses, each of them once."""
 
     chosen: DataFrame
-    with_bodies: DataFrame
     rejected: DataFrame
 
 
 def choose_newest(responses: DataFrame, endpoint: Endpoint) -> Choice:
     """Choose per key by `fetched_at`, then `payload_id`; for pages, the latest non-empty ones.
 
-    The choice is made on a narrow table of verdicts with partial aggregation, so a key that is
-    polled without end costs no task more than any other, and losing bodies are not sorted.
+    The responses are read once. Each task passes on only its own newest body of a key, so a key
+    that is polled without end loads no task more than any other.
     """
-    verdicts = materialise(inspect(responses, endpoint).drop("body"))
-    good = verdicts.where(F.col("reason").isNull()).drop("reason")
+    is_usable = F.col("reason").isNull()
+    # The usable responses of a key compete; a broken one or a page meets only its own copies.
+    apart = F.when(~is_usable | F.lit(endpoint.paged), F.col("payload_id"))
+    newest = F.max_by(F.struct("*"), F.struct("fetched_at", "payload_id"))
+    kept = materialise(
+        inspect(responses, endpoint)
+        .withColumn("body", F.when(is_usable, F.col("body")))
+        .groupBy(*endpoint.keys, apart)
+        .agg(newest.alias("newest"))
+        .select("newest.*")
+    )
+    chosen = kept.where(is_usable).drop("reason")
     if endpoint.paged:
-        pages = good.where(F.col("record_count") > 0)
+        pages = chosen.where(F.col("record_count") > 0)
         latest = pages.groupBy(*endpoint.keys).agg(F.max("fetched_at").alias("fetched_at"))
-        chosen = with_keys(pages, latest).distinct()
-    else:
-        newest = F.max_by(F.struct(*good.columns), F.struct("fetched_at", "payload_id"))
-        chosen = good.groupBy(*endpoint.keys).agg(newest.alias("newest")).select("newest.*")
-    return Choice(chosen, bodies_of(responses, chosen), rejections(verdicts, endpoint))
-
-
-def bodies_of(responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One delivery of each response whose `payload_id` is in `chosen`."""
-    return with_keys(responses, chosen.select("payload_id")).distinct()
+        chosen = with_keys(pages, latest)
+    return Choice(chosen, rejections(kept, endpoint))
 
 
 def records(responses: DataFrame, endpoint: Endpoint, *keep: Column | str) -> DataFrame:
@@ -176,7 +175,7 @@ def records(responses: DataFrame, endpoint: Endpoint, *keep: Column | str) -> Da
     """
     as_read = StructType(
         [
-            StructField(field.name, VariantType() if _is_flag(field) else StringType())
+            StructField(field.name, VariantType() if _may_be_flag(field) else StringType())
             for field in endpoint.record
         ]
     )
@@ -188,13 +187,32 @@ def records(responses: DataFrame, endpoint: Endpoint, *keep: Column | str) -> Da
     )
 
 
-def _is_flag(field: StructField) -> bool:
-    return isinstance(field.dataType, BooleanType)
+def sent_record(responses: DataFrame, endpoint: Endpoint) -> StructType:
+    """The endpoint's declared record followed by every other field that usable responses have.
+
+    Names that make no plain column name, or the same one as an earlier field, are left out.
+    """
+    as_maps = endpoint.record_list(MapType(StringType(), StringType()))
+    names = F.explode(F.array_distinct(F.flatten(F.transform(as_maps, F.map_keys)))).alias("name")
+    plain = responses.select(names).where(F.col("name").rlike(whole("[A-Za-z][A-Za-z0-9]*")))
+    sent = sorted(row.name for row in plain.distinct().take(_MOST_FIELDS + 1))
+    if len(sent) > _MOST_FIELDS:
+        raise ValueError(f"The records have over {_MOST_FIELDS} fields; declare the wanted ones.")
+    fields = {schemas.column_name(field.name): field for field in endpoint.record}
+    taken = {"record_no", *schemas.TABLES[endpoint.stored_table].names}
+    for name in sent:
+        if (column := schemas.column_name(name)) not in taken:
+            fields.setdefault(column, StructField(name, VariantType()))
+    return StructType(list(fields.values()))
+
+
+def _may_be_flag(field: StructField) -> bool:
+    return isinstance(field.dataType, BooleanType | VariantType)
 
 
 def _stored_text(field: StructField) -> Column:
     value = F.col(f"_r.`{field.name}`")
-    if _is_flag(field):
+    if _may_be_flag(field):
         text = value.cast("string")
         value = F.when(F.schema_of_variant(value) == "BOOLEAN", F.initcap(text)).otherwise(text)
     return F.ifnull(value, F.lit(FEED_MISSING)).alias(schemas.column_name(field.name))

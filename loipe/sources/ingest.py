@@ -12,7 +12,7 @@ from loipe.codes import FEED_MISSING
 from loipe.functions.instants import load_stamp
 from loipe.functions.seasons import season_of_id
 from loipe.functions.text import integer
-from loipe.operators.joins import lookup
+from loipe.scratch import materialise
 from loipe.sources import feed, schemas
 
 # The feed's split types as (id, name), by what there is one of. %d is a running number from 1.
@@ -60,13 +60,17 @@ def result_rows(responses: DataFrame, *extra: str) -> DataFrame:
     return rows.select(*schemas.RESULTS.names, *extra)
 
 
-def split_rows(
-    responses: DataFrame, types: DataFrame, record: StructType = schemas.SPLIT_RECORD
-) -> DataFrame:
-    """The records of the responses whose race and type are in `types`, stacked into one table."""
-    named = lookup(responses, types, ["race_id", "type_id"])
+def choose_splits(responses: DataFrame, chosen_results: DataFrame) -> feed.Choice:
+    """The newest response, with its `type_name`, of each split type that a race should have."""
+    # Stored, because the planner cannot tell how much a header grows when it is expanded.
+    types = materialise(split_types(race_headers(chosen_results)))
+    return feed.choose_newest(responses.join(types, list(feed.SPLITS.keys)), feed.SPLITS)
+
+
+def split_rows(responses: DataFrame, record: StructType = schemas.SPLIT_RECORD) -> DataFrame:
+    """The records of chosen split responses, all types stacked into one table."""
     endpoint = replace(feed.SPLITS, record=record)
-    return feed.records(named, endpoint, "race_id", "type_id", "type_name").drop("record_no")
+    return feed.records(responses, endpoint, "race_id", "type_id", "type_name").drop("record_no")
 
 
 def race_headers(chosen_results: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from loipe.sources.warehouse import Dataset, Warehouse
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event, of any tier, in each season's newest listing."""
-    return ingest.event_rows(_newest(spark, data_dir, feed.EVENTS).with_bodies)
+    return ingest.event_rows(_newest(spark, data_dir, feed.EVENTS))
 
 
 def top_tier_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,17 +21,17 @@ def top_tier_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_competitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every race in each event's newest race list."""
-    return ingest.competition_rows(_newest(spark, data_dir, feed.COMPETITIONS).with_bodies)
+    return ingest.competition_rows(_newest(spark, data_dir, feed.COMPETITIONS))
 
 
 def ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result in each race's newest result list."""
-    return ingest.result_rows(_newest(spark, data_dir, feed.RESULTS).with_bodies)
+    return ingest.result_rows(_newest(spark, data_dir, feed.RESULTS))
 
 
 def race_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs and shootings that each race's newest result list states."""
-    return ingest.race_headers(_newest(spark, data_dir, feed.RESULTS).chosen)
+    return ingest.race_headers(_newest(spark, data_dir, feed.RESULTS))
 
 
 def expected_split_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +41,13 @@ def expected_split_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest response of each expected split type, all types stacked into one table."""
-    responses = _newest(spark, data_dir, feed.SPLITS).with_bodies
-    return ingest.split_rows(responses, expected_split_types(spark, data_dir))
+    return ingest.split_rows(_newest_splits(spark, data_dir))
+
+
+def merge_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with a column for every field that any split type sends, 'None' in the others."""
+    responses = _newest_splits(spark, data_dir)
+    return ingest.split_rows(responses, feed.sent_record(responses, feed.SPLITS))
 
 
 def response_log_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +74,15 @@ def overwrite_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def replace_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of the stored results after the newest landed lists replaced their races in it."""
+    table = Warehouse.scratch(spark).table("raw_results")
+    table.overwrite(Dataset(spark, data_dir).read("raw_results"))
+    lists = _newest(spark, data_dir, feed.RESULTS)
+    table.replace(lists, ingest.result_rows(lists))
+    return table.read()
+
+
 def delete_results_where(
     spark: SparkSession, data_dir: str, condition: str = "irm = 'DNS' OR rank = '0'"
 ) -> DataFrame:
@@ -79,5 +93,11 @@ def delete_results_where(
     return table.read()
 
 
-def _newest(spark: SparkSession, data_dir: str, endpoint: feed.Endpoint) -> feed.Choice:
-    return feed.choose_newest(Dataset(spark, data_dir).read(endpoint.landed_table), endpoint)
+def _newest(spark: SparkSession, data_dir: str, endpoint: feed.Endpoint) -> DataFrame:
+    responses = Dataset(spark, data_dir).read(endpoint.landed_table)
+    return feed.choose_newest(responses, endpoint).chosen
+
+
+def _newest_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses = Dataset(spark, data_dir).read(feed.SPLITS.landed_table)
+    return ingest.choose_splits(responses, _newest(spark, data_dir, feed.RESULTS)).chosen

@@ -131,3 +131,7 @@ UNION ALL
 SELECT * FROM raw_results WHERE NOT EXISTS (FROM landed)"""
 
 DELETE_RESULTS_WHERE = "SELECT * FROM raw_results WHERE (irm = 'DNS' OR rank = '0') IS NOT TRUE"
+
+REPLACE_RESULTS = f"""
+FROM raw_results ANTI JOIN ({newest("result_payloads")}) USING (race_id)
+UNION ALL {INGEST_RESULTS}"""

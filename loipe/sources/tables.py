@@ -1,56 +1,20 @@
-"""Parquet tables that can be appended to, overwritten, replaced by key and deleted from.
-
-A table is partitioned by the season of its key and by a hash of the key, so changing a few keys
-rewrites a few folders. Such a change is first written in full to a staging folder. A note then
-marks it as pending, and only after that are the table's folders overwritten. While the note
-stands, readers take those folders' rows from the staged copy and the next writer finishes the
-change, so a stop at any point leaves either the old or the new table. One writer at a time is
-assumed.
-"""
+"""Parquet tables that are written, and later replaced, as a whole."""
 
 from __future__ import annotations
 
-import logging
-import secrets
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from loipe import files
-from loipe.functions.seasons import season_of_id
-from loipe.functions.text import whole
-from loipe.operators.joins import stack, with_keys, without_keys
-from loipe.scratch import materialise
-from loipe.session import shards_per_season
-
-log = logging.getLogger(__name__)
-
-SEASON, SHARD = PARTITION_COLUMNS = ("part_season", "part_shard")
-_PARTITION_FIELDS = [StructField(SEASON, StringType()), StructField(SHARD, IntegerType())]
-# Keys without a four-digit season share one folder name, which bounds the number of partitions.
-_NO_SEASON = "other"
-
-Partition = tuple[str, int]
 
 
 class TableError(RuntimeError):
-    """A table is absent, half overwritten, or not one that this library may write to."""
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The key by which a table's rows are replaced, and how to tell the season from it."""
-
-    key: str
-    season_of: Callable[[str], Column] = season_of_id
-
-
-BY_SEASON = Layout("season_id", F.col)
-BY_EVENT = Layout("event_id")
-BY_RACE = Layout("race_id")
+    """A table is absent or half overwritten."""
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -60,229 +24,66 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class Table:
-    """The table `name` in the folder `root`.
+    """The folder `name`.parquet in `root`.
 
-    `initial` gives the rows that it holds until it is first written, or None if there are none.
+    Its schema is noted once a write has finished, so the leftovers of a stopped write are never
+    taken for the table.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        name: str,
-        layout: Layout = BY_RACE,
-        initial: Callable[[], DataFrame | None] = lambda: None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, name: str) -> None:
         self.spark = spark
         self.name = name
-        self.layout = layout
-        self.path = f"{root}/{name}.parquet"
-        self._initial = initial
-        self._staging = f"{root}/_staging"
-        self._definition = files.Note(spark, f"{root}/_tables/{name}.json")
-        self._pending = files.Note(spark, f"{root}/_tables/{name}.pending.json")
+        self._output = files.Output(spark, root, f"{name}.parquet")
+        self._pending = files.Note.about(spark, root, f"{name}.pending")
+        self.path = self._output.path
 
     def exists(self) -> bool:
         """Whether the table has been written completely at least once."""
-        return self._definition.read() is not None
+        return self._latest_note() is not None
 
-    def read(self, seasons: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some seasons without opening the files of the others."""
-        rows = self._current()
-        if rows is None:
-            raise TableError(f"There is no table at {self.path}.")
-        if seasons is not None:
-            season = self.layout.season_of(self.layout.key)
-            rows = rows.where(F.col(SEASON).isin(*seasons, _NO_SEASON) & season.isin(*seasons))
-        return rows.drop(*PARTITION_COLUMNS)
+    def is_foreign(self) -> bool:
+        """Whether the folder holds files that something else wrote; those are only ever read."""
+        return self._output.is_foreign()
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows of the given keys, reading only the folders that can hold them."""
-        keys = keys.select(self.layout.key).distinct()
-        rows = self._stored().where(_within(self._partitions_of(keys)))
-        return with_keys(rows, keys).drop(*PARTITION_COLUMNS)
+    def is_keyed(self) -> bool:
+        """Whether the existing table was written by a `KeyedTable`."""
+        return "shards" in self._definition()
 
-    def overwrite(self, rows: DataFrame, keep_if_empty: bool = False) -> None:
+    def read(self) -> DataFrame:
+        """All rows."""
+        schema = StructType.fromJson(self._definition()["schema"])
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def overwrite(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole content."""
-        if keep_if_empty and rows.isEmpty():
-            return
-        if self.exists():
+        with self._overwriting(schema=rows.schema.jsonValue()):
+            rows.write.mode("overwrite").parquet(self.path)
+
+    @contextmanager
+    def _overwriting(self, **definition: Any) -> Iterator[None]:
+        self._output.claim()
+        existed = self.exists()
+        if existed:
             self._pending.write(overwriting=True)
-        else:
-            self._claim_folder()
-        shards = shards_per_season(self.spark)
-        self._writer(self._placed(rows, shards)).mode("overwrite").parquet(self.path)
-        self._definition.write(shards=shards, schema=rows.schema.jsonValue())
-        self._pending.clear()
-
-    def append(self, rows: DataFrame) -> int:
-        """Add rows without rewriting stored ones and return their number; none write nothing."""
-        if rows.isEmpty():
-            return 0
-        added = Observation()
-        rows = rows.observe(added, F.count("*").alias("rows"))
-        if self.exists():
-            self._finish_pending()
-            rows = self._placed(self.read().limit(0).unionByName(rows, allowMissingColumns=True))
-            self._adopt_columns(rows.schema)
-            # An attempt number of its own keeps this commit from adopting files that a killed
-            # append left in the committer's work folder.
-            attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-            self._writer(rows).options(**attempt).mode("append").parquet(self.path)
-        else:
-            self.overwrite(stack(part for part in (self._initial(), rows) if part is not None))
-        return added.get["rows"]
-
-    def append_new(self, rows: DataFrame, identity: Sequence[str]) -> int:
-        """Append the rows whose key and `identity` columns are not stored yet; safe to repeat."""
-        rows = materialise(rows)
-        if self.exists():
-            known = self.read_keys(rows).select(self.layout.key, *identity)
-            rows = materialise(without_keys(rows, known.distinct()))
-        return self.append(rows)
-
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove all rows of `keys` and add `rows`, which must belong to those keys.
-
-        The keys come separately so that a key without new rows is emptied. An absent table is
-        created; an existing one is not written to if there are no keys.
-        """
-        self._replace(keys.select(self.layout.key).distinct(), rows)
-
-    def upsert(self, rows: DataFrame, identity: Sequence[str] = ()) -> None:
-        """Put `rows` in the place of stored rows with the same key and `identity` columns."""
-        rows = materialise(rows)
-        self._replace(rows.select(self.layout.key, *identity), rows)
+        yield
+        self._output.note.write(**definition)
+        if existed:
+            self._pending.clear()
 
-    def delete_where(self, condition: Column | str) -> None:
-        """Remove the rows for which `condition` is true; unknown keeps a row."""
-        rows = self._current()
-        if rows is None:
-            log.warning("Nothing to delete: there is no table at %s.", self.path)
-            return
-        condition = F.expr(condition) if isinstance(condition, str) else condition
-        partitions = _distinct_partitions(rows.where(condition))
-        if partitions:
-            self._rewrite(partitions, lambda stored: stored.where(~condition.eqNullSafe(True)))
+    def _latest_note(self) -> dict[str, Any] | None:
+        return self._pending.read() or self._output.note.read()
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the table by `change(its rows)`, which may drop rows but not alter their keys."""
-        partitions = _distinct_partitions(self._stored()) if self.exists() else []
-        self._rewrite(partitions, change)
-
-    def _replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        if not self.exists() and self._initial() is None:
-            self.overwrite(rows)
-        elif partitions := self._partitions_of(keys):
-            self._rewrite(partitions, lambda stored: stack([without_keys(stored, keys), rows]))
-
-    def _rewrite(
-        self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        if not self.exists():
-            self.overwrite(change(self.read()))
-            return
-        self._finish_pending()
-        stored = self._stored().where(_within(partitions)).drop(*PARTITION_COLUMNS)
-        rows = self._placed(change(stored))
-        staged = files.OwnFolder(self.spark, self._staging, self.name)
-        self._writer(rows).parquet(staged.path)
-        self._adopt_columns(rows.schema)
-        self._pending.write(staged=staged.name, partitions=partitions)
-        self._finish_pending()
-        staged.remove()
-
-    def _finish_pending(self) -> None:
-        """Copy a staged change, this run's or a stopped run's, into the table's folders."""
-        pending = self._staged_change()
-        if pending is None:
-            return
-        rows, partitions = pending
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*PARTITION_COLUMNS).mode("overwrite").parquet(self.path)
-        # A dynamic overwrite skips the folders for which it has no rows.
-        no_rows = rows.drop(*PARTITION_COLUMNS).limit(0).write.mode("overwrite")
-        for season, shard in set(partitions) - set(_distinct_partitions(rows)):
-            no_rows.parquet(f"{self.path}/{SEASON}={season}/{SHARD}={shard}")
-        self._pending.clear()
-
-    def _staged_change(self) -> tuple[DataFrame, list[Partition]] | None:
-        note = self._pending.read()
+    def _definition(self) -> dict[str, Any]:
+        note = self._latest_note()
         if note is None:
-            return None
+            raise TableError(f"There is no table at {self.path}.")
         if note.get("overwriting"):
             raise TableError(f"An overwrite of {self.path} has not finished; run its job again.")
-        rows = self._scan(f"{self._staging}/{note['staged']}")
-        return rows, [tuple(partition) for partition in note["partitions"]]
-
-    def _current(self) -> DataFrame | None:
-        """The stored rows, or else the initial ones, with their partition columns."""
-        if self.exists():
-            return self._stored()
-        initial = self._initial()
-        return None if initial is None else self._placed(initial)
-
-    def _stored(self) -> DataFrame:
-        pending = self._staged_change()
-        rows = self._scan(self.path)
-        if pending is None:
-            return rows
-        staged, partitions = pending
-        return rows.where(~_within(partitions)).unionByName(staged)
-
-    def _scan(self, path: str) -> DataFrame:
-        """Read with the recorded schema; partition discovery would turn season '0001' into 1."""
-        definition = self._definition.read()
-        if definition is None:
-            raise TableError(f"There is no table at {self.path}.")
-        fields = StructType.fromJson(definition["schema"]).fields
-        return self.spark.read.schema(StructType(fields + _PARTITION_FIELDS)).parquet(path)
-
-    def _adopt_columns(self, schema: StructType) -> None:
-        """Record columns that the table did not have; its older files read them as null."""
-        definition = self._definition.read()
-        fields = [field for field in schema if field.name not in PARTITION_COLUMNS]
-        if len(fields) > len(definition["schema"]["fields"]):
-            self._definition.write(**definition | {"schema": StructType(fields).jsonValue()})
-
-    def _claim_folder(self) -> None:
-        """Leave an empty definition as the sign that whatever is in the folder was written here."""
-        was_claimed = files.exists(self.spark, self._definition.path)
-        if files.exists(self.spark, self.path) and not was_claimed:
-            raise TableError(f"{self.path} was written by something else; use it as a base.")
-        self._definition.clear()
-
-    def _placed(self, rows: DataFrame, shards: int | None = None) -> DataFrame:
-        if shards is None:
-            definition = self._definition.read()
-            shards = definition["shards"] if definition else shards_per_season(self.spark)
-        season = self.layout.season_of(self.layout.key)
-        return rows.withColumns(
-            {
-                SEASON: F.when(season.rlike(whole("[0-9]{4}")), season).otherwise(_NO_SEASON),
-                SHARD: F.pmod(F.xxhash64(self.layout.key), F.lit(shards)).cast("int"),
-            }
-        )
-
-    def _partitions_of(self, keys: DataFrame) -> list[Partition]:
-        return _distinct_partitions(self._placed(keys))
-
-    def _writer(self, placed: DataFrame) -> DataFrameWriter:
-        """Write few, sorted files per folder; rebalancing spreads a large folder over many tasks."""
-        return (
-            placed.hint("rebalance", *PARTITION_COLUMNS)
-            .sortWithinPartitions(*PARTITION_COLUMNS, self.layout.key)
-            .write.option("partitionOverwriteMode", "static")
-            .partitionBy(*PARTITION_COLUMNS)
-        )
-
-
-def _distinct_partitions(placed: DataFrame) -> list[Partition]:
-    """The folders that rows belong to: at most seasons times shards, however many rows."""
-    return sorted(tuple(row) for row in placed.select(*PARTITION_COLUMNS).distinct().collect())
+        return note
 
 
-def _within(partitions: Collection[Partition]) -> Column:
-    """A filter on the partition columns alone, so that Spark prunes the other folders."""
-    names = ", ".join(f"'{season}/{shard}'" for season, shard in partitions)
-    return F.expr(f"concat({SEASON}, '/', {SHARD}) IN ({names})") if names else F.lit(False)
+def store(rows: DataFrame, root: str, name: str) -> DataFrame:
+    """Overwrite the table `name` in the folder `root` and read it back."""
+    table = Table(rows.sparkSession, root, name)
+    table.overwrite(rows)
+    return table.read()

@@ -9,15 +9,8 @@ from loipe.operators.joins import with_keys
 from loipe.scratch import new_folder
 from loipe.session import apply_defaults
 from loipe.sources import schemas
-from loipe.sources.tables import (
-    BY_EVENT,
-    BY_RACE,
-    BY_SEASON,
-    Layout,
-    Table,
-    TableError,
-    empty_table,
-)
+from loipe.sources.keyed import BY_EVENT, BY_RACE, BY_SEASON, KeyedTable, Layout
+from loipe.sources.tables import Table, TableError, empty_table
 
 # The key by which each stored table is replaced.
 STORED_LAYOUTS = {
@@ -41,13 +34,18 @@ class Dataset:
 
     def find(self, name: str, keys: DataFrame | None = None) -> DataFrame | None:
         """As `read`, but None if there is no such table."""
-        table = Table(self.spark, self.path, name, STORED_LAYOUTS.get(name, BY_RACE))
-        if table.exists():
-            return table.read() if keys is None else table.read_keys(keys)
-        rows = self._unwritten(name)
-        if rows is None or keys is None:
-            return rows
-        return with_keys(rows, keys.select(table.layout.key))
+        table, layout = Table(self.spark, self.path, name), STORED_LAYOUTS.get(name, BY_RACE)
+        if table.is_foreign():
+            reader, schema = self.spark.read, schemas.TABLES.get(name)
+            rows = (reader.schema(schema) if schema else reader).parquet(table.path)
+        elif not table.exists():
+            rows = self._unwritten(name)
+        elif not table.is_keyed():
+            rows = table.read()
+        else:
+            keyed = KeyedTable(self.spark, self.path, name, layout)
+            return keyed.read() if keys is None else keyed.read_keys(keys)
+        return rows if rows is None or keys is None else with_keys(rows, keys.select(layout.key))
 
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """The rows of a table, or of some keys of a stored table.
@@ -72,14 +70,8 @@ class Dataset:
         return reader.parquet(path if files.is_folder(self.spark, path) else pattern)
 
     def _unwritten(self, name: str) -> DataFrame | None:
-        """A table that the library did not write: plain Parquet, read by its declared schema."""
-        path = f"{self.path}/{name}.parquet"
-        if not files.exists(self.spark, path):
-            return None
-        reader = self.spark.read
-        if name in schemas.TABLES:
-            reader = reader.schema(schemas.TABLES[name])
-        return reader.parquet(path)
+        """What stands in for a table that is not in the folder."""
+        return None
 
     def _may_be_absent(self, name: str) -> bool:
         return name in schemas.ARCHIVE_TABLES
@@ -101,14 +93,14 @@ class Warehouse(Dataset):
         """A new warehouse in the session's shared folder."""
         return cls(spark, new_folder(spark, "warehouse"), base)
 
-    def table(self, name: str, layout: Layout | None = None) -> Table:
-        """A table to write to. Other than the stored tables, it is keyed by race unless told."""
+    def table(self, name: str, layout: Layout | None = None) -> KeyedTable:
+        """A table to change by key. Other than the stored tables, it goes by race unless told."""
         layout = layout or STORED_LAYOUTS.get(name, BY_RACE)
-        return Table(self.spark, self.path, name, layout, initial=lambda: self._unwritten(name))
+        return KeyedTable(self.spark, self.path, name, layout, lambda: self._unwritten(name))
 
     def note(self, job: str) -> files.Note:
         """Where a job keeps what it must remember across a restart."""
-        return files.Note(self.spark, f"{self.path}/_jobs/{job}.json")
+        return files.Note.about(self.spark, self.path, f"{job}.job")
 
     def _unwritten(self, name: str) -> DataFrame | None:
         return self.base.find(name) if self.base else None

@@ -17,7 +17,7 @@ from loipe.operators.joins import lookup, stack
 from loipe.operators.scans import count_before, last_before
 from loipe.scratch import materialise
 from loipe.sources import feed, ingest
-from loipe.sources.tables import Layout
+from loipe.sources.keyed import Layout
 from loipe.streaming.runner import Streams
 
 RACE_STATUS = "race_status"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from loipe.functions.text import place
 from loipe.operators.joins import lookup
 from loipe.plans.refresh import record_rejected
 from loipe.scratch import materialise
+from loipe.session import concurrently
 from loipe.sources import feed, ingest, schemas
-from loipe.sources.tables import BY_SEASON
+from loipe.sources.keyed import BY_SEASON
 from loipe.streaming.runner import Streams
 
 LIVE_RESULTS = "live_results"
@@ -28,9 +30,9 @@ _SCORING_FIELDS = schemas.record_schema("IBUId IsTeam Rank")
 def upsert_results(streams: Streams) -> StreamingQuery:
     """Keep `live_results` at the newest usable list of each race, with its `payload_id`."""
 
-    def store(newest: DataFrame, responses: DataFrame) -> None:
-        rows = ingest.result_rows(responses, "payload_id")
-        streams.warehouse.table(LIVE_RESULTS).replace(newest, rows)
+    def store(lists: DataFrame) -> None:
+        rows = ingest.result_rows(lists, "payload_id")
+        streams.warehouse.table(LIVE_RESULTS).replace(lists, rows)
 
     return _follow_newest_lists(streams, LIVE_RESULTS, store)
 
@@ -41,14 +43,16 @@ def live_standings(streams: Streams) -> StreamingQuery:
     Points are stored per race, and a season's totals are summed anew from those. Adding
     differences to the totals would count a batch twice when it is handed over again.
     """
+    season = season_of_id("race_id").alias("season_id")
 
-    def store(newest: DataFrame, responses: DataFrame) -> None:
+    def store(lists: DataFrame) -> None:
         scores = streams.warehouse.table(f"{LIVE_STANDINGS}_scores")
-        scores.replace(newest, _race_scores(newest, responses))
-        seasons = newest.select(season_of_id("race_id").alias("season_id")).distinct()
+        scores.replace(lists, _race_scores(lists))
+        # One row per season that the batch mentions.
+        seasons = lists.select(season).distinct()
         totals = (
-            scores.read([row.season_id for row in seasons.collect()])
-            .groupBy(season_of_id("race_id").alias("season_id"), "cat_id", "ibu_id")
+            scores.read_seasons([row.season_id for row in seasons.collect()])
+            .groupBy(season, "cat_id", "ibu_id")
             .agg(F.count("*").alias("starts"), F.sum("points").alias("points"))
         )
         streams.warehouse.table(LIVE_STANDINGS, BY_SEASON).replace(seasons, totals)
@@ -56,16 +60,16 @@ def live_standings(streams: Streams) -> StreamingQuery:
     return _follow_newest_lists(streams, LIVE_STANDINGS, store)
 
 
-def _race_scores(newest: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row of points per athlete in the individual races among the `newest` lists."""
-    races = newest.select(
-        "payload_id",
-        F.col("header.catId").alias("cat_id"),
-        F.col("header.DisciplineId").alias("discipline_id"),
-    ).where(F.col("discipline_id").isin(*INDIVIDUAL_DISCIPLINES))
+def _race_scores(lists: DataFrame) -> DataFrame:
+    """One row of points per athlete in the individual races among chosen result responses."""
     return (
-        responses.join(races, "payload_id")
-        .select("race_id", *races.columns, F.inline(feed.RESULTS.record_list(_SCORING_FIELDS)))
+        lists.where(F.col("header.DisciplineId").isin(*INDIVIDUAL_DISCIPLINES))
+        .select(
+            "race_id",
+            F.col("header.catId").alias("cat_id"),
+            F.col("header.DisciplineId").alias("discipline_id"),
+            F.inline(feed.RESULTS.record_list(_SCORING_FIELDS)),
+        )
         .where((F.col("IsTeam") == "false") & F.col("IBUId").isNotNull())
         .groupBy("race_id", "cat_id", "discipline_id", F.col("IBUId").alias("ibu_id"))
         .agg(F.min(place("Rank")).alias("rank"))
@@ -74,25 +78,30 @@ def _race_scores(newest: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _follow_newest_lists(
-    streams: Streams, name: str, store: Callable[[DataFrame, DataFrame], None]
+    streams: Streams, name: str, store: Callable[[DataFrame], None]
 ) -> StreamingQuery:
-    """Call `store(newest, responses)` with the lists that are newer than any stored for their race.
+    """Call `store` with the responses that are newer than any stored for their race.
 
     Which list a race is at has a table of its own, because an empty list leaves no row to tell.
     That table is written last, so a batch that stops halfway is still new when it comes again.
     """
+    version = F.struct("fetched_at", "payload_id")
 
-    def store_batch(batch: DataFrame) -> None:
-        choice = feed.choose_newest(batch, feed.RESULTS)
-        record_rejected(streams.warehouse, choice.rejected, f"{name}_rejected")
+    def store_newer(lists: DataFrame) -> None:
         versions = streams.warehouse.table(f"{name}_versions")
-        newest = choice.chosen.withColumn("version", F.struct("fetched_at", "payload_id"))
         if versions.exists():
-            stored = versions.read_keys(newest).withColumnRenamed("version", "stored")
-            is_newer = F.col("stored").isNull() | (F.col("version") > F.col("stored"))
-            newest = lookup(newest, stored, ["race_id"], "left").where(is_newer)
-        newest = materialise(newest)
-        store(newest, feed.bodies_of(batch, newest))
-        versions.replace(newest, newest.select("race_id", "version"))
+            known = lookup(lists, versions.read_keys(lists), ["race_id"], "left")
+            is_newer = F.col("version").isNull() | (version > F.col("version"))
+            lists = materialise(known.where(is_newer).drop("version"))
+        store(lists)
+        versions.replace(lists, lists.select("race_id", version.alias("version")))
+
+    def store_batch(batch: DataFrame) -> None:
+        choice = feed.choose_newest(batch, feed.RESULTS)
+        concurrently(
+            batch.sparkSession,
+            partial(store_newer, choice.chosen),
+            partial(record_rejected, streams.warehouse, choice.rejected, f"{name}_rejected"),
+        )
 
     return streams.start(name, streams.responses(feed.RESULTS), store_batch)
