@@ -1,4 +1,4 @@
-"""Every ready-made query by name. Each takes a session and a folder of tables."""
+"""Every ready-made query and streaming job by name."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from loipe.plans import queries as plans
 from loipe.quality import queries as quality
 from loipe.ratings import queries as ratings
 from loipe.sources import queries as sources
+from loipe.streaming import monitors, results
 from loipe.streaming import queries as streaming
 
 _MODULES = (
@@ -31,6 +32,7 @@ _MODULES = (
     streaming,
 )
 
+# The public functions of those modules that take a session and a folder of tables.
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in _MODULES
@@ -39,3 +41,13 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
+
+# Each job under the name of the table that it keeps current.
+STREAMS = {
+    results.LIVE_RESULTS: results.upsert_results,
+    results.LIVE_STANDINGS: results.live_standings,
+    monitors.RACE_STATUS: monitors.race_status,
+    monitors.FEED_HEALTH: monitors.feed_health,
+    monitors.RESULT_LATENCY: monitors.result_latency,
+    monitors.SPLIT_LOADS: monitors.split_loads,
+}
