@@ -69,7 +69,7 @@ def _clock(text: str, last_field_type: str) -> str:
 
 def exact_seconds(text: str) -> str:
     """Any time shaped S, M:S or H:M:S as a decimal; zero is null."""
-    seconds = f"nullif({_clock(text, 'DECIMAL(18, 8)')}, 0)::DECIMAL(24, 8)"
+    seconds = f"nullif({_clock(text, 'DECIMAL(24, 8)')}, 0)::DECIMAL(24, 8)"
     return f"(CASE WHEN {text} SIMILAR TO '([0-9]+:){{0,2}}[0-9]+{_FRACTION}' THEN {seconds} END)"
 
 

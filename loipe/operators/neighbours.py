@@ -43,8 +43,8 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int)
 def _curve_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int) -> DataFrame:
     """Each point with the `nearest` k of its neighbours on the curve, and their `radius`."""
     count, reach = points.agg(F.count("*"), F.max(reduce(add, map(F.abs, axes)))).first()
-    on_curve = points.select(key, *axes, _z_order(axes, reach or 1.0).alias("z"))
-    numbered = Groups.of(on_curve).row_number("place", "z", key).rows()
+    on_curve = points.select(key, *axes, _z_order(axes, reach or 1.0).alias("_curve"))
+    numbered = Groups.of(on_curve).row_number("place", "_curve", key).rows()
     # The last, short block joins the one before it, so that every block has enough points.
     size = max(_CURVE_BLOCK, 4 * k)
     block = F.least(F.floor((F.col("place") - 1) / size), F.lit(max(count // size - 1, 0)))

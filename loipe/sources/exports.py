@@ -17,6 +17,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# With a null token that no text equals, an empty cell reads as null and a quoted one as ''.
+_READING = {"nullValue": "\0", "multiLine": "true", "recursiveFileLookup": "true"}
 
 
 def export_by_season(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -33,5 +35,4 @@ def export_by_season(rows: DataFrame, folder: str, name: str) -> DataFrame:
         .mode("overwrite")
         .csv(path)
     )
-    reader = rows.sparkSession.read.schema(rows.schema)
-    return reader.options(**_DIALECT, multiLine=True, recursiveFileLookup=True).csv(path)
+    return rows.sparkSession.read.schema(rows.schema).options(**_DIALECT, **_READING).csv(path)

@@ -60,10 +60,10 @@ def response_log_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table made by appending the stored results and then the newest landed ones."""
-    table = Warehouse.scratch(spark).table("raw_results")
-    table.append(Dataset(spark, data_dir).read("raw_results"))
-    table.append(ingest_results(spark, data_dir))
-    return table.read()
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table("raw_results").append(Dataset(spark, data_dir).read("raw_results"))
+    warehouse.table("raw_results").append(ingest_results(spark, data_dir))
+    return warehouse.read("raw_results")
 
 
 def overwrite_results(spark: SparkSession, data_dir: str) -> DataFrame:

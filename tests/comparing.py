@@ -44,6 +44,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as `explain` prints it, with the details of every node."""
+    utils = rows.sparkSession._jvm.PythonSQLUtils
+    return utils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     """Check names, types and rows, and return the number of rows."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
