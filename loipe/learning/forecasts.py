@@ -10,18 +10,20 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loipe.codes import INDIVIDUAL_DISCIPLINES
 from loipe.files import Output
 from loipe.functions.instants import as_utc
-from loipe.functions.text import whole
+from loipe.functions.seasons import season_year
+from loipe.functions.text import present, whole
 from loipe.operators.groups import Groups
 from loipe.operators.joins import lookup
 from loipe.operators.scans import sum_before
@@ -38,6 +40,11 @@ _TOP = 10
 _FULL_FIELD = 100
 # A mean over earlier races is pulled towards zero as if by this many average ones.
 _PRIOR_RACES = 1
+# A time whose logarithm is this far from that of its field's median says nothing about pace.
+_WIDEST_GAP = 0.2
+# What is assumed of a race where nothing better is known.
+_USUAL_KM, _USUAL_ALTITUDE_KM, _USUAL_SECONDS_PER_KM = 12.5, 0.8, 170.0
+_DISCIPLINE_FLAGS = {f"is_{code.lower()}": code for code in INDIVIDUAL_DISCIPLINES}
 
 
 @dataclass(frozen=True)
@@ -52,15 +59,10 @@ def top_ten_chances(starts: DataFrame, cutoff: datetime, model_folder: str) -> F
     """Each held-out starter's `probability` of a top-ten finish; quality is the area under ROC."""
     rows = top_ten_features(starts)
     features = ["field_odds", "placing", "edge", "top_rate", "unranked", "experience"]
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=features, outputCol="features"),
-            LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, tol=1e-4),
-        ]
-    )
+    classifier = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, tol=1e-4)
     saved = Output(starts.sparkSession, model_folder, TOP_TEN_MODEL)
     scored = materialise(
-        _fit_and_score(pipeline, rows, cutoff, saved).select(
+        _fit_and_score(classifier, features, rows, cutoff, saved).select(
             "race_id", "ibu_id", "label", vector_to_array("probability")[1].alias("probability")
         )
     )
@@ -110,22 +112,19 @@ def finish_times(
 ) -> Forecast:
     """Each held-out finisher's `predicted_seconds`; quality is the mean relative error.
 
-    `competitions` and `events` are the typed tables. The model is linear in the time's logarithm,
-    so every prediction is positive.
+    `competitions` and `events` are the typed tables. The model is linear in the logarithm of the
+    time per kilometre, so every prediction is positive and an unknown kind of race gets a middling
+    pace. Its Huber loss keeps mistyped times and distances from pulling it off.
     """
-    rows = finish_time_features(starts, competitions, events)
-    features = ["course", "log_km", "no_km", "altitude_km", "decades", "pace", "field_pace"]
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="kind", outputCol="kind_no", handleInvalid="keep"),
-            OneHotEncoder(inputCol="kind_no", outputCol="course"),
-            VectorAssembler(inputCols=features, outputCol="features"),
-            LinearRegression(weightCol="weight", regParam=1e-4, solver="normal"),
-        ]
+    rows = finish_time_features(starts, competitions, events).dropna(subset="label")
+    features = [*_DISCIPLINE_FLAGS, "sex", "altitude_km", "decades", "pace", "field_pace"]
+    regression = LinearRegression(
+        loss="huber", weightCol="weight", regParam=1e-4, maxIter=40, tol=1e-4
     )
     saved = Output(starts.sparkSession, model_folder, FINISH_TIME_MODEL)
-    scored = _fit_and_score(pipeline, rows.dropna(subset="label"), cutoff, saved).select(
-        "race_id", "ibu_id", "seconds", F.exp("prediction").alias("predicted_seconds")
+    predicted = F.exp("prediction") * F.col("km") * _USUAL_SECONDS_PER_KM
+    scored = _fit_and_score(regression, features, rows, cutoff, saved).select(
+        "race_id", "ibu_id", "seconds", predicted.alias("predicted_seconds")
     )
     error = scored.agg(F.avg(F.abs(F.col("predicted_seconds") / F.col("seconds") - 1))).first()[0]
     log.info("Mean relative error on the held-out races: %s", error)
@@ -136,30 +135,53 @@ def finish_time_features(
     starts: DataFrame, competitions: DataFrame, events: DataFrame
 ) -> DataFrame:
     """Each start with its `label` (null without a finish), `weight` and what was known before."""
-    log_time = F.when(F.col("rank").isNotNull(), F.log("seconds")).alias("label")
-    kind = F.concat_ws("/", "cat_id", "discipline_id").alias("kind")
-    rows = materialise(
-        starts.select("race_id", "ibu_id", "event_id", "race_start", "seconds", kind, log_time)
-    )
+    seconds = F.when(F.col("rank").isNotNull(), F.col("seconds")).alias("seconds")
+    rows = materialise(starts.select("race_id", "ibu_id", "race_start", seconds))
     races = Groups.of(rows, "race_id")
-    fields = races.aggregate(field=F.count("*"), typical=F.avg("label")).rows()
-    known = _with_earlier_means(fields, "ibu_id", pace=F.col("label") - F.col("typical"))
+    fields = races.aggregate(field=F.count("*")).median(typical="seconds").rows()
+    gap = F.log(F.try_divide("seconds", "typical"))
+    known = _with_earlier_means(fields, "ibu_id", pace=F.when(F.abs(gap) < _WIDEST_GAP, gap))
     rows = races.regroup(known.drop("typical")).aggregate(field_pace=F.avg("pace")).rows()
+    return lookup(rows, materialise(_courses(competitions, events)), ["race_id"]).withColumns(
+        {
+            "label": F.log(F.col("seconds") / F.col("km") / _USUAL_SECONDS_PER_KM),
+            "weight": _weight(),
+            "decades": (season_year("race_start") - 2000) / 10,
+        }
+    )
+
 
-    km = F.when(F.col("km").rlike(whole(r"[0-9]{1,3}(?:\.[0-9]+)?")), F.col("km").cast("double"))
-    lengths = competitions.groupBy("race_id").agg(F.log(F.max(km)).alias("log_km"))
+def _courses(competitions: DataFrame, events: DataFrame) -> DataFrame:
+    """One row of calendar features per race, with gaps filled and contradictions settled.
+
+    A race id normally ends in its category and discipline. That picks among a race's rows and
+    stands in for a missing category; a missing distance is the usual one for that kind of race.
+    """
+    is_plain = F.col("km").rlike(whole(r"[1-9][0-9]{0,2}(?:\.[0-9]+)?"))
+    category = F.coalesce(present("cat_id"), F.substring("race_id", -4, 2))
+    sex = F.when(category.endswith("W"), 1).when(category.endswith("M"), -1).otherwise(0)
+    stated = F.struct(
+        F.col("race_id").endswith(F.concat(category, "discipline_id")).alias("fits_id"),
+        F.when(is_plain, F.col("km").cast("double")).alias("km"),
+        sex.alias("sex"),
+        "discipline_id",
+        "event_id",
+    )
+    races = competitions.groupBy("race_id").agg(F.max(stated).alias("stated"))
+    races = materialise(races.select("race_id", "stated.*"))
+    kind = ["sex", "discipline_id"]
+    distances = races.groupBy(kind).agg(F.percentile_approx("km", 0.5).alias("usual_km"))
     heights = events.groupBy("event_id").agg((F.max("altitude") / 1000).alias("altitude_km"))
-    rows = lookup(rows, lengths, ["race_id"], "left")
-    return (
-        lookup(rows, heights.dropna(), ["event_id"], "left")
-        .withColumns(
-            {
-                "weight": _weight(),
-                "no_km": F.isnull("log_km").cast("double"),
-                "decades": F.unix_seconds("race_start") / (10 * 365.25 * 86_400),
-            }
-        )
-        .fillna(0.0, ["log_km", "altitude_km"])
+    on_earth = heights.where(F.col("altitude_km").between(0, 5) & F.col("event_id").isNotNull())
+    return lookup(lookup(races, distances, kind), on_earth, ["event_id"], "left").select(
+        "race_id",
+        "sex",
+        F.coalesce("km", "usual_km", F.lit(_USUAL_KM)).alias("km"),
+        F.ifnull("altitude_km", F.lit(_USUAL_ALTITUDE_KM)).alias("altitude_km"),
+        *(
+            F.col("discipline_id").eqNullSafe(code).alias(flag)
+            for flag, code in _DISCIPLINE_FLAGS.items()
+        ),
     )
 
 
@@ -182,11 +204,12 @@ def _weight() -> Column:
 
 
 def _fit_and_score(
-    pipeline: Pipeline, rows: DataFrame, cutoff: datetime, saved: Output
+    learner: Estimator, features: list[str], rows: DataFrame, cutoff: datetime, saved: Output
 ) -> DataFrame:
     rows = materialise(rows)
     is_past = F.col("race_start") < as_utc(cutoff)
     if rows.where(is_past).isEmpty():
         raise ValueError(f"There are no races before {cutoff} to learn from.")
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), learner])
     pipeline.fit(rows.where(is_past)).write().overwrite().save(saved.claim())
     return PipelineModel.load(saved.path).transform(rows.where(~is_past))

@@ -1,4 +1,4 @@
-"""The forecasts on a held-out season, the style clusters, and the sketches against exact figures."""
+"""Forecasts on a held-out season, style clusters, and sketches against exact figures."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 from statistics import mean
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from loipe.analytics import dashboards, splits
@@ -18,15 +19,26 @@ from loipe.learning import forecasts, styles
 from loipe.learning.queries import HELD_OUT_FROM
 from loipe.models.catalog import Models
 from loipe.scratch import materialise
-from tests.builders import STARTS, frame, random_starts
+from loipe.sources import schemas
+from tests.builders import STARTS, frame, land, random_starts
 from tests.comparing import assert_same_rows, rows_of
 
 PROFILES = "ibu_id string, ski_ratio double, shooting_ratio double, extra_misses double"
 
 
 @pytest.fixture(scope="module")
-def models(spark, samples):
-    return Models.at(spark, samples / "sf0.01")
+def models(spark, samples, tmp_path_factory):
+    """The sample tables with gaps in the calendar, and some races listed again as another."""
+    chance = random.Random(8)
+    tables = {
+        name: pq.read_table(samples / "sf0.01" / f"{name}.parquet").to_pylist()
+        for name in schemas.STORED_TABLES
+    }
+    races = tables["raw_competitions"]
+    for race in chance.sample(races, len(races) // 3):
+        race[chance.choice(["cat_id", "km"])] = None
+    races += [chance.choice(races) | {"race_id": race["race_id"]} for race in races[::12]]
+    return Models.at(spark, land(tmp_path_factory.mktemp("patchy"), **tables))
 
 
 def test_top_ten_chances_rank_and_fit_the_held_out_season(models, tmp_path):
@@ -55,13 +67,19 @@ def test_features_ignore_outcomes_of_the_same_instant_and_later(spark):
     rows += [row | {"race_id": "twin"} for row in rows if row["race_start"] == moment]
     other_outcome = {"rank": 17, "seconds": 999.0}
     altered = [row | other_outcome if row["race_start"] >= moment else row for row in rows]
-    races = frame(spark, "race_id string, km string", [])
+    calendar = "race_id string, event_id string, cat_id string, discipline_id string, km string"
+    races = frame(spark, calendar, rows)
     events = frame(spark, "event_id string, altitude int", [])
 
     def features(rows):
         starts = frame(spark, STARTS, rows)
-        tables = forecasts.top_ten_features(starts), forecasts.finish_time_features(starts, races, events)
-        return [rows_of(t.where(t.race_start <= moment).drop("label", *other_outcome)) for t in tables]
+        tables = [
+            forecasts.top_ten_features(starts),
+            forecasts.finish_time_features(starts, races, events),
+        ]
+        return [
+            rows_of(t.where(t.race_start <= moment).drop("label", *other_outcome)) for t in tables
+        ]
 
     for before, after in zip(features(rows), features(altered)):
         assert before
@@ -89,7 +107,9 @@ def test_styles_are_tight_ordered_and_saved(spark, samples, tmp_path):
 @pytest.mark.parametrize("distinct", [1, 3, 4])
 def test_every_distinct_point_of_a_few_gets_a_style_of_its_own(spark, tmp_path, distinct):
     speeds = [0] * 60 + list(range(distinct))
-    profiles = frame(spark, PROFILES, [(f"A{n:02}", 1 + s / 9, 1.1, 0.0) for n, s in enumerate(speeds)])
+    profiles = frame(
+        spark, PROFILES, [(f"A{n:02}", 1 + s / 9, 1.1, 0.0) for n, s in enumerate(speeds)]
+    )
     found = rows_of(styles.style_clusters(profiles, str(tmp_path)))
     assert_same_rows(found, [(f"A{n:02}", speed, 0.0) for n, speed in enumerate(speeds)])
 
@@ -98,23 +118,38 @@ def test_athlete_estimates_are_close_and_row_counts_exact(spark, tmp_path):
     chance = random.Random(6)
     rows = [
         (f"BT{season}X", f"A{chance.randrange(size)}", nation, chance.choice(["False", "0"]))
-        for season, nation, size in (("2425", "VRK", 60_000), ("0001", "VRK", 900), ("0001", "BRM", 3))
+        for season, nation, size in (
+            ("2425", "VRK", 60_000), ("0001", "VRK", 900), ("0001", "BRM", 3)
+        )
         for _ in range(size)
     ]
-    left_out = [("BT0001X", "A", "VRK", "True"), ("BT0001X", "nan", "VRK", "0"), (None, "A", "", "0")]
+    left_out = [
+        ("BT0001X", "A", "VRK", "True"),
+        ("BT0001X", "nan", "VRK", "0"),
+        (None, "A", "", "0"),
+    ]
     exact = defaultdict(list)
     for race, athlete, nation, _ in rows:
         for key in ((race[2:6], nation), (race[2:6], "ALL"), ("ALL", nation), ("ALL", "ALL")):
             exact[key].append(athlete)
 
-    results = frame(spark, "race_id string, ibu_id string, nat string, is_team string", rows + left_out)
-    found = {row[:2]: row[2:] for row in rows_of(dashboards.active_athletes(results, str(tmp_path)))}
-    assert found == {key: (len(ids), pytest.approx(len(set(ids)), rel=0.03)) for key, ids in exact.items()}
+    results = frame(
+        spark, "race_id string, ibu_id string, nat string, is_team string", rows + left_out
+    )
+    found = {
+        row[:2]: row[2:] for row in rows_of(dashboards.active_athletes(results, str(tmp_path)))
+    }
+    assert found == {
+        key: (len(ids), pytest.approx(len(set(ids)), rel=0.03)) for key, ids in exact.items()
+    }
 
 
 def test_benchmark_times_are_readings_near_their_quantiles(spark):
     chance = random.Random(7)
-    groups = {"CRST": sorted(chance.randrange(1, 90_000) / 10 for _ in range(30_000)), "RNG1": [5.0]}
+    groups = {
+        "CRST": sorted(chance.randrange(1, 90_000) / 10 for _ in range(30_000)),
+        "RNG1": [5.0],
+    }
     rows = [("BT0001X", type_id, str(time)) for type_id, times in groups.items() for time in times]
     rows += [("BT0001X", "SKIT", "0.0"), ("BT0001X", "RNG1", "None")]
     chance.shuffle(rows)
