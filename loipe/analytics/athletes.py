@@ -38,7 +38,8 @@ def careers(starts: DataFrame) -> DataFrame:
         F.min("rank").alias("best_rank"),
         F.sum(cup_points(WORLD_CUP)).alias("points"),
     )
-    return Groups.of(totals).position("all_time_position", "points", descending=True).rows()
+    everyone = Groups.of(materialise(totals))
+    return everyone.position("all_time_position", "points", descending=True).rows()
 
 
 def streaks(starts: DataFrame, worst_rank: int = 10, shortest: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ from loipe.models.starts import is_athlete
 from loipe.sources.tables import store
 
 SKETCH_TABLE = "athlete_sketches"
-_DIMENSIONS = ("season_id", "discipline_id", "nationality")
+_DIMENSIONS = {"season_id": 4, "discipline_id": 2, "nationality": 1}
 # 2^14 registers: a standard error of about 0.8% in at most 16 kB per sketch.
 _SKETCH_BITS = 14
 
@@ -20,25 +20,36 @@ def cube(starts: DataFrame) -> DataFrame:
     """Starts, athletes, podiums and shooting per subset of season, discipline and nation.
 
     `rolled_up` has a bit for each dimension that is totalled over (4, 2 and 1, in that order),
-    which tells a total from a true null. Starts are summed per athlete before the eightfold
-    expansion.
+    which tells a total from a true null. An athlete's few sums meet in one task before they are
+    expanded eightfold, so the exact athlete counts need no shuffle of the expanded rows.
     """
-    per_athlete = starts.groupBy(*_DIMENSIONS, "ibu_id").agg(
-        F.count("*").alias("starts"),
-        F.count_if(F.col("rank") <= 3).alias("podiums"),
-        F.count_if(F.col("rank").isNull()).alias("unranked"),
-        F.sum("misses").alias("misses"),
-        F.count("misses").alias("shot"),
-    )
-    totals = per_athlete.cube(*_DIMENSIONS).agg(
-        F.sum("starts").alias("starts"),
-        F.count_distinct("ibu_id").alias("athletes"),
-        F.sum("podiums").alias("podiums"),
-        F.sum("unranked").alias("unranked"),
-        F.try_divide(F.sum("misses"), F.sum("shot")).alias("mean_misses"),
-        F.grouping_id().cast("int").alias("rolled_up"),
+    measures = {
+        "starts": F.count("*"),
+        "podiums": F.count_if(F.col("rank") <= 3),
+        "unranked": F.count_if(F.col("rank").isNull()),
+        "misses": F.sum("misses"),
+        "shot": F.count("misses"),
+    }
+    sums = [F.sum(name).alias(name) for name in measures]
+    kept = {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in _DIMENSIONS.items()
+    }
+    return (
+        starts.groupBy(*_DIMENSIONS, "ibu_id")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .repartition("ibu_id")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(_DIMENSIONS.values())))))
+        .withColumns(kept)
+        .groupBy("rolled_up", *_DIMENSIONS, "ibu_id")
+        .agg(*sums)
+        .groupBy("rolled_up", *_DIMENSIONS)
+        .agg(*sums, F.count("*").alias("athletes"))
+        .withColumn("mean_misses", F.try_divide("misses", "shot"))
+        .select(
+            "rolled_up", *_DIMENSIONS, "starts", "athletes", "podiums", "unranked", "mean_misses"
+        )
     )
-    return totals.select("rolled_up", *totals.columns[:-1])
 
 
 def athlete_sketches(results: DataFrame) -> DataFrame:

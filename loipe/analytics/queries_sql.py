@@ -37,7 +37,8 @@ GROUP BY season_id, cat_id, nationality"""
 
 WEEKLY_STANDINGS = f"""
 WITH {_STARTS},
-dated AS (SELECT *, [season_id, cat_id] AS cup, date_trunc('week', race_start)::DATE AS raced FROM starts),
+dated AS (SELECT *, [season_id, cat_id] AS cup, date_trunc('week', race_start)::DATE AS raced
+    FROM starts),
 totals AS (
     SELECT season_id, cat_id, week_start, ibu_id, sum(earned)::BIGINT AS points
     FROM dated JOIN (SELECT DISTINCT cup, raced AS week_start FROM dated) AS weeks
@@ -72,20 +73,23 @@ totals AS (
     GROUP BY ALL)
 SELECT *, awarded_position - rescored_position AS places_gained
 FROM (
-    SELECT *, rank() OVER (PARTITION BY season_id, cat_id ORDER BY awarded DESC) AS awarded_position,
+    SELECT *, rank() OVER (PARTITION BY season_id, cat_id ORDER BY awarded DESC)
+           AS awarded_position,
            rank() OVER (PARTITION BY season_id, cat_id ORDER BY rescored DESC) AS rescored_position
     FROM totals)"""
 
 SEASON_DIGEST_EXPORT = f"""
 SELECT cup.season_id, cup.cat_id, ibu_id, name, nationality, position, points
 FROM ({WORLD_CUP_STANDINGS}) AS cup JOIN ({EXACT_STARTS}) AS raced USING (season_id, ibu_id)
-WHERE cup.cup = 'ALL' AND points > 0 AND position <= 10 AND cup.cat_id IS NOT DISTINCT FROM raced.cat_id
+WHERE cup.cup = 'ALL' AND points > 0 AND position <= 10
+  AND cup.cat_id IS NOT DISTINCT FROM raced.cat_id
 QUALIFY row_number() OVER (
     PARTITION BY cup.season_id, cup.cat_id, ibu_id ORDER BY race_start DESC, race_id DESC) = 1"""
 
 DASHBOARD_CUBE = f"""
 SELECT grouping(season_id, discipline_id, nationality)::INTEGER AS rolled_up,
-       season_id, discipline_id, nationality, count(*) AS starts, count(DISTINCT ibu_id) AS athletes,
+       season_id, discipline_id, nationality, count(*) AS starts,
+       count(DISTINCT ibu_id) AS athletes,
        count(*) FILTER (rank <= 3) AS podiums, count(*) - count(rank) AS unranked,
        avg(misses) AS mean_misses
 FROM ({EXACT_STARTS}) GROUP BY CUBE (season_id, discipline_id, nationality) HAVING count(*) > 0"""
@@ -93,7 +97,8 @@ FROM ({EXACT_STARTS}) GROUP BY CUBE (season_id, discipline_id, nationality) HAVI
 SHOOTING_ACCURACY = rf"""
 WITH cards AS (
     SELECT DISTINCT race_id, ibu_id, string_split(shootings, '+') AS digits FROM raw_results
-    WHERE is_team = 'False' AND {present("ibu_id")} IS NOT NULL AND shootings SIMILAR TO '[0-5](\+[0-5])*'),
+    WHERE is_team = 'False' AND {present("ibu_id")} IS NOT NULL
+      AND shootings SIMILAR TO '[0-5](\+[0-5])*'),
 courses AS (
     SELECT DISTINCT race_id, season_id, shooting_positions AS letters FROM raw_competitions
     WHERE discipline_id IN {INDIVIDUAL} AND shooting_positions SIMILAR TO '[PS]+'),
@@ -108,7 +113,8 @@ FROM shot GROUP BY ALL"""
 
 TEAM_SHOOTING = rf"""
 WITH cards AS (
-    SELECT DISTINCT race_id, nat, ibu_id, leg, string_split(shootings, ' ') AS pairs FROM raw_results
+    SELECT DISTINCT race_id, nat, ibu_id, leg, string_split(shootings, ' ') AS pairs
+    FROM raw_results
     WHERE is_team = 'False' AND {present("nat")} IS NOT NULL
       AND (shootings || ' ') SIMILAR TO '([0-5]\+[0-3] )+'),
 courses AS (
@@ -125,10 +131,12 @@ ATHLETE_CAREERS = f"""
 WITH {_STARTS}
 SELECT ibu_id,
        last(name ORDER BY race_start, race_id) FILTER (name IS NOT NULL) AS name,
-       last(nationality ORDER BY race_start, race_id) FILTER (nationality IS NOT NULL) AS nationality,
+       last(nationality ORDER BY race_start, race_id) FILTER (nationality IS NOT NULL)
+           AS nationality,
        min(race_start) AS first_start, max(race_start) AS last_start,
        count(DISTINCT season_id) AS seasons, count(*) AS starts, count(*) FILTER (rank = 1) AS wins,
-       count(*) FILTER (rank <= 3) AS podiums, min(rank) AS best_rank, sum(earned)::BIGINT AS points,
+       count(*) FILTER (rank <= 3) AS podiums, min(rank) AS best_rank,
+       sum(earned)::BIGINT AS points,
        rank() OVER (ORDER BY points DESC) AS all_time_position
 FROM starts GROUP BY ibu_id"""
 
@@ -145,7 +153,8 @@ GROUP BY ibu_id, island HAVING count(*) >= 3"""
 ATHLETE_FORM = f"""
 WITH {_STARTS},
 history AS (
-    SELECT own.race_id, own.ibu_id, own.race_start, past.race_start AS earlier, past.rank, past.misses,
+    SELECT own.race_id, own.ibu_id, own.race_start, past.race_start AS earlier, past.rank,
+           past.misses,
            past.rank IS NOT NULL AND 5 >= count(past.rank) OVER (
                PARTITION BY own.race_id, own.ibu_id
                ORDER BY past.race_start DESC, past.race_id DESC) AS is_recent
@@ -162,7 +171,8 @@ WITH named AS (
     SELECT *, [{PLAIN_NAME}, nationality] AS state, row_number() OVER ({_CAREER}) AS n,
            count(*) OVER (PARTITION BY ibu_id) AS career
     FROM ({EXACT_STARTS}) WHERE name IS NOT NULL AND nationality IS NOT NULL)
-SELECT ibu_id, (row_number() OVER w)::INTEGER AS version, name, nationality, race_start AS valid_from,
+SELECT ibu_id, (row_number() OVER w)::INTEGER AS version, name, nationality,
+       race_start AS valid_from,
        lead(race_start) OVER w AS valid_to, coalesce(lead(n) OVER w, career + 1) - n AS starts
 FROM (FROM named QUALIFY state IS DISTINCT FROM lag(state) OVER ({_CAREER}))
 WINDOW w AS ({_CAREER})"""
@@ -203,7 +213,8 @@ GROUP BY a.ibu_id, b.ibu_id HAVING count(*) >= 3"""
 
 RACE_MARGINS = f"""
 SELECT race_id, starters, len(times) AS finishers, times[1]::DOUBLE AS best_seconds,
-       (times[2] - times[1])::DOUBLE AS margin_seconds, list_median(times)::DOUBLE AS median_seconds,
+       (times[2] - times[1])::DOUBLE AS margin_seconds,
+       list_median(times)::DOUBLE AS median_seconds,
        len([t FOR t IN times IF t - times[1] <= 60]) AS within_minute
 FROM (
     SELECT race_id, count(*) AS starters,
@@ -220,12 +231,15 @@ linked AS (
     WHERE pursuit.discipline_id = 'PU' AND sprint.discipline_id = 'SP'
       AND sprint.race_start < pursuit.race_start
     QUALIFY row_number() OVER (
-        PARTITION BY pursuit.race_id, ibu_id ORDER BY sprint.race_start DESC, sprint.race_id DESC) = 1)
-SELECT *, rank() OVER (PARTITION BY race_id ORDER BY places_gained DESC) AS gain_position FROM linked"""
+        PARTITION BY pursuit.race_id, ibu_id ORDER BY sprint.race_start DESC,
+        sprint.race_id DESC) = 1)
+SELECT *, rank() OVER (PARTITION BY race_id ORDER BY places_gained DESC) AS gain_position
+FROM linked"""
 
 RELAY_LEGS = f"""
 WITH members AS (
-    SELECT race_id, nat, TRY_CAST(leg AS INTEGER) AS leg, ibu_id, {exact_seconds("total_time")} AS clock
+    SELECT race_id, nat, TRY_CAST(leg AS INTEGER) AS leg, ibu_id,
+           {exact_seconds("total_time")} AS clock
     FROM ({stored("results")}) AS entered
     WHERE is_team IN ('False', '0') AND entered.leg SIMILAR TO '[1-9]'
       AND {present("race_id")} IS NOT NULL AND {present("nat")} IS NOT NULL),
@@ -245,8 +259,10 @@ SELECT organizer_id, cat_id, discipline_id, altitude, count(DISTINCT race_id) AS
        count(*) AS finishes, min(seconds)::DOUBLE AS record_seconds, avg(seconds) AS mean_seconds,
        avg(misses) AS mean_misses, avg((misses = 0)::INTEGER) AS clean_share
 FROM ({EXACT_STARTS})
-JOIN (SELECT event_id, min(organizer_id) AS organizer_id FROM meetings GROUP BY ALL) USING (event_id)
-JOIN (SELECT organizer_id, max(altitude) AS altitude FROM meetings GROUP BY ALL) USING (organizer_id)
+JOIN (SELECT event_id, min(organizer_id) AS organizer_id FROM meetings GROUP BY ALL)
+    USING (event_id)
+JOIN (SELECT organizer_id, max(altitude) AS altitude FROM meetings GROUP BY ALL)
+    USING (organizer_id)
 WHERE rank IS NOT NULL AND seconds IS NOT NULL AND misses IS NOT NULL
 GROUP BY ALL"""
 
@@ -257,7 +273,8 @@ WHERE t IS NOT NULL AND {present("ibu_id")} IS NOT NULL"""
 _TIMED_STARTS = f"""
 FROM ({EXACT_STARTS}) JOIN (
     SELECT race_id, ibu_id, min(t) FILTER (type_id = 'CRST') AS skiing,
-           min(t) FILTER (type_id = 'RNGT') AS on_range, min(t) FILTER (type_id = 'STTM') AS shooting
+           min(t) FILTER (type_id = 'RNGT') AS on_range,
+           min(t) FILTER (type_id = 'STTM') AS shooting
     FROM ({_READINGS}) WHERE type_id IN ('CRST', 'RNGT', 'STTM') GROUP BY ALL
 ) USING (race_id, ibu_id)"""
 
@@ -284,7 +301,8 @@ WITH laps AS (
     SELECT race_id, ibu_id, TRY_CAST(type_id[4:] AS INTEGER) AS lap, min(t) AS t FROM ({_READINGS})
     WHERE type_id SIMILAR TO 'CRS[1-9][0-9]?' AND {present("leg")} IS NULL GROUP BY ALL),
 unbroken AS (
-    SELECT *, sum(t) OVER w AS elapsed FROM laps WINDOW w AS (PARTITION BY race_id, ibu_id ORDER BY lap)
+    SELECT *, sum(t) OVER w AS elapsed FROM laps
+    WINDOW w AS (PARTITION BY race_id, ibu_id ORDER BY lap)
     QUALIFY row_number() OVER w = lap)
 SELECT race_id, ibu_id, lap, t::DOUBLE AS lap_seconds, elapsed::DOUBLE AS elapsed_seconds,
        rank() OVER w AS position, (elapsed - min(elapsed) OVER w)::DOUBLE AS gap_seconds

@@ -47,8 +47,9 @@ def instant(text: str) -> str:
     shape = rf"\d{{4}}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?(Z|{zone})?"
     clock = rf"regexp_extract({text}, '^.{{10}}([T ][0-9:]+(\.\d{{1,3}})?)?')"
     sign, hours, minutes = (f"regexp_extract({text}[11:], '{zone}$', {n})" for n in (1, 2, 3))
-    offset = f"({sign} || '1')::INTEGER * (('0' || {hours})::INTEGER * 60 + ('0' || {minutes})::INTEGER)"
-    return f"(CASE WHEN {text} SIMILAR TO '{shape}' THEN TRY_CAST({clock} AS TIMESTAMP) - to_minutes({offset}) END)"
+    offset = f"('0' || {hours})::INTEGER * 60 + ('0' || {minutes})::INTEGER"
+    moment = f"TRY_CAST({clock} AS TIMESTAMP) - to_minutes(({sign} || '1')::INTEGER * ({offset}))"
+    return f"(CASE WHEN {text} SIMILAR TO '{shape}' THEN {moment} END)"
 
 
 def season_year(moment: str) -> str:
@@ -83,9 +84,9 @@ def finish_seconds(text: str, hours: bool = False) -> str:
 def gap_seconds(text: str, hours: bool = False, missing_as_null: bool = False) -> str:
     """A gap to the leader."""
     shapes = "([0-9]+:)?[0-9]+" + ("|[0-9]+:[0-5][0-9]:[0-5][0-9]" if hours else "")
-    unsigned_text = f"ltrim({text}, '+')"
+    seconds = _clock(f"ltrim({text}, '+')", "DOUBLE")
     missing = f"WHEN {text} IS NULL THEN 0 WHEN {text} IN ('nan', '+nan') THEN 'NaN'::DOUBLE"
-    return f"""(CASE WHEN {text} SIMILAR TO '\\+?({shapes}){_FRACTION}' THEN {_clock(unsigned_text, "DOUBLE")}
+    return f"""(CASE WHEN {text} SIMILAR TO '\\+?({shapes}){_FRACTION}' THEN {seconds}
         {"" if missing_as_null else missing} END)"""
 
 

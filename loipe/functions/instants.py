@@ -58,7 +58,8 @@ def load_stamp(moment: ColumnOrName) -> Column:
 def clock_text(seconds_of_day: Column) -> Column:
     """Whole seconds since midnight as HH:MM:SS."""
     hours, minutes = (F.call_function("div", seconds_of_day, F.lit(unit)) for unit in (3600, 60))
-    hh, mm, ss = (F.lpad(n.cast("string"), 2, "0") for n in (hours, minutes % 60, seconds_of_day % 60))
+    fields = (hours, minutes % 60, seconds_of_day % 60)
+    hh, mm, ss = (F.lpad(field.cast("string"), 2, "0") for field in fields)
     return F.concat(hh, F.lit(":"), mm, F.lit(":"), ss)
 
 

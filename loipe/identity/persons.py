@@ -129,12 +129,28 @@ def _links(spellings: DataFrame, longest_break_years: int) -> DataFrame:
 
 
 def _without_rivals(links: DataFrame, entries: DataFrame) -> DataFrame:
-    """Drop the links between entrants who both have a result in the same race."""
+    """Drop the links between entrants who both have a result in the same race.
+
+    Only the races of the one with fewer are looked up, so a name or id that was used for
+    countless starts does not multiply them by its links.
+    """
     links = materialise(links)
-    starts = entries.select("entrant", "race_id").dropna().distinct()
-    pairs = links.select("entrant", "other_entrant").join(starts, "entrant")
-    rivals = with_keys(pairs, starts.withColumnRenamed("entrant", "other_entrant"))
-    return without_keys(links, rivals.drop("race_id"))
+    pair = ["entrant", "other_entrant"]
+    ends = links.select(*pair, F.explode(F.array(*pair)).alias("racer"))
+    starts = entries.select(F.col("entrant").alias("racer"), "race_id").dropna()
+    starts = materialise(with_keys(starts, ends.select("racer")).distinct())
+    by_starts = F.struct("count", "racer")
+    roles = (
+        lookup(ends, starts.groupBy("racer").count(), ["racer"])
+        .groupBy(pair)
+        .agg(
+            F.min_by("racer", by_starts).alias("racer"),
+            F.max_by("racer", by_starts).alias("busier"),
+        )
+        .where(F.col("racer") != F.col("busier"))
+    )
+    met = with_keys(lookup(roles, starts, ["racer"]), starts.withColumnRenamed("racer", "busier"))
+    return without_keys(links, met.select(pair))
 
 
 def _persons_of(unknown: DataFrame, links: DataFrame) -> DataFrame:
@@ -149,7 +165,9 @@ def _persons_of(unknown: DataFrame, links: DataFrame) -> DataFrame:
         .dropna(subset="person_id")
     )
     as_other = matched.select(F.col("entrant").alias("other_entrant"), "person_id")
-    open_links = without_keys(links.where(F.col("other_ibu_id").isNull()), matched.select("entrant"))
+    open_links = without_keys(
+        links.where(F.col("other_ibu_id").isNull()), matched.select("entrant")
+    )
     among_open = without_keys(open_links, as_other.select("other_entrant"))
     clusters = materialise(
         with_component(

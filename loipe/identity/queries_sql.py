@@ -15,9 +15,11 @@ MATCH_ARCHIVE_ATHLETES = f"""
 WITH athletes AS (
     SELECT source, name, nat, {present("ibu_id")} AS ibu_id, {PLAIN_NAME} AS plain
     FROM ({stored("results")})
-    WHERE is_team IN ('False', '0') AND {present("name")} IS NOT NULL AND {present("nat")} IS NOT NULL),
+    WHERE is_team IN ('False', '0') AND {present("name")} IS NOT NULL
+      AND {present("nat")} IS NOT NULL),
 sought AS (
-    SELECT DISTINCT name, nat, plain AS a FROM athletes WHERE source = 'archive' AND ibu_id IS NULL),
+    SELECT DISTINCT name, nat, plain AS a FROM athletes WHERE source = 'archive'
+           AND ibu_id IS NULL),
 close AS MATERIALIZED (
     SELECT *, greatest(length(a), length(b)) AS longest
     FROM sought JOIN (SELECT DISTINCT nat, plain AS b, ibu_id FROM athletes) USING (nat)

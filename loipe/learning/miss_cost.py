@@ -18,6 +18,7 @@ def seconds_per_miss(starts: DataFrame) -> DataFrame:
         return F.min(name) < F.max(name)
 
     finishes = F.count("*")
+    products = finishes * F.covar_pop("misses", "seconds")
     races = (
         starts.dropna(subset=["rank", "seconds", "misses"])
         .groupBy("cat_id", "discipline_id", "race_id")
@@ -25,9 +26,7 @@ def seconds_per_miss(starts: DataFrame) -> DataFrame:
             finishes.alias("finishes"),
             F.when(varies("misses"), finishes * F.var_pop("misses")).alias("xx"),
             F.when(varies("seconds"), finishes * F.var_pop("seconds")).alias("yy"),
-            F.when(varies("misses") & varies("seconds"), finishes * F.covar_pop("misses", "seconds"))
-            .otherwise(0.0)
-            .alias("xy"),
+            F.when(varies("misses") & varies("seconds"), products).otherwise(0.0).alias("xy"),
         )
     )
     slope = F.sum("xy") / F.sum("xx")

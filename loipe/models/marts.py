@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loipe.codes import FINISHED, INDIVIDUAL_DISCIPLINES, PLANNED
@@ -13,6 +13,7 @@ from loipe.functions.text import mentions
 from loipe.operators.groups import Groups
 from loipe.operators.joins import lookup
 from loipe.scratch import materialise
+from loipe.session import slice_rows
 
 # Within a season, these columns tell one stage from another and settle ties between their starts.
 _STAGE_IDENTITY = ("event_id", "location", "event_name", "nat", "nat_long")
@@ -86,7 +87,9 @@ def stages(competitions: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def races(competitions: DataFrame, stage_rows: DataFrame, match_location: bool = False) -> DataFrame:
+def races(
+    competitions: DataFrame, stage_rows: DataFrame, match_location: bool = False
+) -> DataFrame:
     """Races with their stage's number and flags, and display labels.
 
     A race is paired with every stage of its event, so an event at two locations lists each race
@@ -117,32 +120,64 @@ def races(competitions: DataFrame, stage_rows: DataFrame, match_location: bool =
     )
 
 
-def with_races(results: DataFrame, race_rows: DataFrame) -> DataFrame:
+def with_races(results: DataFrame, race_rows: DataFrame, *more_keys: str) -> DataFrame:
     """Each typed result beside each row of its race; results without a race drop out.
 
-    The key is a plain equality so that numbering within a race can reuse the join's shuffle.
+    The keys are plain equalities so that numbering within a race can reuse the join's shuffle.
     """
+    keys = ["race_id", *more_keys]
     details = race_rows.withColumnRenamed("start_time", "race_start_time")
-    race_columns = [name for name in details.columns if name != "race_id"]
-    return results.join(details, "race_id").select(*results.columns, *race_columns)
+    race_columns = [name for name in details.columns if name not in keys]
+    return results.join(details, keys).select(*results.columns, *race_columns)
 
 
 def with_team_numbers(results: DataFrame, race_rows: DataFrame) -> DataFrame:
     """`with_races` plus `athlete_team_num`: the place among compatriots if it applies, else 1.
 
-    Races are parted by size before the join. Ordinary ones are then joined and numbered in one
-    shuffle, and a huge one never holds up a task of theirs.
+    A field is cut into bands of ranks, of which an ordinary race has one and an open race many.
+    Results are joined and numbered band by band in a single shuffle, and each band's numbers start
+    after the compatriots in the bands before it. Unranked results sort last in any band, so they
+    are spread by their place in the list.
     """
-    entrants = results.groupBy("race_id").agg(F.count("*").alias("entrants"))
-    versions = race_rows.groupBy("race_id").agg(F.count("*").alias("versions"))
-    sizes = entrants.join(versions, "race_id").select(
-        "race_id", (F.col("entrants") * F.col("versions")).alias("count")
+    place = F.coalesce("rank", "result_order", F.lit(0))
+    banded = results.withColumn("band", F.floor(place / slice_rows(results.sparkSession)))
+    bands = materialise(lookup(race_rows, _bands(banded, race_rows), ["race_id"]))
+    joined = with_races(banded, bands.drop("count"), "band").withColumn(
+        "ahead", F.ifnull(F.try_element_at("ahead", _nation_key()), F.lit(0))
+    )
+    # Only ties on a vast scale make a band too large for a task.
+    sizes = bands.select("race_id", "band", "count")
+    numbered = Groups.of(joined, "race_id", "band", "nationality", sizes=sizes).row_number(
+        "in_band", *map(F.asc_nulls_last, _FINISHING_ORDER)
     )
-    compatriots = Groups.of(with_races(results, race_rows), "race_id", "nationality", sizes=sizes)
-    numbered = compatriots.row_number("athlete_team_num", *map(F.asc_nulls_last, _FINISHING_ORDER))
     is_placed = F.col("discipline_id").isin(*INDIVIDUAL_DISCIPLINES) & F.col("rank").isNotNull()
-    number = F.when(is_placed, F.col("athlete_team_num").cast("int")).otherwise(1)
-    return numbered.rows().withColumn("athlete_team_num", number)
+    number = F.when(is_placed, (F.col("ahead") + F.col("in_band")).cast("int")).otherwise(1)
+    return numbered.rows().withColumn("athlete_team_num", number).drop("band", "ahead", "in_band")
+
+
+def _bands(banded: DataFrame, race_rows: DataFrame) -> DataFrame:
+    """Per race and band: its `count` of mart rows, and by nation the ranked ones `ahead` of it."""
+    versions = race_rows.groupBy("race_id").agg(F.count("*").alias("versions"))
+    # This window sees one row per band, and the map holds one entry per nation in a band.
+    so_far = Window.partitionBy("race_id", "nation").orderBy("band")
+    entry = F.when(F.col("ahead") > 0, F.struct("nation", F.col("ahead") * F.col("versions")))
+    return (
+        banded.groupBy("race_id", "band", _nation_key().alias("nation"))
+        .agg(F.count("*").alias("entrants"), F.count("rank").alias("ranked"))
+        .repartition("race_id")
+        .withColumn("ahead", F.sum("ranked").over(so_far) - F.col("ranked"))
+        .join(versions, "race_id")
+        .groupBy("race_id", "band")
+        .agg(
+            F.sum(F.col("entrants") * F.col("versions")).alias("count"),
+            F.map_from_entries(F.collect_list(entry)).alias("ahead"),
+        )
+    )
+
+
+def _nation_key() -> Column:
+    """The nationality as a map key, which cannot be null."""
+    return F.concat_ws("=", F.lit(""), "nationality")
 
 
 def with_points(

@@ -18,7 +18,8 @@ def _conversions(**columns: str) -> str:
         f"""SELECT if(source = 'feed', 'raw', source) || '_{kind}' AS table_name,
                    '{name}' AS column_name, {name} AS stored, {models.RULES[kind][name]} AS typed
             FROM ({stored(kind)})
-            WHERE source = 'archive' OR '{name}' NOT IN ('organizer_color', 'pursuit_start_distance')"""
+            WHERE source = 'archive'
+              OR '{name}' NOT IN ('organizer_color', 'pursuit_start_distance')"""
         for kind, names in columns.items()
         for name in names.split()
     )

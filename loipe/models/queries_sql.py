@@ -75,7 +75,8 @@ def typed(kind: str) -> str:
 
 def typed_results(corrected: bool = False) -> str:
     """The typed results with their times, and `source`."""
-    total = f"coalesce({sql.display_time('total_time_seconds')}, if(source = 'feed', NULL, '00:00:00.0'))"
+    no_total = "if(source = 'feed', NULL, '00:00:00.0')"
+    total = f"coalesce({sql.display_time('total_time_seconds')}, {no_total})"
     renamed = {
         "total_time": f"total_time_seconds, {total} AS total_time",
         "behind": f"behind_seconds, {sql.display_time('behind_seconds')} AS behind",
@@ -122,7 +123,8 @@ WITH grouped AS (
     GROUP BY ALL)
 SELECT season_id,
        row_number() OVER (PARTITION BY season_id
-           ORDER BY start_stage, event_id, location, event_name, nat, nat_long)::INTEGER AS stage_num,
+           ORDER BY start_stage, event_id, location, event_name, nat,
+           nat_long)::INTEGER AS stage_num,
        * EXCLUDE (season_id, lowest, highest),
        contains(lower(event_name), 'olympic') AS is_olympic_games,
        contains(lower(event_name), 'championships') AS is_world_championship,
@@ -153,7 +155,8 @@ FROM ({RESULTS_WITH_POINTS})"""
 
 CORRECTED_RESULTS = f"""
 SELECT race_id, ibu_id, rank, stage_num, stage.location, total_time_seconds, behind_seconds,
-       greatest({sql.WORLD_CUP_POINTS}, 0) AS new_wc, greatest({sql.NATIONS_CUP_POINTS}, 0) AS new_nc
+       greatest({sql.WORLD_CUP_POINTS}, 0) AS new_wc,
+       greatest({sql.NATIONS_CUP_POINTS}, 0) AS new_nc
 FROM ({typed_results(corrected=True)})
 JOIN ({BRONZE_COMPETITIONS}) AS race USING (race_id)
 JOIN ({MART_STAGES}) AS stage USING (season_id, event_id)
@@ -168,7 +171,8 @@ GROUP BY ALL"""
 
 _FEED_RESULTS = f"""
 SELECT race_id, ibu_id, discipline_id, is_team <> 'False' AS is_team, {integer("rank")} AS rank
-FROM raw_results JOIN (SELECT DISTINCT race_id, discipline_id FROM raw_competitions) USING (race_id)"""
+FROM raw_results JOIN (SELECT DISTINCT race_id, discipline_id FROM raw_competitions)
+    USING (race_id)"""
 
 WORLD_CUP_POINTS = f"""
 SELECT * EXCLUDE (is_team), {sql.WORLD_CUP_POINTS} AS new_wc FROM ({_FEED_RESULTS})"""

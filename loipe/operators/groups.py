@@ -3,7 +3,8 @@
 A window function puts each group into one task. That is the cheapest plan for a race of eighty
 athletes, and a stuck job for an open race of millions. `Groups` measures which groups are too
 large, gives all others plain windows, and computes the same exact results for the large ones
-from counts per value and from slices of bounded length.
+from counts per value and from slices of bounded length. What it works out about a large group is
+stored before it is joined back, so that Spark sees how small it is and leaves the rows in place.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loipe.functions import ColumnOrName
 from loipe.operators.joins import lookup, one_of, stack
-from loipe.operators.scans import Scan, count_before, scan_slices, scan_window, sum_before
+from loipe.operators.scans import Scan, scan_slices, scan_window, sum_before
 from loipe.scratch import materialise
 from loipe.session import max_group_rows, slice_rows
 
@@ -131,11 +132,9 @@ class Groups:
             return rows.withColumn(name, F.rank().over(window).cast("long"))
 
         def from_counts(rows: DataFrame) -> DataFrame:
-            rows = materialise(rows)
-            positions = _tiers(rows, self.keys, by, order).select(
-                *self.keys, *by, (F.col("_ahead") + 1).alias(name)
-            )
-            return lookup(rows, positions, [*self.keys, *by])
+            tiers = _tiers(rows, self.keys, by, order).rows()
+            positions = tiers.select(*self.keys, *by, (F.col("_ahead") + 1).alias(name))
+            return lookup(rows, materialise(positions), [*self.keys, *by])
 
         return self.apply(in_windows, from_counts)
 
@@ -149,9 +148,10 @@ class Groups:
             )
 
         def from_counts(rows: DataFrame) -> DataFrame:
-            result = rows = materialise(rows)
+            result = rows
             for name, column in columns.items():
-                result = lookup(result, _medians(rows, self.keys, column, name), self.keys, "left")
+                medians = materialise(_medians(rows, self.keys, column, name))
+                result = lookup(result, medians, self.keys, "left")
             return result
 
         return self.apply(in_windows, from_counts)
@@ -164,9 +164,8 @@ class Groups:
             return rows.withColumns({name: agg.over(window) for name, agg in aggregates.items()})
 
         def from_totals(rows: DataFrame) -> DataFrame:
-            rows = materialise(rows)
             named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-            return lookup(rows, rows.groupBy(*self.keys).agg(*named), self.keys)
+            return lookup(rows, materialise(rows.groupBy(*self.keys).agg(*named)), self.keys)
 
         return self.apply(in_windows, from_totals)
 
@@ -204,19 +203,20 @@ def _scan_sorted(
 
 def _tiers(
     rows: DataFrame, keys: Sequence[str], by: Sequence[str], order: Sequence[ColumnOrName]
-) -> DataFrame:
+) -> Groups:
     """One row per group and distinct value: how many rows are `_tied` on it and `_ahead` of it."""
     counts = rows.groupBy(*keys, *by).agg(F.count("*").alias("_tied"))
-    return _scan_sorted(counts, keys, order, {"_ahead": sum_before("_tied")})
+    tiers = Groups.of(materialise(counts), *keys) if keys else Groups.of(counts)
+    return tiers.scan(order, {"_ahead": sum_before("_tied")})
 
 
 def _medians(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Per group, the mean of the one or two distinct values that touch the middle of its rows."""
-    values = rows.where(F.col(column).isNotNull())
-    middles = values.groupBy(*keys).agg((F.count("*") / 2).alias("_middle"))
     return (
-        lookup(_tiers(values, keys, [column], [column]), middles, keys)
-        .where(F.col("_middle").between(F.col("_ahead"), F.col("_ahead") + F.col("_tied")))
+        _tiers(rows.where(F.col(column).isNotNull()), keys, [column], [column])
+        .aggregate(_rows=F.sum("_tied"))
+        .rows()
+        .where((F.col("_rows") / 2).between(F.col("_ahead"), F.col("_ahead") + F.col("_tied")))
         .groupBy(*keys)
         .agg(F.avg(column).alias(name))
     )

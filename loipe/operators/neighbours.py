@@ -26,11 +26,11 @@ _SLACK = 1e-12
 
 
 def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int) -> DataFrame:
-    """For each unique `key`, its `k` nearest other points: `neighbour_no`, `neighbour`, `distance`."""
+    """Each unique `key`'s `k` nearest other points: `neighbour_no`, `neighbour`, `distance`."""
     bounds = materialise(_curve_neighbours(points, key, axes, k))
     # Copies of a point are adjacent on the curve, so a crowd of them is settled without a search.
     settled = bounds.where(F.col("radius") == 0).select(key, F.inline("nearest"))
-    searched = _within_radius(bounds, key, axes)
+    searched = _within_radius(bounds, key, axes, k)
     # As a limited row number, this window is cut down in every task before the shuffle.
     number = F.row_number().over(Window.partitionBy(key).orderBy("distance", "neighbour"))
     return (
@@ -61,8 +61,8 @@ def _curve_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int)
     )
 
 
-def _within_radius(bounds: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
-    """Every other point within a point's positive `radius`. Cells at `level` are 2^level wide."""
+def _within_radius(bounds: DataFrame, key: str, axes: Sequence[str], k: int) -> DataFrame:
+    """The other points within a point's positive `radius`. Cells at `level` are 2^level wide."""
     level = F.greatest(F.ceil(F.log2("radius")).cast("int"), F.lit(_FINEST_LEVEL))
     queries = bounds.where(F.col("radius") > 0).withColumn("level", level)
     # One row per power of two that occurs among the radii.
@@ -76,7 +76,10 @@ def _within_radius(bounds: DataFrame, key: str, axes: Sequence[str]) -> DataFram
     for name, position in cells.items():
         touched = F.sequence(cell(position - reach), cell(position + reach))
         queries = queries.withColumn(name, F.explode(touched))
-    targets = bounds.withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).select(
+    # Ties go to the smaller key, so of a crowd of copies only the first k can be anyone's nearest.
+    copy_no = F.row_number().over(Window.partitionBy(*axes).orderBy(key))
+    eligible = bounds.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k)
+    targets = eligible.withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).select(
         "level",
         *(cell(position).alias(name) for name, position in cells.items()),
         F.struct(key, *axes).alias("other"),

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def near_spellings(left: DataFrame, right: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
+def near_spellings(
+    left: DataFrame, right: DataFrame, text: str, within: Sequence[str]
+) -> DataFrame:
     """The pairs of distinct texts that become equal when each loses at most one character.
 
     That finds every pair one insertion, deletion, replacement or swap apart, and some that are two

@@ -51,7 +51,9 @@ def refresh_live_status(
     return _table_after(spark, data_dir, "raw_competitions", lambda jobs: jobs.live_status(as_of))
 
 
-def refresh_season(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def refresh_season(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The load report of refreshing the current season from its events down to its splits."""
     return _report_of(spark, data_dir, schemas.FEED_TABLES, lambda jobs: jobs.season(as_of))
 
@@ -109,7 +111,9 @@ def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.row_counts(published)
 
 
-def race_day_cycle(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def race_day_cycle(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Each race's rows and points in the main mart after a race day's jobs, and if it is new."""
     jobs = _trial(spark, data_dir)
     published = publish.race_day(jobs.landing, jobs.warehouse, jobs.warehouse, as_of)

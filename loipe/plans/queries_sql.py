@@ -56,7 +56,8 @@ def _race_steps(races: str, keep_stored: bool = True) -> str:
 
 def _season_steps(seasons: str, keep_stored: bool = True) -> str:
     events = f"SELECT event_id FROM new_events WHERE season_id IN ({seasons})"
-    races = f"SELECT race_id FROM new_competitions WHERE season_id IN ({seasons}) AND status_id = '11'"
+    races = f"""SELECT race_id FROM new_competitions
+    WHERE status_id = '11' AND season_id IN ({seasons})"""
     return f"""{_step("events", seasons, keep_stored)},
     {_step("competitions", events, keep_stored)}, {_race_steps(races, keep_stored)}"""
 
@@ -83,7 +84,8 @@ def _active(events: str) -> str:
 def _backlog(competitions: str) -> str:
     return f"""
     SELECT race_id, max(start_time) AS start_time FROM {competitions}
-    WHERE status_id = '11' AND race_id IS NOT NULL AND race_id NOT IN (SELECT race_id FROM raw_results)
+    WHERE status_id = '11' AND race_id IS NOT NULL
+      AND race_id NOT IN (SELECT race_id FROM raw_results)
     GROUP BY ALL"""
 
 
@@ -168,7 +170,8 @@ RACE_DAY_CYCLE = f"""
 WITH {_CALENDAR_STEPS},
      {_step("results", f"SELECT race_id FROM ({_backlog('new_competitions')})")}
 SELECT race_id, {_POINT_TOTALS},
-       NOT EXISTS (FROM ({models.stored("results")}) AS old WHERE old.race_id = mart.race_id) AS is_new
+       NOT EXISTS (FROM ({models.stored("results")}) AS old WHERE old.race_id = mart.race_id)
+           AS is_new
 FROM ({_main_mart_over("events", "competitions", "results")}) AS mart
 GROUP BY race_id"""
 
@@ -194,7 +197,8 @@ REBUILD_MARTS = union_all(
 
 RELOAD_ARCHIVE = """
 WITH cut AS (
-    SELECT file_name, line_no, kind, MAP {'events': 25, 'competitions': 30, 'results': 29}[kind] AS width,
+    SELECT file_name, line_no, kind,
+           MAP {'events': 25, 'competitions': 30, 'results': 29}[kind] AS width,
            regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS written
     FROM archive_lines WHERE line_no <> 1 AND line <> ''),
 unquoted AS (

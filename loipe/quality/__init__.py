@@ -1 +1 @@
-"""Checks of landed responses and stored tables, so that faults are found before a mart shows them."""
+"""Checks of landed responses and stored tables, to find faults before a mart shows them."""

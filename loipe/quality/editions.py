@@ -17,7 +17,7 @@ def archive_changes(lines: DataFrame, loaded: Dataset) -> DataFrame:
     """
 
     def both_editions(kind: str) -> DataFrame:
-        editions = {False: loaded.read(archive.table_name(kind)), True: archive.parse_lines(lines, kind)}
+        old, new = loaded.read(archive.table_name(kind)), archive.parse_lines(lines, kind)
         return stack(
             rows.select(
                 F.lit(kind).alias("kind"),
@@ -25,7 +25,7 @@ def archive_changes(lines: DataFrame, loaded: Dataset) -> DataFrame:
                 F.array(*archive.schema_of(kind).names).alias("cells"),
                 F.lit(is_new).alias("is_new"),
             )
-            for is_new, rows in editions.items()
+            for is_new, rows in ((False, old), (True, new))
         )
 
     gained, none = F.col("new") - F.col("old"), F.lit(0)

@@ -67,7 +67,8 @@ def _entrants(rows: str) -> str:
 
 RESULT_CORRECTIONS = f"""
 WITH covered AS (
-    SELECT race_id FROM ({sources.newest("result_payloads")}) INTERSECT SELECT race_id FROM raw_results)
+    SELECT race_id FROM ({sources.newest("result_payloads")}) INTERSECT SELECT race_id
+    FROM raw_results)
 SELECT race_id, ibu_id,
        if(was.ibu_id IS NULL, 'added', if(will.ibu_id IS NULL, 'removed', 'changed')) AS change,
        was.rank AS old_rank, will.rank AS new_rank, was.irm AS old_irm, will.irm AS new_irm,

@@ -60,7 +60,9 @@ def _field_usage(responses: DataFrame, endpoint: feed.Endpoint) -> DataFrame:
         .select("payload_id", "fetched_at", F.explode(as_maps).alias("record"))
         .select("payload_id", "fetched_at", F.inline(entries).alias("field", "value"))
         .groupBy("payload_id", "fetched_at", "field")
-        .agg(F.count("*").alias("records_with"), F.count_if(F.isnull("value")).alias("records_null"))
+        .agg(
+            F.count("*").alias("records_with"), F.count_if(F.isnull("value")).alias("records_null")
+        )
     )
     stored = [name.replace("_", "") for name in schemas.TABLES[endpoint.stored_table].names]
     return (

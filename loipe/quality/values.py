@@ -81,7 +81,8 @@ def column_profile(tables: Dataset) -> DataFrame:
         # A row of nulls that counts for nothing keeps the columns of an empty table listed.
         blank = tables.spark.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
         values = stack([rows, blank]).unpivot("rows", columns, "column_name", "value")
-        return values.withColumn("table_name", F.lit(name))
+        counted = values.groupBy("column_name", "value").agg(F.sum("rows").alias("rows"))
+        return counted.withColumn("table_name", F.lit(name))
 
     value = F.col("value")
     row_counts = {
@@ -92,8 +93,6 @@ def column_profile(tables: Dataset) -> DataFrame:
     }
     return (
         stack(cells(name, schema.names) for name, schema in schemas.STORED_TABLES.items())
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.sum("rows").alias("rows"))
         .groupBy("table_name", "column_name")
         .agg(
             *(

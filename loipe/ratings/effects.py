@@ -1,25 +1,29 @@
 """Athletes' strength and pace, fitted against the fields and courses that they raced.
 
-Both fits store the starts once. An iteration joins them to the latest estimates and aggregates
-new ones, so only one row per athlete is ever carried from one iteration to the next.
+Both fits store the starts once, with numbers in the place of long ids. An iteration joins them to
+the latest estimates and aggregates new ones, so only the estimates are carried along.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loipe.operators.groups import Groups
 from loipe.operators.joins import lookup, stack
-from loipe.operators.scans import scan_slices, sum_before
 from loipe.scratch import materialise
 from loipe.session import slice_rows
 
 # Iterations between two cuts of the lineage, and so the most work that a lost executor can undo.
 # The iterations in between share one shuffle of the starts.
 _CUT_EVERY = 4
+_SLICE = ["race", "band", "part"]
+
+Direction = Callable[[str], Column]
+RunningSum = Callable[[DataFrame, str, Column, Direction], DataFrame]
 
 
 def strengths(starts: DataFrame, iterations: int = 20) -> DataFrame:
@@ -30,49 +34,61 @@ def strengths(starts: DataFrame, iterations: int = 20) -> DataFrame:
     of athletes with few starts near 1.
     """
     ranked = materialise(starts.dropna(subset="rank").select("race_id", "ibu_id", "rank"))
-    # Every iteration sorts by race, which goes much faster on a number than on a long id.
-    fields = materialise(
-        ranked.groupBy("race_id").count().withColumn("race", F.monotonically_increasing_id())
-    )
-    entries = materialise(lookup(ranked, fields, ["race_id"]).select("race", "ibu_id", "rank"))
-    races = Groups.of(entries, "race", sizes=fields.drop("race_id"))
+    fields, careers = _numbered(ranked, "race_id", "race"), _numbered(ranked, "ibu_id", "athlete")
+    entries = lookup(lookup(ranked, fields.drop("count"), ["race_id"]), careers, ["ibu_id"])
+    races = Groups.of(
+        materialise(entries.select("race", "athlete", "rank")), "race", sizes=fields.drop("race_id")
+    ).apply(lambda ordinary: ordinary, _sliced)
 
-    raced = F.count("*")
-    athletes = entries.groupBy("ibu_id").agg(raced.alias("races"), F.lit(1.0).alias("strength"))
+    current = careers.select("athlete", F.lit(1.0).alias("strength"))
     for done in range(1, iterations + 1):
-        athletes = (
-            races.apply(partial(lookup, table=athletes.drop("races"), keys=["ibu_id"]))
-            .apply(_loads_in_windows, _loads_in_slices)
+        current = (
+            races.apply(partial(lookup, table=current, keys=["athlete"]))
+            .apply(partial(_loads, _sum_in_race), partial(_loads, _sum_across_slices))
             .rows()
-            .groupBy("ibu_id")
-            .agg(raced.alias("races"), ((1 + raced) / (1 + F.sum("load"))).alias("strength"))
+            .groupBy("athlete")
+            .agg(F.expr("(1 + count(*)) / (1 + sum(load))").alias("strength"))
         )
-        # With huge fields, two branches of the next iteration read the strengths.
+        # With huge fields, several branches of the next iteration read the strengths.
         if done % _CUT_EVERY == 0 or races.oversized is not None:
-            athletes = materialise(athletes)
-    return athletes
+            current = materialise(current)
+    return careers.join(current, "athlete").drop("athlete").withColumnRenamed("count", "races")
 
 
-def _loads_in_windows(entries: DataFrame) -> DataFrame:
-    race = Window.partitionBy("race")
-    pooled = entries.withColumn("pool", F.sum("strength").over(race.orderBy(F.desc("rank"))))
-    return pooled.withColumn("load", F.sum(1 / F.col("pool")).over(race.orderBy("rank")))
+def _loads(running_sum: RunningSum, entries: DataFrame) -> DataFrame:
+    pooled = running_sum(entries, "pool", F.col("strength"), F.desc)
+    return running_sum(pooled, "load", 1 / F.col("pool"), F.asc)
 
 
-def _loads_in_slices(entries: DataFrame) -> DataFrame:
-    """The same sums for huge fields, over one row per rank and a range of ranks at a time."""
-    rank, width = F.col("rank"), slice_rows(entries.sparkSession)
-    ranks = materialise(
-        entries.groupBy("race", "rank").agg(
-            F.count("*").alias("tied"), F.sum("strength").alias("strength")
-        )
-    )
-    pooled = scan_slices(ranks, ["race"], -rank, width, {"behind": sum_before("strength")})
-    own = F.col("tied") / (F.col("strength") + F.col("behind"))
-    shares = materialise(pooled.select("race", "rank", own.alias("own")))
-    loaded = scan_slices(shares, ["race"], rank, width, {"ahead": sum_before("own")})
-    loads = loaded.select("race", "rank", (F.col("ahead") + F.col("own")).alias("load"))
-    return lookup(entries, loads, ["race", "rank"])
+def _sum_in_race(entries: DataFrame, name: str, value: Column, direction: Direction) -> DataFrame:
+    """Add the sum of `value` over the race's ranks up to and including the entry's own."""
+    so_far = Window.partitionBy("race").orderBy(direction("rank"))
+    return entries.withColumn(name, F.sum(value).over(so_far))
+
+
+def _sliced(entries: DataFrame) -> DataFrame:
+    """Cut huge fields into bands of places. A huge tie is a band of its own, in several parts."""
+    width = slice_rows(entries.sparkSession)
+    ties = entries.groupBy("race", "rank").count().where(F.col("count") > width)
+    placed = Groups.of(entries, "race").position("place", "rank").rows()
+    band = 2 * F.floor(F.col("place") / width) + F.isnotnull("count").cast("int")
+    part = F.ifnull(F.pmod(F.xxhash64("athlete"), F.ceil(F.col("count") / width)), F.lit(0))
+    marked = lookup(placed, materialise(ties), ["race", "rank"], "left")
+    return materialise(marked.select(*entries.columns, band.alias("band"), part.alias("part")))
+
+
+def _sum_across_slices(
+    entries: DataFrame, name: str, value: Column, direction: Direction
+) -> DataFrame:
+    """The same sum from that within a slice, plus the other slices of this and earlier bands."""
+    entries = materialise(entries)
+    within = Window.partitionBy(_SLICE).orderBy(direction("rank"))
+    # This window sees one row per slice.
+    across = Window.partitionBy("race").orderBy(direction("band"))
+    totals = entries.groupBy(_SLICE).agg(F.sum(value).alias("own"))
+    others = totals.select(*_SLICE, (F.sum("own").over(across) - F.col("own")).alias(name))
+    joined = entries.join(others, _SLICE)
+    return joined.withColumn(name, F.col(name) + F.sum(value).over(within))
 
 
 def adjusted_pace(starts: DataFrame, iterations: int = 15) -> DataFrame:
@@ -80,33 +96,50 @@ def adjusted_pace(starts: DataFrame, iterations: int = 15) -> DataFrame:
 
     The two effects on the logarithm of the time are fitted in turn, the athlete's shrunk by one
     average race. Pursuits are left out because their times include start gaps.
+
+    The fit is linear, so a race's athletes without another finish act on it exactly as one with
+    their mean time and their joint `weight`. That keeps most of an open race out of the loop.
     """
-    if iterations < 1:
-        raise ValueError("The fit needs at least one iteration.")
     finishes = materialise(
         starts.dropna(subset=["rank", "seconds"])
         .where(F.col("discipline_id") != "PU")
         .select("race_id", "ibu_id", F.log("seconds").alias("y"))
     )
+    fields = _numbered(finishes, "race_id", "race")
+    regulars = _numbered(finishes, "ibu_id", "athlete", fewest_rows=2)
+    finishes = lookup(finishes, fields.drop("count"), ["race_id"])
+    entries = materialise(
+        lookup(finishes, regulars, ["ibu_id"], "left")
+        .groupBy("race", F.coalesce("athlete", -1 - F.col("race")).alias("athlete"))
+        .agg(F.avg("y").alias("y"), F.count("*").alias("weight"))
+    )
 
-    def fit(rows: DataFrame, key: str, prior_races: int) -> DataFrame:
-        """Per key, the shrunk mean of what the other side's `effect` leaves of the times."""
-        effect = F.sum(F.col("y") - F.col("effect")) / (F.count("*") + prior_races)
-        return rows.groupBy(key).agg(F.count("*").alias("finishes"), effect.alias("effect"))
-
-    rows = finishes.withColumn("effect", F.lit(0.0))
-    for left in reversed(range(iterations)):
-        races = fit(rows, "race_id", prior_races=0)
-        if left % _CUT_EVERY == 0:
+    race_effect = F.expr("sum(weight * (y - effect)) / sum(weight)").alias("effect")
+    athlete_effect = F.expr("sum(y - effect) / (count(*) + 1)").alias("effect")
+    races = entries.withColumn("effect", F.lit(0.0)).groupBy("race").agg(race_effect)
+    for done in range(2, iterations + 1):
+        athletes = lookup(entries, races, ["race"]).groupBy("athlete").agg(athlete_effect)
+        races = lookup(entries, athletes, ["athlete"]).groupBy("race").agg(race_effect)
+        if done % _CUT_EVERY == 0 or done == iterations:
             races = materialise(races)
-        athletes = fit(lookup(finishes, races, ["race_id"]), "ibu_id", prior_races=1)
-        rows = lookup(finishes, athletes, ["ibu_id"])
+
+    athletes = lookup(finishes, races, ["race"]).groupBy("ibu_id")
+    fitted = {
+        ("athlete", "ibu_id"): athletes.agg(athlete_effect, F.count("*").alias("count")),
+        ("race", "race_id"): fields.join(races, "race"),
+    }
     return stack(
         effects.select(
             F.lit(kind).alias("kind"),
             F.col(key).alias("id"),
-            "finishes",
+            F.col("count").alias("finishes"),
             F.exp("effect").alias("factor"),
         )
-        for kind, key, effects in (("athlete", "ibu_id", athletes), ("race", "race_id", races))
+        for (kind, key), effects in fitted.items()
     )
+
+
+def _numbered(rows: DataFrame, key: str, name: str, fewest_rows: int = 1) -> DataFrame:
+    """Each key with its `count` of rows and a number, which is stored so that it never changes."""
+    counts = rows.groupBy(key).count().where(F.col("count") >= fewest_rows)
+    return materialise(counts.withColumn(name, F.monotonically_increasing_id()))

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loipe.functions.seasons import season_year
 from loipe.operators.groups import Groups
 from loipe.operators.joins import lookup, stack
 from loipe.scratch import materialise
-from loipe.session import max_group_rows
+from loipe.session import slice_rows
+from loipe.sources.tables import empty_table
 
 START_RATING = 1500.0
 
+_LEDGER = "ibu_id string, season_year int, next_year int, races bigint, rating double"
 # By how much a start's score beats what its rating promises against the mean of its rivals'.
 _SURPRISE = "score - 1 / (1 + pow(10, ((field_total - rating) / rivals - rating) / 400))"
 
@@ -26,7 +29,7 @@ def elo_ratings(starts: DataFrame, k_factor: float = 200.0) -> DataFrame:
     a start still to come; retired ones cost nothing.
     """
     games = materialise(_games(starts), by="season_year")
-    ledger = games.limit(0).selectExpr("ibu_id", "season_year", "next_year", "0L races", "0D rating")
+    ledger = empty_table(starts.sparkSession, StructType.fromDDL(_LEDGER))
     history = [ledger]
     # One row per year of the history.
     for year, size in sorted(games.groupBy("season_year").count().collect()):
@@ -65,7 +68,7 @@ def _games(starts: DataFrame) -> DataFrame:
 
 def _rate_year(games: DataFrame, size: int, ratings: DataFrame, k_factor: float) -> DataFrame:
     """The ratings after one year's `size` games, from the `ratings` of its athletes before it."""
-    is_small = size <= max_group_rows(games.sparkSession)
+    is_small = size <= slice_rows(games.sparkSession)
     ratings = ratings.select("ibu_id", "rating")
     if is_small:
         # A year that is no more than one task's work is done without any shuffle or broadcast.

@@ -17,15 +17,20 @@ _PODIUM = (1, 2, 3)
 
 
 def pools(starts: DataFrame) -> DataFrame:
-    """Each ranked athlete's pool of athletes linked by shared races; ratings compare within one."""
+    """Each ranked athlete's pool of athletes linked by shared races; ratings compare within one.
+
+    The smallest id in a race is its hub, and an athlete's smallest hub is their home. The search
+    runs on the far smaller network in which each athlete links their home to their other hubs.
+    """
     ranked = materialise(starts.dropna(subset="rank").select("race_id", "ibu_id"))
-    hubs = ranked.groupBy("race_id").agg(F.min("ibu_id").alias("hub"))
-    spokes = lookup(ranked, hubs, ["race_id"]).select("ibu_id", "hub")
-    members = materialise(
-        with_component(ranked.select("ibu_id").distinct(), "ibu_id", spokes, "pool_id")
-    )
-    sizes = members.groupBy("pool_id").agg(F.count("*").alias("pool_size"))
-    return lookup(members, sizes, ["pool_id"])
+    hubs = materialise(ranked.groupBy("race_id").agg(F.min("ibu_id").alias("hub")))
+    spokes = lookup(ranked, hubs, ["race_id"])
+    athletes = materialise(spokes.groupBy("ibu_id").agg(F.min("hub").alias("home")))
+    links = lookup(spokes, athletes, ["ibu_id"]).select("home", "hub")
+    homes = materialise(with_component(athletes.groupBy("home").count(), "home", links, "pool_id"))
+    sizes = homes.groupBy("pool_id").agg(F.sum("count").alias("pool_size"))
+    pooled = lookup(athletes, materialise(lookup(homes, sizes, ["pool_id"])), ["home"])
+    return pooled.select("ibu_id", "pool_id", "pool_size")
 
 
 def win_graph_rank(starts: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
@@ -57,8 +62,8 @@ def win_graph_rank(starts: DataFrame, damping: float = 0.85, iterations: int = 2
 
 def _hop(held: DataFrame, podiums: DataFrame, damping: float) -> DataFrame:
     """The damped `amount` that each athlete gets when starts hand theirs on to those ahead."""
-    to_steps = F.array(*(F.expr(f"sum(amount / weight) FILTER (WHERE step > {n})") for n in _PODIUM))
-    races = held.groupBy("race_id").agg(to_steps.alias("to_steps"))
+    to_steps = [F.expr(f"sum(amount / weight) FILTER (WHERE step > {n})") for n in _PODIUM]
+    races = held.groupBy("race_id").agg(F.array(to_steps).alias("to_steps"))
     return (
         lookup(podiums, races, ["race_id"])
         .groupBy("ibu_id")
@@ -81,7 +86,7 @@ def _bases(walks: DataFrame, iterations: int) -> list[float]:
 
 
 def _out_weights(ranked: DataFrame, podiums: DataFrame) -> DataFrame:
-    """Per athlete: how often a podium finisher was ahead of them, and whether they ever were one."""
+    """Per athlete: how often a podium finisher was ahead of them, and if they ever were one."""
     ahead_of_step = F.array(*(F.count_if(F.col("step") <= n) for n in (0, *_PODIUM)))
     races = podiums.groupBy("race_id").agg(ahead_of_step.alias("ahead"))
     return (

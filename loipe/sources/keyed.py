@@ -127,19 +127,18 @@ class KeyedTable(Table):
         The keys come separately so that a key without new rows is emptied. An absent table is
         created; an existing one is not written to if there are no keys.
         """
-        if self._has_content():
-            # Stored on their own, the keys have a known size: few are broadcast, many shuffled.
-            self._swap(materialise(keys.select(self.layout.key)), rows)
-        else:
+        if not self._has_content():
             self._write_whole(rows)
+            return
+        # Stored on their own, the keys have a known size: few are broadcast, many shuffled.
+        keys = materialise(keys.select(self.layout.key).distinct())
+        if partitions := self._partitions_of(keys):
+            self._rewrite(partitions, lambda stored: stack([without_keys(stored, keys), rows]))
 
-    def upsert(self, rows: DataFrame, identity: Sequence[str] = ()) -> None:
-        """Put `rows` in the place of stored rows with the same key and `identity` columns."""
-        if self._has_content():
-            rows = materialise(rows)
-            self._swap(rows.select(self.layout.key, *identity), rows)
-        else:
-            self._write_whole(rows)
+    def upsert(self, rows: DataFrame) -> None:
+        """Put `rows`, computed only once, in the place of all stored rows of their keys."""
+        rows = materialise(rows)
+        self.replace(rows, rows)
 
     def delete_where(self, condition: Column | str) -> None:
         """Remove the rows for which `condition` is true; unknown keeps a row."""
@@ -157,10 +156,6 @@ class KeyedTable(Table):
     def _has_content(self) -> bool:
         return self.exists() or self._initial() is not None
 
-    def _swap(self, removed: DataFrame, rows: DataFrame) -> None:
-        if partitions := self._partitions_of(removed):
-            self._rewrite(partitions, lambda stored: stack([without_keys(stored, removed), rows]))
-
     def _write_whole(self, rows: DataFrame, counter: Observation | None = None) -> None:
         shards = shards_per_season(self.spark)
         with self._overwriting(schema=rows.schema.jsonValue(), shards=shards):
@@ -243,7 +238,7 @@ class KeyedTable(Table):
         return _distinct_partitions(self._placed(keys))
 
     def _writer(self, placed: DataFrame, counter: Observation | None = None) -> DataFrameWriter:
-        """Write few, sorted files per folder; rebalancing spreads a large folder over many tasks."""
+        """Write few, sorted files per folder; rebalancing spreads a large one over many tasks."""
         rows = placed.hint("rebalance", *PARTITION_COLUMNS)
         rows = rows.sortWithinPartitions(*PARTITION_COLUMNS, self.layout.key)
         if counter is not None:

@@ -49,7 +49,8 @@ def newest(table: str) -> str:
 def records(table: str, responses: str) -> str:
     """One row per record `r` of some responses of a landed table, numbered in `record_no`."""
     return f"""
-    SELECT * EXCLUDE (items), unnest(items) AS r, generate_subscripts(items, 1)::INTEGER AS record_no
+    SELECT * EXCLUDE (items), unnest(items) AS r,
+           generate_subscripts(items, 1)::INTEGER AS record_no
     FROM (SELECT * EXCLUDE (body), json_extract(body, '{LANDED[table][1]}[*]') AS items
           FROM ({responses}))"""
 
@@ -102,7 +103,8 @@ def split_types(headers: str) -> str:
                         FOR i IN generate_series(1, legs)])
             || [['CRS' || i, 'Course Time Lap ' || i]
                 FOR i IN generate_series(1, (shootings + 1) * greatest(legs, 1))]
-            || flatten([[['RNG' || i, 'Range Time ' || i], ['S' || i || 'TM', 'Shooting Time ' || i]]
+            || flatten([[['RNG' || i, 'Range Time ' || i],
+            ['S' || i || 'TM', 'Shooting Time ' || i]]
                         FOR i IN generate_series(1, shootings * greatest(legs, 1))])
         ) AS pair
         FROM ({headers}))"""

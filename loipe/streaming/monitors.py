@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from loipe.operators.joins import lookup, stack
 from loipe.operators.scans import count_before, last_before
 from loipe.scratch import materialise
 from loipe.sources import feed, ingest
-from loipe.sources.keyed import Layout
+from loipe.sources.keyed import BY_RACE, Layout
 from loipe.streaming.runner import Streams
 
 RACE_STATUS = "race_status"
@@ -25,6 +24,8 @@ FEED_HEALTH = "feed_health"
 RESULT_LATENCY = "result_latency"
 SPLIT_LOADS = "split_loads"
 
+_BY_HOUR = Layout("hour_start", season_of_instant)
+
 
 def race_status(streams: Streams) -> StreamingQuery:
     """Keep `race_status` at each race's latest status and when it was first seen finished.
@@ -48,7 +49,7 @@ def race_status(streams: Streams) -> StreamingQuery:
 def feed_health(streams: Streams) -> StreamingQuery:
     """Keep `feed_health` at the responses, broken responses and bytes per endpoint and hour.
 
-    Bodies are reduced to a verdict and a length first; the state holds one id per response.
+    Bodies are reduced to a verdict and a length, and an hour is counted anew whenever it has news.
     """
     deliveries = stack(
         feed.inspect(streams.responses(endpoint), endpoint).select(
@@ -60,17 +61,15 @@ def feed_health(streams: Streams) -> StreamingQuery:
         )
         for endpoint in feed.ENDPOINTS
     )
-    hours = (
-        deliveries.dropDuplicates(["source", "payload_id"])
-        .groupBy("source", "hour_start")
-        .agg(
+
+    def hours(responses: DataFrame) -> DataFrame:
+        return responses.groupBy("source", "hour_start").agg(
             F.count("*").alias("responses"),
             F.count("reason").alias("bad_responses"),
             F.sum("bytes").alias("body_bytes"),
         )
-    )
-    table = streams.warehouse.table(FEED_HEALTH, Layout("hour_start", season_of_instant))
-    return streams.start(FEED_HEALTH, hours, partial(table.upsert, identity=["source"]))
+
+    return _summarise(streams, FEED_HEALTH, _BY_HOUR, deliveries, ["source", "payload_id"], hours)
 
 
 def result_latency(streams: Streams, wait_seconds: int = 24 * 3600) -> StreamingQuery:
@@ -106,7 +105,7 @@ def result_latency(streams: Streams, wait_seconds: int = 24 * 3600) -> Streaming
             )
         )
 
-    return _summarise_per_race(streams, RESULT_LATENCY, sightings, ["fetched_at", "seen"], match)
+    return _summarise(streams, RESULT_LATENCY, BY_RACE, sightings, ["fetched_at", "seen"], match)
 
 
 def split_loads(streams: Streams, pause_seconds: int = 600) -> StreamingQuery:
@@ -136,27 +135,30 @@ def split_loads(streams: Streams, pause_seconds: int = 600) -> StreamingQuery:
         )
 
     arrivals = streams.responses(feed.SPLITS).drop("body")
-    return _summarise_per_race(streams, SPLIT_LOADS, arrivals, ["payload_id"], runs)
+    return _summarise(streams, SPLIT_LOADS, BY_RACE, arrivals, ["payload_id"], runs)
 
 
-def _summarise_per_race(
+def _summarise(
     streams: Streams,
     name: str,
+    layout: Layout,
     facts: DataFrame,
     identity: Sequence[str],
-    summarise: Callable[[DataFrame], DataFrame],
+    summary_of: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Log each distinct fact, and replace the summary of every race that a batch mentions.
+    """Log each distinct fact, and replace the summary of every key that a batch mentions.
 
-    The log is a table and not per-key stream state, so no race's history has to fit one task.
+    Without a watermark, stream state would keep every fact in memory for good and send all of a
+    key's facts to one task. The log is therefore a table.
     """
 
     def store(batch: DataFrame) -> None:
         news = materialise(batch.distinct())
-        logged = streams.warehouse.table(f"{name}_log")
+        logged = streams.warehouse.table(f"{name}_log", layout)
+        is_first = not logged.exists()
         logged.append_new(news, identity)
-        history = logged.read_keys(news) if logged.exists() else news
-        streams.warehouse.table(name).replace(news, summarise(history))
+        history = news if is_first else logged.read_keys(news)
+        streams.warehouse.table(name, layout).replace(news, summary_of(history))
 
     return streams.start(name, facts, store)
 

@@ -48,13 +48,15 @@ SELECT *, (epoch_us(results_at) - epoch_us(finished_at)) // 1000000 AS delay_sec
 FROM (
     SELECT race_id, first_finished AS finished_at,
            (SELECT min(fetched_at) FROM lists WHERE lists.race_id = board.race_id
-            AND fetched_at BETWEEN first_finished AND first_finished + INTERVAL 24 HOURS) AS results_at
+            AND fetched_at BETWEEN first_finished
+                AND first_finished + INTERVAL 24 HOURS) AS results_at
     FROM ({STREAM_RACE_STATUS}) AS board WHERE first_finished IS NOT NULL)"""
 
 STREAM_SPLIT_LOADS = f"""
 WITH paused AS (
     SELECT *, fetched > lag(fetched) OVER w + INTERVAL 10 MINUTES AS opens_run
-    FROM (SELECT DISTINCT payload_id, race_id, type_id, {utc("fetched_at")} AS fetched FROM split_payloads)
+    FROM (SELECT DISTINCT payload_id, race_id, type_id, {utc("fetched_at")} AS fetched
+        FROM split_payloads)
     WINDOW w AS (PARTITION BY race_id ORDER BY fetched))
 SELECT race_id, min(fetched) AS run_start, max(fetched) AS run_end, count(*) AS responses,
        count(DISTINCT type_id) AS split_types

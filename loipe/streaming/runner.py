@@ -30,7 +30,9 @@ class Streams:
         """An endpoint's responses as a stream with the declared schema."""
         return self.landing.stream(endpoint.landed_table, self.files_per_batch)
 
-    def start(self, name: str, rows: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
+    def start(
+        self, name: str, rows: DataFrame, store: Callable[[DataFrame], None]
+    ) -> StreamingQuery:
         """Hand each batch's new or changed rows to `store`.
 
         The batch that was under way at a stop is handed over again, so `store` must be repeatable.

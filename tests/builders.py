@@ -87,7 +87,9 @@ def response(body: Any, minute: float = 0, **keys: Any) -> dict:
     }
 
 
-def result_list(athletes: Iterable[str], minute: float = 0, race_id: str = RACE, **header: Any) -> dict:
+def result_list(
+    athletes: Iterable[str], minute: float = 0, race_id: str = RACE, **header: Any
+) -> dict:
     """A result response that ranks athletes in the order given."""
     body = {
         "Competition": {"catId": race_id[-4:-2], "DisciplineId": race_id[-2:], **header},
@@ -100,7 +102,7 @@ def result_list(athletes: Iterable[str], minute: float = 0, race_id: str = RACE,
 
 
 def random_starts(seed: int, years: Iterable[int] = (1968, 2023, 2025)) -> list[dict]:
-    """Starts with tied, skipped and missing ranks, lone starters, and one race far above the rest."""
+    """Starts with tied, skipped and missing ranks, lone starters, and one large field."""
     chance = random.Random(seed)
     athletes = [f"A{number:02}" for number in range(40)]
     rows = []

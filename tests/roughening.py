@@ -47,6 +47,8 @@ def roughen(source: Path, folder: Path, seed: int = 0) -> str:
 def _altered(rows: list[dict], never_null: set[str], chance: random.Random) -> list[dict]:
     columns = [name for name in rows[0] if name not in never_null]
     return [
-        row | {name: chance.choice(_ODD_TEXTS) for name in chance.sample(columns, len(columns) // 6)}
+        row | {
+            name: chance.choice(_ODD_TEXTS) for name in chance.sample(columns, len(columns) // 6)
+        }
         for row in chance.sample(rows, 1 + len(rows) // 4)
     ]

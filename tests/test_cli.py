@@ -31,7 +31,9 @@ def test_a_warehouse_is_built_corrected_published_and_queried(tmp_path):
     cli.main(["backfill", "--landing", landing, "--warehouse", warehouse, "--as-of", "2026-01-17"])
     cli.main(["delete", "raw_results", "ibu_id = 'A'", "--warehouse", warehouse])
     cli.main(["rebuild-marts", "--warehouse", warehouse])
-    cli.main(["sql", text, "--data", warehouse, "--bind", "season=2526", "n:=2", "--output", output])
+    cli.main(
+        ["sql", text, "--data", warehouse, "--bind", "season=2526", "n:=2", "--output", output]
+    )
     assert pq.read_table(output).to_pylist() == [{"ibu_id": "B", "new_wc": 75}]
 
 
@@ -41,7 +43,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert listed.keys() == QUERIES.keys() and "None" not in listed.values()
 
 
-@pytest.mark.parametrize("argv", [[], ["backfill"], ["sql", "SELECT 1", "--data", ".", "--bind", "n"]])
+@pytest.mark.parametrize(
+    "argv", [[], ["backfill"], ["sql", "SELECT 1", "--data", ".", "--bind", "n"]]
+)
 def test_wrong_arguments_end_with_a_usage_message(argv, capsys):
     with pytest.raises(SystemExit):
         cli.main(argv)

@@ -76,12 +76,17 @@ def test_fields_keep_their_spelling_and_missing_ones_read_none(landed):
         {"IBUId": "", "IsTeam": "false", "Leg": None, "bib": "wrong case"},
     ]
     responses = landed(feed.RESULTS, [response({"Competition": {}, "Results": records})])
-    rows = feed.records(responses, feed.RESULTS).select("record_no", "ibu_id", "is_team", "leg", "bib")
+    rows = feed.records(responses, feed.RESULTS).select(
+        "record_no", "ibu_id", "is_team", "leg", "bib"
+    )
     assert rows_of(rows) == [(1, " Ж ", "True", "0", "007"), (2, "", "false", "None", "None")]
 
 
 def test_undeclared_split_fields_can_become_columns(landed):
-    bodies = [[{"IBUId": "A", "Lane": 3}], [{"IBUId": "B", "Manual": True, "RaceId": "x", "a b": 1}]]
+    bodies = [
+        [{"IBUId": "A", "Lane": 3}],
+        [{"IBUId": "B", "Manual": True, "RaceId": "x", "a b": 1}],
+    ]
     responses = landed(feed.SPLITS, [response({"Results": body}, race_id=RACE) for body in bodies])
     named = responses.selectExpr("*", "'Ski Time' AS type_name")
     rows = ingest.split_rows(named, feed.sent_record(named, feed.SPLITS))

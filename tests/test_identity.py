@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
+from loipe.codes import MISSING_TOKENS
 from loipe.identity import queries
 from tests.builders import competition, dataset, result
 from tests.comparing import rows_of
@@ -33,23 +35,32 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
-    races = [competition(f"BT{case[3]}{case[4]}SP", start_time=f"{case[3]}-02-01") for case in CASES]
+    races = [
+        competition(f"BT{case[3]}{case[4]}SP", start_time=f"{case[3]}-02-01") for case in CASES
+    ]
     results = [
         result(ibu_id, race["race_id"], name=name, nat=nat, is_team="0")
         for (ibu_id, name, nat, *_), race in zip(CASES, races)
     ]
-    others = [result("nan", name="ORMAR Gavrik", is_team="1"), result("nan", name="nan", is_team="0")]
+    others = [
+        result("nan", name="ORMAR Gavrik", is_team="1"),
+        result("nan", name="nan", is_team="0"),
+    ]
     tables = {"archive_competitions": races, "archive_results": results * 2 + others}
     return dataset(tmp_path_factory.mktemp("entrants"), **tables)
 
 
 def test_entrants_are_merged_into_persons(spark, folder):
-    rows = queries.resolve_athlete_identities(spark, folder).select("name", "person_id", "matched_by")
+    rows = queries.resolve_athlete_identities(spark, folder).select(
+        "name", "person_id", "matched_by"
+    )
     found = {name: rest for name, *rest in rows_of(rows)}
     assert {name: evidence for name, (_, evidence) in found.items()} == {c[1]: c[6] for c in CASES}
 
     pairs = {(case[5], found[case[1]][0]) for case in CASES}
-    assert len(pairs) == len({expected for expected, _ in pairs}) == len({given for _, given in pairs})
+    assert len(pairs) == len({expected for expected, _ in pairs}) == len(
+        {given for _, given in pairs}
+    )
     assert all(expected == given for expected, given in pairs if expected.startswith("ID"))
 
 
@@ -58,3 +69,26 @@ def test_proposed_ids_allow_one_edit_within_a_nation(spark, folder):
     assert proposed["Lund Lelvo"] == ("ID2", 0, 1)
     assert proposed["STED Alno"] == ("ID3", 1, 2)
     assert proposed["ORMAR Gavrik"] == proposed["ORMAR Gavirk"] == (None, None, 0)
+
+
+def test_hidden_ids_are_found_again(spark, samples, tmp_path):
+    tables = {
+        name: pq.read_table(samples / "sf0.1" / f"{name}.parquet").to_pylist()
+        for name in ("archive_results", "archive_competitions")
+    }
+    # Each athlete keeps the id only under the first name and nation that they appear with.
+    first_seen, hidden = {}, {}
+    for row in tables["archive_results"]:
+        alias = (row["name"], row["nat"])
+        is_identified = row["is_team"] == "0" and row["ibu_id"] not in (None, *MISSING_TOKENS)
+        if is_identified and first_seen.setdefault(row["ibu_id"], alias) != alias:
+            hidden[alias], row["ibu_id"] = row["ibu_id"], "nan"
+
+    persons = queries.resolve_athlete_identities(spark, dataset(tmp_path, **tables))
+    matched = persons.where("ibu_id IS NULL AND matched_by <> 'unidentified'")
+    guesses = [
+        row for row in rows_of(matched.select("name", "nat", "person_id")) if row[:2] in hidden
+    ]
+    right = sum(hidden[name, nat] == person for name, nat, person in guesses)
+    assert len(hidden) > 100
+    assert right > 0.98 * len(guesses) and right > 0.85 * len(hidden)

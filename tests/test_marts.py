@@ -26,7 +26,8 @@ def test_each_origin_loses_only_its_own_missing_value_token(spark, tmp_path):
         result(token, irm=token, leg=token, pursuit_start_distance=token, is_team="0")
         for token in ("None", "nan")
     ]
-    typed = Models.at(spark, dataset(tmp_path, raw_results=rows, archive_results=rows)).bronze_results
+    folder = dataset(tmp_path, raw_results=rows, archive_results=rows)
+    typed = Models.at(spark, folder).bronze_results
     columns = ("is_team", "ibu_id", "irm", "leg", "pursuit_start_distance", "total_time")
     assert rows_of(typed.select(*columns)) == [
         (False, "None", None, "None", "None", "00:00:00.0"),
@@ -40,7 +41,9 @@ def test_stage_status(spark, tmp_path):
     cases = {"11": "finished", "5 11": "finished", "1": "planned", "1 None": "planned"}
     cases |= dict.fromkeys(["1 11", "5", "11 12", "None"], "current")
     races = [competition(event_id=key, status_id=status) for key in cases for status in key.split()]
-    models = Models.at(spark, dataset(tmp_path, raw_events=map(event, cases), raw_competitions=races))
+    models = Models.at(
+        spark, dataset(tmp_path, raw_events=map(event, cases), raw_competitions=races)
+    )
     assert dict(rows_of(models.mart_stages.select("event_id", "stage_status"))) == cases
 
 
@@ -54,7 +57,9 @@ def test_known_faults_are_kept_unless_switched_off(spark, tmp_path):
 
     def figures(options):
         models = Models.at(spark, folder, options)
-        results = models.results_with_points.select("total_time_seconds", "behind_seconds", "new_nc")
+        results = models.results_with_points.select(
+            "total_time_seconds", "behind_seconds", "new_nc"
+        )
         return models.mart_seasons.first().is_championship_season, rows_of(results)
 
     assert figures(MartOptions()) == (False, [(None, 0.0, -14)] * 2)
@@ -65,9 +70,15 @@ def test_known_faults_are_kept_unless_switched_off(spark, tmp_path):
 def test_places_among_compatriots(any_spark, tmp_path):
     ranks = ["None", "8", "0", *["3"] * 12]
     results = [result("A", race, rank=rank) for race in (RACE, RELAY) for rank in ranks]
-    results += [result("B", rank="9", nat=None), result("C", rank="10", nat=None), result("D", "orphan")]
-    mart = Models.at(any_spark, dataset(tmp_path, raw_results=results, **CALENDAR)).results_with_points
-    numbers = rows_of(mart.select("discipline_id", "rank", "athlete_team_num"))
+    results += [
+        result("B", rank="9", nat=None),
+        result("C", rank="10", nat=None),
+        result("D", "orphan"),
+    ]
+    models = Models.at(any_spark, dataset(tmp_path, raw_results=results, **CALENDAR))
+    numbers = rows_of(
+        models.results_with_points.select("discipline_id", "rank", "athlete_team_num")
+    )
     assert len(numbers) == len(results) - 1
     assert {number for discipline, _, number in numbers if discipline == "RL"} == {1}
     assert {row[1:] for row in numbers if row[0] == "SP"} == {
@@ -87,7 +98,7 @@ def test_filters_and_column_choices_reach_the_scan_through_the_main_mart(spark,
     text = "SELECT new_wc FROM results_with_points WHERE nationality = :nat"
     plan = plan_of(models.sql(text, {"nat": "VRK"}))
     assert "EqualTo(nat,VRK)" in plan and "Window" not in plan
-    assert "ReadSchema: struct<nat:string,rank:string,race_id:string>" in plan
+    assert "ReadSchema: struct<result_order:string,nat:string,rank:string,race_id:string>" in plan
 
 
 def test_bound_values_are_only_ever_data(spark, tmp_path):
@@ -107,12 +118,16 @@ def test_a_rebuild_needs_no_archive_leaves_nothing_old_and_names_its_models(spar
         tables = {"raw_events": [event(race[:-4])], "raw_competitions": [competition(race)]}
         source = land(tmp_path / race, raw_results=[result("A", race, rank="1")], **tables)
         published = publish.rebuild_marts(Dataset(spark, source), target)
-    assert rows_of(publish.row_counts(published)) == sorted((n, "0001", 1) for n in PUBLISHED_MODELS)
+    assert rows_of(publish.row_counts(published)) == sorted(
+        (n, "0001", 1) for n in PUBLISHED_MODELS
+    )
     assert target.read("raw_splits").count() == 1
 
     publish.register_views(target, "racing")
     in_other_session = spark.newSession().table(f"racing.{MAIN_MART}")
-    assert rows_of(in_other_session) == rows_of(spark.table(MAIN_MART)) == rows_of(target.read(MAIN_MART))
+    assert rows_of(in_other_session) == rows_of(spark.table(MAIN_MART)) == rows_of(
+        target.read(MAIN_MART)
+    )
 
 
 def test_an_updated_mart_equals_a_full_rebuild_after_a_stop(spark, tmp_path):

@@ -134,7 +134,9 @@ def scattered_points():
 
 @pytest.mark.parametrize("points", [scattered_points(), scattered_points()[:3], [(0.0, 0.0, 0.0)]])
 def test_nearest_neighbours_are_exact(spark, points):
-    rows = frame(spark, "id int, x double, y double, z double", [(n, *p) for n, p in enumerate(points)])
+    rows = frame(
+        spark, "id int, x double, y double, z double", [(n, *p) for n, p in enumerate(points)]
+    )
     found = rows_of(nearest_neighbours(rows, "id", ["x", "y", "z"], k=5))
     expected = [
         (own, number, distance)

@@ -15,7 +15,11 @@ from tests.builders import STARTS, frame, random_starts
 from tests.comparing import assert_same_rows, rows_of
 
 ROWS = random_starts(seed=4)
+# A pair that met nobody else, and a race in which most share first place.
 ROWS += [ROWS[0] | {"race_id": "apart", "ibu_id": name, "rank": 7} for name in ("Z1", "Z2")]
+ROWS += [
+    ROWS[0] | {"race_id": "tied", "ibu_id": f"A{n:02}", "rank": 1 + n % 9 // 7} for n in range(20)
+]
 RANKED = [row for row in ROWS if row["rank"]]
 
 

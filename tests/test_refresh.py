@@ -158,7 +158,9 @@ def test_which_events_are_active_and_which_races_are_running(jobs):
         "of an inactive event": ("from this morning", "2026-01-17T10:00:00Z", "5"),
     }
     read = jobs(
-        raw_events=[event(name, start_date=start, end_date=end) for name, (start, end) in spans.items()],
+        raw_events=[
+            event(name, start_date=start, end_date=end) for name, (start, end) in spans.items()
+        ],
         raw_competitions=[
             competition(name, event_id=event_id, start_time=start, status_id=status)
             for name, (event_id, start, status) in races.items()

@@ -101,7 +101,9 @@ def test_a_table_keeps_its_shards_and_rewrites_only_the_touched_one(spark, tmp_p
     session = spark.newSession()
     session.conf.set(SHARDS_PER_SEASON, "4")
     many = [(f"BT2526R{number}", "1") for number in range(20)]
-    Warehouse(session, tmp_path).table("scores").overwrite(frame(session, "race_id string, rank string", many))
+    Warehouse(session, tmp_path).table("scores").overwrite(
+        frame(session, "race_id string, rank string", many)
+    )
     table = Warehouse(spark, tmp_path).table("scores")
     before = data_files(table)
     table.upsert(rows(("BT2526R0", "2")))
