@@ -37,6 +37,7 @@ def _named_value(text: str) -> tuple[str, Any]:
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--landing": {"required": True, "help": "folder of the landed responses"},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
+    "--base": {"help": "read-only folder whose tables the warehouse's start as"},
     "--marts": {"help": "folder of the published models (default: the warehouse)"},
     "--data": {"required": True, "help": "folder of tables; it is only read"},
     "--files": {"required": True, "help": "folder of the archive's CSV files"},
@@ -67,7 +68,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "text": {"help": "Spark SQL in which tables and models go by name"},
 }
 _COMMANDS: dict[Command, tuple[str, ...]] = {}
-_FEED = ("--landing", "--warehouse")
+_STORED = ("--warehouse", "--base")
+_FEED = ("--landing", *_STORED)
 
 
 def _command(*arguments: str) -> Callable[[Command], Command]:
@@ -134,16 +136,18 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     _log_loads(_jobs(spark, args).backfill(args.as_of))
 
 
-@_command("--files", "--warehouse")
+@_command("--files", *_STORED)
 def reload_archive(spark: SparkSession, args: Namespace) -> None:
     """Overwrite the archive tables from their CSV files."""
-    maintenance.reload_archive_files(args.files, Warehouse(spark, args.warehouse))
+    maintenance.reload_archive_files(args.files, _warehouse(spark, args))
 
 
-@_command("--warehouse", "--marts", "--corrected")
+@_command(*_STORED, "--marts", "--corrected")
 def rebuild_marts(spark: SparkSession, args: Namespace) -> None:
     """Publish the typed tables and marts."""
-    publish.rebuild_marts(Dataset(spark, args.warehouse), _marts(spark, args), args.options)
+    # As a plain dataset, a mistyped folder is an error instead of seven empty models.
+    source = _warehouse(spark, args) if args.base else Dataset(spark, args.warehouse)
+    publish.rebuild_marts(source, _marts(spark, args), args.options)
 
 
 @_command(*_FEED, "--marts", "--keys", "--corrected")
@@ -164,26 +168,26 @@ def race_day(spark: SparkSession, args: Namespace) -> None:
 def append_history(spark: SparkSession, args: Namespace) -> None:
     """Add the new versions of all result lists to the result history."""
     landed = Dataset(spark, args.landing).read("result_payloads")
-    maintenance.append_result_history(landed, Warehouse(spark, args.warehouse))
+    maintenance.append_result_history(landed, _warehouse(spark, args))
 
 
-@_command("--warehouse")
+@_command(*_STORED)
 def compact_results(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the stored results without exact repeats."""
-    maintenance.compact_results(Warehouse(spark, args.warehouse)).groupBy().sum().show()
+    maintenance.compact_results(_warehouse(spark, args)).orderBy("season_id").show(100)
 
 
-@_command("table", "condition", "--warehouse")
+@_command("table", "condition", *_STORED)
 def delete(spark: SparkSession, args: Namespace) -> None:
     """Delete the rows of a stored table for which a condition is true."""
-    Warehouse(spark, args.warehouse).table(args.table).delete_where(args.condition)
+    _warehouse(spark, args).table(args.table).delete_where(args.condition)
 
 
 @_command(*_FEED, "--strict")
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Set broken responses and unreadable stored values aside in the warehouse."""
     responses.quarantine(Dataset(spark, args.landing), args.warehouse)
-    values.quarantine_violations(Warehouse(spark, args.warehouse), args.warehouse, args.strict)
+    values.quarantine_violations(_warehouse(spark, args), args.warehouse, args.strict)
 
 
 @_command(*_FEED, "--output")
@@ -239,8 +243,12 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, Dataset(spark, args.base) if args.base else None)
+
+
 def _jobs(spark: SparkSession, args: Namespace) -> Refresh:
-    return Refresh(Dataset(spark, args.landing), Warehouse(spark, args.warehouse))
+    return Refresh(Dataset(spark, args.landing), _warehouse(spark, args))
 
 
 def _marts(spark: SparkSession, args: Namespace) -> Warehouse:

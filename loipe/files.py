@@ -94,11 +94,15 @@ class Output:
         """Whether something that the library did not write is in the output's place."""
         return exists(self._spark, self.path) and not exists(self._spark, self.note.path)
 
+    def refuse_if_foreign(self) -> None:
+        """Raise FileExistsError if the output's place is taken."""
+        if self.is_foreign():
+            raise FileExistsError(f"{self.path} was written by something else and stays as it is.")
+
     def claim(self) -> str:
-        """The path to write to. Raises FileExistsError if it is foreign."""
+        """The path to write to, unless it is foreign."""
         if not exists(self._spark, self.note.path):
-            if exists(self._spark, self.path):
-                raise FileExistsError(f"{self.path} was written by something else.")
+            self.refuse_if_foreign()
             self.note.clear()
         return self.path
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loipe.functions import labels
 from loipe.functions.points import NATIONS_CUP, WORLD_CUP, Cup, without_negatives
 from loipe.models import bronze, marts, starts
-from loipe.operators.joins import stack
+from loipe.operators.joins import stack, with_keys
 from loipe.scratch import materialise
 from loipe.sources import schemas
 from loipe.sources.warehouse import Dataset
@@ -73,7 +73,7 @@ class Models:
 
     `keep(name, rows)` is called with each model and returns what later models read instead;
     publishing passes one that writes the rows and reads them back. `only_races` limits the
-    results, but not the calendar, to some race ids.
+    results to some race ids, and the races to the seasons within which those are numbered.
     """
 
     def __init__(
@@ -117,6 +117,9 @@ class Models:
     def bronze_competitions(self) -> DataFrame:
         """Feed and archive races, typed."""
         rows = self._both_origins(bronze.COMPETITIONS, bronze.typed_competitions)
+        if self._only_races is not None:
+            seasons = with_keys(rows, self._only_races).select("season_id").distinct()
+            rows = with_keys(rows, materialise(seasons))
         return self._keep("bronze_competitions", rows)
 
     @cached_property

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loipe.functions import ColumnOrName
 from loipe.operators.joins import lookup, one_of, stack
 from loipe.operators.scans import Scan, scan_slices, scan_window, sum_before
-from loipe.scratch import materialise
+from loipe.scratch import materialise, materialise_only
 from loipe.session import max_group_rows, slice_rows
 
 Step = Callable[[DataFrame], DataFrame]
@@ -72,7 +72,7 @@ class Groups:
         return cls(keys, rows, None)
 
     def regroup(self, rows: DataFrame) -> Groups:
-        """Part other rows of the same groups alike without measuring again, as a loop needs."""
+        """Part other rows of the same groups alike, without measuring again."""
         if self._is_oversized is None:
             return self.apply(lambda part: rows)
         rows = materialise(rows)
@@ -181,13 +181,18 @@ def _in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     The sort's last key is a row id, so that even copies of one row spread over many tasks. Both
     ids are taken from or written to a stored table, so a retried task sees the same ones.
     """
-    row_id = F.monotonically_increasing_id
-    return materialise(
-        materialise(rows)
-        .withColumn("_place", row_id())
-        .orderBy(*keys, *order, "_place")
-        .withColumns({"_place": row_id(), "_task": F.spark_partition_id()})
-    )
+
+    def sort() -> DataFrame:
+        return (
+            materialise(rows)
+            .withColumn("_place", F.monotonically_increasing_id())
+            .orderBy(*keys, *order, "_place")
+            .withColumns(
+                {"_place": F.monotonically_increasing_id(), "_task": F.spark_partition_id()}
+            )
+        )
+
+    return materialise_only(rows.sparkSession, sort)
 
 
 def _scan_sorted(

@@ -179,6 +179,8 @@ class Refresh:
         listed = _listed_if_few(keys, key)
         if listed == [] and not self.discard:
             log.info("Nothing to refresh in %s.", endpoint.stored_table)
+            # That may be so because a stopped run had already staged its change.
+            self.warehouse.table(endpoint.stored_table).finish_pending()
             return None
         responses = self.landing.read(endpoint.landed_table)
         if listed is not None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loipe.operators.groups import Groups
 from loipe.operators.joins import lookup, stack
-from loipe.scratch import materialise
+from loipe.scratch import materialise, materialise_only
 from loipe.session import slice_rows
 
 # Iterations between two cuts of the lineage, and so the most work that a lost executor can undo.
@@ -33,6 +33,7 @@ def strengths(starts: DataFrame, iterations: int = 20) -> DataFrame:
     1/pool over everyone ranked with or ahead of it. A prior of one even race keeps the strengths
     of athletes with few starts near 1.
     """
+    spark = starts.sparkSession
     ranked = materialise(starts.dropna(subset="rank").select("race_id", "ibu_id", "rank"))
     fields, careers = _numbered(ranked, "race_id", "race"), _numbered(ranked, "ibu_id", "athlete")
     entries = lookup(lookup(ranked, fields.drop("count"), ["race_id"]), careers, ["ibu_id"])
@@ -42,19 +43,24 @@ def strengths(starts: DataFrame, iterations: int = 20) -> DataFrame:
 
     current = careers.select("athlete", F.lit(1.0).alias("strength"))
     for done in range(1, iterations + 1):
-        current = (
-            races.apply(partial(lookup, table=current, keys=["athlete"]))
-            .apply(partial(_loads, _sum_in_race), partial(_loads, _sum_across_slices))
-            .rows()
-            .groupBy("athlete")
-            .agg(F.expr("(1 + count(*)) / (1 + sum(load))").alias("strength"))
-        )
-        # With huge fields, several branches of the next iteration read the strengths.
-        if done % _CUT_EVERY == 0 or races.oversized is not None:
-            current = materialise(current)
+        if races.oversized is None and done % _CUT_EVERY:
+            current = _next_strengths(races, current)
+        else:
+            # With huge fields, several branches of the next iteration read the strengths.
+            current = materialise_only(spark, partial(_next_strengths, races, current))
     return careers.join(current, "athlete").drop("athlete").withColumnRenamed("count", "races")
 
 
+def _next_strengths(races: Groups, current: DataFrame) -> DataFrame:
+    return (
+        races.apply(lambda entries: lookup(entries, current, ["athlete"]))
+        .apply(partial(_loads, _sum_in_race), partial(_loads, _sum_across_slices))
+        .rows()
+        .groupBy("athlete")
+        .agg(F.expr("(1 + count(*)) / (1 + sum(load))").alias("strength"))
+    )
+
+
 def _loads(running_sum: RunningSum, entries: DataFrame) -> DataFrame:
     pooled = running_sum(entries, "pool", F.col("strength"), F.desc)
     return running_sum(pooled, "load", 1 / F.col("pool"), F.asc)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -33,7 +33,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for output that the caller gave no place for."""
-    return _claim(spark, label).path
+    folder = OwnFolder(spark, shared_folder(spark), f"loipe-{label}")
+    folders = _to_release.get()
+    if folders is not None:
+        folders.append(folder)
+    return folder.path
 
 
 def materialise(rows: DataFrame, by: str | None = None) -> DataFrame:
@@ -43,11 +47,14 @@ def materialise(rows: DataFrame, by: str | None = None) -> DataFrame:
     and tells the planner its true size, so later joins broadcast it only while it is small. `by`
     names a column with few values, each of which can then be read on its own.
     """
-    spark = rows.sparkSession
-    path = _claim(spark, "step").path
-    writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, "step"), by)
+
+
+def materialise_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what `build` returns, and remove the scratch tables that it made on the way."""
+    path = new_folder(spark, "step")
+    with released():
+        return _written(build(), path)
 
 
 @contextmanager
@@ -66,9 +73,7 @@ def released() -> Iterator[None]:
             folder.remove()
 
 
-def _claim(spark: SparkSession, label: str) -> OwnFolder:
-    folder = OwnFolder(spark, shared_folder(spark), f"loipe-{label}")
-    folders = _to_release.get()
-    if folders is not None:
-        folders.append(folder)
-    return folder
+def _written(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

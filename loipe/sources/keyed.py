@@ -102,7 +102,7 @@ class KeyedTable(Table):
                 self._write_whole(rows, added)
                 return added.get["rows"]
             self._write_whole(initial)
-        self._finish_pending()
+        self.finish_pending()
         aligned = self._rows_in([]).unionByName(rows)
         writer = self._writer(self._placed(aligned), added)
         # An attempt number of its own keeps this commit from adopting files that a killed append
@@ -130,6 +130,7 @@ class KeyedTable(Table):
         if not self._has_content():
             self._write_whole(rows)
             return
+        self.finish_pending()
         # Stored on their own, the keys have a known size: few are broadcast, many shuffled.
         keys = materialise(keys.select(self.layout.key).distinct())
         if partitions := self._partitions_of(keys):
@@ -143,16 +144,34 @@ class KeyedTable(Table):
     def delete_where(self, condition: Column | str) -> None:
         """Remove the rows for which `condition` is true; unknown keeps a row."""
         if not self._has_content():
+            self._output.refuse_if_foreign()
             log.warning("Nothing to delete: there is no table at %s.", self.path)
             return
+        self.finish_pending()
         condition = F.expr(condition) if isinstance(condition, str) else condition
         if partitions := _distinct_partitions(self._current().where(condition)):
             self._rewrite(partitions, lambda stored: stored.where(~condition.eqNullSafe(True)))
 
     def rewrite(self, change: Change) -> None:
         """Replace the table by `change(its rows)`, which may drop rows but not alter their keys."""
+        self.finish_pending()
         self._rewrite(_distinct_partitions(self._current()) if self.exists() else [], change)
 
+    def finish_pending(self) -> None:
+        """Copy a staged change, this run's or a stopped run's, into the table's folders."""
+        definition = self._latest_note() or {}
+        if "staged" not in definition:
+            return
+        rows, partitions = self._staged_change(definition)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*PARTITION_COLUMNS).mode("overwrite").parquet(self.path)
+        # A dynamic overwrite skips the folders for which it has no rows.
+        no_rows = rows.drop(*PARTITION_COLUMNS).limit(0).write.mode("overwrite")
+        for season, shard in set(partitions) - set(_distinct_partitions(rows)):
+            no_rows.parquet(f"{self.path}/{SEASON}={season}/{SHARD}={shard}")
+        self._output.note.write(schema=definition["schema"], shards=definition["shards"])
+        self._pending.clear()
+
     def _has_content(self) -> bool:
         return self.exists() or self._initial() is not None
 
@@ -166,31 +185,15 @@ class KeyedTable(Table):
         if not self.exists():
             self._write_whole(change(self.read()))
             return
-        self._finish_pending()
         rows = change(self._rows_in(partitions))
         staged = files.OwnFolder(self.spark, self._staging, self.name)
         self._writer(self._placed(rows)).parquet(staged.path)
         # The change may bring new columns, which the table's other files then read as null.
         definition = self._definition() | {"schema": rows.schema.jsonValue()}
         self._pending.write(**definition, staged=staged.name, partitions=partitions)
-        self._finish_pending()
+        self.finish_pending()
         staged.remove()
 
-    def _finish_pending(self) -> None:
-        """Copy a staged change, this run's or a stopped run's, into the table's folders."""
-        definition = self._definition()
-        if "staged" not in definition:
-            return
-        rows, partitions = self._staged_change(definition)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*PARTITION_COLUMNS).mode("overwrite").parquet(self.path)
-        # A dynamic overwrite skips the folders for which it has no rows.
-        no_rows = rows.drop(*PARTITION_COLUMNS).limit(0).write.mode("overwrite")
-        for season, shard in set(partitions) - set(_distinct_partitions(rows)):
-            no_rows.parquet(f"{self.path}/{SEASON}={season}/{SHARD}={shard}")
-        self._output.note.write(schema=definition["schema"], shards=definition["shards"])
-        self._pending.clear()
-
     def _staged_change(self, definition: dict[str, Any]) -> tuple[DataFrame, list[Partition]]:
         rows = self._scan(f"{self._staging}/{definition['staged']}", definition)
         return rows, [tuple(partition) for partition in definition["partitions"]]

@@ -7,6 +7,7 @@ import pytest
 
 from loipe import cli
 from loipe.registry import QUERIES
+from loipe.sources.archive import KINDS
 from tests.builders import EVENT, RACE, dataset, response, result_list
 
 
@@ -37,6 +38,36 @@ def test_a_warehouse_is_built_corrected_published_and_queried(tmp_path):
     assert pq.read_table(output).to_pylist() == [{"ibu_id": "B", "new_wc": 75}]
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "refresh-events --keys 2526 {feed}",
+        "refresh-competitions {feed}",
+        "refresh-races --keys A B {feed}",
+        "refresh-season --season 0001 {feed}",
+        "refresh-calendar {feed}",
+        "refresh-live-status {feed}",
+        "fill-missing-results --races 0 {feed}",
+        "refresh-stalest-season {feed}",
+        "update-main-mart --corrected {feed}",
+        "race-day {feed}",
+        "append-history {feed}",
+        "quarantine --strict {feed}",
+        "pending-requests {feed}",
+        "stream race_status {feed}",
+        "compact-results {stored}",
+        "reload-archive --files {data} {stored}",
+        "query mart_seasons --data {data}",
+    ],
+)
+def test_each_command_runs_when_there_is_nothing_to_do(tmp_path, command):
+    data = dataset(tmp_path / "data")
+    for kind in KINDS:
+        (tmp_path / "data" / f"{kind}.csv").write_text("header\n")
+    stored = f"--warehouse {tmp_path / 'warehouse'} --base {data}"
+    cli.main(command.format(data=data, stored=stored, feed=f"--landing {data} {stored}").split())
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from loipe.files import Note
 from loipe.plans import refresh as refresh_module
 from loipe.plans import worklists
 from loipe.plans.refresh import REJECTED_TABLE, Refresh
@@ -129,6 +130,16 @@ def test_the_newest_missing_race_is_loaded_whole_after_a_stop_between_the_writes
     assert stored(refresh, "raw_splits", "race_id") == [(RACE,)]
 
 
+def test_a_restart_with_nothing_left_to_load_finishes_the_stopped_write(jobs):
+    refresh = jobs(**chain(RACE, OLD_RACE), raw_competitions=[competition()])
+    refresh.results([OLD_RACE])
+    with stopped_at(Note, "clear", lambda note: "raw_results.pending" in note.path):
+        refresh.missing_results()
+    assert refresh.missing_results() == {}
+    results = refresh.warehouse.read("raw_results")
+    assert results.count() == 4 and not any("_staging" in path for path in results.inputFiles())
+
+
 def test_a_restart_finishes_the_season_that_was_stalest_when_the_job_began(jobs):
     races = [competition(), competition(OLD_RACE, updated_at="2020-01-01")]
     refresh = jobs(**chain(RACE, OLD_RACE), raw_competitions=races)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -153,6 +154,8 @@ def test_files_of_others_are_read_but_never_overwritten(spark, tmp_path, rows):
     warehouse = Warehouse(spark, tmp_path)
     with pytest.raises(FileExistsError):
         warehouse.table("raw_results").replace(rows((A, None)), rows((A, "1")))
+    with pytest.raises(FileExistsError):
+        warehouse.table("raw_results").delete_where("true")
     with pytest.raises(FileExistsError):
         store(rows(), str(tmp_path), "raw_results")
     assert rows_of(warehouse.read("raw_results").select("ibu_id")) == [("A1",)]
@@ -183,3 +186,11 @@ def test_scratch_tables_go_to_the_shared_folder_and_only_own_ones_are_released(s
         assert Path(path).is_relative_to(scratch.shared_folder(spark).removeprefix("file:"))
     assert not Path(path).exists()
     assert earlier.count() == len(ROWS)
+
+
+def test_a_cluster_never_gets_a_machine_local_scratch_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
+        scratch.shared_folder(cluster)
