@@ -138,7 +138,7 @@ def _without_rivals(links: DataFrame, entries: DataFrame) -> DataFrame:
     pair = ["entrant", "other_entrant"]
     ends = links.select(*pair, F.explode(F.array(*pair)).alias("racer"))
     starts = entries.select(F.col("entrant").alias("racer"), "race_id").dropna()
-    starts = materialise(with_keys(starts, ends.select("racer")).distinct())
+    starts = materialise(with_keys(starts, ends.select("racer").distinct()).distinct())
     by_starts = F.struct("count", "racer")
     roles = (
         lookup(ends, starts.groupBy("racer").count(), ["racer"])
@@ -150,7 +150,7 @@ def _without_rivals(links: DataFrame, entries: DataFrame) -> DataFrame:
         .where(F.col("racer") != F.col("busier"))
     )
     met = with_keys(lookup(roles, starts, ["racer"]), starts.withColumnRenamed("racer", "busier"))
-    return without_keys(links, met.select(pair))
+    return without_keys(links, met.select(pair).distinct())
 
 
 def _persons_of(unknown: DataFrame, links: DataFrame) -> DataFrame:

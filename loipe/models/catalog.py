@@ -29,6 +29,15 @@ PUBLISHED_MODELS = (
     MAIN_MART,
 )
 MODEL_NAMES = (*PUBLISHED_MODELS, "athlete_starts")
+# The names by which older dashboards' SQL calls the models.
+SHORT_NAMES = {
+    "events": "bronze_events",
+    "competitions": "bronze_competitions",
+    "result": "bronze_results",
+    "seasons": "mart_seasons",
+    "stages": "mart_stages",
+    "races": "mart_races",
+}
 
 
 @dataclass(frozen=True)
@@ -175,18 +184,20 @@ class Models:
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run Spark SQL in which tables and models go by name and values are bound as `:name`.
 
-        A model that was published into the dataset is read as it stands; any other is derived.
+        Unless options are set, a model that was published into the dataset is read as it stands.
         Values never become part of the SQL text, and a marker without a value is an error.
         """
-        words = set(re.findall(r"\w+", text.lower()))
-        for name in words.intersection([*schemas.TABLES, *MODEL_NAMES]):
-            self._by_name(name).createOrReplaceTempView(name)
+        names = set(re.findall(r"\w+", text.lower())) & {*schemas.TABLES, *MODEL_NAMES}
+        # The short names are everyday words, so they count only where a table belongs.
+        names |= set(re.findall(r"\b(?:from|join)\s+`?(\w+)", text.lower())) & set(SHORT_NAMES)
+        for name in names:
+            self._by_name(SHORT_NAMES.get(name, name)).createOrReplaceTempView(name)
         return self.tables.spark.sql(text, args=dict(parameters or {}))
 
     def _by_name(self, name: str) -> DataFrame:
         if name not in MODEL_NAMES:
             return self.tables.read(name)
-        published = self.tables.find(name)
+        published = self.tables.find(name) if self.options == AS_PUBLISHED else None
         return self.build(name) if published is None else published
 
     def _both_origins(

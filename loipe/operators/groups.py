@@ -25,9 +25,6 @@ from loipe.session import max_group_rows, slice_rows
 
 Step = Callable[[DataFrame], DataFrame]
 
-# Sizes are estimated from about this many rows of a group at the limit, so to within a few
-# percent. The estimate only chooses between two exact plans; every row is processed either way.
-_PROBED_ROWS_AT_LIMIT = 1_000
 # With more oversized groups than this, all groups are sliced rather than told apart.
 _MOST_LISTED_GROUPS = 10_000
 
@@ -47,16 +44,15 @@ class Groups:
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, sizes: DataFrame | None = None) -> Groups:
-        """Measure the groups with one job over the key columns. No keys mean one large group.
+        """Count the groups' rows in one job over the key columns. No keys mean one large group.
 
         `rows` is evaluated again by the later steps, so materialise it first if it is costly, or
         give `sizes`: some of the keys with a `count` that none of their groups exceeds.
         """
         if not keys:
             return cls(keys, None, rows)
-        limit = max_group_rows(rows.sparkSession)
-        sizes = _estimated_sizes(rows, keys, limit) if sizes is None else sizes
-        large = sizes.where(F.col("count") > limit).drop("count")
+        sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+        large = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).drop("count")
         listed = large.take(_MOST_LISTED_GROUPS + 1)
         if not listed:
             return cls(keys, rows, None)
@@ -170,11 +166,6 @@ class Groups:
         return self.apply(in_windows, from_totals)
 
 
-def _estimated_sizes(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    share = min(1.0, _PROBED_ROWS_AT_LIMIT / limit)
-    return rows.sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("count"))
-
-
 def _in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Fix the order of groups of any size by a distributed sort: a rising `_place`, and `_task`.
 

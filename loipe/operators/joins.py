@@ -24,7 +24,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose values in the columns of `keys` occur there."""
+    """The rows whose values in the columns of `keys` occur there.
+
+    Spark cannot split a key that is hot among the `keys`, so make them distinct if they may repeat.
+    """
     return lookup(rows, keys, keys.columns, "left_semi")
 
 

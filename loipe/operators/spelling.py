@@ -19,9 +19,11 @@ def near_spellings(
     most length times alphabet distinct texts, however many rows carry them.
     """
     other = f"other_{text}"
+    # The planner does not see how much the variants enlarge both sides, so it must not broadcast.
+    candidates = _variants(right, text, within).withColumnRenamed(text, other).hint("merge")
     return (
         _variants(left, text, within)
-        .join(_variants(right, text, within).withColumnRenamed(text, other), [*within, "_variant"])
+        .join(candidates, [*within, "_variant"])
         .select(*within, text, other, F.levenshtein(text, other, 2).alias("edits"))
         .where(F.col("edits") >= 0)
         .distinct()

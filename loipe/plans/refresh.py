@@ -93,7 +93,7 @@ class Refresh:
 
         `record` declares the fields of a split record; new ones become new columns.
         """
-        lists = self._choose(feed.RESULTS, races)
+        lists = self._choose(feed.RESULTS, races, with_bodies=False)
         if lists is None:
             return {}
         splits = self._choose_splits(lists)
@@ -137,11 +137,10 @@ class Refresh:
     def live_status(self, as_of: datetime) -> Loads:
         """Hourly: reload the races of events with a race that has started but not finished."""
         stored = self.warehouse.read
-        return self.competitions(
-            worklists.started_unfinished_races(
-                stored("raw_competitions"), stored("raw_events"), as_of
-            )
+        running = worklists.started_unfinished_races(
+            stored("raw_competitions"), stored("raw_events"), as_of
         )
+        return self.competitions(running.select("event_id").distinct())
 
     def missing_results(self, k: int | None = 1) -> Loads:
         """Hourly: load the `k` newest finished races that have no results; None loads them all."""
@@ -171,7 +170,9 @@ class Refresh:
         """Rebuild the four feed tables from nothing for all seasons; the archive is left alone."""
         return replace(self, discard=True).seasons(all_seasons(as_of))
 
-    def _choose(self, endpoint: feed.Endpoint, keys: Keys) -> feed.Choice | None:
+    def _choose(
+        self, endpoint: feed.Endpoint, keys: Keys, with_bodies: bool = True
+    ) -> feed.Choice | None:
         """The responses to load for some keys, or None if there are no keys."""
         key = endpoint.keys[0]
         if isinstance(keys, DataFrame):
@@ -187,7 +188,7 @@ class Refresh:
             responses = responses.where(one_of(key, listed))
         elif keys is not None:
             responses = responses.join(keys, key, "left_semi")
-        return feed.choose_newest(responses, endpoint)
+        return feed.choose_newest(responses, endpoint, with_bodies)
 
     def _choose_splits(self, results: feed.Choice) -> feed.Choice:
         responses = self.landing.read(feed.SPLITS.landed_table)

@@ -47,41 +47,23 @@ def schema_drift(landing: Dataset) -> DataFrame:
 
 
 def _field_usage(responses: DataFrame, endpoint: feed.Endpoint) -> DataFrame:
-    """Counts per field of one endpoint; the null field, which every record has, counts them all.
-
-    Copies of a response are identical, so dividing its counts by its number of deliveries counts
-    it once without shuffling any body.
-    """
-    deliveries = responses.groupBy("payload_id").agg(F.count("*").alias("deliveries"))
+    """Counts per field of one endpoint; the null field, which every record has, counts them all."""
     as_maps = endpoint.record_list(MapType(StringType(), StringType()))
     entries = F.concat(F.map_entries("record"), F.array(F.lit(None)))
-    per_response = (
-        feed.usable(responses, endpoint)
-        .select("payload_id", "fetched_at", F.explode(as_maps).alias("record"))
-        .select("payload_id", "fetched_at", F.inline(entries).alias("field", "value"))
-        .groupBy("payload_id", "fetched_at", "field")
-        .agg(
-            F.count("*").alias("records_with"), F.count_if(F.isnull("value")).alias("records_null")
-        )
-    )
     stored = [name.replace("_", "") for name in schemas.TABLES[endpoint.stored_table].names]
     return (
-        per_response.join(deliveries, "payload_id")
+        feed.usable(responses.distinct(), endpoint)
+        .select("fetched_at", F.explode(as_maps).alias("record"))
+        .select("fetched_at", F.inline(entries).alias("field", "value"))
         .groupBy("field")
         .agg(
-            *(
-                F.sum((F.col(name) / F.col("deliveries")).cast("long")).alias(name)
-                for name in ("records_with", "records_null")
-            ),
+            F.count("*").alias("records_with"),
+            F.count_if(F.isnull("value")).alias("records_null"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
-        .withColumns(
-            {
-                "source": F.lit(endpoint.landed_table),
-                "is_known": F.lower(F.translate("field", "_", "")).isin(stored),
-            }
-        )
+        .withColumn("source", F.lit(endpoint.landed_table))
+        .withColumn("is_known", F.lower(F.translate("field", "_", "")).isin(stored))
     )
 
 

@@ -142,11 +142,12 @@ class Choice:
     rejected: DataFrame
 
 
-def choose_newest(responses: DataFrame, endpoint: Endpoint) -> Choice:
+def choose_newest(responses: DataFrame, endpoint: Endpoint, with_bodies: bool = True) -> Choice:
     """Choose per key by `fetched_at`, then `payload_id`; for pages, the latest non-empty ones.
 
     The responses are read once. Each task passes on only its own newest body of a key, so a key
-    that is polled without end loads no task more than any other.
+    that is polled without end loads no task more than any other. Where the headers are all that is
+    needed, the bodies can be left behind.
     """
     is_usable = F.col("reason").isNull()
     # The usable responses of a key compete; a broken one or a page meets only its own copies.
@@ -154,7 +155,7 @@ def choose_newest(responses: DataFrame, endpoint: Endpoint) -> Choice:
     newest = F.max_by(F.struct("*"), F.struct("fetched_at", "payload_id"))
     kept = materialise(
         inspect(responses, endpoint)
-        .withColumn("body", F.when(is_usable, F.col("body")))
+        .withColumn("body", F.when(is_usable & F.lit(with_bodies), F.col("body")))
         .groupBy(*endpoint.keys, apart)
         .agg(newest.alias("newest"))
         .select("newest.*")

@@ -31,7 +31,7 @@ def ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs and shootings that each race's newest result list states."""
-    return ingest.race_headers(_newest(spark, data_dir, feed.RESULTS))
+    return ingest.race_headers(_newest(spark, data_dir, feed.RESULTS, with_bodies=False))
 
 
 def expected_split_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +93,14 @@ def delete_results_where(
     return table.read()
 
 
-def _newest(spark: SparkSession, data_dir: str, endpoint: feed.Endpoint) -> DataFrame:
+def _newest(
+    spark: SparkSession, data_dir: str, endpoint: feed.Endpoint, with_bodies: bool = True
+) -> DataFrame:
     responses = Dataset(spark, data_dir).read(endpoint.landed_table)
-    return feed.choose_newest(responses, endpoint).chosen
+    return feed.choose_newest(responses, endpoint, with_bodies).chosen
 
 
 def _newest_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = Dataset(spark, data_dir).read(feed.SPLITS.landed_table)
-    return ingest.choose_splits(responses, _newest(spark, data_dir, feed.RESULTS)).chosen
+    headers = _newest(spark, data_dir, feed.RESULTS, with_bodies=False)
+    return ingest.choose_splits(responses, headers).chosen

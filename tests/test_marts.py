@@ -112,6 +112,12 @@ def test_bound_values_are_only_ever_data(spark, tmp_path):
         models.sql(text)
 
 
+def test_models_also_go_by_their_short_names(spark, tmp_path):
+    models = Models.at(spark, dataset(tmp_path, raw_results=[result("A", RELAY)], **CALENDAR))
+    text = "SELECT ibu_id, race_type FROM result JOIN races USING (race_id)"
+    assert rows_of(models.sql(text)) == [("A", "Эстафета")]
+
+
 def test_a_rebuild_needs_no_archive_leaves_nothing_old_and_names_its_models(spark, tmp_path):
     target = Warehouse(spark, land(tmp_path / "marts", raw_splits=[{"race_id": "not a model"}]))
     for race in (RACE, "BT0001SWRLCP01SWIN"):
