@@ -39,6 +39,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--base": {"help": "read-only folder whose tables the warehouse's start as"},
     "--marts": {"help": "folder of the published models (default: the warehouse)"},
+    "--database": {"help": "catalog database in which to name the models for dashboards"},
     "--data": {"required": True, "help": "folder of tables; it is only read"},
     "--files": {"required": True, "help": "folder of the archive's CSV files"},
     "--output": {"help": "new Parquet folder for the result (default: show its first rows)"},
@@ -142,12 +143,14 @@ def reload_archive(spark: SparkSession, args: Namespace) -> None:
     maintenance.reload_archive_files(args.files, _warehouse(spark, args))
 
 
-@_command(*_STORED, "--marts", "--corrected")
+@_command(*_STORED, "--marts", "--corrected", "--database")
 def rebuild_marts(spark: SparkSession, args: Namespace) -> None:
     """Publish the typed tables and marts."""
     # As a plain dataset, a mistyped folder is an error instead of seven empty models.
     source = _warehouse(spark, args) if args.base else Dataset(spark, args.warehouse)
     publish.rebuild_marts(source, _marts(spark, args), args.options)
+    if args.database:
+        publish.register_views(_marts(spark, args), args.database)
 
 
 @_command(*_FEED, "--marts", "--keys", "--corrected")

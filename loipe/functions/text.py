@@ -67,9 +67,7 @@ def digit_flag(text: ColumnOrName) -> Column:
 
 def capitalise_flag(text: ColumnOrName) -> Column:
     """'true' and 'false' in any case as the stored tables spell them; other text unchanged."""
-    text = as_column(text)
-    word = F.lower(text)
-    return F.when(word == "true", "True").when(word == "false", "False").otherwise(text)
+    return F.when(F.lower(text).isin("true", "false"), F.initcap(text)).otherwise(as_column(text))
 
 
 def mentions(text: ColumnOrName, word: str) -> Column:

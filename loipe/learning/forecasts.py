@@ -26,7 +26,7 @@ from loipe.functions.seasons import season_year
 from loipe.functions.text import present, whole
 from loipe.operators.groups import Groups
 from loipe.operators.joins import lookup
-from loipe.operators.scans import sum_before
+from loipe.operators.scans import count_before, last_before, sum_before
 from loipe.scratch import materialise
 
 log = logging.getLogger(__name__)
@@ -188,15 +188,20 @@ def _courses(competitions: DataFrame, events: DataFrame) -> DataFrame:
 def _with_earlier_means(rows: DataFrame, key: str, **values: Column) -> DataFrame:
     """Add each value's shrunk mean and count over the key's rows with an earlier `race_start`.
 
-    Rows of one instant are summed before the running totals, so they cannot see each other.
+    Rows of one instant all take the running totals of the first, so they cannot see each other.
     """
-    rows = materialise(rows)
-    totals = {name: F.sum(value) for name, value in values.items()}
-    totals |= {f"{name}_count": F.count(value) for name, value in values.items()}
-    instants = rows.groupBy(key, "race_start").agg(*(t.alias(name) for name, t in totals.items()))
-    earlier = Groups.of(instants, key).scan(["race_start"], {n: sum_before(n) for n in totals})
+    totals = {name: sum_before(value) for name, value in values.items()}
+    totals |= {f"{name}_count": count_before(value.isNotNull()) for name, value in values.items()}
+    if_first = F.when(~F.col("race_start").eqNullSafe(F.col("previous")), F.struct(*totals))
+    scanned = Groups.of(materialise(rows), key).scan(
+        ["race_start"],
+        totals | {"previous": last_before("race_start")},
+        {"of_first": last_before(if_first)},
+    )
+    known = F.coalesce(if_first, "of_first")
     means = {name: F.col(name) / (F.col(f"{name}_count") + _PRIOR_RACES) for name in values}
-    return lookup(rows, earlier.rows().withColumns(means), [key, "race_start"])
+    earlier = scanned.rows().select(*rows.columns, *(known[name].alias(name) for name in totals))
+    return earlier.withColumns(means)
 
 
 def _weight() -> Column:

@@ -6,7 +6,7 @@ the latest estimates and aggregates new ones, so only the estimates are carried
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,9 +22,6 @@ from loipe.session import slice_rows
 _CUT_EVERY = 4
 _SLICE = ["race", "band", "part"]
 
-Direction = Callable[[str], Column]
-RunningSum = Callable[[DataFrame, str, Column, Direction], DataFrame]
-
 
 def strengths(starts: DataFrame, iterations: int = 20) -> DataFrame:
     """Plackett-Luce strengths from whole finishing orders, by Hunter's (2004) MM algorithm.
@@ -54,22 +51,21 @@ def strengths(starts: DataFrame, iterations: int = 20) -> DataFrame:
 def _next_strengths(races: Groups, current: DataFrame) -> DataFrame:
     return (
         races.apply(lambda entries: lookup(entries, current, ["athlete"]))
-        .apply(partial(_loads, _sum_in_race), partial(_loads, _sum_across_slices))
+        .apply(_loads, _loads_in_slices)
         .rows()
         .groupBy("athlete")
         .agg(F.expr("(1 + count(*)) / (1 + sum(load))").alias("strength"))
     )
 
 
-def _loads(running_sum: RunningSum, entries: DataFrame) -> DataFrame:
-    pooled = running_sum(entries, "pool", F.col("strength"), F.desc)
-    return running_sum(pooled, "load", 1 / F.col("pool"), F.asc)
-
-
-def _sum_in_race(entries: DataFrame, name: str, value: Column, direction: Direction) -> DataFrame:
-    """Add the sum of `value` over the race's ranks up to and including the entry's own."""
-    so_far = Window.partitionBy("race").orderBy(direction("rank"))
-    return entries.withColumn(name, F.sum(value).over(so_far))
+def _loads(
+    entries: DataFrame, field: Sequence[str] = ("race",), behind: Column | int = 0
+) -> DataFrame:
+    """Add `pool` and `load` within a field, `behind` being the strength that follows it."""
+    ranks = Window.partitionBy(*field)
+    pool = F.sum("strength").over(ranks.orderBy(F.desc("rank"))) + behind
+    load = F.sum(1 / F.col("pool")).over(ranks.orderBy("rank"))
+    return entries.withColumn("pool", pool).withColumn("load", load)
 
 
 def _sliced(entries: DataFrame) -> DataFrame:
@@ -83,18 +79,22 @@ def _sliced(entries: DataFrame) -> DataFrame:
     return materialise(marked.select(*entries.columns, band.alias("band"), part.alias("part")))
 
 
-def _sum_across_slices(
-    entries: DataFrame, name: str, value: Column, direction: Direction
-) -> DataFrame:
-    """The same sum from that within a slice, plus the other slices of this and earlier bands."""
+def _loads_in_slices(entries: DataFrame) -> DataFrame:
+    """Treat each slice as a field of its own, and add what the other slices contribute."""
+    entries = _with_other_slices(entries, F.col("strength"), F.desc("band"))
+    loaded = _loads(entries, _SLICE, F.col("others")).select(*_SLICE, "athlete", "pool", "load")
+    loaded = _with_other_slices(loaded, 1 / F.col("pool"), F.asc("band"))
+    return loaded.withColumn("load", F.col("load") + F.col("others"))
+
+
+def _with_other_slices(entries: DataFrame, value: Column, band_order: Column) -> DataFrame:
+    """Add `others`: the sum of `value` over the other slices of the same and of earlier bands."""
     entries = materialise(entries)
-    within = Window.partitionBy(_SLICE).orderBy(direction("rank"))
     # This window sees one row per slice.
-    across = Window.partitionBy("race").orderBy(direction("band"))
+    so_far = F.sum("own").over(Window.partitionBy("race").orderBy(band_order))
     totals = entries.groupBy(_SLICE).agg(F.sum(value).alias("own"))
-    others = totals.select(*_SLICE, (F.sum("own").over(across) - F.col("own")).alias(name))
-    joined = entries.join(others, _SLICE)
-    return joined.withColumn(name, F.col(name) + F.sum(value).over(within))
+    others = totals.select(*_SLICE, (so_far - F.col("own")).alias("others"))
+    return entries.join(materialise(others), _SLICE)
 
 
 def adjusted_pace(starts: DataFrame, iterations: int = 15) -> DataFrame:

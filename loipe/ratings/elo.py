@@ -63,7 +63,7 @@ def _games(starts: DataFrame) -> DataFrame:
     # This window sees one row per athlete and year.
     next_year = F.lead("season_year").over(Window.partitionBy("ibu_id").orderBy("season_year"))
     careers = scored.select("ibu_id", "season_year").distinct().withColumn("next_year", next_year)
-    return lookup(scored, careers, ["ibu_id", "season_year"])
+    return lookup(scored, materialise(careers.dropna()), ["ibu_id", "season_year"], "left")
 
 
 def _rate_year(games: DataFrame, size: int, ratings: DataFrame, k_factor: float) -> DataFrame:

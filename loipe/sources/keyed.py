@@ -221,10 +221,9 @@ class KeyedTable(Table):
         reader = self.spark.read.schema(schema).option("basePath", path)
         if seasons is None:
             return reader.parquet(path)
-        folders = f"{path}/{SEASON}={{{','.join(sorted(seasons))}}}"
-        if seasons and files.matches_any(self.spark, folders):
-            return reader.parquet(folders)
-        return empty_table(self.spark, schema)
+        folders = (f"{path}/{SEASON}={season}" for season in sorted(seasons))
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        return reader.parquet(*present) if present else empty_table(self.spark, schema)
 
     def _placed(self, rows: DataFrame, shards: int | None = None) -> DataFrame:
         if shards is None:

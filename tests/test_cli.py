@@ -55,6 +55,7 @@ def test_a_warehouse_is_built_corrected_published_and_queried(tmp_path):
         "quarantine --strict {feed}",
         "pending-requests {feed}",
         "stream race_status {feed}",
+        "rebuild-marts --database empty_marts {stored}",
         "compact-results {stored}",
         "reload-archive --files {data} {stored}",
         "query mart_seasons --data {data}",
