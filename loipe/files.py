@@ -27,10 +27,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    """Whether a glob pattern matches at least one file or folder."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob pattern matches."""
     file_system, hadoop_path = _locate(spark, pattern)
-    return bool(file_system.globStatus(hadoop_path))
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
 class Note:

@@ -58,11 +58,13 @@ def register_views(target: Warehouse, database: str) -> None:
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
     quoted = database.replace("`", "``")
     for name in PUBLISHED_MODELS:
-        path = Table(spark, target.path, name).path.replace("`", "``")
-        columns = ", ".join(f"`{column}`" for column in target.read(name).columns)
-        spark.sql(
-            f"CREATE OR REPLACE VIEW `{quoted}`.{name} AS SELECT {columns} FROM parquet.`{path}`"
-        )
+        rows, path = target.read(name), Table(spark, target.path, name).path.replace("`", "``")
+        select = f"SELECT {', '.join(rows.columns)} FROM parquet.`{path}`"
+        if not rows.inputFiles():
+            # Without a file, Spark could not tell the view's columns.
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in rows.dtypes)
+            select = f"SELECT {nulls} WHERE false"
+        spark.sql(f"CREATE OR REPLACE VIEW `{quoted}`.{name} AS {select}")
 
 
 def row_counts(published: Models) -> DataFrame:

@@ -37,10 +37,11 @@ def read_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     Large files are read in blocks like any other; a line's place is its block's offset and its
     order within the block. Without such a file, FileNotFoundError is raised.
     """
-    pattern = f"*{kind}*.csv"
-    if not files.matches_any(spark, f"{folder}/{pattern}"):
-        raise FileNotFoundError(f"No archive file in {folder} matches {pattern}.")
-    lines = spark.read.text(folder, pathGlobFilter=pattern).select(
+    pattern = f"{folder}/*{kind}*.csv"
+    paths = files.matching(spark, pattern)
+    if not paths:
+        raise FileNotFoundError(f"No archive file matches {pattern}.")
+    lines = spark.read.text(paths).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("order_read"),
