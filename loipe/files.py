@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import closing
 from typing import Any
 from uuid import uuid4
 
@@ -33,6 +34,26 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make `content` that of a small file."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.create(hadoop_path, True)) as stream:
+        stream.write(content)
+
+
 class Note:
     """A few JSON values in a file, such as where a job stood when it was stopped.
 
@@ -50,32 +71,20 @@ class Note:
 
     def read(self) -> dict[str, Any] | None:
         """The values last written, or None."""
-        file_system, hadoop_path = _locate(self._spark, self.path)
-        if not file_system.exists(hadoop_path):
+        if not exists(self._spark, self.path):
             return None
-        stream = file_system.open(hadoop_path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return json.loads(read_bytes(self._spark, self.path))
         except json.JSONDecodeError:
             return None
-        finally:
-            stream.close()
 
     def write(self, **values: Any) -> None:
         """Replace the note's values."""
-        self._put(json.dumps(values).encode())
+        write_bytes(self._spark, self.path, json.dumps(values).encode())
 
     def clear(self) -> None:
         """Empty the note; the file itself stays."""
-        self._put(b"")
-
-    def _put(self, content: bytes) -> None:
-        file_system, hadoop_path = _locate(self._spark, self.path)
-        stream = file_system.create(hadoop_path, True)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        write_bytes(self._spark, self.path, b"")
 
 
 class Output:
