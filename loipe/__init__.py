@@ -1,3 +1,3 @@
-"""Loipe: a Spark warehouse and analytics library for ski-and-shoot race results."""
+"""Loipe: a Spark warehouse and reporting library for ski-and-shoot race results."""
 
 __version__ = "0.1.0"

@@ -6,9 +6,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loipe.analytics.queries import athlete_skill_profiles
 from loipe.learning import forecasts, miss_cost, styles
 from loipe.models.catalog import Models
+from loipe.reporting.queries import athlete_skill_profiles
 from loipe.scratch import new_folder
 
 # The start of the season that is held out unless the caller names another cut-off.

@@ -11,9 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loipe.analytics.splits import SKILLS
 from loipe.files import Note
 from loipe.operators.neighbours import nearest_neighbours
+from loipe.reporting.splits import SKILLS
 from loipe.scratch import materialise
 from loipe.session import concurrently
 

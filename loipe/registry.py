@@ -7,7 +7,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from loipe.analytics import queries as analytics
 from loipe.identity import queries as identity
 from loipe.learning import queries as learning
 from loipe.models import previews
@@ -15,6 +14,7 @@ from loipe.models import queries as models
 from loipe.plans import queries as plans
 from loipe.quality import queries as quality
 from loipe.ratings import queries as ratings
+from loipe.reporting import queries as reporting
 from loipe.sources import queries as sources
 from loipe.streaming import monitors, results
 from loipe.streaming import queries as streaming
@@ -26,7 +26,7 @@ _MODULES = (
     previews,
     quality,
     identity,
-    analytics,
+    reporting,
     ratings,
     learning,
     streaming,

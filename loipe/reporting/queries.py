@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loipe.analytics import athletes, dashboards, races, rivals, shooting, splits, standings
 from loipe.models.catalog import Models
+from loipe.reporting import athletes, dashboards, races, rivals, shooting, splits, standings
 from loipe.scratch import new_folder
 from loipe.sources.exports import export_by_season
 from loipe.sources.warehouse import Dataset

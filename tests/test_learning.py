@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from loipe.analytics import dashboards, splits
-from loipe.analytics.queries import athlete_skill_profiles
 from loipe.learning import forecasts, styles
 from loipe.learning.queries import HELD_OUT_FROM
 from loipe.models.catalog import Models
+from loipe.reporting import dashboards, splits
+from loipe.reporting.queries import athlete_skill_profiles
 from loipe.scratch import materialise
 from loipe.sources import schemas
 from tests.builders import STARTS, frame, land, random_starts

@@ -9,8 +9,8 @@ from statistics import mean
 
 import pytest
 
-from loipe.analytics.rivals import head_to_head
 from loipe.ratings import effects, elo, graph
+from loipe.reporting.rivals import head_to_head
 from tests.builders import STARTS, frame, random_starts
 from tests.comparing import assert_same_rows, rows_of
 

@@ -6,10 +6,10 @@ from datetime import date, timedelta
 
 import pytest
 
-from loipe.analytics import athletes, races, shooting, splits, standings
 from loipe.learning.miss_cost import seconds_per_miss
 from loipe.models.catalog import Models
 from loipe.quality.integrity import result_consistency
+from loipe.reporting import athletes, races, shooting, splits, standings
 from tests.builders import NOW, STARTS, competition, dataset, frame, result
 from tests.comparing import assert_same_rows, rows_of
 
