@@ -35,7 +35,6 @@ from loipe.scratch import released
 STEM_BYTES = (4, 5, 6, 7)
 PRIOR_TEXTS = 1.0
 MIN_Z = 4.0
-DRIFT = -0.03
 
 _LEFT_OUT_CLEAN, _LEFT_OUT_TOXIC, _NONE_LEFT_OUT = range(3)
 _FAMILY_SHINGLES = 2
@@ -101,15 +100,19 @@ class ToxicityModel:
     slope: float
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_features: int = 500_000) -> ToxicityModel:
+    def fit(
+        cls, examples: DataFrame, max_features: int = 500_000, toxic_share: float = 0.01
+    ) -> ToxicityModel:
         """Learn from all rows (text, label) whose label is 0 or 1; a null text is an empty one.
 
         Copies and close variants of a text count once. The lexicon has the `max_features` most
-        significant entries. Without toxic examples all scores are low, and without any they are 0.5.
+        significant entries. `toxic_share` is the least share of a toxic passage's words that come
+        from it, which sets the log-odds of all others. Without toxic examples all scores are low,
+        and without any examples they are 0.5.
         """
         with released(), freeing_shuffles(examples.sparkSession):
             examples = _one_per_family(examples)
-            lexicon = _learn_lexicon(examples, max_features)
+            lexicon = Lexicon(*_toxic_features(examples, max_features), math.log1p(-toxic_share))
             scanned = _with_segments(examples, lexicon, F.col("label"))
             scanned = stored(scanned.select("label", "scan.*"))
             law = _fit_law(scanned.where("label = 0"))
@@ -156,7 +159,7 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
     return stored(usable.groupBy("label", "family").agg(F.min("text").alias("text")).drop("family"))
 
 
-def _learn_lexicon(examples: DataFrame, max_features: int) -> Lexicon:
+def _toxic_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """A feature counts once per text, so that one text's repeating it proves nothing."""
 
     def count(texts: pa.Array, labels: pa.Array) -> Columns:
@@ -199,7 +202,7 @@ def _learn_lexicon(examples: DataFrame, max_features: int) -> Lexicon:
         .toArrow()
     )
     table = entries["log_odds"].combine_chunks().flatten().to_numpy().reshape(-1, len(variants))
-    return Lexicon(entries["feature"].to_numpy(), table, DRIFT)
+    return entries["feature"].to_numpy(), table
 
 
 def _with_segments(rows: DataFrame, lexicon: Lexicon, left_out: Column) -> DataFrame:
