@@ -137,9 +137,9 @@ class ToxicityModel:
         passages = F.filter(
             F.transform(segments, with_p_value), lambda one: one["p_value"] <= max_p_value
         )
-        return _with_segments(rows, self.lexicon, F.lit(_NONE_LEFT_OUT)).select(
-            "row.*", (1 / (1 + F.exp(-logit))).alias("score"), passages.alias("passages")
-        )
+        scanned = _with_segments(rows, self.lexicon, F.lit(_NONE_LEFT_OUT))
+        scored = scanned.withColumns({"score": 1 / (1 + F.exp(-logit)), "passages": passages})
+        return scored.select("row.*", "score", "passages")
 
 
 def _features(words: Words) -> np.ndarray:
