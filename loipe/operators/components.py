@@ -6,20 +6,23 @@ grows. Each step is a partial aggregation and a join, so no node's neighbours me
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loipe.operators.joins import lookup
-from loipe.scratch import materialise
+from loipe.scratch import LoopState
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
     """Add `name`: the smallest node connected to each row's `node` through two-column `edges`."""
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialise(links.where(F.col("high") != F.col("low")).distinct())
+    state = LoopState(nodes.sparkSession)
+    links = state.advance(links.where(F.col("high") != F.col("low")).distinct)
     while not _are_stars(links):
-        links = materialise(_small_star(_large_star(links)))
+        links = state.advance(partial(_small_star, _large_star(links)))
     labelled = lookup(nodes, links.toDF(node, name), [node], "left")
     return labelled.withColumn(name, F.coalesce(name, node))
 

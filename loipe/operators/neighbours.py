@@ -21,6 +21,8 @@ from loipe.scratch import materialise
 _CURVE_BITS = 60
 _CURVE_BLOCK = 4_096
 _FINEST_LEVEL = -40
+# The queries of a grid level are broadcast if they are no more than this many.
+_FEW_QUERIES = 1_000
 # Widens a search a little, so that rounding cannot hide a point that lies exactly on the radius.
 _SLACK = 1e-12
 
@@ -66,7 +68,9 @@ def _within_radius(bounds: DataFrame, key: str, axes: Sequence[str], k: int) ->
     level = F.greatest(F.ceil(F.log2("radius")).cast("int"), F.lit(_FINEST_LEVEL))
     queries = bounds.where(F.col("radius") > 0).withColumn("level", level)
     # One row per power of two that occurs among the radii.
-    levels = [row.level for row in queries.select("level").distinct().collect()]
+    counts = queries.groupBy("level").count().collect()
+    rare = [level for level, count in counts if count <= _FEW_QUERIES]
+    usual = [level for level, count in counts if count > _FEW_QUERIES]
 
     def cell(position: Column) -> Column:
         return F.floor(position / F.pow(2.0, "level"))
@@ -79,15 +83,24 @@ def _within_radius(bounds: DataFrame, key: str, axes: Sequence[str], k: int) ->
     # Ties go to the smaller key, so of a crowd of copies only the first k can be anyone's nearest.
     copy_no = F.row_number().over(Window.partitionBy(*axes).orderBy(key))
     eligible = bounds.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k)
-    targets = eligible.withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).select(
-        "level",
-        *(cell(position).alias(name) for name, position in cells.items()),
-        F.struct(key, *axes).alias("other"),
-    )
-    other = F.col("other")
-    # The planner does not see how much the explodes enlarge both sides, so it must not broadcast.
+
+    def asking(levels: list[int]) -> DataFrame:
+        return queries.where(F.col("level").isin(levels)).drop("nearest")
+
+    def targets(levels: list[int]) -> DataFrame:
+        return eligible.withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).select(
+            "level",
+            *(cell(position).alias(name) for name, position in cells.items()),
+            F.struct(key, *axes).alias("other"),
+        )
+
+    other, same_cell = F.col("other"), ["level", *cells]
+    # A few outliers can ask for cells that hold most points, so they go to the points. For other
+    # levels the planner must not broadcast, as it cannot see how the explodes enlarge both sides.
     return (
-        queries.join(targets.hint("merge"), ["level", *cells])
+        F.broadcast(asking(rare))
+        .join(targets(rare), same_cell)
+        .unionByName(asking(usual).join(targets(usual).hint("merge"), same_cell))
         .withColumn("distance", _distance(other, axes))
         .where((F.col("distance") <= F.col("radius")) & (other[key] != F.col(key)))
         .select(key, "distance", other[key].alias("neighbour"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loipe.operators.groups import Groups
 from loipe.operators.joins import lookup, stack
-from loipe.scratch import materialise, materialise_only
+from loipe.scratch import LoopState, materialise, self_contained
 from loipe.session import slice_rows
 
 # Iterations between two cuts of the lineage, and so the most work that a lost executor can undo.
@@ -23,6 +23,7 @@ _CUT_EVERY = 4
 _SLICE = ["race", "band", "part"]
 
 
+@self_contained
 def strengths(starts: DataFrame, iterations: int = 20) -> DataFrame:
     """Plackett-Luce strengths from whole finishing orders, by Hunter's (2004) MM algorithm.
 
@@ -30,7 +31,6 @@ def strengths(starts: DataFrame, iterations: int = 20) -> DataFrame:
     1/pool over everyone ranked with or ahead of it. A prior of one even race keeps the strengths
     of athletes with few starts near 1.
     """
-    spark = starts.sparkSession
     ranked = materialise(starts.dropna(subset="rank").select("race_id", "ibu_id", "rank"))
     fields, careers = _numbered(ranked, "race_id", "race"), _numbered(ranked, "ibu_id", "athlete")
     entries = lookup(lookup(ranked, fields.drop("count"), ["race_id"]), careers, ["ibu_id"])
@@ -38,13 +38,14 @@ def strengths(starts: DataFrame, iterations: int = 20) -> DataFrame:
         materialise(entries.select("race", "athlete", "rank")), "race", sizes=fields.drop("race_id")
     ).apply(lambda ordinary: ordinary, _sliced)
 
+    state = LoopState(starts.sparkSession)
     current = careers.select("athlete", F.lit(1.0).alias("strength"))
     for done in range(1, iterations + 1):
         if races.oversized is None and done % _CUT_EVERY:
             current = _next_strengths(races, current)
         else:
             # With huge fields, several branches of the next iteration read the strengths.
-            current = materialise_only(spark, partial(_next_strengths, races, current))
+            current = state.advance(partial(_next_strengths, races, current))
     return careers.join(current, "athlete").drop("athlete").withColumnRenamed("count", "races")
 
 
@@ -88,8 +89,10 @@ def _loads_in_slices(entries: DataFrame) -> DataFrame:
 
 
 def _with_other_slices(entries: DataFrame, value: Column, band_order: Column) -> DataFrame:
-    """Add `others`: the sum of `value` over the other slices of the same and of earlier bands."""
-    entries = materialise(entries)
+    """Add `others`: the sum of `value` over the other slices of the same and of earlier bands.
+
+    Only the slices' totals are stored; the entries are read again rather than copied.
+    """
     # This window sees one row per slice.
     so_far = F.sum("own").over(Window.partitionBy("race").orderBy(band_order))
     totals = entries.groupBy(_SLICE).agg(F.sum(value).alias("own"))
@@ -97,6 +100,7 @@ def _with_other_slices(entries: DataFrame, value: Column, band_order: Column) ->
     return entries.join(materialise(others), _SLICE)
 
 
+@self_contained
 def adjusted_pace(starts: DataFrame, iterations: int = 15) -> DataFrame:
     """Finish times as a race's typical seconds times an athlete's factor, below 1 for the fast.
 

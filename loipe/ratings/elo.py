@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from loipe.functions.seasons import season_year
 from loipe.operators.groups import Groups
 from loipe.operators.joins import lookup, stack
-from loipe.scratch import materialise
-from loipe.session import slice_rows
+from loipe.scratch import materialise, self_contained
+from loipe.session import max_group_rows
 from loipe.sources.tables import empty_table
 
 START_RATING = 1500.0
@@ -20,6 +20,7 @@ _LEDGER = "ibu_id string, season_year int, next_year int, races bigint, rating d
 _SURPRISE = "score - 1 / (1 + pow(10, ((field_total - rating) / rivals - rating) / 400))"
 
 
+@self_contained
 def elo_ratings(starts: DataFrame, k_factor: float = 200.0) -> DataFrame:
     """Each athlete's rating after every season year in which they were ranked against others.
 
@@ -68,12 +69,10 @@ def _games(starts: DataFrame) -> DataFrame:
 
 def _rate_year(games: DataFrame, size: int, ratings: DataFrame, k_factor: float) -> DataFrame:
     """The ratings after one year's `size` games, from the `ratings` of its athletes before it."""
-    is_small = size <= slice_rows(games.sparkSession)
-    ratings = ratings.select("ibu_id", "rating")
-    if is_small:
-        # A year that is no more than one task's work is done without any shuffle or broadcast.
-        games, ratings = games.coalesce(1), ratings.coalesce(1).hint("merge")
-    rated = lookup(games, ratings, ["ibu_id"], "left").fillna(START_RATING, "rating")
+    rated = lookup(games, ratings.select("ibu_id", "rating"), ["ibu_id"], "left")
+    rated = rated.fillna(START_RATING, "rating")
+    # No race is larger than its year, which often saves measuring them.
+    is_small = size <= max_group_rows(games.sparkSession)
     races = Groups.known_small(rated, "race_id") if is_small else Groups.of(rated, "race_id")
     return (
         races.aggregate(field_total=F.sum("rating"))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from loipe.operators.components import with_component
 from loipe.operators.joins import lookup, stack
-from loipe.scratch import materialise
+from loipe.scratch import materialise, self_contained
 
 _PODIUM = (1, 2, 3)
 
 
+@self_contained
 def pools(starts: DataFrame) -> DataFrame:
     """Each ranked athlete's pool of athletes linked by shared races; ratings compare within one.
 
@@ -33,6 +34,7 @@ def pools(starts: DataFrame) -> DataFrame:
     return pooled.select("ibu_id", "pool_id", "pool_size")
 
 
+@self_contained
 def win_graph_rank(starts: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Weighted PageRank over edges from each athlete to those who beat them to a podium place.
 

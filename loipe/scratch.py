@@ -6,6 +6,8 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,11 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for output that the caller gave no place for."""
-    folder = OwnFolder(spark, shared_folder(spark), f"loipe-{label}")
-    folders = _to_release.get()
-    if folders is not None:
-        folders.append(folder)
-    return folder.path
+    return _own_folder(spark, label).path
 
 
 def materialise(rows: DataFrame, by: str | None = None) -> DataFrame:
@@ -57,6 +55,34 @@ def materialise_only(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
         return _written(build(), path)
 
 
+def self_contained(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame leave nothing but its result in the shared folder."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *args: Any, **options: Any) -> DataFrame:
+        return materialise_only(rows.sparkSession, lambda: job(rows, *args, **options))
+
+    return run
+
+
+class LoopState:
+    """The state of a loop as a stored table, of which only the newest version is kept."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder: OwnFolder | None = None
+
+    def advance(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """As `materialise_only`, and then remove what the call before stored."""
+        folder = _own_folder(self._spark, "step")
+        with released():
+            rows = _written(build(), folder.path)
+        if self._folder is not None:
+            self._folder.remove()
+        self._folder = folder
+        return rows
+
+
 @contextmanager
 def released() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends.
@@ -73,6 +99,14 @@ def released() -> Iterator[None]:
             folder.remove()
 
 
+def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, shared_folder(spark), f"loipe-{label}")
+    folders = _to_release.get()
+    if folders is not None:
+        folders.append(folder)
+    return folder
+
+
 def _written(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
     writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
