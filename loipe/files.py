@@ -30,8 +30,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a glob pattern matches."""
+    return [status.getPath().toString() for status in _statuses(spark, pattern)]
+
+
+def sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The bytes of each file that a glob pattern matches."""
+    return [status.getLen() for status in _statuses(spark, pattern)]
+
+
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in a folder and below it; 0 if there is no such folder."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength() if exists(spark, path) else 0
+
+
+def _statuses(spark: SparkSession, pattern: str) -> Any:
     file_system, hadoop_path = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
+    return file_system.globStatus(hadoop_path) or ()
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -14,6 +14,7 @@ T = TypeVar("T")
 
 MAX_GROUP_ROWS = "spark.loipe.maxGroupRows"
 SHARDS_PER_SEASON = "spark.loipe.shardsPerSeason"
+MAX_SHARD_BYTES = "spark.loipe.maxShardBytes"
 _SHUFFLE_PARTITIONS_PER_SHARD = 200
 
 # Joins on a hot key rely on adaptive execution to split it, also where that costs a shuffle.
@@ -67,6 +68,16 @@ def shards_per_season(spark: SparkSession) -> int:
     return int(spark.conf.get(SHARDS_PER_SEASON, str(default)))
 
 
+def max_shard_bytes(spark: SparkSession) -> int:
+    """The mean size of a season's folders beyond which they are split; a change costs about that."""
+    return int(spark.conf.get(MAX_SHARD_BYTES, str(16 << 20)))
+
+
+def private_copy(spark: SparkSession) -> SparkSession:
+    """A session that starts with this one's settings and views, and whose changes stay its own."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks into which the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

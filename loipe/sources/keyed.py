@@ -1,11 +1,13 @@
 """Parquet tables that can also be appended to, replaced by key and deleted from.
 
-A table is partitioned by the season of its key and by a hash of the key, so changing a few keys
-rewrites a few folders. Such a change is first written in full to a staging folder. A note then
-marks it as pending, and only after that are the table's folders overwritten. While the note
-stands, readers take those folders' rows from the staged copy and the next writer finishes the
-change, so a stop at any point leaves either the old or the new table. One writer at a time is
-assumed.
+A table is partitioned by the season of its key and into shards by a hash of the key, so changing a
+few keys rewrites a few folders. A season whose shards have outgrown `spark.loipe.maxShardBytes` is
+split into more by its next change, which keeps that cost bounded however large the table grows.
+
+A change is first written to a staging folder. A note then marks it as pending, and only after that
+are the table's folders overwritten. While the note stands, readers take those folders' rows from
+the staged copy and the next writer finishes the change, so a stop at any point leaves either the
+old or the new table. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from loipe.functions.seasons import season_of_id
 from loipe.functions.text import whole
 from loipe.operators.joins import stack, with_keys, without_keys
 from loipe.scratch import materialise
-from loipe.session import shards_per_season
+from loipe.session import max_shard_bytes, shards_per_season
 from loipe.sources.tables import Table, empty_table
 
 log = logging.getLogger(__name__)
@@ -34,6 +36,8 @@ SEASON, SHARD = PARTITION_COLUMNS = ("part_season", "part_shard")
 _PARTITION_FIELDS = [StructField(SEASON, StringType()), StructField(SHARD, IntegerType())]
 # Keys without a four-digit season share one folder name, which bounds the number of partitions.
 _NO_SEASON = "other"
+# So many small files in a folder, and `append_new` merges them.
+_MOST_SMALL_FILES = 8
 
 Partition = tuple[str, int]
 Change = Callable[[DataFrame], DataFrame]
@@ -41,10 +45,18 @@ Change = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Layout:
-    """The key by which a table's rows are replaced, and how to tell the season from it."""
+    """The key by which a table's rows are placed and replaced, and how to tell its season.
+
+    With `within`, rows are replaced only if they agree in those columns too.
+    """
 
     key: str
     season_of: Callable[[str], Column] = season_of_id
+    within: tuple[str, ...] = ()
+
+    def keys_of(self, rows: DataFrame) -> DataFrame:
+        """The distinct keys of some rows."""
+        return rows.select(self.key, *self.within).distinct()
 
 
 BY_SEASON = Layout("season_id", F.col)
@@ -83,13 +95,24 @@ class KeyedTable(Table):
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows of the given keys, reading only the folders that can hold them."""
-        keys = keys.select(self.layout.key)
-        return with_keys(self._rows_in(self._partitions_of(keys)), keys.distinct())
+        keys = self.layout.keys_of(keys)
+        return with_keys(self._rows_in(self._partitions_of(keys)), keys)
 
     def overwrite(self, rows: DataFrame, keep_if_empty: bool = False) -> None:
         """Make `rows`, which must not be read from this table, its whole content."""
-        if not (keep_if_empty and rows.isEmpty()):
+        if keep_if_empty and rows.isEmpty():
+            return
+        if not self.exists():
             self._write_whole(rows)
+            return
+        self.finish_pending()
+        every_folder = self._folder("*", "*")
+        before = self._data_files(every_folder)
+        writer = self._writer(self._placed(rows)).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+        skipped = before & self._data_files(every_folder)
+        self._empty({path.rpartition("/")[0] for path in skipped}, rows)
+        self._define(**self._definition() | {"schema": rows.schema.jsonValue()})
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without rewriting stored ones and return their number; none write nothing."""
@@ -112,11 +135,18 @@ class KeyedTable(Table):
         return added.get["rows"]
 
     def append_new(self, rows: DataFrame, identity: Sequence[str]) -> int:
-        """Append the rows whose key and `identity` columns are not stored yet; safe to repeat."""
+        """Append the rows whose key and `identity` columns are not stored yet; safe to repeat.
+
+        The folders that they go to are compacted first if many appends have left small files there.
+        """
         if self._has_content():
             partitions = self._partitions_of(rows)
             if not partitions:
                 return 0
+            if fragmented := [part for part in partitions if self._is_fragmented(part)]:
+                self.finish_pending()
+                self._rewrite(fragmented, lambda stored: stored)
+                partitions = self._partitions_of(rows)
             known = self._rows_in(partitions).select(self.layout.key, *identity)
             rows = without_keys(rows, known)
         return self.append(rows)
@@ -132,7 +162,7 @@ class KeyedTable(Table):
             return
         self.finish_pending()
         # Stored on their own, the keys have a known size: few are broadcast, many shuffled.
-        keys = materialise(keys.select(self.layout.key).distinct())
+        keys = materialise(self.layout.keys_of(keys))
         if partitions := self._partitions_of(keys):
             self._rewrite(partitions, lambda stored: stack([without_keys(stored, keys), rows]))
 
@@ -144,7 +174,7 @@ class KeyedTable(Table):
     def delete_where(self, condition: Column | str) -> None:
         """Remove the rows for which `condition` is true; unknown keeps a row."""
         if not self._has_content():
-            self._output.refuse_if_foreign()
+            self.refuse_if_foreign()
             log.warning("Nothing to delete: there is no table at %s.", self.path)
             return
         self.finish_pending()
@@ -165,35 +195,61 @@ class KeyedTable(Table):
         rows, partitions = self._staged_change(definition)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*PARTITION_COLUMNS).mode("overwrite").parquet(self.path)
-        # A dynamic overwrite skips the folders for which it has no rows.
-        no_rows = rows.drop(*PARTITION_COLUMNS).limit(0).write.mode("overwrite")
-        for season, shard in set(partitions) - set(_distinct_partitions(rows)):
-            no_rows.parquet(f"{self.path}/{SEASON}={season}/{SHARD}={shard}")
-        self._output.note.write(schema=definition["schema"], shards=definition["shards"])
+        skipped = set(partitions) - set(_distinct_partitions(rows))
+        self._empty({self._folder(*partition) for partition in skipped}, rows)
+        del definition["staged"], definition["partitions"]
+        self._output.note.write(**definition)
         self._pending.clear()
 
+    def _empty(self, folders: Collection[str], rows: DataFrame) -> None:
+        """Overwrite with no rows the folders that a dynamic overwrite skips for having none."""
+        for folder in folders:
+            rows.drop(*PARTITION_COLUMNS).limit(0).write.mode("overwrite").parquet(folder)
+
+    def _folder(self, season: str, shard: int | str) -> str:
+        return f"{self.path}/{SEASON}={season}/{SHARD}={shard}"
+
+    def _is_fragmented(self, partition: Partition) -> bool:
+        sizes = files.sizes(self.spark, f"{self._folder(*partition)}/part-*")
+        small = max_shard_bytes(self.spark) // _MOST_SMALL_FILES
+        return sum(size < small for size in sizes) >= _MOST_SMALL_FILES
+
     def _has_content(self) -> bool:
         return self.exists() or self._initial() is not None
 
     def _write_whole(self, rows: DataFrame, counter: Observation | None = None) -> None:
-        shards = shards_per_season(self.spark)
-        with self._overwriting(schema=rows.schema.jsonValue(), shards=shards):
-            self._writer(self._placed(rows, shards), counter).mode("overwrite").parquet(self.path)
+        definition = {"schema": rows.schema.jsonValue(), "shards": shards_per_season(self.spark)}
+        writer = self._writer(self._placed(rows, definition), counter)
+        writer.mode("overwrite").parquet(self._output.claim())
+        self._define(**definition)
 
     def _rewrite(self, partitions: Sequence[Partition], change: Change) -> None:
         """Replace some folders by `change(their rows)`; a first write takes all initial rows."""
         if not self.exists():
             self._write_whole(change(self.read()))
             return
+        definition, partitions = self._with_splits(partitions)
         rows = change(self._rows_in(partitions))
         staged = files.OwnFolder(self.spark, self._staging, self.name)
-        self._writer(self._placed(rows)).parquet(staged.path)
+        self._writer(self._placed(rows, definition)).parquet(staged.path)
         # The change may bring new columns, which the table's other files then read as null.
-        definition = self._definition() | {"schema": rows.schema.jsonValue()}
+        definition["schema"] = rows.schema.jsonValue()
         self._pending.write(**definition, staged=staged.name, partitions=partitions)
         self.finish_pending()
         staged.remove()
 
+    def _with_splits(self, touched: Sequence[Partition]) -> tuple[dict[str, Any], list[Partition]]:
+        """The definition once outgrown seasons have half-full shards, and the folders to rewrite."""
+        definition, partitions, most = self._definition(), set(touched), max_shard_bytes(self.spark)
+        split = definition.setdefault("split_seasons", {})
+        for season in {season for season, _ in touched}:
+            shards = split.get(season, definition["shards"])
+            size = files.total_size(self.spark, f"{self.path}/{SEASON}={season}")
+            if size > shards * most:
+                partitions |= {(season, shard) for shard in range(shards)}
+                split[season] = 2 * size // most
+        return definition, sorted(partitions)
+
     def _staged_change(self, definition: dict[str, Any]) -> tuple[DataFrame, list[Partition]]:
         rows = self._scan(f"{self._staging}/{definition['staged']}", definition)
         return rows, [tuple(partition) for partition in definition["partitions"]]
@@ -225,16 +281,16 @@ class KeyedTable(Table):
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         return reader.parquet(*present) if present else empty_table(self.spark, schema)
 
-    def _placed(self, rows: DataFrame, shards: int | None = None) -> DataFrame:
-        if shards is None:
-            shards = self._definition()["shards"] if self.exists() else 1
+    def _placed(self, rows: DataFrame, definition: dict[str, Any] | None = None) -> DataFrame:
+        definition = definition or self._latest_note() or {"shards": 1}
         season = self.layout.season_of(self.layout.key)
-        return rows.withColumns(
-            {
-                SEASON: F.when(season.rlike(whole("[0-9]{4}")), season).otherwise(_NO_SEASON),
-                SHARD: F.pmod(F.xxhash64(self.layout.key), F.lit(shards)).cast("int"),
-            }
-        )
+        season = F.when(season.rlike(whole("[0-9]{4}")), season).otherwise(_NO_SEASON)
+        shards = F.lit(definition["shards"])
+        if split := definition.get("split_seasons"):
+            by_season = F.map_from_arrays(F.lit(list(split)), F.lit(list(split.values())))
+            shards = F.ifnull(F.try_element_at(by_season, season), shards)
+        shard = F.pmod(F.xxhash64(self.layout.key), shards).cast("int")
+        return rows.withColumns({SEASON: season, SHARD: shard})
 
     def _partitions_of(self, keys: DataFrame) -> list[Partition]:
         return _distinct_partitions(self._placed(keys))

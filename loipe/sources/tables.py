@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +10,12 @@ from pyspark.sql.types import StructType
 
 from loipe import files
 
+# The one partition of a table that is always written whole.
+_PART, _WHOLE = "part_of_table", "whole"
+
 
 class TableError(RuntimeError):
-    """A table is absent or half overwritten."""
+    """A table is absent."""
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -27,7 +28,8 @@ class Table:
     """The folder `name`.parquet in `root`.
 
     Its schema is noted once a write has finished, so the leftovers of a stopped write are never
-    taken for the table.
+    taken for the table. Later writes are dynamic partition overwrites, for which Spark writes beside
+    the table and switches folders only once all is written; until then the old rows stay readable.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str) -> None:
@@ -45,6 +47,10 @@ class Table:
         """Whether the folder holds files that something else wrote; those are only ever read."""
         return self._output.is_foreign()
 
+    def refuse_if_foreign(self) -> None:
+        """Raise FileExistsError if the table is one that may only be read."""
+        self._output.refuse_if_foreign()
+
     def is_keyed(self) -> bool:
         """Whether the existing table was written by a `KeyedTable`."""
         return "shards" in self._definition()
@@ -52,20 +58,28 @@ class Table:
     def read(self) -> DataFrame:
         """All rows."""
         schema = StructType.fromJson(self._definition()["schema"])
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).parquet(self.path).drop(_PART)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole content."""
-        with self._overwriting(schema=rows.schema.jsonValue()):
-            rows.write.mode("overwrite").parquet(self.path)
-
-    @contextmanager
-    def _overwriting(self, **definition: Any) -> Iterator[None]:
         self._output.claim()
+        folder = f"{self.path}/{_PART}={_WHOLE}"
+        before = self._data_files(folder) if self.exists() else set()
+        writer = rows.withColumn(_PART, F.lit(_WHOLE)).write.partitionBy(_PART).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic" if before else "static").parquet(self.path)
+        # A dynamic overwrite skips a folder for which it has no rows.
+        if before and before & self._data_files(folder):
+            rows.limit(0).write.mode("overwrite").parquet(folder)
+        self._define(schema=rows.schema.jsonValue())
+
+    def _data_files(self, folders: str) -> set[str]:
+        return set(files.matching(self.spark, f"{folders}/part-*"))
+
+    def _define(self, **definition: Any) -> None:
+        """Note what the table now is; a second note stands in while the first is rewritten."""
         existed = self.exists()
         if existed:
-            self._pending.write(overwriting=True)
-        yield
+            self._pending.write(**definition)
         self._output.note.write(**definition)
         if existed:
             self._pending.clear()
@@ -77,8 +91,6 @@ class Table:
         note = self._latest_note()
         if note is None:
             raise TableError(f"There is no table at {self.path}.")
-        if note.get("overwriting"):
-            raise TableError(f"An overwrite of {self.path} has not finished; run its job again.")
         return note
 
 

@@ -6,11 +6,13 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from loipe import scratch
 from loipe.files import Note
-from loipe.session import SHARDS_PER_SEASON
+from loipe.session import MAX_SHARD_BYTES, SHARDS_PER_SEASON
 from loipe.sources.exports import export_by_season
+from loipe.sources.keyed import KeyedTable
 from loipe.sources.tables import Table, TableError, store
 from loipe.sources.warehouse import Dataset, Warehouse
 from tests.builders import frame, land, result
@@ -132,23 +134,49 @@ def test_a_stop_in_the_middle_of_a_change_loses_no_rows(table, rows):
     assert not any("_staging" in path for path in table.read().inputFiles())
 
 
-def test_a_stopped_overwrite_is_never_read_as_the_table(spark, tmp_path, rows):
+def test_a_stopped_first_write_is_never_read_as_the_table(spark, tmp_path, rows):
     table, data = Table(spark, str(tmp_path), "scores"), Dataset(spark, tmp_path)
-
-    def stop_overwrite():
-        with stopped_at(Note, "write", lambda note, **values: "schema" in values):
-            table.overwrite(rows((A, "half")))
-
-    stop_overwrite()
+    with stopped_at(Note, "write", lambda note, **values: "schema" in values):
+        table.overwrite(rows((A, "half")))
     assert data.find("scores") is None
-    table.overwrite(rows(*ROWS))
-    stop_overwrite()
-    with pytest.raises(TableError, match="has not finished"):
-        data.read("scores")
     table.overwrite(rows((B, "1")))
     assert rows_of(data.read("scores")) == [(B, "1")]
 
 
+@pytest.mark.parametrize("kind", [Table, KeyedTable])
+def test_a_failed_overwrite_leaves_the_old_rows_for_every_reader(spark, tmp_path, rows, kind):
+    table = kind(spark, str(tmp_path), "scores")
+    table.overwrite(rows(*ROWS))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.overwrite(rows(*ROWS).repartition(2).withColumn("rank", F.raise_error("made-up failure").cast("string")))
+    for found in (table.read(), spark.read.parquet(table.path).select("race_id", "rank")):
+        assert_same_rows(rows_of(found), ROWS)
+    for new in ([(B, "1")], []):
+        table.overwrite(rows(*new))
+        assert rows_of(table.read()) == new
+
+
+def test_a_grown_season_is_split_so_that_a_change_leaves_most_files_alone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MAX_SHARD_BYTES, "20000")
+    table = Warehouse(session, tmp_path).table("scores")
+    many = session.range(1000).selectExpr("'BT2526R' || id % 100 AS race_id", "sha2(string(id), 256) AS rank")
+    table.overwrite(many)
+    table.upsert(many.where("race_id = 'BT2526R0'"))
+    before = data_files(table)
+    table.upsert(many.where("race_id = 'BT2526R1'"))
+    assert len(before) >= 4 and len(before - data_files(table)) == 1
+    assert rows_of(table.read()) == rows_of(many)
+    assert table.read_keys(many.where("race_id = 'BT2526R7'")).count() == 10
+
+
+def test_many_small_appends_leave_few_files(absent, rows):
+    for number in range(11):
+        absent.append_new(rows((A, str(number))), ["rank"])
+        assert len(data_files(absent)) <= 8
+    assert_same_rows(rows_of(absent.read()), [(A, str(number)) for number in range(11)])
+
+
 def test_files_of_others_are_read_but_never_overwritten(spark, tmp_path, rows):
     land(tmp_path, raw_results=[result("A1")])
     warehouse = Warehouse(spark, tmp_path)
@@ -188,6 +216,13 @@ def test_scratch_tables_go_to_the_shared_folder_and_only_own_ones_are_released(s
     assert earlier.count() == len(ROWS)
 
 
+def test_a_loop_keeps_only_its_newest_state(spark, rows):
+    state = scratch.LoopState(spark)
+    first = state.advance(lambda: rows(*ROWS))
+    path = first.inputFiles()[0].removeprefix("file://")
+    assert state.advance(first.distinct).count() == len(set(ROWS)) and not Path(path).exists()
+
+
 def test_a_cluster_never_gets_a_machine_local_scratch_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
