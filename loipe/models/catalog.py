@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loipe.functions import labels
@@ -15,7 +15,7 @@ from loipe.functions.points import NATIONS_CUP, WORLD_CUP, Cup, without_negative
 from loipe.models import bronze, marts, starts
 from loipe.operators.joins import stack, with_keys
 from loipe.scratch import materialise
-from loipe.sources import schemas
+from loipe.session import private_copy
 from loipe.sources.warehouse import Dataset
 
 MAIN_MART = "results_with_points"
@@ -28,7 +28,8 @@ PUBLISHED_MODELS = (
     "mart_races",
     MAIN_MART,
 )
-MODEL_NAMES = (*PUBLISHED_MODELS, "athlete_starts")
+STARTS = "athlete_starts"
+MODEL_NAMES = (*PUBLISHED_MODELS, STARTS)
 # The names by which older dashboards' SQL calls the models.
 SHORT_NAMES = {
     "events": "bronze_events",
@@ -171,9 +172,11 @@ class Models:
 
     @cached_property
     def athlete_starts(self) -> DataFrame:
-        """One row per athlete and individual race."""
-        rows = starts.athlete_starts(self.stored_results, self.stored_competitions)
-        return self._keep("athlete_starts", rows)
+        """One row per athlete and individual race: the dataset's published copy, if it has one."""
+        published = self.tables.find(STARTS)
+        if published is not None:
+            return published
+        return starts.athlete_starts(self.stored_results, self.stored_competitions)
 
     def build(self, name: str) -> DataFrame:
         """The model with one of the `MODEL_NAMES`."""
@@ -186,19 +189,35 @@ class Models:
 
         Unless options are set, a model that was published into the dataset is read as it stands.
         Values never become part of the SQL text, and a marker without a value is an error.
+
+        The SQL runs in a private copy of the session, where these names hide the caller's views of
+        the same names. A table is opened only once Spark reports that the SQL needs it.
         """
-        names = set(re.findall(r"\w+", text.lower())) & {*schemas.TABLES, *MODEL_NAMES}
-        # The short names are everyday words, so they count only where a table belongs.
-        names |= set(re.findall(r"\b(?:from|join)\s+`?(\w+)", text.lower())) & set(SHORT_NAMES)
-        for name in names:
-            self._by_name(SHORT_NAMES.get(name, name)).createOrReplaceTempView(name)
-        return self.tables.spark.sql(text, args=dict(parameters or {}))
+        session = private_copy(self.tables.spark)
+        models = Models(self.tables.in_session(session), self.options)
+        unopened = {name.lower(): name for name in (*self.tables.names(), *MODEL_NAMES)} | SHORT_NAMES
+        for view in session.sql("SHOW VIEWS").where("isTemporary").collect():
+            if view.viewName in unopened:
+                session.catalog.dropTempView(view.viewName)
+        while True:
+            try:
+                return session.sql(text, args=dict(parameters or {}))
+            except AnalysisException as error:
+                name = (error.getMessageParameters() or {}).get("relationName", "").strip("`").lower()
+                if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND" or name not in unopened:
+                    raise
+            models._by_name(unopened.pop(name)).createOrReplaceTempView(f"`{name}`")
 
     def _by_name(self, name: str) -> DataFrame:
         if name not in MODEL_NAMES:
             return self.tables.read(name)
         published = self.tables.find(name) if self.options == AS_PUBLISHED else None
-        return self.build(name) if published is None else published
+        if published is not None:
+            return published
+        if name == MAIN_MART:
+            numbered = marts.with_team_numbers(self.bronze_results, self.mart_races, lazy=True)
+            return self._with_points(numbered)
+        return self.build(name)
 
     def _both_origins(
         self,

@@ -131,23 +131,31 @@ def with_races(results: DataFrame, race_rows: DataFrame, *more_keys: str) -> Dat
     return results.join(details, keys).select(*results.columns, *race_columns)
 
 
-def with_team_numbers(results: DataFrame, race_rows: DataFrame) -> DataFrame:
+def with_team_numbers(results: DataFrame, race_rows: DataFrame, lazy: bool = False) -> DataFrame:
     """`with_races` plus `athlete_team_num`: the place among compatriots if it applies, else 1.
 
     A field is cut into bands of ranks, of which an ordinary race has one and an open race many.
     Results are joined and numbered band by band in a single shuffle, and each band's numbers start
     after the compatriots in the bands before it. Unranked results sort last in any band, so they
     are spread by their place in the list.
+
+    The bands are normally measured at once. If `lazy`, they are an outer join that Spark drops
+    unless the number is read, and a band is never cut further, however many share a rank in it.
     """
     place = F.coalesce("rank", "result_order", F.lit(0))
     banded = results.withColumn("band", F.floor(place / slice_rows(results.sparkSession)))
-    bands = materialise(lookup(race_rows, _bands(banded, race_rows), ["race_id"]))
-    joined = with_races(banded, bands.drop("count"), "band").withColumn(
-        "ahead", F.ifnull(F.try_element_at("ahead", _nation_key()), F.lit(0))
-    )
-    # Only ties on a vast scale make a band too large for a task.
-    sizes = bands.select("race_id", "band", "count")
-    numbered = Groups.of(joined, "race_id", "band", "nationality", sizes=sizes).row_number(
+    bands, keys = _bands(banded, race_rows), ["race_id", "band"]
+    if lazy:
+        joined = with_races(banded, race_rows)
+        joined = joined.join(bands, keys, "left").select(*joined.columns, "ahead")
+        groups = Groups.known_small(joined, *keys, "nationality")
+    else:
+        bands = materialise(lookup(race_rows, bands, ["race_id"]))
+        joined = with_races(banded, bands.drop("count"), "band")
+        # Only ties on a vast scale make a band too large for a task.
+        groups = Groups.of(joined, *keys, "nationality", sizes=bands.select(*keys, "count"))
+    ahead = F.ifnull(F.try_element_at("ahead", _nation_key()), F.lit(0))
+    numbered = groups.apply(lambda rows: rows.withColumn("ahead", ahead)).row_number(
         "in_band", *map(F.asc_nulls_last, _FINISHING_ORDER)
     )
     is_placed = F.col("discipline_id").isin(*INDIVIDUAL_DISCIPLINES) & F.col("rank").isNotNull()

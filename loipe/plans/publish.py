@@ -8,13 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loipe.functions.seasons import season_of_id
-from loipe.models import bronze
-from loipe.models.catalog import AS_PUBLISHED, MAIN_MART, PUBLISHED_MODELS, MartOptions, Models
+from loipe.models import bronze, starts
+from loipe.models.catalog import (
+    AS_PUBLISHED,
+    MAIN_MART,
+    PUBLISHED_MODELS,
+    STARTS,
+    MartOptions,
+    Models,
+)
 from loipe.operators.joins import stack
 from loipe.plans.refresh import Keys, Loads, Refresh
 from loipe.quality import values
 from loipe.session import concurrently
-from loipe.sources.tables import Table
+from loipe.sources.tables import Table, store
 from loipe.sources.warehouse import Dataset, Warehouse
 
 
@@ -52,6 +59,13 @@ def rebuild_marts(
     return models
 
 
+def publish_starts(source: Dataset, target: Warehouse) -> DataFrame:
+    """Write `athlete_starts`. Reports on `target` then read this copy until it is written again."""
+    models = Models(source)
+    rows = starts.athlete_starts(models.stored_results, models.stored_competitions)
+    return store(rows, target.path, STARTS)
+
+
 def register_views(target: Warehouse, database: str) -> None:
     """Name the published models in a catalog database, where dashboards' own sessions see them."""
     spark = target.spark
@@ -95,6 +109,8 @@ def refresh_results_and_mart(
     elif replaced is not None:
         models = Models(refresh.warehouse, options, only_races=replaced)
         mart.replace(replaced, models.results_with_points)
+    # A view lists its files once, so it has to be named anew.
+    mart.read().createOrReplaceTempView(MAIN_MART)
     return loads
 
 

@@ -32,6 +32,16 @@ class Dataset:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    def in_session(self, spark: SparkSession) -> Dataset:
+        """The same tables as another session reads them."""
+        return Dataset(spark, self.path)
+
+    def names(self) -> set[str]:
+        """The names of the tables that `read` gives."""
+        paths = files.matching(self.spark, f"{self.path}/*.parquet")
+        in_folder = {path.rpartition("/")[2].removesuffix(".parquet") for path in paths}
+        return in_folder | set(filter(self._may_be_absent, schemas.TABLES))
+
     def find(self, name: str, keys: DataFrame | None = None) -> DataFrame | None:
         """As `read`, but None if there is no such table."""
         table, layout = Table(self.spark, self.path, name), STORED_LAYOUTS.get(name, BY_RACE)
@@ -93,6 +103,12 @@ class Warehouse(Dataset):
         """A new warehouse in the session's shared folder."""
         return cls(spark, new_folder(spark, "warehouse"), base)
 
+    def in_session(self, spark: SparkSession) -> Warehouse:
+        return Warehouse(spark, self.path, self.base and self.base.in_session(spark))
+
+    def names(self) -> set[str]:
+        return super().names() | (self.base.names() if self.base else set())
+
     def table(self, name: str, layout: Layout | None = None) -> KeyedTable:
         """A table to change by key. Other than the stored tables, it goes by race unless told."""
         layout = layout or STORED_LAYOUTS.get(name, BY_RACE)

@@ -13,7 +13,17 @@ from loipe.plans.refresh import Refresh
 from loipe.quality import values
 from loipe.sources.keyed import KeyedTable
 from loipe.sources.warehouse import Dataset, Warehouse
-from tests.builders import EVENT, RACE, competition, dataset, event, land, result, result_list
+from tests.builders import (
+    EVENT,
+    RACE,
+    competition,
+    dataset,
+    event,
+    frame,
+    land,
+    result,
+    result_list,
+)
 from tests.comparing import plan_of, rows_of
 from tests.stopping import stopped_at
 
@@ -98,7 +108,42 @@ def test_filters_and_column_choices_reach_the_scan_through_the_main_mart(spark,
     text = "SELECT new_wc FROM results_with_points WHERE nationality = :nat"
     plan = plan_of(models.sql(text, {"nat": "VRK"}))
     assert "EqualTo(nat,VRK)" in plan and "Window" not in plan
-    assert "ReadSchema: struct<result_order:string,nat:string,rank:string,race_id:string>" in plan
+    assert "ReadSchema: struct<nat:string,rank:string,race_id:string>" in plan
+
+
+def test_sql_over_the_main_mart_reads_no_result_before_the_callers_action(spark, tmp_path):
+    models = Models.at(spark, dataset(tmp_path, raw_results=[result("A")], **CALENDAR))
+    # Corrupted for the test, so that any scan fails.
+    next((tmp_path / "raw_results.parquet").iterdir()).write_text("not Parquet")
+    rows = models.sql("SELECT * FROM results_with_points")
+    with pytest.raises(Exception, match="raw_results"):
+        rows.collect()
+
+
+def test_sql_gives_the_same_main_mart_as_the_job(sliced_spark, tmp_path):
+    results = [result(f"A{n}", rank=str(n // 2), nat=("VRK", None)[n % 3 == 0]) for n in range(30)]
+    models = Models.at(sliced_spark, dataset(tmp_path, raw_results=results, **CALENDAR))
+    assert rows_of(models.sql("FROM results_with_points")) == rows_of(models.results_with_points)
+
+
+def test_any_table_goes_by_name_anywhere_and_the_callers_views_survive(spark, tmp_path):
+    session = spark.newSession()
+    for name in ("events", "mine"):
+        session.range(7).createOrReplaceTempView(name)
+    folder = land(tmp_path, raw_results=[result("A", RELAY)], **CALENDAR)
+    Warehouse(session, folder).table("result_history").append(frame(session, "race_id string", [(RACE,)]))
+    models = Models.at(session, folder)
+    for text, expected in {
+        "SELECT count(*) FROM result r, Races c WHERE r.race_id = c.race_id": 1,
+        "SELECT ibu_id FROM IDENTIFIER(:t)": "A",
+        "SELECT race_id FROM result_history": RACE,
+        "SELECT 'raw_splits' AS x FROM raw_results": "raw_splits",
+        "SELECT count(*) + (SELECT count(*) FROM mine) FROM events": len(CALENDAR["raw_events"]) + 7,
+    }.items():
+        assert rows_of(models.sql(text, {"t": "raw_results"})) == [(expected,)]
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        models.sql("FROM raw_splits")
+    assert session.table("events").count() == 7 and not session.catalog.tableExists("result")
 
 
 def test_bound_values_are_only_ever_data(spark, tmp_path):
@@ -153,6 +198,7 @@ def test_an_updated_mart_equals_a_full_rebuild_after_a_stop(spark, tmp_path):
     publish.refresh_results_and_mart(refresh, warehouse)
     mart = warehouse.read(MAIN_MART)
     assert rows_of(mart) == rows_of(Models(warehouse).results_with_points)
+    assert rows_of(mart) == rows_of(spark.table(MAIN_MART))
     assert rows_of(mart.select("ibu_id")) == [("A",), ("B",), ("archived",), ("old",)]
 
 
