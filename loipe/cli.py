@@ -12,8 +12,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from loipe import scratch
+from loipe.functions.seasons import current_season
 from loipe.models.catalog import AS_PUBLISHED, CORRECTED, Models
-from loipe.plans import maintenance, publish, requests
+from loipe.plans import maintenance, publish, requests, retention
 from loipe.plans.refresh import Loads, Refresh
 from loipe.quality import responses, values
 from loipe.registry import QUERIES, STREAMS
@@ -49,6 +50,11 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--races": {"type": int, "default": 1, "help": "how many to load; 0 for all (default: 1)"},
     "--strict": {"action": "store_true", "help": "fail if a required value is unreadable"},
     "--interval": {"help": "such as '1 minute' (default: take what has landed and stop)"},
+    "--files-per-batch": {"type": int, "help": "landed files in a batch (default: all new ones)"},
+    "--extra-fields": {"action": "store_true", "help": "also store the undeclared fields"},
+    "--seasons": {"nargs": "+", "help": "season ids, or 'all' (default: the current one)"},
+    "--cold": {"required": True, "help": "folder of the retired responses"},
+    "--keep-days": {"type": int, "default": 30, "help": "how long all responses stay (default: 30)"},
     "--corrected": {
         "action": "store_const",
         "dest": "options",
@@ -71,6 +77,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
 _COMMANDS: dict[Command, tuple[str, ...]] = {}
 _STORED = ("--warehouse", "--base")
 _FEED = ("--landing", *_STORED)
+_LOAD = (*_FEED, "--extra-fields")
 
 
 def _command(*arguments: str) -> Callable[[Command], Command]:
@@ -83,55 +90,56 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command(*_FEED, "--keys")
+@_command(*_LOAD, "--as-of", "--seasons")
 def refresh_events(spark: SparkSession, args: Namespace) -> None:
     """Reload the events of some seasons."""
-    _log_loads(_jobs(spark, args).events(args.keys))
+    seasons = args.seasons or [current_season(args.as_of)]
+    _log_loads(_jobs(spark, args).events(None if seasons == ["all"] else seasons))
 
 
-@_command(*_FEED, "--keys")
+@_command(*_LOAD, "--keys")
 def refresh_competitions(spark: SparkSession, args: Namespace) -> None:
     """Reload the race lists of some events."""
     _log_loads(_jobs(spark, args).competitions(args.keys))
 
 
-@_command(*_FEED, "--keys")
+@_command(*_LOAD, "--keys")
 def refresh_races(spark: SparkSession, args: Namespace) -> None:
     """Reload the results and splits of some races."""
     _log_loads(_jobs(spark, args).races(args.keys))
 
 
-@_command(*_FEED, "--as-of", "--season")
+@_command(*_LOAD, "--as-of", "--season")
 def refresh_season(spark: SparkSession, args: Namespace) -> None:
     """Reload one season from its events down to its splits."""
     _log_loads(_jobs(spark, args).season(args.as_of, args.season))
 
 
-@_command(*_FEED, "--as-of")
+@_command(*_LOAD, "--as-of")
 def refresh_calendar(spark: SparkSession, args: Namespace) -> None:
     """Reload the current season's events and the races of those under way."""
     _log_loads(_jobs(spark, args).calendar(args.as_of))
 
 
-@_command(*_FEED, "--as-of")
+@_command(*_LOAD, "--as-of")
 def refresh_live_status(spark: SparkSession, args: Namespace) -> None:
     """Reload the events with a race that has started but not finished."""
     _log_loads(_jobs(spark, args).live_status(args.as_of))
 
 
-@_command(*_FEED, "--races")
+@_command(*_LOAD, "--races")
 def fill_missing_results(spark: SparkSession, args: Namespace) -> None:
     """Load the newest finished races that have no results."""
     _log_loads(_jobs(spark, args).missing_results(args.races or None))
 
 
-@_command(*_FEED)
+@_command(*_LOAD)
 def refresh_stalest_season(spark: SparkSession, args: Namespace) -> None:
     """Reload the season that was refreshed longest ago."""
     _log_loads(_jobs(spark, args).stalest_season())
 
 
-@_command(*_FEED, "--as-of")
+@_command(*_LOAD, "--as-of")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Discard the feed tables and rebuild all seasons."""
     _log_loads(_jobs(spark, args).backfill(args.as_of))
@@ -153,14 +161,14 @@ def rebuild_marts(spark: SparkSession, args: Namespace) -> None:
         publish.register_views(_marts(spark, args), args.database)
 
 
-@_command(*_FEED, "--marts", "--keys", "--corrected")
+@_command(*_LOAD, "--marts", "--keys", "--corrected")
 def update_main_mart(spark: SparkSession, args: Namespace) -> None:
     """Reload some races' results and recompute the main mart for those alone."""
     jobs, marts = _jobs(spark, args), _marts(spark, args)
     _log_loads(publish.refresh_results_and_mart(jobs, marts, args.keys, args.options))
 
 
-@_command(*_FEED, "--marts", "--as-of", "--corrected")
+@_command(*_LOAD, "--marts", "--as-of", "--corrected")
 def race_day(spark: SparkSession, args: Namespace) -> None:
     """Run the calendar, status, results and mart jobs in order."""
     jobs = _jobs(spark, args)
@@ -180,6 +188,29 @@ def compact_results(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact_results(_warehouse(spark, args)).orderBy("season_id").show(100)
 
 
+@_command(*_STORED)
+def publish_starts(spark: SparkSession, args: Namespace) -> None:
+    """Write the table of starts, which the reports then read instead of deriving it."""
+    warehouse = _warehouse(spark, args)
+    publish.publish_starts(warehouse, warehouse)
+
+
+@_command(*_STORED, "--output")
+def sweep_withdrawn(spark: SparkSession, args: Namespace) -> None:
+    """Set aside the races, results and splits that have lost their parent, and list them."""
+    counts = retention.sweep_withdrawn(_warehouse(spark, args))
+    _deliver(counts.where("rows_swept > 0"), args.output)
+
+
+@_command("--landing", "--base", "--cold", "--as-of", "--keep-days")
+def retire_responses(spark: SparkSession, args: Namespace) -> None:
+    """Move old responses that no refresh would load to cold tables."""
+    landing = Warehouse(spark, args.landing, Dataset(spark, args.base) if args.base else None)
+    cold = Warehouse(spark, args.cold)
+    found = retention.retire_responses(landing, cold, args.as_of, args.keep_days)
+    found.groupBy("source", "state").count().orderBy("source", "state").show()
+
+
 @_command("table", "condition", *_STORED)
 def delete(spark: SparkSession, args: Namespace) -> None:
     """Delete the rows of a stored table for which a condition is true."""
@@ -200,11 +231,12 @@ def pending_requests(spark: SparkSession, args: Namespace) -> None:
     _deliver(requests.pending(jobs.landing, jobs.warehouse), args.output)
 
 
-@_command("stream", *_FEED, "--interval")
+@_command("stream", *_FEED, "--interval", "--files-per-batch")
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current as responses land."""
     jobs = _jobs(spark, args)
-    STREAMS[args.stream](Streams(jobs.landing, jobs.warehouse, args.interval)).awaitTermination()
+    streams = Streams(jobs.landing, jobs.warehouse, args.interval, args.files_per_batch)
+    STREAMS[args.stream](streams).awaitTermination()
 
 
 @_command("query", "--data", "--output")
@@ -241,7 +273,7 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-        command.set_defaults(run=run, as_of=datetime.now(timezone.utc))
+        command.set_defaults(run=run, as_of=datetime.now(timezone.utc), extra_fields=False)
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 
@@ -251,7 +283,8 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _jobs(spark: SparkSession, args: Namespace) -> Refresh:
-    return Refresh(Dataset(spark, args.landing), _warehouse(spark, args))
+    landing = Dataset(spark, args.landing)
+    return Refresh(landing, _warehouse(spark, args), extra_fields=args.extra_fields)
 
 
 def _marts(spark: SparkSession, args: Namespace) -> Warehouse:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,20 +27,31 @@ def reload_archive_files(folder: str, warehouse: Warehouse) -> None:
     The tables are independent: a kind without a file fails the job with FileNotFoundError, but
     its table stays as it was and the others are still loaded.
     """
-    _reload_archive(warehouse, partial(archive.read_lines, warehouse.spark, folder))
+    _reload_archive(warehouse, partial(archive.read_files, warehouse.spark, folder))
 
 
-def reload_archive_lines(lines: DataFrame, warehouse: Warehouse) -> None:
-    """Overwrite the three archive tables from CSV files that were landed line by line."""
-    _reload_archive(warehouse, lambda kind: lines)
+def reload_archive_lines(
+    lines: DataFrame, warehouse: Warehouse, kinds: Collection[str] = archive.KINDS
+) -> None:
+    """The same from CSV files that were landed line by line; a kind without lines has no file."""
 
+    def rows_of(kind: str) -> DataFrame:
+        if lines.where(F.col("kind") == kind).isEmpty():
+            raise FileNotFoundError(f"No archive file of {kind} has landed.")
+        return archive.parse_lines(lines, kind).drop("file_name", "line_no")
 
-def _reload_archive(warehouse: Warehouse, lines_of: Callable[[str], DataFrame]) -> None:
+    _reload_archive(warehouse, rows_of, kinds)
+
+
+def _reload_archive(
+    warehouse: Warehouse,
+    rows_of: Callable[[str], DataFrame],
+    kinds: Collection[str] = archive.KINDS,
+) -> None:
     def reload(kind: str) -> None:
-        rows = archive.parse_lines(lines_of(kind), kind)
-        warehouse.table(archive.table_name(kind)).overwrite(rows)
+        warehouse.table(archive.table_name(kind)).overwrite(rows_of(kind))
 
-    concurrently(warehouse.spark, *(partial(reload, kind) for kind in archive.KINDS))
+    concurrently(warehouse.spark, *(partial(reload, kind) for kind in kinds))
 
 
 def history_rows(responses: DataFrame) -> DataFrame:
@@ -60,7 +71,10 @@ def append_result_history(responses: DataFrame, warehouse: Warehouse) -> int:
     if history.exists():
         known = history.read().where(F.col("record_no") == 1).select("payload_id")
         responses = without_keys(responses, known)
-    added = history.append(history_rows(responses))
+    rows = history_rows(responses)
+    added = history.append(rows)
+    if not history.exists():
+        history.overwrite(rows.limit(0))
     log.info("Appended %d rows to %s.", added, history.path)
     return added
 
@@ -70,7 +84,8 @@ def compact_results(warehouse: Warehouse) -> DataFrame:
     table = warehouse.table("raw_results")
     season = season_of_id("race_id").alias("season_id")
     before = materialise(table.read().groupBy(season).agg(F.count("*").alias("rows_before")))
-    table.rewrite(lambda rows: rows.distinct())
+    # Unlike `distinct`, grouping also takes the map of extra fields.
+    table.rewrite(lambda rows: rows.groupBy(*rows.columns).count().drop("count"))
     after = (
         table.read()
         .groupBy(season)

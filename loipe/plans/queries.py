@@ -7,6 +7,7 @@ tables start as the snapshot's, and returns what it finds there afterwards.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from loipe.functions.seasons import all_seasons
 from loipe.models.catalog import MAIN_MART, Models
 from loipe.operators.joins import lookup, stack
-from loipe.plans import maintenance, publish, reports, requests, worklists
+from loipe.plans import maintenance, publish, reports, requests, retention, worklists
 from loipe.plans.refresh import Loads, Refresh
 from loipe.sources import archive, schemas
 from loipe.sources.warehouse import Dataset, Warehouse
@@ -86,25 +87,40 @@ def backfill_history(
 
 
 def reload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the three archive tables after reloading them from the landed CSV lines."""
-    warehouse = Warehouse.scratch(spark)
-    maintenance.reload_archive_lines(Dataset(spark, data_dir).read("archive_lines"), warehouse)
-    return archive_cells(warehouse)
-
-
-def archive_cells(warehouse: Warehouse) -> DataFrame:
-    """Each row of a reloaded archive as its `cells`, with the file and line that it came from."""
+    """The rows with which landed CSV lines reload the archive, each with its file and line."""
+    lines = Dataset(spark, data_dir).read("archive_lines")
+    landed = [kind for kind in archive.KINDS if not lines.where(F.col("kind") == kind).isEmpty()]
+    maintenance.reload_archive_lines(lines, Warehouse.scratch(spark), landed)
     return stack(
-        warehouse.read(archive.table_name(kind)).select(
-            "file_name",
-            "line_no",
-            F.lit(kind).alias("kind"),
-            F.array(*archive.schema_of(kind).names).alias("cells"),
-        )
+        archive.as_cells(archive.parse_lines(lines, kind), kind, "file_name", "line_no")
         for kind in archive.KINDS
     )
 
 
+def lossless_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every undeclared field in the stored tables after a refresh of all keys that keeps them."""
+    jobs = replace(_trial(spark, data_dir), extra_fields=True)
+    for refresh in (jobs.events, jobs.competitions, jobs.races):
+        refresh()
+    return reports.extra_fields(jobs.warehouse)
+
+
+def retire_old_responses(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, keep_days: int = 30
+) -> DataFrame:
+    """Where each response is after the old superseded and broken ones moved to cold tables."""
+    warehouse = _trial(spark, data_dir).warehouse
+    return retention.retire_responses(warehouse, warehouse, as_of, keep_days)
+
+
+def sweep_withdrawn_races(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows kept and set aside per key when orphans are swept after a calendar refresh."""
+    jobs = _trial(spark, data_dir)
+    jobs.events()
+    jobs.competitions()
+    return retention.sweep_withdrawn(jobs.warehouse)
+
+
 def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows per model and season after publishing the seven models."""
     published = publish.rebuild_marts(Dataset(spark, data_dir), Warehouse.scratch(spark))
@@ -141,8 +157,7 @@ def append_result_history(
     warehouse = Warehouse.scratch(spark)
     for load in (responses.where(F.col("fetched_at") < new_year), responses):
         maintenance.append_result_history(load, warehouse)
-    history = warehouse.find(maintenance.HISTORY_TABLE)
-    return maintenance.history_rows(responses.limit(0)) if history is None else history
+    return warehouse.read(maintenance.HISTORY_TABLE)
 
 
 def compact_raw_results(spark: SparkSession, data_dir: str) -> DataFrame:

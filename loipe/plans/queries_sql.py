@@ -5,7 +5,7 @@ from __future__ import annotations
 from loipe.functions.duckdb_sql import instant, integer, season_of_year, season_year, union_all
 from loipe.models import queries_sql as models
 from loipe.sources import queries_sql as sources
-from loipe.sources import schemas
+from loipe.sources import feed, schemas
 
 _NOW, _MIDNIGHT = "TIMESTAMP '2026-01-17 14:00:00'", "TIMESTAMP '2026-01-17 00:00:00'"
 _SEASONS = f"""
@@ -212,6 +212,63 @@ SELECT file_name, line_no, kind,
              ELSE cell END FOR cell IN texts] AS cells
 FROM unquoted"""
 
+
+def _extra_fields(endpoint: feed.Endpoint, record_id: str, key: str | None = None) -> str:
+    landed = endpoint.landed_table
+    records = f"({sources.records(landed, sources.newest(landed))})"
+    if endpoint is feed.EVENTS:
+        records += """ WHERE (r ->> 'Level') = '1'
+            AND starts_with(r ->> 'EventId', 'BT' || season_id || 'SWRL')"""
+    if endpoint is feed.SPLITS:
+        records += f" SEMI JOIN ({sources.EXPECTED_SPLIT_TYPES}) USING (race_id, type_id)"
+    return f"""
+    SELECT * EXCLUDE (sent), CASE sent::VARCHAR WHEN 'true' THEN 'True' WHEN 'false' THEN 'False'
+        ELSE coalesce(sent ->> '$', 'None') END AS value
+    FROM (SELECT '{endpoint.stored_table}' AS table_name, {key or endpoint.keys[0]} AS replace_key,
+                 coalesce(r ->> '{record_id}', 'None') AS record_id,
+                 {"type_id" if endpoint is feed.SPLITS else "NULL::VARCHAR"} AS type_id,
+                 unnest(json_keys(r)) AS field, unnest(json_extract(r, '$.*')) AS sent
+          FROM {records})
+    WHERE field NOT IN {tuple(endpoint.record.names)}"""
+
+
+LOSSLESS_FEED_LOAD = union_all(
+    [
+        _extra_fields(feed.EVENTS, "EventId", "coalesce(r ->> 'SeasonId', 'None')"),
+        _extra_fields(feed.COMPETITIONS, "RaceId"),
+        _extra_fields(feed.RESULTS, "IBUId"),
+        _extra_fields(feed.SPLITS, "IBUId"),
+    ]
+)
+
+RETIRE_OLD_RESPONSES = union_all(
+    f"""SELECT DISTINCT '{table}' AS source, payload_id, fetched_at,
+        CASE WHEN payload_id IN (SELECT payload_id FROM ({sources.newest(table)})) THEN 'current'
+             WHEN fetched_at >= TIMESTAMP '2025-12-18 14:00' THEN 'recent'
+             ELSE 'retired' END AS state,
+        coalesce(strlen(body), 0) AS body_bytes
+    FROM ({sources.deliveries(table)})"""
+    for table in sources.LANDED
+)
+
+
+def _swept(table: str, rows: str, key: str, parents: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, {key} AS key_value, count(parent) AS rows_kept,
+           count(*) - count(parent) AS rows_swept
+    FROM {rows} LEFT JOIN {parents} ON parent = {key} GROUP BY {key}"""
+
+
+SWEEP_WITHDRAWN_RACES = f"""
+WITH {_step("events")}, {_step("competitions")},
+known_events(parent) AS (SELECT event_id FROM new_events UNION SELECT event_id FROM archive_events),
+known_races(parent) AS (
+    SELECT race_id FROM new_competitions WHERE event_id IN (FROM known_events)
+    UNION SELECT race_id FROM archive_competitions)
+{_swept("raw_competitions", "new_competitions", "event_id", "known_events")}
+UNION ALL {_swept("raw_results", "raw_results", "race_id", "known_races")}
+UNION ALL {_swept("raw_splits", "raw_splits", "race_id", "known_races")}"""
+
 APPEND_RESULT_HISTORY = f"""
 SELECT payload_id, record_no, fetched_at, {sources.stored_fields(schemas.RESULT_RECORD)}, race_id
 FROM ({sources.records("result_payloads", sources.usable("result_payloads"))})"""

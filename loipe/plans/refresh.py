@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loipe.functions.seasons import all_seasons, current_season, season_of_instant
-from loipe.operators.joins import one_of, stack
+from loipe.operators.joins import one_of, stack, with_keys, without_keys
 from loipe.plans import worklists
 from loipe.scratch import materialise
 from loipe.session import concurrently
@@ -52,25 +52,26 @@ def record_rejected(warehouse: Warehouse, rejected: DataFrame, name: str = REJEC
 class Refresh:
     """The refresh jobs from the responses in `landing` to the feed tables in `warehouse`.
 
-    With `discard`, each step's rows become the whole table instead of replacing some keys.
+    With `discard`, each step's rows become the whole table instead of replacing some keys. With
+    `extra_fields`, every row keeps the undeclared fields of its record in a column of that name.
     """
 
     landing: Dataset
     warehouse: Warehouse
     discard: bool = False
+    extra_fields: bool = False
 
     def events(self, seasons: Keys = None) -> Loads:
         """Replace each season's events with the top-tier ones of its newest non-empty listing."""
         listings = self._choose(feed.EVENTS, seasons)
         if listings is None:
             return {}
-        rows = materialise(ingest.top_tier(ingest.event_rows(listings.chosen)))
-        is_stray = F.col("season_id") != F.col("requested_season")
-        own, strays = (rows.where(kind).drop("requested_season") for kind in (~is_stray, is_stray))
+        own, strays = self._listed_events(listings)
         loads = self._store(listings, {feed.EVENTS: own})
         # An event may state another season than the one it was listed under. It is stored as
         # stated, where no later refresh of the listed season would replace it, so only once.
         if not strays.isEmpty():
+            strays = strays.drop("requested_season")
             self.warehouse.table("raw_events").append_new(strays, ["event_id", "updated_at"])
         return loads
 
@@ -79,14 +80,16 @@ class Refresh:
         lists = self._choose(feed.COMPETITIONS, events)
         if lists is None:
             return {}
-        return self._store(lists, {feed.COMPETITIONS: ingest.competition_rows(lists.chosen)})
+        rows = ingest.competition_rows(lists.chosen, self.extra_fields)
+        return self._store(lists, {feed.COMPETITIONS: rows})
 
     def results(self, races: Keys = None) -> Loads:
         """Replace each race's results with its newest list; an empty list removes them."""
         lists = self._choose(feed.RESULTS, races)
         if lists is None:
             return {}
-        return self._store(lists, {feed.RESULTS: ingest.result_rows(lists.chosen)})
+        rows = ingest.result_rows(lists.chosen, extra_fields=self.extra_fields)
+        return self._store(lists, {feed.RESULTS: rows})
 
     def splits(self, races: Keys = None, record: StructType = schemas.SPLIT_RECORD) -> Loads:
         """Replace each race's splits with the types that its newest result header calls for.
@@ -97,7 +100,7 @@ class Refresh:
         if lists is None:
             return {}
         splits = self._choose_splits(lists)
-        batches = {feed.SPLITS: ingest.split_rows(splits.chosen, record)}
+        batches = {feed.SPLITS: ingest.split_rows(splits.chosen, record, self.extra_fields)}
         return self._store(lists, batches, splits.rejected)
 
     def races(self, races: Keys = None) -> Loads:
@@ -111,8 +114,8 @@ class Refresh:
             return {}
         splits = self._choose_splits(lists)
         batches = {
-            feed.SPLITS: ingest.split_rows(splits.chosen),
-            feed.RESULTS: ingest.result_rows(lists.chosen),
+            feed.SPLITS: ingest.split_rows(splits.chosen, extra_fields=self.extra_fields),
+            feed.RESULTS: ingest.result_rows(lists.chosen, extra_fields=self.extra_fields),
         }
         return self._store(lists, batches, splits.rejected)
 
@@ -167,8 +170,31 @@ class Refresh:
         return loads
 
     def backfill(self, as_of: datetime) -> Loads:
-        """Rebuild the four feed tables from nothing for all seasons; the archive is left alone."""
-        return replace(self, discard=True).seasons(all_seasons(as_of))
+        """Rebuild the four feed tables from nothing for all seasons; the archive is left alone.
+
+        One pass gives what refreshing season by season, newest first, would. There, an event that
+        states an older season than its listing's is replaced by that season's listing or, without
+        one, has its races loaded too late for their results. Any other stray event is only stored.
+        """
+        jobs, seasons = replace(self, discard=True), all_seasons(as_of)
+        listings = jobs._choose(feed.EVENTS, seasons)
+        own, strays = self._listed_events(listings)
+        stated_turn, listed_turn = (
+            F.array_position(F.lit(seasons), F.col(name)) for name in ("season_id", "requested_season")
+        )
+        relisted = listings.chosen.select("season_id").distinct()
+        adopted = without_keys(strays.where(stated_turn > listed_turn), relisted)
+        events = stack([own, adopted, strays.where(stated_turn < listed_turn)])
+        loads = jobs._store(listings, {feed.EVENTS: events.drop("requested_season")})
+        loads |= jobs.competitions(stack([own, adopted]).select("event_id").distinct())
+        in_time = with_keys(self.warehouse.read("raw_competitions"), own.select("event_id"))
+        return loads | jobs.races(worklists.season_finished_races(in_time, seasons))
+
+    def _listed_events(self, listings: feed.Choice) -> tuple[DataFrame, DataFrame]:
+        """The top-tier events that state their listing's season, and with it those that don't."""
+        rows = materialise(ingest.top_tier(ingest.event_rows(listings.chosen, self.extra_fields)))
+        is_stray = F.col("season_id") != F.col("requested_season")
+        return rows.where(~is_stray).drop("requested_season"), rows.where(is_stray)
 
     def _choose(
         self, endpoint: feed.Endpoint, keys: Keys, with_bodies: bool = True

@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loipe.operators.joins import stack
 from loipe.plans.refresh import Loads
 from loipe.scratch import materialise
+from loipe.sources.schemas import EXTRA_FIELDS
+from loipe.sources.tables import empty_table
 from loipe.sources.warehouse import STORED_LAYOUTS, Warehouse
 
+_RECORD_IDS = {
+    "raw_events": "event_id",
+    "raw_competitions": "race_id",
+    "raw_results": "ibu_id",
+    "raw_splits": "ibu_id",
+}
+
 
 def run_with_report(
     warehouse: Warehouse, tables: Collection[str], job: Callable[[], Loads]
@@ -32,7 +42,19 @@ def loaded_keys(warehouse: Warehouse, loads: Loads) -> DataFrame:
     return report.where(F.col("fetched_at").isNotNull())
 
 
-def _keyed(rows: DataFrame, table: str, *extra: str) -> DataFrame:
+def extra_fields(warehouse: Warehouse) -> DataFrame:
+    """One row per stored row and undeclared field; rows that were loaded without give none."""
+    optional = StructType.fromDDL(f"type_id string, {EXTRA_FIELDS} map<string, string>")
+
+    def fields_of(table: str, record_id: str) -> DataFrame:
+        rows = stack([warehouse.read(table), empty_table(warehouse.spark, optional)])
+        fields = F.explode(EXTRA_FIELDS).alias("field", "value")
+        return _keyed(rows, table, F.col(record_id).alias("record_id"), "type_id", fields)
+
+    return stack(fields_of(table, record_id) for table, record_id in _RECORD_IDS.items())
+
+
+def _keyed(rows: DataFrame, table: str, *extra: Column | str) -> DataFrame:
     key = F.col(STORED_LAYOUTS[table].key)
     return rows.select(F.lit(table).alias("table_name"), key.alias("replace_key"), *extra)
 

@@ -1,7 +1,9 @@
-"""The hand-entered archive: CSV files of early games, one row per line."""
+"""The hand-entered archive: CSV files of early games, as files or as landed lines."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,9 +11,12 @@ from pyspark.sql.types import StructType
 from loipe import files
 from loipe.codes import ARCHIVE_MISSING
 from loipe.functions.text import capitalise_flag
-from loipe.operators.groups import Groups
+from loipe.operators.joins import lookup
+from loipe.scratch import materialise
 from loipe.sources import schemas
 
+log = logging.getLogger(__name__)
+
 KINDS = ("events", "competitions", "results")
 
 _CSV_OPTIONS = {
@@ -19,6 +24,7 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_HEADERS_SHOWN = 20
 
 
 def table_name(kind: str) -> str:
@@ -31,26 +37,61 @@ def schema_of(kind: str) -> StructType:
     return schemas.ARCHIVE_TABLES[table_name(kind)]
 
 
-def read_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """The numbered lines of the folder's CSV files that have `kind` in their name.
+def read_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The rows of one archive table from the folder's CSV files that have `kind` in their name.
 
-    Large files are read in blocks like any other; a line's place is its block's offset and its
-    order within the block. Without such a file, FileNotFoundError is raised.
+    Each file's own header says which column a cell fills, whatever its case or underscores. Headers
+    that lack columns or have unknown ones are warned of: the former read 'nan' and the latter are
+    left out. A quoted line break stays in its cell. Without a file, FileNotFoundError is raised.
     """
     pattern = f"{folder}/*{kind}*.csv"
     paths = files.matching(spark, pattern)
     if not paths:
         raise FileNotFoundError(f"No archive file matches {pattern}.")
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("order_read"),
-        F.col("value").alias("line"),
+    columns = {name.replace("_", ""): name for name in schema_of(kind).names}
+    records, headers = _records_and_headers(spark, paths, 2 * len(columns))
+    _warn_of_odd_headers(headers, F.lit(list(columns)))
+
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name) - 1)
+    layouts = headers.select("file", "header_order", places.cast("array<int>").alias("places"))
+    cells = (F.get("cells", F.get("places", n)).alias(c) for n, c in enumerate(columns.values()))
+    rows = lookup(records, layouts, ["file"]).where(F.col("order") != F.col("header_order"))
+    return rows.select(*cells).select(*map(_stored_text, columns.values()))
+
+
+def _records_and_headers(
+    spark: SparkSession, paths: list[str], width: int
+) -> tuple[DataFrame, DataFrame]:
+    """All records as arrays of `cells`, as wide as the widest header, and each file's `names`."""
+    schema = ", ".join(f"cell{number} string" for number in range(width))
+    records = materialise(
+        spark.read.csv(paths, schema, multiLine=True, **_CSV_OPTIONS).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.monotonically_increasing_id().alias("order"),
+            F.array("*").alias("cells"),
+        )
     )
-    numbered = Groups.of(lines, "file_name").row_number("line_no", "block", "order_read").rows()
-    return numbered.select(
-        "file_name", F.lit(kind).alias("kind"), F.col("line_no").cast("int"), "line"
+    firsts = records.groupBy("file").agg(F.min("order").alias("order"))
+    names = F.transform("cells", lambda name: F.regexp_replace(F.lower(name), "[_\\s\ufeff]", ""))
+    headers = lookup(records, materialise(firsts), ["file", "order"])
+    headers = materialise(headers.select("file", "order", names).toDF("file", "header_order", "names"))
+    if headers.where(F.get("names", width - 1).isNotNull()).isEmpty():
+        return records, headers
+    return _records_and_headers(spark, paths, 2 * width)
+
+
+def _warn_of_odd_headers(headers: DataFrame, expected: Column) -> None:
+    differences = headers.select(
+        "file",
+        F.array_except(expected, "names").alias("missing"),
+        F.array_except(F.array_compact("names"), expected).alias("unknown"),
     )
+    odd = differences.where(F.size("missing") + F.size("unknown") > 0)
+    shown = odd.take(_HEADERS_SHOWN)
+    for header in shown:
+        log.warning("The header of %s lacks the columns %s and has the unknown ones %s.", *header)
+    if len(shown) == _HEADERS_SHOWN:
+        log.warning("In all, %d files have such headers.", odd.count())
 
 
 def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
@@ -69,6 +110,11 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def as_cells(rows: DataFrame, kind: str, *keep: str) -> DataFrame:
+    """Rows of one archive table in a shape that all share: `keep`, `kind` and an array of `cells`."""
+    return rows.select(*keep, F.lit(kind).alias("kind"), F.array(*schema_of(kind).names).alias("cells"))
+
+
 def _stored_text(name: str) -> Column:
     cell = F.col(name)
     has_value = ~cell.isin("", "null")

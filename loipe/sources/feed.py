@@ -37,7 +37,6 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _RECORDS_FIELD = "Results"
 _HEADER_FIELD = "Competition"
 _END_FIELD = "_end"
-_MOST_FIELDS = 500
 
 
 @dataclass(frozen=True)
@@ -168,11 +167,14 @@ def choose_newest(responses: DataFrame, endpoint: Endpoint, with_bodies: bool =
     return Choice(chosen, rejections(kept, endpoint))
 
 
-def records(responses: DataFrame, endpoint: Endpoint, *keep: Column | str) -> DataFrame:
+def records(
+    responses: DataFrame, endpoint: Endpoint, *keep: Column | str, extra_fields: bool = False
+) -> DataFrame:
     """One row per record of usable responses: `keep`, `record_no` from 1, and every field as text.
 
     Strings and numbers keep their spelling, flags read 'True' or 'False', and a null or absent
-    field reads 'None'. Fields that are not declared are skipped unread.
+    field reads 'None'. Fields that are not declared are skipped unread or, with `extra_fields`, kept
+    in a map under their names as sent, whatever those are; a nested value is compact JSON.
     """
     as_read = StructType(
         [
@@ -180,35 +182,36 @@ def records(responses: DataFrame, endpoint: Endpoint, *keep: Column | str) -> Da
             for field in endpoint.record
         ]
     )
-    listed = responses.select(*keep, F.posexplode(endpoint.record_list(as_read)).alias("_at", "_r"))
-    return listed.select(
-        *listed.columns[:-2],
+    readings = {"_r": as_read}
+    if extra_fields:
+        readings["_texts"] = MapType(StringType(), StringType())
+        readings["_values"] = MapType(StringType(), VariantType())
+    lists = (endpoint.record_list(kind).alias(name) for name, kind in readings.items())
+    parsed = responses.select(*keep, *lists)
+    kept = parsed.columns[: -len(readings)]
+    listed = parsed.select(*kept, F.posexplode(F.arrays_zip(*readings)).alias("_at", "_record"))
+    return listed.select(*kept, "_at", "_record.*").select(
+        *kept,
         (F.col("_at") + 1).alias("record_no"),
         *(_stored_text(field) for field in endpoint.record),
+        *([_undeclared(endpoint.record)] if extra_fields else []),
     )
 
 
-def sent_record(responses: DataFrame, endpoint: Endpoint) -> StructType:
-    """The endpoint's declared record followed by every other field that usable responses have.
+def _undeclared(record: StructType) -> Column:
+    """Read as text, values keep their members' order; read as variants, flags differ from words."""
 
-    Names that make no plain column name, or the same one as an earlier field, are left out.
-    """
-    as_maps = endpoint.record_list(MapType(StringType(), StringType()))
-    names = F.explode(F.array_distinct(F.flatten(F.transform(as_maps, F.map_keys)))).alias("name")
-    plain = responses.select(names).where(F.col("name").rlike(whole("[A-Za-z][A-Za-z0-9]*")))
-    sent = sorted(row.name for row in plain.distinct().take(_MOST_FIELDS + 1))
-    if len(sent) > _MOST_FIELDS:
-        raise ValueError(f"The records have over {_MOST_FIELDS} fields; declare the wanted ones.")
-    fields = {schemas.column_name(field.name): field for field in endpoint.record}
-    taken = {"record_no", *schemas.TABLES[endpoint.stored_table].names}
-    for name in sent:
-        if (column := schemas.column_name(name)) not in taken:
-            fields.setdefault(column, StructField(name, VariantType()))
-    return StructType(list(fields.values()))
+    def stored_text(name: Column, text: Column) -> Column:
+        is_string = F.schema_of_variant(F.try_element_at("_values", name)).eqNullSafe("STRING")
+        is_flag = text.isin("true", "false") & ~is_string
+        return F.when(is_flag, F.initcap(text)).otherwise(F.coalesce(text, F.lit(FEED_MISSING)))
+
+    others = F.map_filter("_texts", lambda name, text: ~name.isin(record.names))
+    return F.transform_values(others, stored_text).alias(schemas.EXTRA_FIELDS)
 
 
 def _may_be_flag(field: StructField) -> bool:
-    return isinstance(field.dataType, BooleanType | VariantType)
+    return isinstance(field.dataType, BooleanType)
 
 
 def _stored_text(field: StructField) -> Column:

@@ -12,7 +12,8 @@ from loipe.codes import FEED_MISSING
 from loipe.functions.instants import load_stamp
 from loipe.functions.seasons import season_of_id
 from loipe.functions.text import integer
-from loipe.scratch import materialise
+from loipe.operators.joins import lookup
+from loipe.session import shuffle_partitions
 from loipe.sources import feed, schemas
 
 # The feed's split types as (id, name), by what there is one of. %d is a running number from 1.
@@ -32,13 +33,14 @@ SPLIT_TYPES = {
     "lap": (("CRS%d", "Course Time Lap %d"),),
     "shooting": (("RNG%d", "Range Time %d"), ("S%dTM", "Shooting Time %d")),
 }
+_TYPES_PER_BLOCK = 1 << 18
 
 
-def event_rows(responses: DataFrame) -> DataFrame:
+def event_rows(responses: DataFrame, extra_fields: bool = False) -> DataFrame:
     """Every listed event, of any tier, with the season that was asked for in `requested_season`."""
     requested = F.col("season_id").alias("requested_season")
-    rows = feed.records(responses, feed.EVENTS, requested, _updated_at())
-    return rows.select(*schemas.EVENTS.names, "requested_season")
+    rows = feed.records(responses, feed.EVENTS, requested, _updated_at(), extra_fields=extra_fields)
+    return _as_stored(rows, schemas.EVENTS, "requested_season")
 
 
 def top_tier(events: DataFrame) -> DataFrame:
@@ -47,30 +49,46 @@ def top_tier(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_id").startswith(prefix) & (F.col("level") == "1"))
 
 
-def competition_rows(responses: DataFrame) -> DataFrame:
+def competition_rows(responses: DataFrame, extra_fields: bool = False) -> DataFrame:
     """Every listed race, stamped with its event, that event's season and the time of the fetch."""
-    season = season_of_id("event_id").alias("season_id")
-    rows = feed.records(responses, feed.COMPETITIONS, "event_id", season, _updated_at())
-    return rows.select(*schemas.COMPETITIONS.names)
+    stamps = "event_id", season_of_id("event_id").alias("season_id"), _updated_at()
+    rows = feed.records(responses, feed.COMPETITIONS, *stamps, extra_fields=extra_fields)
+    return _as_stored(rows, schemas.COMPETITIONS)
 
 
-def result_rows(responses: DataFrame, *extra: str) -> DataFrame:
-    """Every entrant's result with its race, and any `extra` columns of the response."""
-    rows = feed.records(responses, feed.RESULTS, "race_id", *extra)
-    return rows.select(*schemas.RESULTS.names, *extra)
+def result_rows(responses: DataFrame, *keep: str, extra_fields: bool = False) -> DataFrame:
+    """Every entrant's result with its race, and the columns of the response to `keep`."""
+    rows = feed.records(responses, feed.RESULTS, "race_id", *keep, extra_fields=extra_fields)
+    return _as_stored(rows, schemas.RESULTS, *keep)
 
 
 def choose_splits(responses: DataFrame, chosen_results: DataFrame) -> feed.Choice:
-    """The newest response, with its `type_name`, of each split type that a race should have."""
-    # Stored, because the planner cannot tell how much a header grows when it is expanded.
-    types = materialise(split_types(race_headers(chosen_results)))
-    return feed.choose_newest(responses.join(types, list(feed.SPLITS.keys)), feed.SPLITS)
+    """The newest response, with its `type_name`, of each split type that a race should have.
 
+    Each landed type is held against the header's counts, so their size costs nothing.
+    """
+    number = F.ifnull(F.regexp_extract("type_id", "[1-9][0-9]*", 0).try_cast("long"), F.lit(1))
+    names = (
+        F.when(
+            (F.format_string(type_id, number) == F.col("type_id")) & (number <= count),
+            F.format_string(name, number),
+        )
+        for type_id, name, count in _split_series()
+    )
+    expected = (
+        lookup(responses, race_headers(chosen_results), ["race_id"])
+        .select(*responses.columns, F.coalesce(*names).alias("type_name"))
+        .where(F.isnotnull("type_name"))
+    )
+    return feed.choose_newest(expected, feed.SPLITS)
 
-def split_rows(responses: DataFrame, record: StructType = schemas.SPLIT_RECORD) -> DataFrame:
+
+def split_rows(
+    responses: DataFrame, record: StructType = schemas.SPLIT_RECORD, extra_fields: bool = False
+) -> DataFrame:
     """The records of chosen split responses, all types stacked into one table."""
-    endpoint = replace(feed.SPLITS, record=record)
-    return feed.records(responses, endpoint, "race_id", "type_id", "type_name").drop("record_no")
+    endpoint, keys = replace(feed.SPLITS, record=record), ("race_id", "type_id", "type_name")
+    return feed.records(responses, endpoint, *keys, extra_fields=extra_fields).drop("record_no")
 
 
 def race_headers(chosen_results: DataFrame) -> DataFrame:
@@ -83,24 +101,23 @@ def race_headers(chosen_results: DataFrame) -> DataFrame:
 
 
 def split_types(headers: DataFrame) -> DataFrame:
-    """One row per split type that a race with so many `legs` and `shootings` should have."""
-    legs, shootings = F.col("legs").cast("long"), F.col("shootings").cast("long")
-    skiers = F.greatest(legs, F.lit(1))
-    counts = {
-        "race": F.lit(1).cast("long"),
-        "leg": legs,
-        "lap": (shootings + 1) * skiers,
-        "shooting": shootings * skiers,
-    }
+    """One row per split type that a race with so many `legs` and `shootings` should have.
+
+    A series is cut into blocks that are dealt out before they are numbered, so that no row and no
+    task has to hold all types of an absurd header.
+    """
     series = [
-        F.struct(F.lit(type_id).alias("id"), F.lit(name).alias("name"), counts[unit].alias("count"))
-        for unit, types in SPLIT_TYPES.items()
-        for type_id, name in types
+        F.struct(F.lit(type_id).alias("id"), F.lit(name).alias("name"), count.alias("count"))
+        for type_id, name, count in _split_series()
     ]
+    firsts = F.sequence(F.lit(1), "count", F.lit(_TYPES_PER_BLOCK))
+    numbers = F.sequence("first", F.least(F.col("first") + _TYPES_PER_BLOCK - 1, "count"))
     return (
         headers.select("race_id", F.inline(F.array(*series)))
         .where(F.col("count") > 0)
-        .withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), "count")))
+        .withColumn("first", F.explode(firsts))
+        .repartition(shuffle_partitions(headers.sparkSession), "race_id", "id", "first")
+        .withColumn("number", F.explode(numbers))
         .select(
             "race_id",
             F.printf("id", "number").alias("type_id"),
@@ -109,6 +126,19 @@ def split_types(headers: DataFrame) -> DataFrame:
     )
 
 
+def _split_series() -> list[tuple[str, str, Column]]:
+    """Each of the `SPLIT_TYPES` with how many of it a header's `legs` and `shootings` call for."""
+    legs, shootings = F.col("legs").cast("long"), F.col("shootings").cast("long")
+    skiers = F.greatest(legs, F.lit(1))
+    counts = {
+        "race": F.lit(1).cast("long"),
+        "leg": legs,
+        "lap": (shootings + 1) * skiers,
+        "shooting": shootings * skiers,
+    }
+    return [(*each, counts[unit]) for unit, types in SPLIT_TYPES.items() for each in types]
+
+
 def race_observations(responses: DataFrame) -> DataFrame:
     """What each usable race list said about each race's status and start time, copies included.
 
@@ -147,5 +177,10 @@ def as_stored_text(rows: DataFrame, missing: str = FEED_MISSING) -> DataFrame:
     return rows.select(*(text(field) for field in rows.schema))
 
 
+def _as_stored(rows: DataFrame, table: StructType, *more: str) -> DataFrame:
+    optional = [name for name in rows.columns if name == schemas.EXTRA_FIELDS]
+    return rows.select(*table.names, *optional, *more)
+
+
 def _updated_at() -> Column:
     return load_stamp("fetched_at").alias("updated_at")

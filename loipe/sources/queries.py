@@ -45,9 +45,8 @@ def ingest_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with a column for every field that any split type sends, 'None' in the others."""
-    responses = _newest_splits(spark, data_dir)
-    return ingest.split_rows(responses, feed.sent_record(responses, feed.SPLITS))
+    """The same with every other field that a record has, in the map `extra_fields`."""
+    return ingest.split_rows(_newest_splits(spark, data_dir), extra_fields=True)
 
 
 def response_log_as_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,9 @@ COMPETITIONS = _text_table([*COMPETITION_RECORD.names, "updated_at", "season_id"
 RESULTS = _text_table([*RESULT_RECORD.names, "race_id"])
 SPLITS = _text_table(["race_id", "type_id", "type_name", *SPLIT_RECORD.names])
 
+# An optional last column of the feed tables: the fields of a record that have no column, by name.
+EXTRA_FIELDS = "extra_fields"
+
 FEED_TABLES = {
     "raw_events": EVENTS,
     "raw_competitions": COMPETITIONS,

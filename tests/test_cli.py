@@ -41,7 +41,10 @@ def test_a_warehouse_is_built_corrected_published_and_queried(tmp_path):
 @pytest.mark.parametrize(
     "command",
     [
-        "refresh-events --keys 2526 {feed}",
+        "refresh-events --as-of 2026-01-17 --extra-fields {feed}",
+        "sweep-withdrawn {stored}",
+        "publish-starts {stored}",
+        "retire-responses --landing {data}-kept --base {data} --cold {data}-cold",
         "refresh-competitions {feed}",
         "refresh-races --keys A B {feed}",
         "refresh-season --season 0001 {feed}",
@@ -54,7 +57,7 @@ def test_a_warehouse_is_built_corrected_published_and_queried(tmp_path):
         "append-history {feed}",
         "quarantine --strict {feed}",
         "pending-requests {feed}",
-        "stream race_status {feed}",
+        "stream race_status --files-per-batch 5 {feed}",
         "rebuild-marts --database empty_marts {stored}",
         "compact-results {stored}",
         "reload-archive --files {data} {stored}",

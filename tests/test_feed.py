@@ -82,19 +82,20 @@ def test_fields_keep_their_spelling_and_missing_ones_read_none(landed):
     assert rows_of(rows) == [(1, " Ж ", "True", "0", "007"), (2, "", "false", "None", "None")]
 
 
-def test_undeclared_split_fields_can_become_columns(landed):
-    bodies = [
-        [{"IBUId": "A", "Lane": 3}],
-        [{"IBUId": "B", "Manual": True, "RaceId": "x", "a b": 1}],
-    ]
-    responses = landed(feed.SPLITS, [response({"Results": body}, race_id=RACE) for body in bodies])
-    named = responses.selectExpr("*", "'Ski Time' AS type_name")
-    rows = ingest.split_rows(named, feed.sent_record(named, feed.SPLITS))
-    assert rows.columns == [*schemas.SPLITS.names, "lane", "manual"]
-    assert rows_of(rows.select("race_id", "ibu_id", "lane", "manual")) == [
-        (RACE, "A", "3", "None"),
-        (RACE, "B", "None", "True"),
-    ]
+def test_every_undeclared_field_is_kept_whatever_its_name_or_their_number(landed):
+    many = {f"F{number}": str(number) for number in range(600)}
+    odd = {"wind_speed": 3, "Трасса": " ж ", "Lap-Time": None, "a.b`": True, "ibuid": "true"}
+    nested = {"Gate": {"z": [1, False], "a": "é"}}
+    records = [{"IBUId": "A", **many}, {"IBUId": "B", **odd, **nested}, {"IBUId": "C"}]
+    responses = landed(feed.SPLITS, [response({"Results": records}, race_id=RACE)])
+    rows = ingest.split_rows(responses.selectExpr("*", "'Ski Time' AS type_name"), extra_fields=True)
+    assert rows.columns == [*schemas.SPLITS.names, "extra_fields"]
+    as_text = {"wind_speed": "3", "Lap-Time": "None", "a.b`": "True"}
+    assert dict(rows.select("ibu_id", "extra_fields").collect()) == {
+        "A": many,
+        "B": odd | as_text | {"Gate": '{"z":[1,false],"a":"é"}'},
+        "C": {},
+    }
 
 
 def test_split_types_follow_legs_and_shootings(spark):
@@ -127,14 +128,12 @@ def test_archive_cells(spark):
 
 
 def test_archive_files_load_independently_and_a_missing_one_spares_its_table(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "16")
-    warehouse = Warehouse(session, tmp_path / "warehouse")
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
 
     def reload(edition, kinds):
         (tmp_path / edition).mkdir()
         for kind in kinds:
-            lines = ["SeasonId,Trimester", *(f"{edition}{number}" for number in range(2, 12))]
+            lines = ["Nat,km", *(f"{edition}{number}" for number in range(10))]
             (tmp_path / edition / f"games_{kind}.csv").write_text("\r\n".join(lines))
         maintenance.reload_archive_files(str(tmp_path / edition), warehouse)
 
@@ -142,5 +141,29 @@ def test_archive_files_load_independently_and_a_missing_one_spares_its_table(spa
     with pytest.raises(FileNotFoundError, match="events"):
         reload("second", ["competitions", "results"])
     for kind, edition in (("events", "first"), ("results", "second")):
-        loaded = [(row[0], row[-1]) for row in rows_of(warehouse.read(f"archive_{kind}"))]
-        assert_same_rows(loaded, [(f"{edition}{number}", number) for number in range(2, 12)])
+        loaded = rows_of(warehouse.read(f"archive_{kind}").select("nat"))
+        assert loaded == [(f"{edition}{number}",) for number in range(10)]
+
+
+def test_landed_lines_fill_the_declared_columns_and_spare_a_kind_without_any(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    landed = [(f"{kind}.csv", kind, 2, "x") for kind in archive.KINDS]
+    lines = frame(spark, "file_name string, kind string, line_no int, line string", landed)
+    maintenance.reload_archive_lines(lines, warehouse)
+    with pytest.raises(FileNotFoundError, match="results"):
+        maintenance.reload_archive_lines(lines.where("kind <> 'results'"), warehouse)
+    for kind, width in zip(archive.KINDS, (25, 30, 29)):
+        assert rows_of(warehouse.read(f"archive_{kind}")) == [("x", *["nan"] * (width - 1))]
+
+
+def test_each_file_goes_by_its_own_header_and_keeps_quoted_line_breaks(spark, tmp_path, caplog):
+    (tmp_path / "events_a.csv").write_text('SeasonId,Notes,Nat\n5960,"one\n""two""", \\Ж \n\n')
+    unknown = ",".join(f"X{number}" for number in range(60))
+    (tmp_path / "events_b.csv").write_text(f"\ufeffNat,{unknown},season_id\nTRUE{',' * 61}6364")
+    rows = archive.read_files(spark, str(tmp_path), "events")
+    assert rows.columns == schemas.EVENTS.names
+    assert rows_of(rows.select("season_id", "notes", "nat")) == [
+        ("5960", 'one\n"two"', " \\Ж "),
+        ("6364", "nan", "True"),
+    ]
+    assert "events_b.csv lacks" in caplog.text and "'x59'" in caplog.text

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from loipe.files import Note
+from loipe.plans import maintenance, publish, retention, worklists
 from loipe.plans import refresh as refresh_module
-from loipe.plans import worklists
 from loipe.plans.refresh import REJECTED_TABLE, Refresh
 from loipe.sources import schemas
 from loipe.sources.keyed import KeyedTable
@@ -152,6 +153,105 @@ def test_a_restart_finishes_the_season_that_was_stalest_when_the_job_began(jobs)
     assert refresh.warehouse.note("stalest_season").read() is None
 
 
+def test_a_backfill_equals_season_by_season_when_events_state_other_seasons(jobs):
+    # By the season stated: an older one with a listing, an older one without, and a newer one.
+    strays = {"0001": f"{EVENT}A", "2425": f"{EVENT}B", "2627": f"{EVENT}C"}
+    tables = chain(OLD_RACE, RACE, *(f"{event_id}SMSP" for event_id in strays.values()))
+    stating = ({"SeasonId": season, "EventId": event_id} for season, event_id in strays.items())
+    tables["event_payloads"][1:] = [listing("2526", {"EventId": EVENT}, *stating)]
+    at_once, in_turn = jobs(**tables), jobs(**tables)
+    at_once.backfill(NOW)
+    for season in ("2627", "2526", "2425", "0001"):
+        in_turn.season(NOW, season)
+    for table, n_rows in zip(schemas.FEED_TABLES, (4, 3, 4, 2)):
+        assert stored(at_once, table) == stored(in_turn, table)
+        assert len(stored(at_once, table)) == n_rows
+
+
+def test_an_absurd_header_stops_no_race(jobs):
+    tables = chain(RACE, OLD_RACE)
+    tables["result_payloads"][0] = result_list("A", NrLegs=50_000, NrShootings=50_000)
+    types = ("CRS2500050000", "CRS2500050001", "CRS01", "CRS0")
+    tables["split_payloads"] += [response({"Results": [{}]}, race_id=RACE, type_id=t) for t in types]
+    refresh = jobs(**tables)
+    refresh.races()
+    assert stored(refresh, "raw_splits", "race_id", "type_name") == [
+        (OLD_RACE, "Total Course Time"),
+        (RACE, "Course Time Lap 2500050000"),
+        (RACE, "Total Course Time"),
+    ]
+
+
+def test_extra_fields_can_be_switched_on_later_and_survive_compaction(jobs):
+    tables = chain(RACE, OLD_RACE)
+    tables["split_payloads"] += [response({"Results": [{"Lane": 3}]}, 1, race_id=RACE, type_id="CRST")]
+    twice = {"Competition": {}, "Results": [{"Трасса": "ж"}] * 2}
+    tables["result_payloads"] += [response(twice, 1, race_id=RACE)]
+    refresh = jobs(**tables)
+    refresh.races([OLD_RACE])
+    replace(refresh, extra_fields=True).races([RACE])
+    maintenance.compact_results(refresh.warehouse)
+    assert stored(refresh, "raw_splits", "extra_fields") == [(None,), ([("Lane", "3")],)]
+    assert stored(refresh, "raw_results", "extra_fields") == [(None,), (None,), ([("Трасса", "ж")],)]
+
+
+def test_a_stopped_compaction_loses_no_rows(jobs):
+    refresh = jobs(raw_results=[result("A"), result("A"), result("B", OLD_RACE)])
+    refresh.warehouse.table("raw_results").rewrite(lambda rows: rows)
+    with stopped_at(Note, "write", lambda note, **values: "staged" in values):
+        maintenance.compact_results(refresh.warehouse)
+    assert stored(refresh, "raw_results", "ibu_id") == [("A",), ("A",), ("B",)]
+    with stopped_at(Note, "clear", lambda note: True):
+        maintenance.compact_results(refresh.warehouse)
+    assert stored(refresh, "raw_results", "ibu_id") == [("A",), ("B",)]
+
+
+def test_a_race_day_that_stops_between_splits_and_results_is_completed_by_the_next(jobs):
+    refresh = jobs(raw_competitions=[competition()], **chain(RACE))
+    folders = refresh.landing, refresh.warehouse, refresh.warehouse
+    with before_writing("raw_results"):
+        publish.race_day(*folders, NOW)
+    mart = publish.race_day(*folders, NOW).results_with_points
+    assert rows_of(mart.select("ibu_id", "new_wc", "new_nc")) == [("A", 90, 160), ("B", 75, 154)]
+    assert len(stored(refresh, "raw_splits")) == 1
+
+
+def test_a_sweep_that_is_resumed_loses_and_doubles_no_row(jobs):
+    archived = "BT5960SWRLOG__SMIN"
+    refresh = jobs(
+        raw_events=[event()],
+        raw_competitions=[competition(), competition(OLD_RACE)],
+        archive_competitions=[competition(archived)],
+        raw_results=[result("A", race) for race in (RACE, OLD_RACE, OLD_RACE, archived)],
+    )
+    with before_writing("raw_results"):
+        retention.sweep_withdrawn(refresh.warehouse)
+    assert rows_of(retention.sweep_withdrawn(refresh.warehouse)) == [
+        ("raw_competitions", OLD_EVENT, 0, 1),
+        ("raw_competitions", EVENT, 1, 0),
+        ("raw_results", OLD_RACE, 0, 2),
+        ("raw_results", RACE, 1, 0),
+        ("raw_results", archived, 1, 0),
+    ]
+    assert retention.sweep_withdrawn(refresh.warehouse).where("rows_swept > 0").isEmpty()
+    assert stored(refresh, "swept_raw_results", "race_id") == [(OLD_RACE,)] * 2
+
+
+def test_retiring_after_a_stop_keeps_every_response_once_and_what_a_refresh_loads(jobs):
+    day = 24 * 60
+    superseded, current = result_list("X", 0), result_list("A", day)
+    broken = [response("<html>", minute, race_id=RACE) for minute in (2 * day, 6 * day + 14 * 60)]
+    warehouse = jobs(result_payloads=[superseded, superseded, current, current, *broken]).warehouse
+    with stopped_at(KeyedTable, "rewrite", lambda table, change: table.name == "result_payloads"):
+        retention.retire_responses(warehouse, warehouse, NOW, keep_days=10)
+    found = retention.retire_responses(warehouse, warehouse, NOW, keep_days=10)
+    states = [row.state for row in found.orderBy("fetched_at").collect()]
+    assert states == ["retired", "current", "retired", "recent"]
+    refresh = Refresh(warehouse, warehouse)
+    refresh.results()
+    assert stored(refresh, "raw_results", "ibu_id") == [("A",)]
+
+
 def test_which_events_are_active_and_which_races_are_running(jobs):
     spans = {
         "from midnight": ("2026-01-17", "2026-01-18"),
