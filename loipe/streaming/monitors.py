@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from loipe.operators.groups import Groups
 from loipe.operators.joins import lookup, stack
 from loipe.operators.scans import count_before, last_before
 from loipe.scratch import materialise
+from loipe.session import concurrently
 from loipe.sources import feed, ingest
 from loipe.sources.keyed import BY_RACE, Layout
 from loipe.streaming.runner import Streams
@@ -30,20 +32,36 @@ _BY_HOUR = Layout("hour_start", season_of_instant)
 def race_status(streams: Streams) -> StreamingQuery:
     """Keep `race_status` at each race's latest status and when it was first seen finished.
 
-    Minima and maxima need one row of state per race and are not changed by order or repeats.
+    Minima and maxima are not changed by order or repeats, so a batch is simply merged with the
+    stored rows of its races and the stream holds no state.
     """
-    latest = F.struct("fetched_at", "payload_id", "position")
-    board = (
-        ingest.race_observations(streams.responses(feed.COMPETITIONS))
-        .groupBy("race_id")
-        .agg(
-            F.max_by("status_id", latest).alias("status_id"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.min(F.when(_shows_finished(), F.col("fetched_at"))).alias("first_finished"),
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("race_id").agg(
+            F.max("latest").alias("latest"),
+            *(F.min(name).alias(name) for name in ("first_seen", "first_finished")),
         )
+
+    def store(batch: DataFrame) -> None:
+        sightings = streams.warehouse.table(f"{RACE_STATUS}_sightings")
+        races = materialise(merged(batch))
+        if sightings.exists():
+            races = materialise(merged(stack([races, sightings.read_keys(races)])))
+        last_seen = F.col("latest.fetched_at").alias("last_seen")
+        board = races.select("race_id", "latest.status_id", "first_seen", last_seen, "first_finished")
+        concurrently(
+            batch.sparkSession,
+            partial(sightings.replace, races, races),
+            partial(streams.warehouse.table(RACE_STATUS).replace, races, board),
+        )
+
+    observations = ingest.race_observations(streams.responses(feed.COMPETITIONS)).select(
+        "race_id",
+        F.struct("fetched_at", "payload_id", "position", "status_id").alias("latest"),
+        F.col("fetched_at").alias("first_seen"),
+        F.when(_shows_finished(), F.col("fetched_at")).alias("first_finished"),
     )
-    return streams.start(RACE_STATUS, board, streams.warehouse.table(RACE_STATUS).upsert)
+    return streams.start(RACE_STATUS, observations, store)
 
 
 def feed_health(streams: Streams) -> StreamingQuery:

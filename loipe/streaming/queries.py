@@ -3,14 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loipe.models.catalog import Models
+from loipe.plans import maintenance
+from loipe.quality import responses
+from loipe.session import concurrently
 from loipe.sources.warehouse import Dataset, Warehouse
 from loipe.streaming import monitors, results
 from loipe.streaming.runner import Streams
 
+_LOAD_TRACE = """
+WITH facts(race_id, status_id, first_finished, rejected, version, version_at, stored_row) AS (
+    SELECT race_id, status_id, first_finished, NULL, NULL, NULL, NULL FROM race_status
+    UNION ALL
+    SELECT request_key, NULL, NULL, payload_id, NULL, NULL, NULL
+    FROM quarantined_responses WHERE source = :source
+    UNION ALL
+    SELECT race_id, NULL, NULL, NULL, payload_id, fetched_at, NULL
+    FROM result_history WHERE record_no = 1
+    UNION ALL
+    SELECT race_id, NULL, NULL, NULL, NULL, NULL, true FROM raw_results)
+SELECT race_id, max(status_id) AS status_id, max(first_finished) AS first_finished,
+       count(rejected) AS rejected, count(version) AS versions, max(version_at) AS last_version_at,
+       count(stored_row) AS stored_rows
+FROM facts GROUP BY race_id"""
+
 
 def stream_results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest result list of every race."""
@@ -42,6 +63,19 @@ def stream_split_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, data_dir, monitors.split_loads, monitors.SPLIT_LOADS)
 
 
+def race_load_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each race's live status, rejected and published lists and stored rows, by SQL over them."""
+    landing = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, base=landing)
+    concurrently(
+        spark,
+        partial(maintenance.append_result_history, landing.read("result_payloads"), warehouse),
+        partial(responses.quarantine, landing, warehouse.path),
+        lambda: monitors.race_status(Streams(landing, warehouse)).awaitTermination(),
+    )
+    return Models(warehouse).sql(_LOAD_TRACE, {"source": "result_payloads"})
+
+
 def _caught_up(
     spark: SparkSession, data_dir: str, job: Callable[[Streams], StreamingQuery], table: str
 ) -> DataFrame:

@@ -63,3 +63,17 @@ SELECT race_id, min(fetched) AS run_start, max(fetched) AS run_end, count(*) AS
 FROM (SELECT *, count(*) FILTER (opens_run) OVER (PARTITION BY race_id ORDER BY fetched) AS run
       FROM paused)
 GROUP BY race_id, run"""
+
+RACE_LOAD_TRACE = f"""
+WITH rejects AS (
+    SELECT race_id, count(DISTINCT payload_id) AS rejected
+    FROM ({sources.deliveries("result_payloads")}) WHERE reason IS NOT NULL GROUP BY race_id),
+history AS (
+    SELECT race_id, count(*) AS versions, max(fetched_at) AS last_version_at
+    FROM ({sources.records("result_payloads", sources.usable("result_payloads"))})
+    WHERE record_no = 1 GROUP BY race_id),
+stored AS (SELECT race_id, count(*) AS stored_rows FROM raw_results GROUP BY race_id)
+SELECT race_id, status_id, first_finished, coalesce(rejected, 0) AS rejected,
+       coalesce(versions, 0) AS versions, last_version_at, coalesce(stored_rows, 0) AS stored_rows
+FROM ({STREAM_RACE_STATUS}) FULL JOIN rejects USING (race_id) FULL JOIN history USING (race_id)
+FULL JOIN stored USING (race_id)"""

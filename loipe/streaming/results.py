@@ -13,18 +13,19 @@ from loipe.codes import INDIVIDUAL_DISCIPLINES
 from loipe.functions.points import WORLD_CUP, cup_points
 from loipe.functions.seasons import season_of_id
 from loipe.functions.text import place
-from loipe.operators.joins import lookup
+from loipe.operators.joins import lookup, stack, with_keys, without_keys
 from loipe.plans.refresh import record_rejected
 from loipe.scratch import materialise
 from loipe.session import concurrently
 from loipe.sources import feed, ingest, schemas
-from loipe.sources.keyed import BY_SEASON
+from loipe.sources.keyed import Layout
 from loipe.streaming.runner import Streams
 
 LIVE_RESULTS = "live_results"
 LIVE_STANDINGS = "live_standings"
 
 _SCORING_FIELDS = schemas.record_schema("IBUId IsTeam Rank")
+_BY_ATHLETE_IN_SEASON = Layout("ibu_id", lambda key: F.col("season_id"), within=("season_id",))
 
 
 def upsert_results(streams: Streams) -> StreamingQuery:
@@ -40,22 +41,28 @@ def upsert_results(streams: Streams) -> StreamingQuery:
 def live_standings(streams: Streams) -> StreamingQuery:
     """Keep `live_standings` at each athlete's cup total, taking corrected points back.
 
-    Points are stored per race, and a season's totals are summed anew from those. Adding
-    differences to the totals would count a batch twice when it is handed over again.
+    Points are stored per race, and the totals of a batch's athletes are summed anew from those.
+    Adding differences would count a batch twice when it is handed over again. The totals are written
+    first, while the stored points still tell whom a corrected list has dropped.
     """
     season = season_of_id("race_id").alias("season_id")
 
     def store(lists: DataFrame) -> None:
         scores = streams.warehouse.table(f"{LIVE_STANDINGS}_scores")
-        scores.replace(lists, _race_scores(lists))
-        # One row per season that the batch mentions.
-        seasons = lists.select(season).distinct()
+        counted = affected = news = materialise(_race_scores(lists))
+        if scores.exists():
+            # One row per season that the batch mentions.
+            seasons = [row.season_id for row in lists.select(season).distinct().collect()]
+            others = without_keys(scores.read_seasons(seasons), lists.select("race_id"))
+            counted, affected = stack([news, others]), stack([news, scores.read_keys(lists)])
+        athletes = materialise(affected.select(season, "ibu_id").distinct())
         totals = (
-            scores.read_seasons([row.season_id for row in seasons.collect()])
-            .groupBy(season, "cat_id", "ibu_id")
+            with_keys(counted.select("*", season), athletes)
+            .groupBy("season_id", "cat_id", "ibu_id")
             .agg(F.count("*").alias("starts"), F.sum("points").alias("points"))
         )
-        streams.warehouse.table(LIVE_STANDINGS, BY_SEASON).replace(seasons, totals)
+        streams.warehouse.table(LIVE_STANDINGS, _BY_ATHLETE_IN_SEASON).replace(athletes, totals)
+        scores.replace(lists, news)
 
     return _follow_newest_lists(streams, LIVE_STANDINGS, store)
 
