@@ -8,6 +8,7 @@ TEAM_DISCIPLINES = ("TM", "RL", "SR")
 # Status codes of a race.
 PLANNED = 1
 FINISHED = 11
+CANCELLED = 12
 
 # Texts that stand for a missing value in the all-text stored tables.
 FEED_MISSING = "None"

@@ -2,6 +2,7 @@
 
 Both are trained on the races before a cut-off and scored on the rest by the model as it was saved
 and loaded again. A feature uses only the calendar, the start list and strictly earlier outcomes.
+Without earlier races there is no model: all starters get the same odds, and the usual pace.
 """
 
 from __future__ import annotations
@@ -61,10 +62,10 @@ def top_ten_chances(starts: DataFrame, cutoff: datetime, model_folder: str) -> F
     features = ["field_odds", "placing", "edge", "top_rate", "unranked", "experience"]
     classifier = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, tol=1e-4)
     saved = Output(starts.sparkSession, model_folder, TOP_TEN_MODEL)
+    held_out, is_fitted = _fit_and_score(classifier, features, rows, cutoff, saved)
+    probability = vector_to_array("probability")[1] if is_fitted else _by_chance()
     scored = materialise(
-        _fit_and_score(classifier, features, rows, cutoff, saved).select(
-            "race_id", "ibu_id", "label", vector_to_array("probability")[1].alias("probability")
-        )
+        held_out.select("race_id", "ibu_id", "label", probability.alias("probability"))
     )
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     area = None if scored.isEmpty() else evaluator.evaluate(scored)
@@ -79,7 +80,7 @@ def top_ten_features(starts: DataFrame) -> DataFrame:
     races = Groups.of(rows, "race_id")
     rank, field = F.col("rank"), F.col("field")
     in_top = (rank <= _TOP).eqNullSafe(True).cast("double")
-    by_chance = F.least(_TOP / field, F.lit(0.95))
+    by_chance = _by_chance()
     known = _with_earlier_means(
         races.aggregate(field=F.count("*")).rows(),
         "ibu_id",
@@ -122,10 +123,9 @@ def finish_times(
         loss="huber", weightCol="weight", regParam=1e-4, maxIter=40, tol=1e-4
     )
     saved = Output(starts.sparkSession, model_folder, FINISH_TIME_MODEL)
-    predicted = F.exp("prediction") * F.col("km") * _USUAL_SECONDS_PER_KM
-    scored = _fit_and_score(regression, features, rows, cutoff, saved).select(
-        "race_id", "ibu_id", "seconds", predicted.alias("predicted_seconds")
-    )
+    held_out, is_fitted = _fit_and_score(regression, features, rows, cutoff, saved)
+    predicted = F.col("km") * _USUAL_SECONDS_PER_KM * (F.exp("prediction") if is_fitted else 1)
+    scored = held_out.select("race_id", "ibu_id", "seconds", predicted.alias("predicted_seconds"))
     error = scored.agg(F.avg(F.abs(F.col("predicted_seconds") / F.col("seconds") - 1))).first()[0]
     log.info("Mean relative error on the held-out races: %s", error)
     return Forecast(scored, error)
@@ -204,17 +204,23 @@ def _with_earlier_means(rows: DataFrame, key: str, **values: Column) -> DataFram
     return earlier.withColumns(means)
 
 
+def _by_chance() -> Column:
+    return F.least(_TOP / F.col("field"), F.lit(0.95))
+
+
 def _weight() -> Column:
     return F.least(_FULL_FIELD / F.col("field"), F.lit(1.0))
 
 
 def _fit_and_score(
     learner: Estimator, features: list[str], rows: DataFrame, cutoff: datetime, saved: Output
-) -> DataFrame:
+) -> tuple[DataFrame, bool]:
+    """The held-out rows, and whether there were earlier ones to fit the model that scored them."""
     rows = materialise(rows)
     is_past = F.col("race_start") < as_utc(cutoff)
     if rows.where(is_past).isEmpty():
-        raise ValueError(f"There are no races before {cutoff} to learn from.")
+        log.warning("There are no races before %s to learn from; predicting the priors.", cutoff)
+        return rows.where(~is_past), False
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), learner])
     pipeline.fit(rows.where(is_past)).write().overwrite().save(saved.claim())
-    return PipelineModel.load(saved.path).transform(rows.where(~is_past))
+    return PipelineModel.load(saved.path).transform(rows.where(~is_past)), True

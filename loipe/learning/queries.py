@@ -6,8 +6,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loipe.learning import forecasts, miss_cost, styles
+from loipe.functions.seasons import current_season
+from loipe.learning import forecasts, miss_cost, styles, titles
 from loipe.models.catalog import Models
+from loipe.plans.queries import SNAPSHOT_TIME
 from loipe.reporting.queries import athlete_skill_profiles
 from loipe.scratch import new_folder
 
@@ -51,3 +53,15 @@ def athlete_style_clusters(
     """Athletes in four styles by skill profile."""
     profiles = athlete_skill_profiles(spark, data_dir)
     return styles.style_clusters(profiles, folder or new_folder(spark, "model"))
+
+
+def title_odds(
+    spark: SparkSession,
+    data_dir: str,
+    season_id: str | None = None,
+    as_of: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Each athlete's chance of winning the overall cup of a season, by default the running one."""
+    models = Models.at(spark, data_dir)
+    calendar = models.tables.read("raw_competitions")
+    return titles.title_odds(models.athlete_starts, calendar, season_id or current_season(as_of))

@@ -65,6 +65,12 @@ def shooting_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return shooting.accuracy(read("raw_results"), read("raw_competitions"))
 
 
+def shooting_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every range visit's position, misses and times, beside how the rest of the field shot."""
+    read = Dataset(spark, data_dir).read
+    return shooting.bouts(read("raw_results"), read("raw_competitions"), read("raw_splits"))
+
+
 def team_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nation's spares and penalty loops in team races, per season and position."""
     read = Dataset(spark, data_dir).read

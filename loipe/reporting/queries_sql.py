@@ -94,14 +94,38 @@ SELECT grouping(season_id, discipline_id, nationality)::INTEGER AS rolled_up,
        avg(misses) AS mean_misses
 FROM ({EXACT_STARTS}) GROUP BY CUBE (season_id, discipline_id, nationality) HAVING count(*) > 0"""
 
-SHOOTING_ACCURACY = rf"""
-WITH cards AS (
+_CARDS_AND_COURSES = rf"""cards AS (
     SELECT DISTINCT race_id, ibu_id, string_split(shootings, '+') AS digits FROM raw_results
     WHERE is_team = 'False' AND {present("ibu_id")} IS NOT NULL
       AND shootings SIMILAR TO '[0-5](\+[0-5])*'),
 courses AS (
     SELECT DISTINCT race_id, season_id, shooting_positions AS letters FROM raw_competitions
-    WHERE discipline_id IN {INDIVIDUAL} AND shooting_positions SIMILAR TO '[PS]+'),
+    WHERE discipline_id IN {INDIVIDUAL} AND shooting_positions SIMILAR TO '[PS]+')"""
+
+SHOOTING_BOUTS = f"""
+WITH {_CARDS_AND_COURSES},
+chosen AS (
+    SELECT race_id, ibu_id, letters, digits::INTEGER[] AS missed FROM cards JOIN courses USING (race_id)
+    WHERE len(digits) <= length(letters)
+    QUALIFY row_number() OVER (
+        PARTITION BY race_id, ibu_id ORDER BY len(digits) DESC, digits, letters) = 1),
+times AS MATERIALIZED (
+    SELECT race_id AS race, ibu_id AS athlete, type_id, min({exact_seconds("total_time")})::DOUBLE AS seconds
+    FROM raw_splits GROUP BY ALL)
+SELECT race_id, ibu_id, bout, letters[bout] AS position, missed[bout] AS misses,
+       (list_sum(missed[1:bout]) - missed[bout])::INTEGER AS misses_before,
+       a.seconds AS approach_seconds, r.seconds AS range_seconds, s.seconds AS shooting_seconds,
+       avg(missed[bout]) OVER (PARTITION BY race_id, bout ROWS BETWEEN UNBOUNDED PRECEDING
+           AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) AS field_misses,
+       if(s.seconds IS NULL, NULL, rank() OVER (PARTITION BY race_id, bout ORDER BY s.seconds))
+           AS speed_rank
+FROM (SELECT *, generate_subscripts(missed, 1)::INTEGER AS bout FROM chosen)
+LEFT JOIN times a ON (a.race, a.athlete, a.type_id) = (race_id, ibu_id, 'CRS' || bout)
+LEFT JOIN times r ON (r.race, r.athlete, r.type_id) = (race_id, ibu_id, 'RNG' || bout)
+LEFT JOIN times s ON (s.race, s.athlete, s.type_id) = (race_id, ibu_id, 'S' || bout || 'TM')"""
+
+SHOOTING_ACCURACY = f"""
+WITH {_CARDS_AND_COURSES},
 shot AS (
     SELECT season_id, ibu_id, letters, unnest(digits)::INTEGER AS missed,
            generate_subscripts(digits, 1) AS n

@@ -8,26 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loipe.codes import INDIVIDUAL_DISCIPLINES, TEAM_DISCIPLINES
+from loipe.functions.durations import exact_micros, in_seconds
 from loipe.functions.text import is_present, whole
+from loipe.operators.groups import Groups
+from loipe.scratch import materialise
 
 _SHOTS_PER_BOUT = 5
+_VISIT = ["race_id", "ibu_id", "bout"]
+# The split types that time the lap before a range visit, the visit and its shooting.
+_VISIT_SPLITS = {"approach_seconds": "CRS%d", "range_seconds": "RNG%d", "shooting_seconds": "S%dTM"}
 # A team member's bout: penalty loops, then spare cartridges used.
 _TEAM_BOUT = r"[0-5]\+[0-3]"
 
 
 def accuracy(results: DataFrame, competitions: DataFrame) -> DataFrame:
     """Each athlete's prone and standing hit rate per season, from the stored feed tables."""
-    cards = (
-        results.where((F.col("is_team") == "False") & is_present("ibu_id"))
-        .where(F.col("shootings").rlike(whole(r"[0-5](?:\+[0-5])*+")))
-        .select("race_id", "ibu_id", F.translate("shootings", "+", "").alias("digits"))
-        .distinct()
-    )
     bout = F.col("bout")
     misses, shots = F.substring("digits", bout, 1).cast("int"), F.col("bouts") * _SHOTS_PER_BOUT
     return (
-        cards.join(_courses(competitions, INDIVIDUAL_DISCIPLINES), "race_id")
-        .where(F.length("digits") <= F.length("shooting_positions"))
+        _score_cards(results, competitions)
         .withColumn("bout", F.explode(F.sequence(F.lit(1), F.length("digits"))))
         .groupBy("season_id", "ibu_id", _position(bout))
         .agg(
@@ -39,6 +38,38 @@ def accuracy(results: DataFrame, competitions: DataFrame) -> DataFrame:
     )
 
 
+def bouts(results: DataFrame, competitions: DataFrame, splits: DataFrame) -> DataFrame:
+    """One row per range visit, with its split times, beside how the rest of the field shot there.
+
+    Of an athlete's differing cards in a race, the longest counts, and of those the smallest.
+    """
+    preferred = F.min(F.struct(-F.length("digits"), "digits", "shooting_positions"))
+    cards = _score_cards(results, competitions).groupBy("race_id", "ibu_id").agg(preferred.alias("card"))
+    bout, digits = F.col("bout"), F.split("digits", "").cast("array<int>")
+    visits = (
+        cards.select("race_id", "ibu_id", "card.digits", "card.shooting_positions")
+        .withColumn("bout", F.explode(F.sequence(F.lit(1), F.length("digits"))))
+        .select(
+            *_VISIT,
+            _position(bout),
+            F.element_at(digits, bout).alias("misses"),
+            F.aggregate(F.slice(digits, 1, bout - 1), F.lit(0), lambda a, b: a + b).alias("misses_before"),
+        )
+    )
+    timed = materialise(visits.join(_visit_times(splits), _VISIT, "left"))
+    return (
+        Groups.of(timed, "race_id", "bout")
+        .aggregate(field=F.count("*"), all_misses=F.sum("misses"))
+        .position("by_speed", "shooting_seconds")
+        .rows()
+        .select(
+            *timed.columns,
+            F.expr("try_divide(all_misses - misses, field - 1)").alias("field_misses"),
+            F.when(F.isnotnull("shooting_seconds"), F.col("by_speed")).alias("speed_rank"),
+        )
+    )
+
+
 def team_shooting(results: DataFrame, competitions: DataFrame) -> DataFrame:
     """Each nation's spare cartridges and penalty loops per season and position in team races.
 
@@ -50,12 +81,12 @@ def team_shooting(results: DataFrame, competitions: DataFrame) -> DataFrame:
         .select("race_id", "nat", "ibu_id", "leg", "shootings")
         .distinct()
     )
-    bouts = F.split("shootings", " ")
+    visits = F.split("shootings", " ")
     penalties, spares = (F.substring("bout", at, 1).cast("int") for at in (1, 3))
     return (
         cards.join(_courses(competitions, TEAM_DISCIPLINES), "race_id")
-        .where(F.size(bouts) <= F.length("shooting_positions"))
-        .select("*", F.posexplode(bouts).alias("before", "bout"))
+        .where(F.size(visits) <= F.length("shooting_positions"))
+        .select("*", F.posexplode(visits).alias("before", "bout"))
         .groupBy("season_id", "nat", _position(F.col("before") + 1))
         .agg(
             F.count("*").alias("bouts"),
@@ -66,6 +97,29 @@ def team_shooting(results: DataFrame, competitions: DataFrame) -> DataFrame:
     )
 
 
+def _score_cards(results: DataFrame, competitions: DataFrame) -> DataFrame:
+    """Each athlete's distinct strings of misses, as `digits`, with the courses that they fit."""
+    cards = (
+        results.where((F.col("is_team") == "False") & is_present("ibu_id"))
+        .where(F.col("shootings").rlike(whole(r"[0-5](?:\+[0-5])*+")))
+        .select("race_id", "ibu_id", F.translate("shootings", "+", "").alias("digits"))
+        .distinct()
+    )
+    paired = cards.join(_courses(competitions, INDIVIDUAL_DISCIPLINES), "race_id")
+    return paired.where(F.length("digits") <= F.length("shooting_positions"))
+
+
+def _visit_times(splits: DataFrame) -> DataFrame:
+    """The least readable time of each of the `_VISIT_SPLITS`, per athlete and bout."""
+    number = F.regexp_extract("type_id", "[1-9][0-9]*", 0).try_cast("int")
+    micros = exact_micros("total_time")
+    times = (
+        in_seconds(F.min(F.when(F.format_string(type_id, "bout") == F.col("type_id"), micros))).alias(name)
+        for name, type_id in _VISIT_SPLITS.items()
+    )
+    return splits.withColumn("bout", number).dropna(subset="bout").groupBy(_VISIT).agg(*times)
+
+
 def _courses(competitions: DataFrame, disciplines: Sequence[str]) -> DataFrame:
     return (
         competitions.where(F.col("discipline_id").isin(*disciplines))

@@ -7,20 +7,21 @@ import math
 import random
 from collections import defaultdict
 from datetime import datetime, timezone
+from itertools import product
 from statistics import mean
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from loipe.learning import forecasts, styles
+from loipe.learning import forecasts, queries, styles
 from loipe.learning.queries import HELD_OUT_FROM
 from loipe.models.catalog import Models
 from loipe.reporting import dashboards, splits
 from loipe.reporting.queries import athlete_skill_profiles
 from loipe.scratch import materialise
 from loipe.sources import schemas
-from tests.builders import STARTS, frame, land, random_starts
+from tests.builders import EVENT, STARTS, competition, dataset, frame, land, random_starts, result
 from tests.comparing import assert_same_rows, rows_of
 
 PROFILES = "ibu_id string, ski_ratio double, shooting_ratio double, extra_misses double"
@@ -86,9 +87,37 @@ def test_features_ignore_outcomes_of_the_same_instant_and_later(spark):
         assert_same_rows(before, after)
 
 
-def test_a_forecast_needs_races_to_learn_from(spark, tmp_path):
-    with pytest.raises(ValueError, match="no races before"):
-        forecasts.top_ten_chances(frame(spark, STARTS, []), HELD_OUT_FROM, str(tmp_path))
+def test_without_earlier_races_the_forecasts_are_their_priors(spark, tmp_path):
+    results = [result(f"A{n}", rank=str(n), total_time="25:00.0") for n in range(1, 41)]
+    folder = dataset(tmp_path, raw_competitions=[competition(km="10")], raw_results=results)
+    chances = queries.top_ten_model(spark, folder).select("probability")
+    times = queries.finish_time_model(spark, folder).select("predicted_seconds")
+    assert rows_of(chances) == [(0.25,)] * 40 and rows_of(times) == [(1700.0,)] * 40
+
+
+def test_title_chances_are_near_those_of_trying_every_rest_of_the_season(spark, tmp_path):
+    held = {"SMSP": "ABC", "SMIN": "BAC", "SMPU": "CAB"}
+    results = [
+        result(athlete, EVENT + code, rank=str(rank))
+        for code, order in held.items()
+        for rank, athlete in enumerate(order, 1)
+    ]
+    results += [result("D"), result("X", f"{EVENT}SWSP"), result("Y", f"{EVENT}SWSP")]
+    statuses = {"SMMS": "1", "SMSI": None, "2SMSP": "12", "SMRL": "1", "SWSP": "11"}
+    races = [competition(EVENT + code, status_id=statuses.get(code, "11")) for code in held | statuses]
+    odds = queries.title_odds(spark, dataset(tmp_path, raw_competitions=races, raw_results=results))
+
+    exact = {"A": 0, "B": 0, "C": 0, "D": 0, "X": 0.5, "Y": 0.5}
+    for rest in product(held.values(), repeat=2):
+        orders = [*held.values(), *rest]
+        totals = {a: sum((90, 75, 60)[order.index(a)] for order in orders) for a in "ABC"}
+        leaders = [athlete for athlete in totals if totals[athlete] == max(totals.values())]
+        exact |= {athlete: exact[athlete] + 1 / 9 / len(leaders) for athlete in leaders}
+    found = {row.ibu_id: row for row in odds.collect()}
+    assert found["A"][2:6] == pytest.approx((240, 3, 2, 400.0)) and found.keys() == exact.keys()
+    for athlete, chance in exact.items():
+        assert abs(found[athlete].title_chance - chance) <= 0.005 + 0.05 * chance**0.5
+    assert sum(row.title_chance for row in found.values()) == pytest.approx(2)
 
 
 def test_styles_are_tight_ordered_and_saved(spark, samples, tmp_path):
