@@ -12,6 +12,9 @@ A discount of one also takes a document's own occurrence out of the bigram count
 A token's loss is a sum of terms that each depend on one word or one bigram, so the models are one
 table of n-gram weights. Its most frequent rows are broadcast and all others are joined: nothing is
 pruned, and no frequent key is shuffled.
+
+A token goes by a 32-bit hash, which makes a bigram one 64-bit key. Tokens whose hashes are equal,
+about one in 4,000 for every million distinct tokens, are counted as one.
 """
 
 from __future__ import annotations
@@ -23,18 +26,20 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loipe.llm.batches import Columns, expand
-from loipe.llm.steps import stored
-from loipe.llm.words import ALPHANUMERIC_OR_SYMBOLS, Words, run_starts
+from loipe.llm.steps import stored, stored_alone
+from loipe.llm.words import ALPHANUMERIC_OR_SYMBOLS, Words, mix, run_starts
 from loipe.operators.joins import lookup, stack
-from loipe.scratch import materialise_only
 
 _MODELS = ("target", "background")
-_BOUNDARY = 1
+_EVERY_TOKEN, _BOUNDARY = 0, 1
+_ID_BITS = 32
 _COUNTED_AT_ONCE = 4 << 20
+_TEXT_BYTES_PER_SHARD = 8 << 20
 
 
 def cross_entropy_difference(
@@ -43,14 +48,16 @@ def cross_entropy_difference(
     """(doc_id, n_tokens, target_entropy, background_entropy, score), in bits per token.
 
     `score` is the first entropy minus the second: the lower, the more like the `text` column of
-    `target`. Tokens are runs of letters and digits or of symbols, with A-Z in lower case, and an end
-    mark, so a null or empty text has one. Rows that share a doc_id, null included, are scored as one
-    document. With an empty target, the target model is uniform. Other columns are ignored, and
-    `broadcast_ngrams` changes only the plan.
+    `target`. Tokens are runs of letters and digits or of symbols, with A-Z in lower case, and an
+    end mark, so a null or empty text has one. Rows that share a doc_id, null included, are scored
+    as one document. With an empty target, the target model is uniform. Other columns are ignored,
+    and `broadcast_ngrams` changes only the plan.
     """
+    spark = documents.sparkSession
 
     def scored() -> DataFrame:
-        weights, unknown_loss = _weights(_bigram_counts(documents, target))
+        weights = stored_alone(spark, lambda: _weights(_bigram_counts(documents, target)))
+        unknown_loss = weights.where(F.col("key") == _EVERY_TOKEN).first()
         losses = _losses(documents, weights, broadcast_ngrams).groupBy("doc_id")
         n_tokens = F.sum("n_tokens")
         entropies = (
@@ -60,19 +67,19 @@ def cross_entropy_difference(
         return losses.agg(n_tokens.alias("n_tokens"), *entropies)
 
     score = F.col("target_entropy") - F.col("background_entropy")
-    return materialise_only(documents.sparkSession, scored).withColumn("score", score)
+    return stored_alone(spark, scored).withColumn("score", score)
 
 
 class _Tokens:
-    """The tokens of some texts as 64-bit hashes, each with the one before it."""
+    """The tokens of some texts as ids, each with the one before it."""
 
     def __init__(self, texts: pa.Array) -> None:
         words = Words(texts, ALPHANUMERIC_OR_SYMBOLS)
         self.counts = words.counts + 1
         self.owners = np.repeat(np.arange(len(texts)), self.counts)
-        self.words = np.insert(words.hashes().view(np.int64), words.firsts[1:], _BOUNDARY)
-        self.contexts = np.roll(self.words, 1)
-        self.bigrams = (self.contexts << 1) ^ self.words
+        ids = np.maximum(words.hashes() >> (64 - _ID_BITS), _BOUNDARY + 1).view(np.int64)
+        self.words = np.insert(ids, words.firsts[1:], _BOUNDARY)
+        self.bigrams = np.roll(self.words, 1) << _ID_BITS | self.words
 
     def ngrams(self) -> tuple[np.ndarray, np.ndarray]:
         """The text and the key of every word and bigram."""
@@ -96,31 +103,62 @@ class _FrequentWeights:
 
 
 def _bigram_counts(documents: DataFrame, target: DataFrame) -> DataFrame:
-    def count(texts: pa.Array) -> Columns:
-        tokens = _Tokens(texts)
-        order = np.argsort(tokens.bigrams)
-        starts = run_starts(tokens.bigrams[order])
-        # Rows of one context side by side compress better in the shuffle.
-        by_context = np.argsort(tokens.contexts[order[starts]])
-        chosen, counts = order[starts][by_context], np.diff(starts, append=len(order))[by_context]
-        return {"context": tokens.contexts[chosen], "word": tokens.words[chosen], "count": counts}
-
-    partial_counts = stack(
-        expand(rows, count, "context long, word long, count long", slice_bytes=_COUNTED_AT_ONCE)
-        .withColumnRenamed("count", model)
-        for model, rows in zip(_MODELS, (target, documents))
-    )
-    return stored(partial_counts.groupBy("context", "word").agg(*map(_total, _MODELS)))
+    """(key, target, background), where the bigrams that no model has twice are summed by context.
 
+    Each slice of text is counted where it is read, and sends each shard its keys as one array.
+    """
+    corpora = dict(zip(_MODELS, (target, documents)))
+    texts = stack(rows.select("text") for rows in corpora.values())
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_shards = 1 + n_bytes // _TEXT_BYTES_PER_SHARD
 
-def _weights(bigrams: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """What each n-gram adds to a loss, and the loss of an unknown token, which they are added to."""
+    def count(texts: pa.Array) -> Columns:
+        keys, counts = np.unique(_Tokens(texts).bigrams, return_counts=True)
+        shards = (mix(keys.view(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
+        order = np.argsort(shards, kind="stable")
+        starts = run_starts(shards[order])
+        bounds = np.append(starts, len(order))
+        return {
+            "shard": shards[order[starts]],
+            "keys": pa.ListArray.from_arrays(bounds, keys[order]),
+            "counts": pa.ListArray.from_arrays(bounds, counts[order].astype(np.int32)),
+        }
+
+    schema = "shard long, keys array<long>, counts array<int>"
+    arrays = stack(
+        expand(rows, count, schema, slice_bytes=_COUNTED_AT_ONCE).withColumn("model", F.lit(model))
+        for model, rows in corpora.items()
+    )
+    by_shard = arrays.groupBy("shard")
+    return stored(by_shard.applyInArrow(_merge_counts, "key long, target long, background long"))
+
+
+def _merge_counts(shard: pa.Table) -> pa.Table:
+    keys, which = np.unique(pc.list_flatten(shard["keys"]).to_numpy(), return_inverse=True)
+    counts = pc.list_flatten(shard["counts"]).to_numpy()
+    rows = pc.list_parent_indices(shard["keys"])
+    totals = {
+        model: np.bincount(which, counts * pc.equal(shard["model"], model).take(rows).to_numpy())
+        for model in _MODELS
+    }
+    is_repeated = np.maximum(*totals.values()) > 1
+    contexts = keys >> _ID_BITS << _ID_BITS
+    keys, which = np.unique(np.where(is_repeated, keys, contexts), return_inverse=True)
+    sums = {model: np.bincount(which, total).astype(np.int64) for model, total in totals.items()}
+    return pa.table({"key": keys, **sums})
+
+
+def _weights(counts: DataFrame) -> DataFrame:
+    """What each n-gram adds to a loss. The row `_EVERY_TOKEN` has the loss of an unknown token."""
+    context, word = F.shiftrightunsigned("key", _ID_BITS), F.pmod("key", F.lit(1 << _ID_BITS))
+    bigrams = counts.withColumns({"context": context, "word": word})
+    is_pair = F.col("word") != _EVERY_TOKEN
     spares = [f"{model}_spare" for model in _MODELS]
+    followers = (F.when(is_pair, F.least(m, F.lit(1))).otherwise(F.col(m)) for m in _MODELS)
     # Every token is a context once, the end mark standing in for the start.
     words = stored(
         bigrams.groupBy(F.col("context").alias("key")).agg(
-            *map(_total, _MODELS),
-            *(F.count_if(F.col(model) > 0).alias(spare) for model, spare in zip(_MODELS, spares)),
+            *map(_total, _MODELS), *(F.sum(n).alias(spare) for n, spare in zip(followers, spares))
         )
     )
     is_repeated = F.greatest(*_MODELS) > 1
@@ -145,19 +183,21 @@ def _weights(bigrams: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     known = words.where(is_repeated)
     as_context = known.select(F.col("key").alias("context"), *spares)
     as_word = known.select("key", *_MODELS).toDF("word", *(f"{model}_word" for model in _MODELS))
-    pairs = lookup(lookup(bigrams.where(is_repeated), as_context, ["context"]), as_word, ["word"])
-    pair_key = F.shiftleft("context", 1).bitwiseXOR(F.col("word")).alias("key")
+    pairs = lookup(bigrams.where(is_pair), as_context, ["context"])
     level = F.floor(4 * F.log2("background")).alias("level")
-    weights = known.select("key", level, *map(word_weight, _MODELS)).union(
-        pairs.select(pair_key, level, *map(bigram_weight, _MODELS))
+    occurring = known.select("key", level, *map(word_weight, _MODELS)).union(
+        lookup(pairs, as_word, ["word"]).select("key", level, *map(bigram_weight, _MODELS))
+    )
+    every_token = counts.sparkSession.range(1).select(
+        F.lit(_EVERY_TOKEN).alias("key"),
+        *(F.lit(math.log2(mass[model] / unknown[model])).alias(model) for model in _MODELS),
     )
-    unknown_loss = {model: math.log2(mass[model] / unknown[model]) for model in _MODELS}
-    return stored(weights.where(F.isnotnull("level"))), unknown_loss
+    return stack([occurring.where(F.isnotnull("level")), every_token])
 
 
 def _losses(documents: DataFrame, weights: DataFrame, broadcast_ngrams: int) -> DataFrame:
     """Rows whose sums by doc_id are its number of tokens and the weights of its n-grams."""
-    levels = sorted(weights.groupBy("level").count().collect(), reverse=True)
+    levels = sorted(weights.groupBy("level").count().dropna().collect(), reverse=True)
     so_far = accumulate(count for _, count in levels)
     fitting = [level for (level, _), rows in zip(levels, so_far) if rows <= broadcast_ngrams]
     is_frequent = F.col("level") >= min(fitting, default=math.inf)

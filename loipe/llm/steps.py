@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loipe.operators.joins import lookup
-from loipe.scratch import materialise
+from loipe.scratch import materialise, materialise_only
 
 MAX_BROADCAST_ROWS = "spark.loipe.maxBroadcastRows"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,6 +22,12 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialise(rows)
 
 
+def stored_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `build` returns, and also remove the tables that it stored on the way."""
+    with freeing_shuffles(spark):
+        return materialise_only(spark, build)
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each action in the block as soon as it has finished."""
