@@ -32,7 +32,8 @@ class CrossPolytopeIndex:
         Vectors share a key only if their 64-bit `blocks` values are equal.
         """
         n_vectors, length = vectors.shape
-        padded = np.zeros((max(_FEWEST_AXES, 1 << (length - 1).bit_length()), n_vectors), np.float32)
+        n_axes = max(_FEWEST_AXES, 1 << (length - 1).bit_length())
+        padded = np.zeros((n_axes, n_vectors), np.float32)
         padded[:length] = vectors.T
         shape = (self.tables, self.hashes, _ROUNDS, len(padded), 1)
         signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)

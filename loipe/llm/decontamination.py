@@ -32,9 +32,9 @@ def find_contamination(
 
     A window is `window` consecutive words of an item, or all words of a shorter one; a null or
     wordless item has none. `passages` are the maximal runs of words inside occurrences of windows,
-    each also with its range of code points, and `n_hit` counts their words. `items` has the distinct
-    ids, as sorted strings, of the items whose windows occur; an item without an id marks passages
-    but is not listed. A null text has no words, and an empty benchmark marks nothing.
+    each also with its range of code points, and `n_hit` counts their words. `items` has the
+    distinct ids, as sorted strings, of the items whose windows occur; an item without an id marks
+    passages but is not listed. A null text has no words, and an empty benchmark marks nothing.
 
     A part of the benchmark has at most `part_bytes` of text, or the item that is longest by itself.
     """
@@ -56,8 +56,9 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
 
 
 class _Index:
-    """The windows of some items. Those of each length have tables of their own, so that a very short
-    item does not shorten the shifts for all others.
+    """The windows of some items.
+
+    Those of each length have their own tables, so that a very short item shortens no other shifts.
     """
 
     def __init__(self, items: pa.Table, window: int) -> None:
@@ -70,8 +71,9 @@ class _Index:
         for length in np.unique(lengths[lengths > 0]):
             owners, places = spread(np.where(lengths == length, words.counts - length + 1, 0))
             windows = np.lib.stride_tricks.sliding_window_view(numbers, length)
+            windows = windows[words.firsts[owners] + places]
             patterns, which, counts = np.unique(
-                windows[words.firsts[owners] + places], axis=0, return_inverse=True, return_counts=True
+                windows, axis=0, return_inverse=True, return_counts=True
             )
             bounds = np.concatenate([[0], np.cumsum(counts)])
             self._searches.append((WuManber(patterns), bounds, owners[np.argsort(which)]))

@@ -45,7 +45,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its label is null, or if its vector is null, empty or zero or holds
     a null or non-finite value. Every row counts as a vector of its own, even if its id is repeated;
-    a row without an id is kept unless it is connected to one that has one. Other columns are ignored.
+    a row without an id is kept unless it is connected to one that has one. Other columns are
+    ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

@@ -71,8 +71,8 @@ def similar_pairs(
 def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group of similar documents: that with the smallest id.
 
-    Wordless rows are in no group and stay, and so do rows without an id, which no decision can name.
-    Of several rows with the id of a kept document, the one with the smallest text stays.
+    Wordless rows are in no group and stay, and so do rows without an id, which no decision can
+    name. Of several rows with the id of a kept document, the one with the smallest text stays.
     """
     is_first = F.col("doc_id") == F.col("component_id")
     affected = stored(

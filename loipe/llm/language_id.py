@@ -86,9 +86,8 @@ class LanguageModel:
         pieces, counts = _pieces(texts)
         lanes, owners = np.ascontiguousarray(pieces.T), spread(counts)[0]
         pointer_bits = np.log2(1 + np.array(self.sample_bytes))
-        phrases = np.column_stack(
-            [np.bincount(owners, count_phrases(edges, lanes), len(texts)) for edges in self.automata]
-        )
+        by_piece = (count_phrases(edges, lanes) for edges in self.automata)
+        phrases = np.column_stack([np.bincount(owners, found, len(texts)) for found in by_piece])
         normalised = phrases * pointer_bits / pointer_bits.max()
         odds = np.exp2(normalised.min(axis=1, keepdims=True) - normalised)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
@@ -115,7 +114,7 @@ def _pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _automaton(sample_bytes: int, examples: pa.Table) -> pa.Table:
-    """One language's row. Its texts take turns to give a random piece, so long ones don't prevail."""
+    """One language's row. Its texts give random pieces in turn, so long ones don't prevail."""
     pieces, counts = _pieces(examples["text"].combine_chunks().sort())
     owners, turns = spread(counts)
     shuffled = np.lexsort((np.random.default_rng(0).random(len(owners)), owners))

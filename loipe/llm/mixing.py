@@ -84,7 +84,7 @@ def mix_sources(
 
 
 def _schedule(counts: DataFrame, weights: DataFrame) -> tuple[DataFrame, int]:
-    """(source, n_rows, weight, turns), `turns` being its slots in the first period; and the period."""
+    """Each source with `n_rows`, `weight` and its slots of a period in `turns`; and the period."""
     wanted = weights.groupBy("source").agg(F.sum("weight").alias("weight")).where("weight > 0")
     sources = stored(lookup(counts, wanted, ["source"]))
     period, fractions = sources.agg(F.sum("weight"), F.count_if(F.col("weight") % 1 != 0)).first()
@@ -99,13 +99,12 @@ def _schedule(counts: DataFrame, weights: DataFrame) -> tuple[DataFrame, int]:
 
         deadlines = F.zip_with("sources", state["served"], deadline_if_released)
         chosen = F.array_position(deadlines, F.array_min(deadlines)) - 1
-        is_chosen = F.transform(
-            F.array_repeat(chosen, F.size("sources")), lambda one, other: (one == other).cast("long")
-        )
-        return F.struct(
-            F.zip_with(state["served"], is_chosen, lambda blocks, more: blocks + more).alias("served"),
-            F.array_append(state["order"], chosen).alias("order"),
-        )
+        # Repeated into an array, the choice is worked out once and not for every source.
+        choices = F.array_repeat(chosen, F.size("sources"))
+        more = F.transform(choices, lambda choice, source: (choice == source).cast("long"))
+        served = F.zip_with(state["served"], more, lambda blocks, added: blocks + added)
+        order = F.array_append(state["order"], chosen)
+        return F.struct(served.alias("served"), order.alias("order"))
 
     start = F.struct(F.array_repeat(F.lit(0), F.size("sources")), F.array())
     start = start.cast("struct<served: array<long>, order: array<long>>")

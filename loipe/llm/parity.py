@@ -5,7 +5,7 @@ Shingles that two sets share cancel out, so the Hamming distance of their sketch
 folding of them, is at most the size of their symmetric difference. Two foldings are used:
 
 - Blocks. The string is cut into ranges, each folded into one 64-bit key. By the pigeonhole
-  principle, sets that differ in `k` shingles differ in at most `k` keys, so they can be equi-joined.
+  principle, sets that differ in `k` shingles differ in at most `k` keys, and join on the rest.
 - Bitmaps. The whole string is folded into a few bits per shingle, whose distance rules out most
   remaining candidates before their sets are intersected.
 """

@@ -46,7 +46,7 @@ class Training:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A vector per hash bucket, and the matrix that turns their mean into the two labels' logits."""
+    """A vector per hash bucket, and the matrix that turns their mean into two logits."""
 
     embeddings: np.ndarray
     output: np.ndarray
@@ -106,7 +106,7 @@ class QualityClassifier:
 
 
 def subword_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, its buckets over all texts, and the offsets that bound the texts."""
+    """For each kind of feature, its buckets over all texts and the offsets of the texts."""
     words = Words(texts, NON_WHITESPACE)
     hashes = words.hashes()
     before = np.roll(hashes, 1)
@@ -136,7 +136,7 @@ def _bags(texts: pa.Array, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.n
         batch = texts.take(order[start : start + _TRAINED_AT_ONCE])
         kinds = list(subword_buckets(batch))
         for row in range(len(batch)):
-            found = np.concatenate([all_[bounds[row] : bounds[row + 1]] for all_, bounds in kinds])
+            found = np.concatenate([kind[bounds[row] : bounds[row + 1]] for kind, bounds in kinds])
             buckets, counts = np.unique(found, return_counts=True)
             yield buckets, counts.astype(np.float32) / len(found)
 
@@ -147,7 +147,8 @@ def _scores(bucket_logits: np.ndarray, texts: pa.Array) -> np.ndarray:
         filled = np.flatnonzero(np.diff(bounds))
         counts[:, 0] += np.diff(bounds)
         for label, logits in enumerate(bucket_logits):
-            sums[filled, label] += np.add.reduceat(logits.take(buckets), bounds[filled], dtype=float)
+            found = logits.take(buckets)
+            sums[filled, label] += np.add.reduceat(found, bounds[filled], dtype=float)
     return _softmax(sums / counts)[:, 1]
 
 

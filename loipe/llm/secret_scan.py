@@ -96,7 +96,7 @@ class Scanner:
         self._automaton.make_automaton()
 
     def find(self, text: str) -> list[Finding]:
-        """The valid ones of each kind's leftmost non-overlapping matches, by start, then by rule."""
+        """The valid ones of each kind's leftmost non-overlapping matches, by start and rule."""
         hits = sorted(
             (last + 1 - length, number)
             for last, (length, numbers) in self._automaton.iter(_fold(text))

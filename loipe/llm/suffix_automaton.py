@@ -9,7 +9,7 @@ FILLER = 0xFF
 
 
 def build_edges(text: bytes) -> np.ndarray:
-    """Rows (state, byte, next state); the paths from state 0 spell exactly the text's substrings."""
+    """Rows (state, byte, next state); the paths from state 0 spell the text's substrings."""
     moves: list[dict[int, int]] = [{}]
     links, lengths, last = [-1], [0], 0
 

@@ -1,7 +1,8 @@
 """Token counts through a cache, so that no text is ever encoded twice by the same tokenizer.
 
 The cache is a Parquet table of (digest, n_tokens) with a partition per tokenizer version. It is
-only appended to. Runs that overlap may both append a text, which is harmless: its count is the same.
+only appended to. Runs that overlap may both append a text, which is harmless: its count is the
+same.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ class TokenCache:
         )
 
     def _add(self, contents: DataFrame, misses: DataFrame) -> None:
-        """Encode one text per missing digest. Texts are shuffled once, and copies dropped before."""
+        """Encode one text per missing digest. Texts are shuffled once, without copies."""
         if misses.isEmpty():
             return
         tokenizer = self._spark.sparkContext.broadcast(self._tokenizer)
@@ -73,7 +74,8 @@ class TokenCache:
 
         texts = contents.select("digest", "text")
         if is_broadcastable(misses):
-            texts = texts.join(F.broadcast(misses), "digest", "left_semi").dropDuplicates(["digest"])
+            texts = texts.join(F.broadcast(misses), "digest", "left_semi")
+            texts = texts.dropDuplicates(["digest"])
         else:
             texts = texts.dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
         entries = expand(texts, count, _ENTRY_COLUMNS, "digest", slice_bytes=_ENCODED_AT_ONCE)

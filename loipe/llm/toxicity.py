@@ -36,7 +36,8 @@ STEM_BYTES = (4, 5, 6, 7)
 PRIOR_TEXTS = 1.0
 MIN_Z = 4.0
 
-_LEFT_OUT_CLEAN, _LEFT_OUT_TOXIC, _NONE_LEFT_OUT = range(3)
+# The column of a lexicon's log-odds for new texts. An example is scored by that of its label.
+_NONE_LEFT_OUT = 2
 _FAMILY_SHINGLES = 2
 
 
@@ -117,7 +118,8 @@ class ToxicityModel:
             scanned = stored(scanned.select("label", "scan.*"))
             law = _fit_law(scanned.where("label = 0"))
             evidence = F.round(law.evidence(F.col("segments"), F.col("n_words")), 2)
-            return cls(lexicon, law, *_fit_curve(scanned.groupBy(evidence, "label").count().collect()))
+            histogram = scanned.groupBy(evidence, "label").count().collect()
+        return cls(lexicon, law, *_fit_curve(histogram))
 
     def score(self, documents: DataFrame, max_p_value: float = 0.01) -> DataFrame:
         """Add `score`, the chance that the whole text is toxic, and its significant `passages`.
@@ -148,14 +150,15 @@ def _features(words: Words) -> np.ndarray:
 
 
 def _one_per_family(examples: DataFrame) -> DataFrame:
-    """One text per label and smallest shingle hashes, lest a much-copied text's words look toxic."""
+    """One text per label and smallest shingle hashes, lest much-copied words look toxic."""
 
     def family(texts: pa.Array) -> Columns:
         sets = Similarity().shingle_sets(texts)
         return {"family": [shingles[:_FAMILY_SHINGLES].tobytes() for shingles in sets]}
 
     usable = examples.where(F.col("label").isin(0, 1))
-    usable = annotate(usable.select(whole_text(), F.col("label").cast("int")), family, "family binary")
+    usable = usable.select(whole_text(), F.col("label").cast("int"))
+    usable = annotate(usable, family, "family binary")
     return stored(usable.groupBy("label", "family").agg(F.min("text").alias("text")).drop("family"))
 
 
@@ -169,8 +172,8 @@ def _toxic_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray,
         distinct = [found[run_starts(found)] for found in in_order]
         features, which = np.unique(np.concatenate(distinct), return_inverse=True)
         is_toxic = np.repeat(labels.to_numpy() == 1, [len(found) for found in distinct])
-        clean, toxic = (np.bincount(which[of], minlength=len(features)) for of in (~is_toxic, is_toxic))
-        return {"feature": features, "clean": clean, "toxic": toxic}
+        toxic = np.bincount(which[is_toxic], minlength=len(features))
+        return {"feature": features, "clean": np.bincount(which) - toxic, "toxic": toxic}
 
     sums = [F.sum(name).alias(name) for name in ("clean", "toxic")]
     counts = expand(examples, count, "feature long, clean long, toxic long", "label")

@@ -97,7 +97,7 @@ class Words:
         return mix(hashes + lengths.astype(np.uint64))
 
     def span(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the runs of words `first` to `last` start and end in their texts, in code points."""
+        """Where the words `first` to `last` start and end in their text, in code points."""
         origin = self._code_points(self._offsets[self.owners[first]])
         return (
             self._code_points(self.starts[first]) - origin,

@@ -12,7 +12,7 @@ import numpy as np
 from loipe.llm.words import GOLDEN, spread
 
 _BLOCK_WORDS = 3
-_TABLE_BITS = range(16, 25)
+_FEWEST_BITS, _MOST_BITS = 16, 24
 _LANE_WORDS = 256
 
 
@@ -23,7 +23,7 @@ class WuManber:
         self.patterns = patterns
         self.length = patterns.shape[1]
         self._block = min(_BLOCK_WORDS, (self.length + 1) // 2)
-        self._bits = int(np.clip((16 * patterns.size).bit_length(), _TABLE_BITS[0], _TABLE_BITS[-1]))
+        self._bits = min(max((16 * patterns.size).bit_length(), _FEWEST_BITS), _MOST_BITS)
 
         words, ends = patterns.ravel(), np.arange(self.length - 1, patterns.size, self.length)
         longest_shift = min(self.length - self._block + 1, np.iinfo(np.uint8).max)

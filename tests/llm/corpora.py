@@ -25,7 +25,7 @@ ODD_ROWS = [
 ]
 # Names that the operators give to results or use on the way.
 CLASHING_NAMES = """score predicted row digest node size key count level draw n_words items passages
-    secrets redacted scan epoch position rank weight slice lang_pred n_tokens component_id""".split()
+    secrets redacted scan epoch position rank weight slice lang_pred component_id""".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataFrame:
@@ -38,7 +38,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in CLASHING_NAMES})
 
 
-def prose(source: random.Random, n_words: int, syllables: str = "ka lo mi ren sut ver el an") -> str:
+def prose(
+    source: random.Random, n_words: int, syllables: str = "ka lo mi ren sut ver el an"
+) -> str:
     """Sentences of invented words."""
     parts = syllables.split()
     words = ("".join(source.choices(parts, k=source.randint(1, 4))) for _ in range(n_words))

@@ -48,7 +48,8 @@ def test_new_texts_get_their_language_although_samples_differ_in_size(spark):
     assert len(found) == table.count()
     assert all(row.lang_pred == row.truth for row in found if row.truth)
     assert all(row.lang_pred in SYLLABLES for row in found if not row.truth)
-    assert all(row.score == 0 if row.truth == UNDETERMINED else 0.3 < row.score <= 1 for row in found)
+    for row in found:
+        assert row.score == 0 if row.truth == UNDETERMINED else 0.3 < row.score <= 1
 
 
 def test_a_tie_goes_to_the_first_language_and_none_learned_is_undetermined(spark):

@@ -48,7 +48,8 @@ def test_blocks_follow_their_deadlines_and_stay_within_one_block_of_the_weights(
     slots = list(earliest_deadline_first(len(rows)))
     so_far = Counter()
     for row in rows:
-        assert (row.source, row.block, row.release, row.deadline, row.slot) == slots[row.position // 4]
+        due = slots[row.position // 4]
+        assert (row.source, row.block, row.release, row.deadline, row.slot) == due
         assert row.release <= row.slot < row.deadline
         assert row.epoch == so_far[row.source] // SIZES[row.source]
         so_far[row.source] += 1

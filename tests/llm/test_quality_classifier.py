@@ -39,10 +39,12 @@ def test_held_out_accuracy(spark, classifier):
 
 def test_a_score_is_the_softmax_of_the_whole_texts_mean_vector(spark, classifier):
     rows = [*ODD_ROWS, *(row[:2] for row in labelled(9, 8))]
-    scored = classifier.classify(with_clashing_columns(documents(spark, rows)).coalesce(1)).collect()
+    table = with_clashing_columns(documents(spark, rows)).coalesce(1)
+    scored = classifier.classify(table).collect()
     assert bag(row[:2] for row in scored) == bag(rows)
     for row in scored:
-        buckets = np.concatenate([found for found, _ in subword_buckets(pa.array([row.text or ""]))])
+        alone = subword_buckets(pa.array([row.text or ""]))
+        buckets = np.concatenate([found for found, _ in alone])
         mean = np.bincount(buckets, minlength=len(classifier.embeddings)) @ classifier.embeddings
         bad, good = np.exp(mean / len(buckets) @ classifier.output)
         assert row.score == pytest.approx(good / (bad + good), abs=1e-5)

@@ -23,7 +23,8 @@ def test_an_exact_query_matches_its_sql(spark, samples, query):
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         expected = connection.sql(sql_beside(query)).to_arrow_table()
     actual = query(spark, str(folder)).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 

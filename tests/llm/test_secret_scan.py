@@ -13,10 +13,11 @@ from hypothesis import strategies as st
 from loipe.llm import checksums, queries, secret_scan
 from tests.llm.corpora import ODD_ROWS, VERY_LONG_TEXT, bag, documents, with_clashing_columns
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+KEYWORD = "(password|passwd|secret|token|api_?key)"
+ASSIGN = rf"""(?ai){KEYWORD}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = (("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
-FRAGMENTS = """token TOKEN paſſwd Passwd api_key apiKey secret : = " ' abc abcdef012345 ABCDEF012345
-    AKIA akia QWERTY12 é 𝒳 - \x00""".split() + [" ", "\n"]
+FRAGMENTS = """token TOKEN paſſwd Passwd api_key apiKey secret : = " ' abc abcdef012345
+    ABCDEF012345 AKIA akia QWERTY12 é 𝒳 - \x00""".split() + [" ", "\n"]
 SCANNER = secret_scan.Scanner()
 
 
@@ -31,7 +32,8 @@ def searched(text):
 
 
 def digits(number, alphabet, length):
-    return "".join(alphabet[number // len(alphabet) ** n % len(alphabet)] for n in range(length))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[number // base**place % base] for place in reversed(range(length)))
 
 
 def made_up_keys():
@@ -66,7 +68,8 @@ def test_bech32_accepts_the_example_of_its_standard():
 
 def test_the_report_counts_and_digests_the_base_kinds_of_whole_texts(spark, tmp_path):
     extra = dict(made_up_keys())["registry_token"]
-    rows = [*ODD_ROWS, (1, f"{VERY_LONG_TEXT} 𝒳 token = '{'c0ffee' * 5}' AKIA{'X' * 16}"), (2, extra)]
+    at_the_end = f"{VERY_LONG_TEXT} 𝒳 token = '{'c0ffee' * 5}' AKIA{'X' * 16}"
+    rows = [*ODD_ROWS, (1, at_the_end), (2, extra)]
     table = with_clashing_columns(documents(spark, rows))
     table.write.parquet(str(tmp_path / "documents.parquet"))
 

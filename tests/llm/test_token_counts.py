@@ -16,7 +16,7 @@ from loipe.llm.token_counts import TokenCache
 from loipe.llm.tokenizer_files import load_tokenizer
 from tests.llm.corpora import ODD_ROWS, bag, documents, with_clashing_columns
 
-FRAGMENTS = [" ", " ", "   ", "▁", "\n", "\t", "the", "ing", "Á", "ﬁ", "😀", "<s>", "12", "\x00", "."]
+FRAGMENTS = [*"  ▁\n\tÁﬁ😀\x00.", "   ", "the", "ing", "<s>", "12"]
 
 
 def path_of(name):
