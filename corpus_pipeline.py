@@ -41,7 +41,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many rows as came in, in reading order, with sources weighted by the root of their size."""
+    """As many rows as came in, in reading order; a source weighs the root of its size."""
     return mixing.mix_sources(docs, mixing.tempered_weights(docs)).orderBy("position")
 
 
