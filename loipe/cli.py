@@ -54,7 +54,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--extra-fields": {"action": "store_true", "help": "also store the undeclared fields"},
     "--seasons": {"nargs": "+", "help": "season ids, or 'all' (default: the current one)"},
     "--cold": {"required": True, "help": "folder of the retired responses"},
-    "--keep-days": {"type": int, "default": 30, "help": "how long all responses stay (default: 30)"},
+    "--keep-days": {"type": int, "default": 30, "help": "how long responses stay (default: 30)"},
     "--corrected": {
         "action": "store_const",
         "dest": "options",

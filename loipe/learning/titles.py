@@ -34,7 +34,8 @@ def title_odds(
         F.sum("points").alias("points"), F.bool_or(F.col("points") != 0).alias("has_scored")
     )
     # Those who never scored end every trial with nothing, so they enter it together, without an id.
-    athletes = materialise(athletes.withColumn("entry", F.when(F.col("has_scored"), F.col("ibu_id"))))
+    entry = F.when(F.col("has_scored"), F.col("ibu_id"))
+    athletes = materialise(athletes.withColumn("entry", entry))
 
     by_race = lookup(scores.where("points != 0"), held, ["cat_id", "race_id"])
     titles = _titles(athletes, by_race.withColumnRenamed("ibu_id", "entry"), cups, trials)

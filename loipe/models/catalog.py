@@ -195,7 +195,8 @@ class Models:
         """
         session = private_copy(self.tables.spark)
         models = Models(self.tables.in_session(session), self.options)
-        unopened = {name.lower(): name for name in (*self.tables.names(), *MODEL_NAMES)} | SHORT_NAMES
+        unopened = {name.lower(): name for name in (*self.tables.names(), *MODEL_NAMES)}
+        unopened |= SHORT_NAMES
         for view in session.sql("SHOW VIEWS").where("isTemporary").collect():
             if view.viewName in unopened:
                 session.catalog.dropTempView(view.viewName)
@@ -203,8 +204,10 @@ class Models:
             try:
                 return session.sql(text, args=dict(parameters or {}))
             except AnalysisException as error:
-                name = (error.getMessageParameters() or {}).get("relationName", "").strip("`").lower()
-                if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND" or name not in unopened:
+                if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+                    raise
+                name = error.getMessageParameters()["relationName"].strip("`").lower()
+                if name not in unopened:
                     raise
             models._by_name(unopened.pop(name)).createOrReplaceTempView(f"`{name}`")
 

@@ -179,9 +179,9 @@ class Refresh:
         jobs, seasons = replace(self, discard=True), all_seasons(as_of)
         listings = jobs._choose(feed.EVENTS, seasons)
         own, strays = self._listed_events(listings)
-        stated_turn, listed_turn = (
-            F.array_position(F.lit(seasons), F.col(name)) for name in ("season_id", "requested_season")
-        )
+        turns = F.lit(seasons)
+        stated_turn = F.array_position(turns, F.col("season_id"))
+        listed_turn = F.array_position(turns, F.col("requested_season"))
         relisted = listings.chosen.select("season_id").distinct()
         adopted = without_keys(strays.where(stated_turn > listed_turn), relisted)
         events = stack([own, adopted, strays.where(stated_turn < listed_turn)])

@@ -45,7 +45,7 @@ def swept_table(stored_table: str) -> str:
 def retire_responses(
     landing: Warehouse, cold: Warehouse, as_of: datetime, keep_days: int = 30
 ) -> DataFrame:
-    """Move the responses that are older than `keep_days`, and that no refresh would load, to `cold`.
+    """Move to `cold` the responses older than `keep_days` that no refresh would load.
 
     Afterwards every response is stored exactly once. The result lists them all as found in the
     tables, each with its `state`: 'current' if a refresh would load it, 'recent' or 'retired'.
@@ -74,7 +74,8 @@ def _retire(
     if retired.exists():
         found.append(retired.read().withColumn("state", F.lit("retired")))
     size = F.ifnull(F.octet_length("body"), F.lit(0)).cast("long").alias("body_bytes")
-    return stack(found).select(F.lit(name).alias("source"), "payload_id", "fetched_at", "state", size)
+    source = F.lit(name).alias("source")
+    return stack(found).select(source, "payload_id", "fetched_at", "state", size)
 
 
 def sweep_withdrawn(warehouse: Warehouse) -> DataFrame:
@@ -101,7 +102,8 @@ def _sweep(warehouse: Warehouse, sweep_id: str, name: str) -> DataFrame:
     orphans = materialise(rows.select(key).distinct().join(parents, key, "left_anti"))
     this_sweep = {"sweep_id": F.lit(sweep_id)}
     aside = warehouse.table(swept_table(name), Layout(key, within=("sweep_id",)))
-    aside.replace(*(part.withColumns(this_sweep) for part in (orphans, warehouse.read(name, orphans))))
+    withdrawn = warehouse.read(name, orphans)
+    aside.replace(orphans.withColumns(this_sweep), withdrawn.withColumns(this_sweep))
     table.replace(orphans, rows.limit(0))
 
     both = stack([warehouse.read(name), aside.read().where(F.col("sweep_id") == sweep_id)])

@@ -105,12 +105,13 @@ courses AS (
 SHOOTING_BOUTS = f"""
 WITH {_CARDS_AND_COURSES},
 chosen AS (
-    SELECT race_id, ibu_id, letters, digits::INTEGER[] AS missed FROM cards JOIN courses USING (race_id)
-    WHERE len(digits) <= length(letters)
+    SELECT race_id, ibu_id, letters, digits::INTEGER[] AS missed
+    FROM cards JOIN courses USING (race_id) WHERE len(digits) <= length(letters)
     QUALIFY row_number() OVER (
         PARTITION BY race_id, ibu_id ORDER BY len(digits) DESC, digits, letters) = 1),
 times AS MATERIALIZED (
-    SELECT race_id AS race, ibu_id AS athlete, type_id, min({exact_seconds("total_time")})::DOUBLE AS seconds
+    SELECT race_id AS race, ibu_id AS athlete, type_id,
+           min({exact_seconds("total_time")})::DOUBLE AS seconds
     FROM raw_splits GROUP BY ALL)
 SELECT race_id, ibu_id, bout, letters[bout] AS position, missed[bout] AS misses,
        (list_sum(missed[1:bout]) - missed[bout])::INTEGER AS misses_before,

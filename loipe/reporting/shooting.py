@@ -44,8 +44,10 @@ def bouts(results: DataFrame, competitions: DataFrame, splits: DataFrame) -> Dat
     Of an athlete's differing cards in a race, the longest counts, and of those the smallest.
     """
     preferred = F.min(F.struct(-F.length("digits"), "digits", "shooting_positions"))
-    cards = _score_cards(results, competitions).groupBy("race_id", "ibu_id").agg(preferred.alias("card"))
+    cards = _score_cards(results, competitions)
+    cards = cards.groupBy("race_id", "ibu_id").agg(preferred.alias("card"))
     bout, digits = F.col("bout"), F.split("digits", "").cast("array<int>")
+    before = F.aggregate(F.slice(digits, 1, bout - 1), F.lit(0), lambda total, more: total + more)
     visits = (
         cards.select("race_id", "ibu_id", "card.digits", "card.shooting_positions")
         .withColumn("bout", F.explode(F.sequence(F.lit(1), F.length("digits"))))
@@ -53,7 +55,7 @@ def bouts(results: DataFrame, competitions: DataFrame, splits: DataFrame) -> Dat
             *_VISIT,
             _position(bout),
             F.element_at(digits, bout).alias("misses"),
-            F.aggregate(F.slice(digits, 1, bout - 1), F.lit(0), lambda a, b: a + b).alias("misses_before"),
+            before.alias("misses_before"),
         )
     )
     timed = materialise(visits.join(_visit_times(splits), _VISIT, "left"))
@@ -112,11 +114,12 @@ def _score_cards(results: DataFrame, competitions: DataFrame) -> DataFrame:
 def _visit_times(splits: DataFrame) -> DataFrame:
     """The least readable time of each of the `_VISIT_SPLITS`, per athlete and bout."""
     number = F.regexp_extract("type_id", "[1-9][0-9]*", 0).try_cast("int")
-    micros = exact_micros("total_time")
-    times = (
-        in_seconds(F.min(F.when(F.format_string(type_id, "bout") == F.col("type_id"), micros))).alias(name)
-        for name, type_id in _VISIT_SPLITS.items()
-    )
+
+    def seconds(type_id: str) -> Column:
+        is_of_type = F.format_string(type_id, "bout") == F.col("type_id")
+        return in_seconds(F.min(F.when(is_of_type, exact_micros("total_time"))))
+
+    times = (seconds(type_id).alias(name) for name, type_id in _VISIT_SPLITS.items())
     return splits.withColumn("bout", number).dropna(subset="bout").groupBy(_VISIT).agg(*times)
 
 

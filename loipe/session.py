@@ -69,7 +69,7 @@ def shards_per_season(spark: SparkSession) -> int:
 
 
 def max_shard_bytes(spark: SparkSession) -> int:
-    """The mean size of a season's folders beyond which they are split; a change costs about that."""
+    """The mean size beyond which a season's folders are split, and so what a change costs."""
     return int(spark.conf.get(MAX_SHARD_BYTES, str(16 << 20)))
 
 

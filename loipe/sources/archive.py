@@ -73,8 +73,8 @@ def _records_and_headers(
     )
     firsts = records.groupBy("file").agg(F.min("order").alias("order"))
     names = F.transform("cells", lambda name: F.regexp_replace(F.lower(name), "[_\\s\ufeff]", ""))
-    headers = lookup(records, materialise(firsts), ["file", "order"])
-    headers = materialise(headers.select("file", "order", names).toDF("file", "header_order", "names"))
+    headers = lookup(records, materialise(firsts), ["file", "order"]).select("file", "order", names)
+    headers = materialise(headers.toDF("file", "header_order", "names"))
     if headers.where(F.get("names", width - 1).isNotNull()).isEmpty():
         return records, headers
     return _records_and_headers(spark, paths, 2 * width)
@@ -111,8 +111,9 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
 
 
 def as_cells(rows: DataFrame, kind: str, *keep: str) -> DataFrame:
-    """Rows of one archive table in a shape that all share: `keep`, `kind` and an array of `cells`."""
-    return rows.select(*keep, F.lit(kind).alias("kind"), F.array(*schema_of(kind).names).alias("cells"))
+    """Rows of one archive table in a shape that all share: `keep`, `kind` and `cells`."""
+    cells = F.array(*schema_of(kind).names)
+    return rows.select(*keep, F.lit(kind).alias("kind"), cells.alias("cells"))
 
 
 def _stored_text(name: str) -> Column:

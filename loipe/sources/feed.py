@@ -173,8 +173,8 @@ def records(
     """One row per record of usable responses: `keep`, `record_no` from 1, and every field as text.
 
     Strings and numbers keep their spelling, flags read 'True' or 'False', and a null or absent
-    field reads 'None'. Fields that are not declared are skipped unread or, with `extra_fields`, kept
-    in a map under their names as sent, whatever those are; a nested value is compact JSON.
+    field reads 'None'. Fields that are not declared are skipped unread or, with `extra_fields`,
+    kept in a map under their names as sent, whatever those are; a nested value is compact JSON.
     """
     as_read = StructType(
         [

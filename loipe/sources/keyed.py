@@ -239,7 +239,7 @@ class KeyedTable(Table):
         staged.remove()
 
     def _with_splits(self, touched: Sequence[Partition]) -> tuple[dict[str, Any], list[Partition]]:
-        """The definition once outgrown seasons have half-full shards, and the folders to rewrite."""
+        """The definition with outgrown seasons in half-full shards, and the folders to write."""
         definition, partitions, most = self._definition(), set(touched), max_shard_bytes(self.spark)
         split = definition.setdefault("split_seasons", {})
         for season in {season for season, _ in touched}:

@@ -28,8 +28,9 @@ class Table:
     """The folder `name`.parquet in `root`.
 
     Its schema is noted once a write has finished, so the leftovers of a stopped write are never
-    taken for the table. Later writes are dynamic partition overwrites, for which Spark writes beside
-    the table and switches folders only once all is written; until then the old rows stay readable.
+    taken for the table. Later writes are dynamic partition overwrites, for which Spark writes
+    beside the table and switches folders only once all is written; until then the old rows stay
+    readable.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str) -> None:
@@ -66,7 +67,7 @@ class Table:
         folder = f"{self.path}/{_PART}={_WHOLE}"
         before = self._data_files(folder) if self.exists() else set()
         writer = rows.withColumn(_PART, F.lit(_WHOLE)).write.partitionBy(_PART).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic" if before else "static").parquet(self.path)
+        writer.save(self.path, "parquet", partitionOverwriteMode="dynamic" if before else "static")
         # A dynamic overwrite skips a folder for which it has no rows.
         if before and before & self._data_files(folder):
             rows.limit(0).write.mode("overwrite").parquet(folder)

@@ -48,7 +48,9 @@ def race_status(streams: Streams) -> StreamingQuery:
         if sightings.exists():
             races = materialise(merged(stack([races, sightings.read_keys(races)])))
         last_seen = F.col("latest.fetched_at").alias("last_seen")
-        board = races.select("race_id", "latest.status_id", "first_seen", last_seen, "first_finished")
+        board = races.select(
+            "race_id", "latest.status_id", "first_seen", last_seen, "first_finished"
+        )
         concurrently(
             batch.sparkSession,
             partial(sightings.replace, races, races),

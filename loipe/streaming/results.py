@@ -42,8 +42,8 @@ def live_standings(streams: Streams) -> StreamingQuery:
     """Keep `live_standings` at each athlete's cup total, taking corrected points back.
 
     Points are stored per race, and the totals of a batch's athletes are summed anew from those.
-    Adding differences would count a batch twice when it is handed over again. The totals are written
-    first, while the stored points still tell whom a corrected list has dropped.
+    Adding differences would count a batch twice when it is handed over again. The totals are
+    written first, while the stored points still tell whom a corrected list has dropped.
     """
     season = season_of_id("race_id").alias("season_id")
 

@@ -88,7 +88,8 @@ def test_every_undeclared_field_is_kept_whatever_its_name_or_their_number(landed
     nested = {"Gate": {"z": [1, False], "a": "é"}}
     records = [{"IBUId": "A", **many}, {"IBUId": "B", **odd, **nested}, {"IBUId": "C"}]
     responses = landed(feed.SPLITS, [response({"Results": records}, race_id=RACE)])
-    rows = ingest.split_rows(responses.selectExpr("*", "'Ski Time' AS type_name"), extra_fields=True)
+    named = responses.selectExpr("*", "'Ski Time' AS type_name")
+    rows = ingest.split_rows(named, extra_fields=True)
     assert rows.columns == [*schemas.SPLITS.names, "extra_fields"]
     as_text = {"wind_speed": "3", "Lap-Time": "None", "a.b`": "True"}
     assert dict(rows.select("ibu_id", "extra_fields").collect()) == {

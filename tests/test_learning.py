@@ -104,7 +104,7 @@ def test_title_chances_are_near_those_of_trying_every_rest_of_the_season(spark,
     ]
     results += [result("D"), result("X", f"{EVENT}SWSP"), result("Y", f"{EVENT}SWSP")]
     statuses = {"SMMS": "1", "SMSI": None, "2SMSP": "12", "SMRL": "1", "SWSP": "11"}
-    races = [competition(EVENT + code, status_id=statuses.get(code, "11")) for code in held | statuses]
+    races = [competition(EVENT + c, status_id=statuses.get(c, "11")) for c in held | statuses]
     odds = queries.title_odds(spark, dataset(tmp_path, raw_competitions=races, raw_results=results))
 
     exact = {"A": 0, "B": 0, "C": 0, "D": 0, "X": 0.5, "Y": 0.5}

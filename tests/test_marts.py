@@ -131,14 +131,15 @@ def test_any_table_goes_by_name_anywhere_and_the_callers_views_survive(spark, tm
     for name in ("events", "mine"):
         session.range(7).createOrReplaceTempView(name)
     folder = land(tmp_path, raw_results=[result("A", RELAY)], **CALENDAR)
-    Warehouse(session, folder).table("result_history").append(frame(session, "race_id string", [(RACE,)]))
+    history = frame(session, "race_id string", [(RACE,)])
+    Warehouse(session, folder).table("result_history").append(history)
     models = Models.at(session, folder)
     for text, expected in {
         "SELECT count(*) FROM result r, Races c WHERE r.race_id = c.race_id": 1,
         "SELECT ibu_id FROM IDENTIFIER(:t)": "A",
         "SELECT race_id FROM result_history": RACE,
         "SELECT 'raw_splits' AS x FROM raw_results": "raw_splits",
-        "SELECT count(*) + (SELECT count(*) FROM mine) FROM events": len(CALENDAR["raw_events"]) + 7,
+        "SELECT count(event_id) FROM events, mine WHERE id = 6": len(CALENDAR["raw_events"]),
     }.items():
         assert rows_of(models.sql(text, {"t": "raw_results"})) == [(expected,)]
     with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):

@@ -172,7 +172,8 @@ def test_an_absurd_header_stops_no_race(jobs):
     tables = chain(RACE, OLD_RACE)
     tables["result_payloads"][0] = result_list("A", NrLegs=50_000, NrShootings=50_000)
     types = ("CRS2500050000", "CRS2500050001", "CRS01", "CRS0")
-    tables["split_payloads"] += [response({"Results": [{}]}, race_id=RACE, type_id=t) for t in types]
+    body = {"Results": [{}]}
+    tables["split_payloads"] += [response(body, race_id=RACE, type_id=each) for each in types]
     refresh = jobs(**tables)
     refresh.races()
     assert stored(refresh, "raw_splits", "race_id", "type_name") == [
@@ -184,7 +185,8 @@ def test_an_absurd_header_stops_no_race(jobs):
 
 def test_extra_fields_can_be_switched_on_later_and_survive_compaction(jobs):
     tables = chain(RACE, OLD_RACE)
-    tables["split_payloads"] += [response({"Results": [{"Lane": 3}]}, 1, race_id=RACE, type_id="CRST")]
+    with_lane = {"Results": [{"Lane": 3}]}
+    tables["split_payloads"] += [response(with_lane, 1, race_id=RACE, type_id="CRST")]
     twice = {"Competition": {}, "Results": [{"Трасса": "ж"}] * 2}
     tables["result_payloads"] += [response(twice, 1, race_id=RACE)]
     refresh = jobs(**tables)
@@ -192,7 +194,8 @@ def test_extra_fields_can_be_switched_on_later_and_survive_compaction(jobs):
     replace(refresh, extra_fields=True).races([RACE])
     maintenance.compact_results(refresh.warehouse)
     assert stored(refresh, "raw_splits", "extra_fields") == [(None,), ([("Lane", "3")],)]
-    assert stored(refresh, "raw_results", "extra_fields") == [(None,), (None,), ([("Трасса", "ж")],)]
+    kept = stored(refresh, "raw_results", "extra_fields")
+    assert kept == [(None,), (None,), ([("Трасса", "ж")],)]
 
 
 def test_a_stopped_compaction_loses_no_rows(jobs):

@@ -147,8 +147,9 @@ def test_a_stopped_first_write_is_never_read_as_the_table(spark, tmp_path, rows)
 def test_a_failed_overwrite_leaves_the_old_rows_for_every_reader(spark, tmp_path, rows, kind):
     table = kind(spark, str(tmp_path), "scores")
     table.overwrite(rows(*ROWS))
+    failure = F.raise_error("made-up failure").cast("string")
     with pytest.raises(Exception, match="made-up failure"):
-        table.overwrite(rows(*ROWS).repartition(2).withColumn("rank", F.raise_error("made-up failure").cast("string")))
+        table.overwrite(rows(*ROWS).repartition(2).withColumn("rank", failure))
     for found in (table.read(), spark.read.parquet(table.path).select("race_id", "rank")):
         assert_same_rows(rows_of(found), ROWS)
     for new in ([(B, "1")], []):
@@ -160,7 +161,9 @@ def test_a_grown_season_is_split_so_that_a_change_leaves_most_files_alone(spark,
     session = spark.newSession()
     session.conf.set(MAX_SHARD_BYTES, "20000")
     table = Warehouse(session, tmp_path).table("scores")
-    many = session.range(1000).selectExpr("'BT2526R' || id % 100 AS race_id", "sha2(string(id), 256) AS rank")
+    many = session.range(1000).selectExpr(
+        "'BT2526R' || id % 100 AS race_id", "sha2(string(id), 256) AS rank"
+    )
     table.overwrite(many)
     table.upsert(many.where("race_id = 'BT2526R0'"))
     before = data_files(table)
