@@ -29,7 +29,7 @@ from loipe.llm.batches import Columns, annotate, expand, whole_text
 from loipe.llm.parity import Similarity
 from loipe.llm.segments import maximal_segments
 from loipe.llm.steps import freeing_shuffles, stored
-from loipe.llm.words import ALPHANUMERIC, Words, run_starts
+from loipe.llm.words import ALPHANUMERIC, Words
 from loipe.scratch import released
 
 STEM_BYTES = (4, 5, 6, 7)
@@ -163,15 +163,17 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
 
 
 def _toxic_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """A feature counts once per text, so that one text's repeating it proves nothing."""
+    """A word counts once per text, for itself and its stems, as repeating it proves nothing."""
 
     def count(texts: pa.Array, labels: pa.Array) -> Columns:
         words = Words(texts, ALPHANUMERIC)
-        by_text = np.split(_features(words), words.firsts[1:-1], axis=1)
-        in_order = (np.sort(found, axis=None) for found in by_text)
-        distinct = [found[run_starts(found)] for found in in_order]
-        features, which = np.unique(np.concatenate(distinct), return_inverse=True)
-        is_toxic = np.repeat(labels.to_numpy() == 1, [len(found) for found in distinct])
+        found = _features(words)
+        firsts = np.unique(found[0] + words.owners, return_index=True)[1]
+        found, in_toxic_text = found[:, firsts], labels.to_numpy()[words.owners[firsts]] == 1
+        is_counted = found != found[0]
+        is_counted[0] = True
+        features, which = np.unique(found[is_counted], return_inverse=True)
+        is_toxic = np.broadcast_to(in_toxic_text, found.shape)[is_counted]
         toxic = np.bincount(which[is_toxic], minlength=len(features))
         return {"feature": features, "clean": np.bincount(which) - toxic, "toxic": toxic}
 
