@@ -56,7 +56,7 @@ def _reload_archive(
 
 def history_rows(responses: DataFrame) -> DataFrame:
     """Every record of every usable result response, once however often it was delivered."""
-    once = feed.usable(responses.distinct(), feed.RESULTS)
+    once = feed.usable(feed.without_copies(responses), feed.RESULTS)
     rows = feed.records(once, feed.RESULTS, "payload_id", "fetched_at", "race_id")
     return rows.select("payload_id", "record_no", "fetched_at", *schemas.RESULTS.names)
 

@@ -52,7 +52,7 @@ def _field_usage(responses: DataFrame, endpoint: feed.Endpoint) -> DataFrame:
     entries = F.concat(F.map_entries("record"), F.array(F.lit(None)))
     stored = [name.replace("_", "") for name in schemas.TABLES[endpoint.stored_table].names]
     return (
-        feed.usable(responses.distinct(), endpoint)
+        feed.usable(feed.without_copies(responses), endpoint)
         .select("fetched_at", F.explode(as_maps).alias("record"))
         .select("fetched_at", F.inline(entries).alias("field", "value"))
         .groupBy("field")

@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 
 from loipe.codes import FEED_MISSING
 from loipe.functions.text import whole
-from loipe.operators.joins import with_keys
+from loipe.operators.joins import with_keys, without_keys
 from loipe.scratch import materialise
 from loipe.sources import schemas
 
@@ -116,6 +116,14 @@ def inspect(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     )
 
 
+def without_copies(responses: DataFrame) -> DataFrame:
+    """Each response once. Ids find the few that came twice, so other bodies can stay in place."""
+    counts = responses.groupBy("payload_id").count()
+    repeated = materialise(counts.where("count > 1").drop("count"))
+    firsts = with_keys(responses, repeated).dropDuplicates(["payload_id"])
+    return without_keys(responses, repeated).unionByName(firsts)
+
+
 def usable(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """The deliveries with a well-formed body, copies included."""
     return inspect(responses, endpoint).where(F.col("reason").isNull()).drop("reason")
