@@ -210,3 +210,12 @@ def test_strict_mode_fails_only_after_setting_the_rows_aside(spark, tmp_path):
         values.quarantine_violations(tables, str(tmp_path), strict=True)
     [(table, column, value, row)] = rows_of(tables.read(values.QUARANTINE_TABLE))
     assert (table, column, value) == ("raw_results", "start_order", "3.0") and '"ibu_id":"A"' in row
+
+
+def test_reports_read_the_published_starts_until_those_are_published_again(spark, tmp_path):
+    warehouse = Warehouse(spark, dataset(tmp_path, raw_results=[result("A")], **CALENDAR))
+    publish.publish_starts(warehouse, warehouse)
+    land(tmp_path, raw_results=[result("B")])
+    assert rows_of(Models(warehouse).athlete_starts.select("ibu_id")) == [("A",)]
+    publish.publish_starts(warehouse, warehouse)
+    assert rows_of(Models(warehouse).athlete_starts.select("ibu_id")) == [("A",), ("B",)]

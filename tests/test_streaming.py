@@ -103,3 +103,27 @@ def test_the_live_table_equals_one_pass_over_all_responses(caught_up, name):
 )
 def test_late_and_corrected_responses_count(caught_up, name, columns, expected):
     assert rows_of(caught_up[1].read(name).select(columns)) == expected
+
+
+def test_many_batches_leave_few_files_and_do_not_touch_other_races(spark, tmp_path):
+    other_season = response(None, race_id="BT2425R", type_id="CRST")
+    landing = Dataset(spark, dataset(tmp_path / "landing", split_payloads=[other_season]))
+    streams = Streams(landing, Warehouse(spark, tmp_path / "live"), files_per_batch=1)
+
+    def log_files(season):
+        return set(tmp_path.glob(f"live/split_loads_log.parquet/part_season={season}/*/part-*"))
+
+    STREAMS["split_loads"](streams).awaitTermination()
+    untouched = log_files("2425")
+    for minute in range(10):
+        land(tmp_path / "landing", split_payloads=[split(minute, "CRST")])
+    STREAMS["split_loads"](streams).awaitTermination()
+    assert log_files("2425") == untouched and len(log_files("2526")) <= 3
+    assert rows_of(streams.warehouse.read("split_loads").select("responses")) == [(1,), (10,)]
+
+
+def test_the_status_board_keeps_no_stream_state(spark, tmp_path):
+    landing = Dataset(spark, dataset(tmp_path / "landing", **FIRST))
+    query = STREAMS["race_status"](Streams(landing, Warehouse(spark, tmp_path / "live")))
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows and not query.lastProgress.stateOperators
