@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loipe.llm.quality_classifier import QualityClassifier, Training
 from loipe.llm.steps import join_narrow
 from loipe.session import apply_defaults
 
@@ -27,6 +28,9 @@ class Fold:
 QUALITY_FOLD = Fold(3, 1)
 TOXICITY_FOLD = LANGUAGE_FOLD = Fold(4, 2)
 
+# Spare labels, since some belong to copies or to documents that are no longer there.
+_LABELS_PER_EXAMPLE = 20
+
 
 class Corpus:
     """The Parquet tables `documents`, `labels`, `benchmark` and `embeddings` in a folder."""
@@ -40,8 +44,24 @@ class Corpus:
         """One table with all its columns."""
         return self._spark.read.parquet(f"{self._path}/{name}.parquet")
 
-    def examples(self, documents: DataFrame, label: str, fold: Fold) -> DataFrame:
-        """(text, label) of the documents outside `fold` that have this column of `labels`."""
+    def examples(
+        self, documents: DataFrame, label: str, fold: Fold, about: int | None = None
+    ) -> DataFrame:
+        """(text, label) of the documents outside `fold` that have this column of `labels`.
+
+        For a model that learns from a sample anyway, the labels can first be thinned at random to
+        `about` so many, so that finding their texts never shuffles the corpus.
+        """
         labels = self.read("labels").select("doc_id", F.col(label).cast("int").alias("label"))
         labels = labels.dropna().where(~fold.held_out())
+        if about is not None:
+            labels = labels.where(F.pmod(F.xxhash64("doc_id"), max(labels.count(), 1)) < about)
         return join_narrow(documents.select("doc_id", "text"), labels, ["doc_id"]).drop("doc_id")
+
+    def quality_classifier(
+        self, documents: DataFrame, training: Training = Training()
+    ) -> QualityClassifier:
+        """A classifier fitted on a sample of the documents that have a quality label to learn."""
+        candidates = _LABELS_PER_EXAMPLE * training.max_texts
+        examples = self.examples(documents, "quality", QUALITY_FOLD, candidates)
+        return QualityClassifier.fit(examples, training)

@@ -1,6 +1,6 @@
 """Cross-polytope hashing with multiprobe (Andoni et al., 2015).
 
-A vector is rotated by three rounds of random sign flips and fast Hadamard transforms, and hashed to
+A vector is rotated by three fast Hadamard transforms, each after random sign flips, and hashed to
 its largest coordinate with that coordinate's sign. A bucket joins several such hashes.
 """
 
@@ -12,7 +12,7 @@ import numpy as np
 
 from loipe.llm.words import mix
 
-_ROUNDS = 3
+_TRANSFORMS = 3
 _FEWEST_AXES = 64
 _AXES_PROBED = 3
 
@@ -35,7 +35,7 @@ class CrossPolytopeIndex:
         n_axes = max(_FEWEST_AXES, 1 << (length - 1).bit_length())
         padded = np.zeros((n_axes, n_vectors), np.float32)
         padded[:length] = vectors.T
-        shape = (self.tables, self.hashes, _ROUNDS, len(padded), 1)
+        shape = (self.tables, self.hashes, _TRANSFORMS, len(padded), 1)
         signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
         found = [
             self._probed(padded, rotations, mix(blocks.view(np.uint64) + table))

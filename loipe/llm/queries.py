@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from loipe.llm import cross_entropy, decontamination, embedding_dedup, jaccard, mixing, secret_scan
 from loipe.llm.corpus import LANGUAGE_FOLD, QUALITY_FOLD, TOXICITY_FOLD, Corpus
 from loipe.llm.language_id import LanguageModel
-from loipe.llm.quality_classifier import QualityClassifier
 from loipe.llm.token_counts import TokenCache
 from loipe.llm.toxicity import ToxicityModel
 from loipe.scratch import new_folder
@@ -120,6 +119,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being of good quality."""
     corpus = Corpus(spark, data_dir)
     documents = corpus.read("documents").select("doc_id", "text")
-    classifier = QualityClassifier.fit(corpus.examples(documents, "quality", QUALITY_FOLD))
-    scored = classifier.classify(documents)
+    scored = corpus.quality_classifier(documents).classify(documents)
     return scored.select("doc_id", QUALITY_FOLD.held_out(), "score", "predicted")
