@@ -12,16 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from loipe.llm import decontamination, jaccard, mixing, secret_scan
-from loipe.llm.corpus import QUALITY_FOLD, Corpus
-from loipe.llm.quality_classifier import QualityClassifier
+from loipe.llm.corpus import Corpus
 from loipe.scratch import materialise_only
 from loipe.session import apply_defaults
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the labelled documents rejects; without labels, nothing."""
-    examples = Corpus(spark, sf_dir).examples(docs, "quality", QUALITY_FOLD)
-    return QualityClassifier.fit(examples).drop_rejected(docs)
+    return Corpus(spark, sf_dir).quality_classifier(docs).drop_rejected(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
