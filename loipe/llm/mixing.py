@@ -5,35 +5,37 @@ released at slot floor(j / w) and due by ceil((j + 1) / w). Every slot takes the
 the earliest deadline, which keeps each source less than one block from its share at every point.
 
 With whole-number weights the schedule repeats after their sum, so one period is worked out and a
-block's slot follows by arithmetic. Only DataFrame functions are used.
+block's slot follows by arithmetic. Sources of equal weight have the same releases and deadlines and
+simply take turns, so that work depends on the different weights and not on the number of sources.
+Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loipe.llm.steps import join_narrow, stored
+from loipe.operators.groups import Groups
 from loipe.operators.joins import lookup
 from loipe.session import shuffle_partitions, slice_rows
 
-MAX_PERIOD = 20_000
+MAX_DISTINCT_WEIGHT = 10_000
 MIXTURE_COLUMNS = ("epoch", "block", "release", "deadline", "slot", "position")
 
 _SLICES_PER_TASK = 8
 
 
-def tempered_weights(
-    documents: DataFrame, exponent: float = 0.5, resolution: int = 1000
-) -> DataFrame:
-    """(source, weight): about `resolution` shared out by each source's rows to a power.
+def tempered_weights(documents: DataFrame, exponent: float = 0.5, heaviest: int = 100) -> DataFrame:
+    """(source, weight): each source's rows to a power, as whole numbers from 1 to `heaviest`.
 
-    An exponent below 1 shrinks the large sources. A null source is a source; none gets less than 1.
+    An exponent below 1 shrinks the large sources. A null source is a source like any other.
     """
-    pulls = documents.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("pull"))
-    pulls = stored(pulls)
-    share = F.col("pull") / pulls.agg(F.sum("pull")).first()[0]
-    weight = F.greatest(F.round(resolution * share), F.lit(1)).cast("long")
+    pulls = stored(documents.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("pull")))
+    relative = F.col("pull") / pulls.agg(F.max("pull")).first()[0]
+    weight = F.greatest(F.round(heaviest * relative), F.lit(1)).cast("long")
     return pulls.select("source", weight.alias("weight"))
 
 
@@ -48,9 +50,12 @@ def mix_sources(
 
     `position` numbers them from 0 without gaps. A source with more rows than its share gives a
     random part of them, and one with fewer starts over in a further `epoch`. `weights` has rows
-    (source, weight) of whole numbers, which are added up per source and may total `MAX_PERIOD`.
+    (source, weight) of whole numbers, which are added up per source. There may be any number of
+    sources, but their different weights may total at most `MAX_DISTINCT_WEIGHT`.
+
     Sources without rows or without a positive weight are left out, and a null source is a source.
-    Ties of deadlines go to the smaller source. Texts may be anything, and repeated rows all count.
+    Equal deadlines go to the heavier source, then to the smaller name. Texts may be anything, and
+    repeated rows all count.
     """
     if block_rows < 1:
         raise ValueError("A block needs at least one row.")
@@ -58,70 +63,113 @@ def mix_sources(
     counts = stored(documents.groupBy("source").agg(F.count("*").alias("n_rows")))
     n_rows = counts.agg(F.sum("n_rows")).first()[0] or 0
     length = n_rows if length is None else length
-    sources, period = _schedule(counts, weights)
+    wanted = weights.groupBy("source").agg(F.sum("weight").alias("weight")).where("weight > 0")
+    sources = stored(lookup(counts, wanted, ["source"]))
+    turns, period = _one_period(sources)
+    sources = sources.withColumn("weight", F.col("weight").cast("long"))
 
     even_slice = n_rows // (_SLICES_PER_TASK * shuffle_partitions(spark))
     ranked = _ranked(documents, sources, max(1, min(slice_rows(spark), even_slice)), seed)
-    # The sources' turns total one period, which bounds this broadcast.
-    rows = lookup(ranked, F.broadcast(sources), ["source"])
-
     weight, block = F.col("weight"), F.col("block")
-    demand = weight * block_rows * -(-length // (block_rows * period))
+    # A source is less than a block ahead of its share, so it is never asked for more than this.
+    demand = block_rows * (1 + _quotient(weight * -(-length // block_rows), F.lit(period)))
     epochs = F.sequence(F.lit(0).cast("long"), _quotient(demand - F.col("rank") - 1, "n_rows"))
     draw = F.col("epoch") * F.col("n_rows") + F.col("rank")
-    slot = _quotient(block, weight) * period + F.get("turns", (block % weight).cast("int"))
-    placed = (
-        rows.where(F.col("rank") < demand)
+    blocks = (
+        ranked.where(F.col("rank") < demand)
         .withColumn("epoch", F.explode(epochs))
         .withColumn("block", _quotient(draw, F.lit(block_rows)))
+        .withColumn("turn", block % weight)
+    )
+    return (
+        join_narrow(blocks, turns, ["source", "turn"])
         .withColumn("release", _release(block, weight, period))
         .withColumn("deadline", _deadline(block, weight, period))
-        .withColumn("slot", slot)
+        .withColumn("slot", _quotient(block, weight) * period + F.col("first_slot"))
         .withColumn("position", F.col("slot") * block_rows + draw % block_rows)
         .where(F.col("position") < length)
+        .select("row.*", *MIXTURE_COLUMNS)
     )
-    return placed.select("row.*", *MIXTURE_COLUMNS)
 
 
-def _schedule(counts: DataFrame, weights: DataFrame) -> tuple[DataFrame, int]:
-    """Each source with `n_rows`, `weight` and its slots of a period in `turns`; and the period."""
-    wanted = weights.groupBy("source").agg(F.sum("weight").alias("weight")).where("weight > 0")
-    sources = stored(lookup(counts, wanted, ["source"]))
-    period, fractions = sources.agg(F.sum("weight"), F.count_if(F.col("weight") % 1 != 0)).first()
-    period = int(period or 0)
-    if fractions or period > MAX_PERIOD:
-        raise ValueError(f"Weights must be whole numbers that total at most {MAX_PERIOD}.")
-
-    def serve(state: Column, slot: Column) -> Column:
-        def deadline_if_released(source: Column, block: Column) -> Column:
-            is_released = _release(block, source["weight"], period) <= slot
-            return F.when(is_released, _deadline(block, source["weight"], period))
-
-        deadlines = F.zip_with("sources", state["served"], deadline_if_released)
-        chosen = F.array_position(deadlines, F.array_min(deadlines)) - 1
-        # Repeated into an array, the choice is worked out once and not for every source.
-        choices = F.array_repeat(chosen, F.size("sources"))
-        more = F.transform(choices, lambda choice, source: (choice == source).cast("long"))
-        served = F.zip_with(state["served"], more, lambda blocks, added: blocks + added)
-        order = F.array_append(state["order"], chosen)
-        return F.struct(served.alias("served"), order.alias("order"))
-
-    start = F.struct(F.array_repeat(F.lit(0), F.size("sources")), F.array())
-    start = start.cast("struct<served: array<long>, order: array<long>>")
-    slots = F.sequence(F.lit(0), F.lit(period - 1))
-    source = F.struct("source", "n_rows", F.col("weight").cast("long").alias("weight"))
-    turns = F.filter(slots, lambda slot: F.get("order", slot) == F.col("pos"))
-    scheduled = (
-        sources.agg(F.sort_array(F.collect_list(source)).alias("sources"))
-        .withColumn("order", F.aggregate(slots, start, serve)["order"])
-        .select("order", F.posexplode("sources"))
-        .select("col.*", turns.alias("turns"))
+def _one_period(sources: DataFrame) -> tuple[DataFrame, int]:
+    """The `first_slot` of each `turn`, from 0, that each source has in a period; and the period."""
+    weight = F.col("weight")
+    sums = sources.agg(F.sum(weight), F.sum_distinct(weight), F.count_if(weight % 1 != 0)).first()
+    period, distinct, fractions = (int(value or 0) for value in sums)
+    if fractions or distinct > MAX_DISTINCT_WEIGHT:
+        raise ValueError(f"Distinct weights must be whole and total at most {MAX_DISTINCT_WEIGHT}.")
+    sources = sources.select("source", weight.cast("long"))
+    # A run ends when its sources have all had their turn, or when those of a weight are released.
+    runs = _runs(sources.groupBy("weight").count(), period, most_runs=2 * distinct)
+    served = F.col("served") + F.col("step")
+    slots = runs.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length") - 1))).select(
+        "weight",
+        (served % F.col("count") + 1).alias("member"),
+        _quotient(served, "count").alias("turn"),
+        (F.col("slot") + F.col("step")).alias("first_slot"),
     )
-    return stored(scheduled), max(period, 1)
+    members = Groups.of(sources, "weight").row_number("member", "source").rows()
+    turns = slots.join(members, ["weight", "member"]).select("source", "turn", "first_slot")
+    return stored(turns), max(period, 1)
+
+
+def _runs(classes: DataFrame, period: int, most_runs: int) -> DataFrame:
+    """Earliest deadline first over classes of `count` sources with the same `weight`.
+
+    Each row gives a class, which has been `served` so many blocks, `length` slots from `slot` on.
+    """
+
+    def serve(state: Column, _: Column) -> Column:
+        now = state["slot"]
+
+        def next_run(sources: Column, served: Column) -> Column:
+            turn, weight = _quotient(served, sources["count"]), sources["weight"]
+            return F.struct(
+                (_release(turn, weight, period) > now).alias("is_waiting"),
+                _deadline(turn, weight, period).alias("deadline"),
+                (-weight).alias("lightness"),
+                _release(turn, weight, period).alias("release"),
+                *(sources[name].alias(name) for name in ("weight", "count")),
+                served.alias("served"),
+            )
+
+        def after(run: Column) -> Column:
+            def counted(sources: Column, served: Column) -> Column:
+                return served + (sources["weight"] == run["weight"]).cast("long") * run["length"]
+
+            return F.struct(
+                (now + run["length"]).alias("slot"),
+                F.zip_with("classes", state["served"], counted).alias("served"),
+                F.array_append(state["runs"], run).alias("runs"),
+            )
+
+        def earliest(candidates: Column) -> Column:
+            first = F.array_min(candidates)
+            releases = F.filter(candidates["release"], lambda release: release > now)
+            rest_of_turn = first["count"] - first["served"] % first["count"]
+            length = F.least(rest_of_turn, F.array_min(releases) - now)
+            kept = (first[name].alias(name) for name in ("weight", "count", "served"))
+            return F.struct(*kept, now.alias("slot"), length.alias("length"))
+
+        run = _once(F.zip_with("classes", state["served"], next_run), earliest)
+        return F.when(now < period, _once(run, after)).otherwise(state)
+
+    run_type = "struct<weight: long, count: long, served: long, slot: long, length: long>"
+    start = F.struct(F.lit(0), F.array_repeat(F.lit(0), F.size("classes")), F.array())
+    start = start.cast(f"struct<slot: long, served: array<long>, runs: array<{run_type}>>")
+    finished = F.aggregate(F.array_repeat(F.lit(0), most_runs), start, serve)
+    in_one_row = classes.agg(F.collect_list(F.struct("weight", "count")).alias("classes"))
+    return in_one_row.select(F.inline(finished["runs"]))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _ranked(documents: DataFrame, sources: DataFrame, slice_size: int, seed: int) -> DataFrame:
-    """(source, row, rank): the place, from 0, of each row in a random order of its source.
+    """Each `row` with its source's columns and its `rank`, from 0, in a random order of those.
 
     The order's range is cut into slices that are numbered apart, so no task sorts a whole source.
     """
@@ -133,14 +181,14 @@ def _ranked(documents: DataFrame, sources: DataFrame, slice_size: int, seed: int
         (F.xxhash64("text") if "text" in kept else F.lit(0)).alias("content"),
         F.struct(*(f"`{name.replace('`', '``')}`" for name in kept)).alias("row"),
     )
-    rows = lookup(rows, F.broadcast(sources.select("source", "n_rows")), ["source"])
+    rows = join_narrow(rows, sources, ["source"])
     rows = rows.withColumn("slice", F.floor(F.col("draw") * F.col("n_rows") / slice_size))
     keys = ["source", "slice"]
     through = F.sum("count").over(Window.partitionBy("source").orderBy("slice"))
     offsets = rows.groupBy(*keys).count().select(*keys, (through - F.col("count")).alias("offset"))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("draw", "doc_id", "content"))
-    rank = F.col("offset") + place - 1
-    return join_narrow(rows, stored(offsets), keys).select("source", "row", rank.alias("rank"))
+    rank = (F.col("offset") + place - 1).alias("rank")
+    return join_narrow(rows, stored(offsets), keys).select(*sources.columns, "row", rank)
 
 
 def _release(block: Column, weight: Column, period: int) -> Column:

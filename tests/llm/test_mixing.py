@@ -14,7 +14,8 @@ from tests.comparing import plan_of
 from tests.llm.corpora import ODD_ROWS, bag, documents, with_clashing_columns
 
 SIZES = {None: 9, "a": 400, "b": 30, "c": 1, "d": 70, "unwanted": 5}
-WEIGHTS = {None: 1, "a": 13, "b": 3, "c": 1, "d": 3}
+# In the order in which they win ties.
+WEIGHTS = {"a": 13, "b": 3, "d": 3, None: 1, "c": 1}
 
 
 def corpus(spark):
@@ -66,6 +67,16 @@ def test_the_order_does_not_depend_on_how_sources_are_sliced(spark, cramped_spar
     assert one == other and one.total() == 777
 
 
+def test_a_hot_source_keeps_its_share_among_very_many_others(spark):
+    table = spark.range(60_000).selectExpr("id AS doc_id", "if(id < 30000, id, -1) AS source")
+    mixture = mixing.mix_sources(table, mixing.tempered_weights(table), block_rows=1)
+    rows = mixture.toPandas().sort_values("position", ignore_index=True)
+    assert (rows["position"] == rows.index).all() and len(rows) == 60_000
+    lag = (rows["source"] == -1).cumsum() - (rows.index + 1) * 100 / 30_100
+    assert lag.abs().max() < 1
+    assert ((rows["release"] <= rows["slot"]) & (rows["slot"] < rows["deadline"])).all()
+
+
 def test_odd_rows_all_count_and_other_columns_stay(spark):
     rows = [(*row, "only") for row in ODD_ROWS]
     table = with_clashing_columns(documents(spark, rows, "source string"))
@@ -80,9 +91,9 @@ def test_an_empty_table_gives_an_empty_mixture(spark):
 
 def test_tempering_shrinks_large_sources(spark):
     table = corpus(spark).where("source IN ('a', 'c') OR source IS NULL")
-    assert dict(mixing.tempered_weights(table, 0.5, 24).collect()) == {"a": 20, None: 3, "c": 1}
+    assert dict(mixing.tempered_weights(table, 0.5, 20).collect()) == {"a": 20, None: 3, "c": 1}
 
 
 def test_weights_that_are_too_fine_are_refused(spark):
     with pytest.raises(ValueError, match="total at most"):
-        mixing.mix_sources(corpus(spark), weights(spark, {"a": mixing.MAX_PERIOD, "b": 1}))
+        mixing.mix_sources(corpus(spark), weights(spark, {"a": mixing.MAX_DISTINCT_WEIGHT, "b": 1}))
