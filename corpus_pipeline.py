@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loipe.llm import decontamination, jaccard, mixing, secret_scan
 from loipe.llm.corpus import Corpus
-from loipe.scratch import materialise_only
+from loipe.scratch import LoopState
 from loipe.session import apply_defaults
 
 
@@ -57,12 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The tables between them are in the session's shared folder, each until the next is complete.
     """
-
-    def through(count: int) -> DataFrame:
-        if count == 1:
-            docs = Corpus(spark, sf_dir).read("documents")
-        else:
-            docs = materialise_only(spark, partial(through, count - 1))
-        return STAGES[count - 1][1](spark, docs, sf_dir)
-
-    return materialise_only(spark, partial(through, len(STAGES)))
+    docs, written = Corpus(spark, sf_dir).read("documents"), LoopState(spark)
+    for _, stage in STAGES:
+        docs = written.advance(partial(stage, spark, docs, sf_dir))
+    return docs
