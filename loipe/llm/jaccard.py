@@ -167,11 +167,7 @@ def _members(nodes: DataFrame, rule: Similarity) -> DataFrame:
 
 def _components(nodes: DataFrame, rule: Similarity) -> DataFrame:
     """(digest, component_id). Large groups are scouted first, so that their bulk is not paired."""
-    members = _members(nodes, rule)
-    slices = F.ceil(F.count("*") / tiles.slice_rows(members, F.max("size")))
-    groups = members.groupBy("group").agg(slices.alias("slices"), F.count("*").alias("count"))
-    members = stored(lookup(members, groups.where("count > 1"), ["group"]))
-
+    members = stored(tiles.with_slices(_members(nodes, rule)))
     scouted = _links(tiles.scouting_tiles(members), nodes, rule).drop("jaccard")
     parts = stored(with_component(nodes.drop("text", "size"), "node", scouted, "part"))
     unsettled = members.where("slices > 1").drop("part").join(parts.select("node", "part"), "node")

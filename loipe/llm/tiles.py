@@ -21,12 +21,8 @@ from loipe.operators.joins import lookup
 
 MAX_TILE_ROWS = "spark.loipe.maxTileRows"
 _SLICE_VALUES = 1 << 20
-
-
-def slice_rows(members: DataFrame, size: Column) -> Column:
-    """How many members of a given size make one side of a tile."""
-    most = int(members.sparkSession.conf.get(MAX_TILE_ROWS, "256"))
-    return F.least(F.lit(most), F.greatest(F.lit(2), F.floor(_SLICE_VALUES / size)))
+# Smaller tiles spread more evenly over the tasks, and in scouting they cost no more copies.
+_SCOUTS_PER_SLICE = 4
 
 
 def covering_tiles(members: DataFrame) -> DataFrame:
@@ -36,7 +32,7 @@ def covering_tiles(members: DataFrame) -> DataFrame:
     part are not paired with each other, so a group that is mostly one part costs linear work.
     """
     total, largest = F.sum("count"), F.max("count")
-    rows = slice_rows(members, F.max("size"))
+    rows = _slice_rows(members)
     groups = (
         members.groupBy("group", "part")
         .agg(F.count("*").alias("count"), F.max("size").alias("size"))
@@ -57,11 +53,20 @@ def covering_tiles(members: DataFrame) -> DataFrame:
     return _placed(sliced.select("*", own.alias("own"), F.explode(partners).alias("partner")))
 
 
+def with_slices(members: DataFrame) -> DataFrame:
+    """The members that are not alone, each with into how many `slices` scouting cuts its group."""
+    rows = F.greatest(F.floor(_slice_rows(members) / _SCOUTS_PER_SLICE), F.lit(2))
+    groups = members.groupBy("group").agg(
+        F.count("*").alias("count"), F.ceil(F.count("*") / rows).alias("slices")
+    )
+    return lookup(members, groups.where("count > 1").drop("count"), ["group"])
+
+
 def scouting_tiles(members: DataFrame) -> DataFrame:
     """Tiles that cost linear work and join most of what can be joined in a group.
 
-    `members` also has `slices`, into how many its group must be cut. A group of one slice is
-    compared completely; a larger one is dealt out at random twice, so that its slices overlap.
+    `members` come from `with_slices`. A group of one slice is compared completely; a larger one is
+    dealt out at random twice, so that its slices overlap.
     """
     deals = F.explode(F.sequence(F.lit(0), F.least(F.col("slices"), F.lit(2)) - 1))
     own = F.col("deal") * F.col("slices") + F.pmod(F.xxhash64("group", "node", "deal"), "slices")
@@ -91,6 +96,12 @@ def with_first_id(nodes: DataFrame, links: DataFrame, node: str = "node") -> Dat
     return lookup(rooted, smallest, ["root"]).drop("root")
 
 
+def _slice_rows(members: DataFrame) -> Column:
+    """An aggregate over a group: how many of its members make one side of a tile."""
+    most = int(members.sparkSession.conf.get(MAX_TILE_ROWS, "256"))
+    return F.least(F.lit(most), F.greatest(F.lit(2), F.floor(_SLICE_VALUES / F.max("size"))))
+
+
 def _placed(members: DataFrame) -> DataFrame:
     return members.select(
         "group",
