@@ -132,12 +132,10 @@ def _members(nodes: DataFrame, index: CrossPolytopeIndex) -> DataFrame:
     visits = nodes.select("node", "draw", "block", "vector").mapInArrow(
         partial(_visits, index), "bucket long, node long, own_draw long"
     )
-    shared = (
-        visits.groupBy("bucket")
-        .agg(F.count("*").alias("count"), F.min_by("node", "own_draw").alias("group"))
-        .where((F.col("count") > 1) & F.isnotnull("group"))
-    )
-    return lookup(visits, shared, ["bucket"]).select("group", "node").distinct()
+    own = visits.where(F.isnotnull("own_draw")).groupBy("bucket")
+    leaders = own.agg(F.min_by("node", "own_draw").alias("group"))
+    led = lookup(visits, leaders, ["bucket"]).where(F.col("node") != F.col("group"))
+    return led.select("group", F.explode(F.array("node", "group")).alias("node")).distinct()
 
 
 def _with_cores(members: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
