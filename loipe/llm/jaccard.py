@@ -6,6 +6,9 @@
 3. Pigeonhole join. Similar sets share one of their rarest keys, so common passages pair nothing
    up. The buckets of those keys are merged into groups by their first node.
 4. Verify within groups, tile by tile: first the Hamming bound, then the true intersection.
+5. Groups too large for one tile are only scouted at first. Their nodes are then joined again on
+   single bits of the sketches, which tells the pairs that can still link from those that merely
+   have a long passage in common.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case. Shingles are compared by
 64-bit hashes and whole sets by 128-bit digests.
@@ -26,11 +29,14 @@ from loipe.llm import tiles
 from loipe.llm.batches import Columns, annotate, expand, whole_text
 from loipe.llm.parity import Similarity, bitmaps
 from loipe.llm.steps import join_narrow, stored
+from loipe.llm.words import spread
 from loipe.operators.components import with_component
 from loipe.operators.joins import lookup
 from loipe.scratch import materialise_only
 
 _SET_COLUMNS = "n_shingles long, digest binary, slack long, n_bands int"
+_KEY_COLUMNS = "node long, size long, key long, needed long"
+_FALLING_SHORT = -1
 
 
 def similar_groups(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -59,7 +65,8 @@ def similar_pairs(
     """
     sizes = _sizes(documents, rule)
     nodes = _nodes(documents, sizes, rule)
-    links = _links(tiles.covering_tiles(_members(nodes, rule)), nodes, rule, every_pair=True)
+    members = _by_blocks(nodes, rule)
+    links = _links(tiles.covering_tiles(members), nodes, rule, every_pair=True)
     for end in ("left", "right"):
         links = lookup(links, nodes.select("node", "first_id").toDF(end, f"{end}_id"), [end])
     ends = ("left_id", "right_id")
@@ -97,7 +104,10 @@ def _sizes(documents: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _nodes(documents: DataFrame, sizes: DataFrame, rule: Similarity) -> DataFrame:
-    """One row, with one of its texts, per shingle set that has or may have a partner."""
+    """One row, with one of its texts, per shingle set that has or may have a partner.
+
+    `root` names what a node is known to be connected to, which at first is only itself.
+    """
     texts = documents.select("doc_id", "text")
     suspects = join_narrow(texts, _suspects(texts, sizes, rule), ["doc_id"], "left_semi")
     return stored(
@@ -110,7 +120,7 @@ def _nodes(documents: DataFrame, sizes: DataFrame, rule: Similarity) -> DataFram
         )
         .where("size > 0")
         .withColumn("node", F.monotonically_increasing_id())
-    )
+    ).withColumn("root", F.col("node"))
 
 
 def _suspects(texts: DataFrame, sizes: DataFrame, rule: Similarity) -> DataFrame:
@@ -137,14 +147,38 @@ def _suspects(texts: DataFrame, sizes: DataFrame, rule: Similarity) -> DataFrame
     return stored(by_id.join(own_keys, "doc_id", "left").where(is_suspect).select("doc_id"))
 
 
-def _members(nodes: DataFrame, rule: Similarity) -> DataFrame:
+def _by_blocks(nodes: DataFrame, rule: Similarity) -> DataFrame:
     """Groups of nodes such that any two similar ones have a group in common."""
 
     def blocks(batch: pa.Array, ids: pa.Array, sizes: pa.Array) -> Columns:
         rows, keys, needed = _keys(rule, rule.block_keys, batch)
         return {"node": ids.take(rows), "size": sizes.take(rows), "key": keys, "needed": needed}
 
-    keys = expand(nodes, blocks, "node long, size long, key long, needed long", "node", "size")
+    members = _by_rarest_keys(expand(nodes, blocks, _KEY_COLUMNS, "node", "size"))
+    return members.withColumn("part", F.col("node"))
+
+
+def _by_bits(nodes: DataFrame, rule: Similarity) -> DataFrame:
+    """The same with single bits as keys, and with those that need no comparing in one `part`.
+
+    Where two sets meet by their rarest common bit, each one's `place` bounds their overlap. For the
+    smaller of two similar sets that is nearly all of it, so two that fall short cannot link there.
+    """
+
+    def bits(batch: pa.Array, ids: pa.Array, sizes: pa.Array) -> Columns:
+        rows = spread(sizes.to_numpy())[0]
+        keys = 2 * np.concatenate(rule.shingle_sets(batch)).view(np.int64)
+        needed = -(-sizes.to_numpy()[rows] * rule.percent // 100)
+        return {"node": ids.take(rows), "size": sizes.take(rows), "key": keys, "needed": needed}
+
+    members = _by_rarest_keys(expand(nodes, bits, _KEY_COLUMNS, "node", "size"))
+    may_link = rule.allows(F.col("size") - F.col("place"), F.col("size"))
+    part = F.when(may_link, F.col("root")).otherwise(_FALLING_SHORT)
+    return members.join(nodes.select("node", "root"), "node").withColumn("part", part)
+
+
+def _by_rarest_keys(keys: DataFrame) -> DataFrame:
+    """(group, node, size, place), where a node has `place` shared keys that are no rarer."""
     shared = (
         keys.groupBy("key")
         .agg(F.count("*").alias("holders"), F.min("node").alias("group"))
@@ -160,19 +194,20 @@ def _members(nodes: DataFrame, rule: Similarity) -> DataFrame:
         .repartition("node")
         .withColumn("place", F.row_number().over(commonest_first))
         .where("place >= needed")
-        .select("group", "node", F.col("node").alias("part"), "size")
-        .distinct()
+        .groupBy("group", "node", "size")
+        .agg(F.max("place").alias("place"))
     )
 
 
 def _components(nodes: DataFrame, rule: Similarity) -> DataFrame:
     """(digest, component_id). Large groups are scouted first, so that their bulk is not paired."""
-    members = stored(tiles.with_slices(_members(nodes, rule)))
+    members = stored(tiles.with_slices(_by_blocks(nodes, rule)))
     scouted = _links(tiles.scouting_tiles(members), nodes, rule).drop("jaccard")
-    parts = stored(with_component(nodes.drop("text", "size"), "node", scouted, "part"))
-    unsettled = members.where("slices > 1").drop("part").join(parts.select("node", "part"), "node")
-    further = _links(tiles.covering_tiles(stored(unsettled)), nodes, rule).drop("jaccard")
-    return tiles.with_first_id(parts, further, "part").select("digest", "component_id")
+    roots = stored(with_component(nodes.drop("size", "text", "root"), "node", scouted, "root"))
+    crowded = roots.select("node", "root").join(members.where("slices > 1"), "node", "left_semi")
+    crowd = stored(nodes.select("node", "size", "text").join(crowded, "node"))
+    further = _links(tiles.covering_tiles(_by_bits(crowd, rule)), crowd, rule).drop("jaccard")
+    return tiles.with_first_id(roots, further, "root").select("digest", "component_id")
 
 
 def _links(
@@ -180,7 +215,7 @@ def _links(
 ) -> DataFrame:
     verify = partial(_verify, rule, every_pair)
     schema = "left long, right long, jaccard double"
-    return tiles.compare(placed, nodes.select("node", "text"), verify, schema)
+    return tiles.compare(placed, nodes.select("node", "root", "text"), verify, schema)
 
 
 def _describe_sets(rule: Similarity, texts: pa.Array) -> Columns:
@@ -212,14 +247,14 @@ def _keys(
 
 
 def _verify(rule: Similarity, every_pair: bool, tile: pa.Table) -> pa.Table:
-    """The links between a tile's parts: all of them, or only enough to connect the same parts."""
+    """The links between a tile's roots: all of them, or only enough to connect the same roots."""
     sets = rule.shingle_sets(tile["text"].combine_chunks())
     sizes, sketches = np.array([len(shingles) for shingles in sets]), bitmaps(sets)
-    parts = tile["part"].to_numpy()
-    joined_as = parts.copy()
+    roots = tile["root"].to_numpy()
+    joined_as = roots.copy()
     is_open = tiles.open_pairs(tile)
     links = []
-    for left in np.argsort(parts):
+    for left in np.argsort(roots):
         rights = np.flatnonzero(is_open[left] & (joined_as != joined_as[left]))
         at_least = np.bitwise_count(sketches[rights] ^ sketches[left]).sum(axis=1, dtype=np.int64)
         for right in rights[rule.allows(at_least, sizes[left] + sizes[rights])]:
@@ -233,6 +268,6 @@ def _verify(rule: Similarity, every_pair: bool, tile: pa.Table) -> pa.Table:
                 if not every_pair:
                     joined_as[joined_as == high] = low
     if not every_pair:
-        links = [{"left": low, "right": high} for low, high in {*zip(joined_as, parts)}]
+        links = [{"left": low, "right": high} for low, high in {*zip(joined_as, roots)}]
     schema = pa.schema({"left": pa.int64(), "right": pa.int64(), "jaccard": pa.float64()})
     return pa.Table.from_pylist(links, schema)

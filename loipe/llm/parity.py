@@ -14,12 +14,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from loipe.llm.words import GOLDEN, NON_WHITESPACE, Words, mix, run_starts, spread
 
+Numbers = TypeVar("Numbers", np.ndarray, Column)
+
 _SMALLEST_BAND = 6
 _FEWEST_BLOCKS = 64
 _BITMAP_BITS_PER_SHINGLE = 4
@@ -56,7 +60,7 @@ class Similarity:
         """The largest symmetric difference between a set of this size and a similar one."""
         return size * (100 - self.percent) // self.percent
 
-    def allows(self, difference: np.ndarray, total_size: np.ndarray) -> np.ndarray:
+    def allows(self, difference: Numbers, total_size: Numbers) -> Numbers:
         """Whether sets with this symmetric difference and this sum of sizes are similar."""
         return difference * (100 + self.percent) <= total_size * (100 - self.percent)
 

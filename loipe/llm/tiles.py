@@ -89,11 +89,11 @@ def open_pairs(tile: pa.Table) -> np.ndarray:
     return np.triu(pairs) if (is_row & is_column).all() else pairs
 
 
-def with_first_id(nodes: DataFrame, links: DataFrame, node: str = "node") -> DataFrame:
+def with_first_id(nodes: DataFrame, links: DataFrame, node: str) -> DataFrame:
     """Add `component_id`: the smallest `first_id` among the rows that `links` connect to a row."""
-    rooted = stored(with_component(nodes, node, links, "root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return lookup(rooted, smallest, ["root"]).drop("root")
+    labelled = stored(with_component(nodes, node, links, "component"))
+    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return lookup(labelled, smallest, ["component"]).drop("component")
 
 
 def _slice_rows(members: DataFrame) -> Column:

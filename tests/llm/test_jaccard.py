@@ -80,6 +80,23 @@ def test_pairs_and_membership_lose_no_link(cramped_spark, rows):
     )
 
 
+def test_texts_that_only_share_a_long_passage_are_not_paired(spark, monkeypatch):
+    # Pairs of near copies, each pair with an ending of its own that keeps it from all others.
+    endings = (numbered(1000 + n // 2 * 20, 1015 + n // 2 * 20 + n % 2) for n in range(2000))
+    rows = [(n, f"{numbered(0, 100)} {ending}") for n, ending in enumerate(endings)]
+    placed, compare = [], tiles.compare
+
+    def counting(members, *rest):
+        placed.append(members.count())
+        return compare(members, *rest)
+
+    monkeypatch.setattr(tiles, "compare", counting)
+    found = jaccard.similar_groups(documents(spark, rows)).select("doc_id", "component_id")
+    assert bag(found) == bag((n, n - n % 2) for n, _ in rows)
+    scouted, paired = placed
+    assert scouted <= 10 * len(rows) and paired <= 1.1 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     near = [(5, numbered(0, 50)), (2, numbered(0, 51)), (7, numbered(0, 50))]
     table = with_clashing_columns(documents(spark, [*near, *ODD_ROWS[:-1]]))
