@@ -88,8 +88,10 @@ class Scanner:
         self._patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
         by_keyword = defaultdict(list)
         for number, rule in enumerate(rules):
-            for keyword in rule.keywords:
-                by_keyword[_fold(keyword)].append(number)
+            # Cut to one length, a rule's keywords are hit in the order in which they start.
+            length = min(map(len, rule.keywords))
+            for keyword in {_fold(keyword[:length]) for keyword in rule.keywords}:
+                by_keyword[keyword].append(number)
         self._automaton = ahocorasick.Automaton()
         for keyword, numbers in by_keyword.items():
             self._automaton.add_word(keyword, (len(keyword), numbers))
@@ -97,18 +99,15 @@ class Scanner:
 
     def find(self, text: str) -> list[Finding]:
         """The valid ones of each kind's leftmost non-overlapping matches, by start and rule."""
-        hits = sorted(
-            (last + 1 - length, number)
-            for last, (length, numbers) in self._automaton.iter(_fold(text))
-            for number in numbers
-        )
-        findings, free_from = [], [0] * len(self._rules)
-        for start, number in hits:
-            if start >= free_from[number] and (match := self._patterns[number].match(text, start)):
-                free_from[number] = match.end()
-                if self._rules[number].is_valid(match):
-                    findings.append(Finding(self._rules[number].kind, start, match.end()))
-        return findings
+        found, free_from = [], [0] * len(self._rules)
+        for last, (length, numbers) in self._automaton.iter(_fold(text)):
+            start = last + 1 - length
+            for rule in numbers:
+                if start >= free_from[rule] and (match := self._patterns[rule].match(text, start)):
+                    free_from[rule] = match.end()
+                    if self._rules[rule].is_valid(match):
+                        found.append((start, rule, match.end()))
+        return [Finding(self._rules[rule].kind, start, end) for start, rule, end in sorted(found)]
 
     def redact(self, text: str) -> str | None:
         """The text with one `MASK` for each run of overlapping findings; None if it has none."""
