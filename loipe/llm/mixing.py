@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from loipe.llm.steps import join_narrow, stored
 from loipe.operators.groups import Groups
 from loipe.operators.joins import lookup
+from loipe.operators.scans import scan_slices, sum_before
 from loipe.session import shuffle_partitions, slice_rows
 
 MAX_DISTINCT_WEIGHT = 10_000
 MIXTURE_COLUMNS = ("epoch", "block", "release", "deadline", "slot", "position")
 
 _SLICES_PER_TASK = 8
+_SLICES_SUMMED_TOGETHER = 64
 
 
 def tempered_weights(documents: DataFrame, exponent: float = 0.5, heaviest: int = 100) -> DataFrame:
@@ -183,9 +185,9 @@ def _ranked(documents: DataFrame, sources: DataFrame, slice_size: int, seed: int
     )
     rows = join_narrow(rows, sources, ["source"])
     rows = rows.withColumn("slice", F.floor(F.col("draw") * F.col("n_rows") / slice_size))
-    keys = ["source", "slice"]
-    through = F.sum("count").over(Window.partitionBy("source").orderBy("slice"))
-    offsets = rows.groupBy(*keys).count().select(*keys, (through - F.col("count")).alias("offset"))
+    keys, sums = ["source", "slice"], {"offset": sum_before("count")}
+    counts = stored(rows.groupBy(*keys).count())
+    offsets = scan_slices(counts, ["source"], F.col("slice"), _SLICES_SUMMED_TOGETHER, sums)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("draw", "doc_id", "content"))
     rank = (F.col("offset") + place - 1).alias("rank")
     return join_narrow(rows, stored(offsets), keys).select(*sources.columns, "row", rank)
