@@ -89,7 +89,8 @@ def backfill_history(
 def reload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows with which landed CSV lines reload the archive, each with its file and line."""
     lines = Dataset(spark, data_dir).read("archive_lines")
-    landed = [kind for kind in archive.KINDS if not lines.where(F.col("kind") == kind).isEmpty()]
+    kinds = lines.where(F.col("kind").isin(*archive.KINDS)).select("kind").distinct()
+    landed = [row.kind for row in kinds.collect()]
     maintenance.reload_archive_lines(lines, Warehouse.scratch(spark), landed)
     return stack(
         archive.as_cells(archive.parse_lines(lines, kind), kind, "file_name", "line_no")
