@@ -15,6 +15,7 @@ from loipe.llm.toxicity import ToxicityModel
 from loipe.scratch import new_folder
 
 TOXIC_FROM_SCORE = 0.3
+TOXICITY_LABELS = 500_000
 TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 BASE_SECRET_KINDS = ("assign", "access", "hex")
@@ -63,11 +64,16 @@ def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicate_vectors(Corpus(spark, data_dir).read("embeddings"))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being toxic, and its number of toxic passages."""
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, n_labels: int | None = TOXICITY_LABELS
+) -> DataFrame:
+    """Each document's chance of being toxic, and its number of toxic passages.
+
+    The model learns from a random sample of about `n_labels` labels, or with None from all of them.
+    """
     corpus = Corpus(spark, data_dir)
     documents = corpus.read("documents").select("doc_id", "text")
-    model = ToxicityModel.fit(corpus.examples(documents, "toxic", TOXICITY_FOLD))
+    model = ToxicityModel.fit(corpus.examples(documents, "toxic", TOXICITY_FOLD, n_labels))
     return model.score(documents).select(
         "doc_id",
         TOXICITY_FOLD.held_out(),
