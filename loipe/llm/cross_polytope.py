@@ -26,8 +26,10 @@ class CrossPolytopeIndex:
     probes: int = 6
     seed: int = 0
 
-    def buckets(self, vectors: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """Bucket keys by (vector, table, probe); probe 0 is the vector's own bucket.
+    def buckets(
+        self, vectors: np.ndarray, blocks: np.ndarray, tables: slice = slice(None)
+    ) -> np.ndarray:
+        """Bucket keys by (vector, table, probe) in some `tables`; probe 0 is the vector's own.
 
         Vectors share a key only if their 64-bit `blocks` values are equal.
         """
@@ -38,8 +40,8 @@ class CrossPolytopeIndex:
         shape = (self.tables, self.hashes, _TRANSFORMS, len(padded), 1)
         signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
         found = [
-            self._probed(padded, rotations, mix(blocks.view(np.uint64) + table))
-            for table, rotations in enumerate(signs)
+            self._probed(padded, signs[table], mix(blocks.view(np.uint64) + table))
+            for table in range(self.tables)[tables]
         ]
         return np.stack(found, axis=1).view(np.int64)
 

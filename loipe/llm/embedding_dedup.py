@@ -1,8 +1,8 @@
 """Near-duplicate vectors by cosine: cross-polytope buckets propose pairs, arithmetic verifies them.
 
 1. Collapse identical vectors to one node.
-2. Hash each node into its own and its next likeliest buckets. Only keys and ids are shuffled, and
-   a node that meets no other goes no further.
+2. Hash each node into its own and its next likeliest buckets. Only keys and ids are shuffled, a few
+   tables at a time to bound the disk that they take, and a node that meets no other stops here.
 3. Merge the buckets that have the same leading node into a group.
 4. Nodes within half the threshold's angle of one leader are all linked with each other, by the
    triangle inequality. Such a core is counted, not paired, however large it is.
@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from loipe.llm import tiles
 from loipe.llm.batches import ship_package
 from loipe.llm.cross_polytope import CrossPolytopeIndex
-from loipe.llm.steps import stored
-from loipe.operators.joins import lookup
+from loipe.llm.steps import stored, stored_alone
+from loipe.operators.joins import lookup, stack
 from loipe.scratch import materialise_only
 
 _HASHED_AT_ONCE = 1024
+_TABLES_AT_ONCE = 4
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -56,7 +57,7 @@ def near_duplicate_vectors(
         "vec_id",
         F.when(F.isnotnull("label") & _has_direction(vector), digest).alias("digest"),
         F.xxhash64("label", F.size(vector)).alias("block"),
-        vector.alias("vector"),
+        F.col("embedding").alias("vector"),
     )
     linked = materialise_only(rows.sparkSession, lambda: _linked(_nodes(rows), threshold, index))
     component = F.coalesce("component_id", "vec_id")
@@ -73,13 +74,21 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _dot(left: str, right: str) -> Column:
-    products = F.zip_with(left, right, lambda one, other: one * other)
+def _dot(left: Column, right: Column) -> Column:
+    """The product of two structs' `values`, each scaled by its `largest` against overflow."""
+    products = F.zip_with(
+        left["values"],
+        right["values"],
+        lambda one, other: (one / left["largest"]) * (other / right["largest"]),
+    )
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
-    """The distinct usable vectors at unit length; they are scaled down first against overflow."""
+    """The distinct usable vectors as structs (values, largest, length after scaling).
+
+    The values keep their type, since floats at unit length would be doubles of twice the bytes.
+    """
     nodes = (
         rows.where(F.isnotnull("digest"))
         .groupBy("digest")
@@ -89,19 +98,20 @@ def _nodes(rows: DataFrame) -> DataFrame:
             *(F.first(name).alias(name) for name in ("block", "vector")),
         )
     )
-    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
-    for divisor in (largest, F.sqrt(_dot("vector", "vector"))):
-        divisors = F.array_repeat(divisor, F.size("vector"))
-        nodes = nodes.withColumn("vector", F.zip_with("vector", divisors, lambda x, by: x / by))
-    names = {"node": F.monotonically_increasing_id(), "draw": F.col("digest.a")}
-    return stored(nodes.withColumns(names))
+    vector = F.col("vector")
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector).cast("double"))
+    return stored(
+        nodes.withColumn("vector", F.struct(vector.alias("values"), largest.alias("largest")))
+        .withColumn("vector", vector.withField("length", F.sqrt(_dot(vector, vector))))
+        .withColumns({"node": F.monotonically_increasing_id(), "draw": F.col("digest.a")})
+    )
 
 
 def _linked(nodes: DataFrame, threshold: float, index: CrossPolytopeIndex) -> DataFrame:
     """(digest, n_links, component_id) for every node."""
     candidates = _with_cores(_members(nodes, index), nodes, threshold)
     members = candidates.select(
-        F.explode("groups").alias("group"), "node", "part", F.size("vector").alias("size")
+        F.explode("groups").alias("group"), "node", "part", F.size("values").alias("size")
     )
     verified = stored(
         tiles.compare(
@@ -128,14 +138,27 @@ def _linked(nodes: DataFrame, threshold: float, index: CrossPolytopeIndex) -> Da
 
 def _members(nodes: DataFrame, index: CrossPolytopeIndex) -> DataFrame:
     """(group, node) for the buckets that are some node's own and that another node looks into."""
-    ship_package(nodes.sparkSession)
-    visits = nodes.select("node", "draw", "block", "vector").mapInArrow(
-        partial(_visits, index), "bucket long, node long, own_draw long"
+    spark = nodes.sparkSession
+    ship_package(spark)
+    firsts = range(0, index.tables, _TABLES_AT_ONCE)
+    passes = (partial(_led, nodes, index, slice(n, n + _TABLES_AT_ONCE)) for n in firsts)
+    led = stack(stored_alone(spark, one_pass) for one_pass in passes)
+    return led.select("group", F.explode(F.array("node", "group")).alias("node")).distinct()
+
+
+def _led(nodes: DataFrame, index: CrossPolytopeIndex, tables: slice) -> DataFrame:
+    """(group, node) where a node visits a bucket of these tables that the node `group` leads."""
+    hashed = stored(
+        nodes.select("node", "draw", "block", "vector.values").mapInArrow(
+            partial(_hash, index, tables), "node long, draw long, buckets array<array<long>>"
+        )
     )
-    own = visits.where(F.isnotnull("own_draw")).groupBy("bucket")
-    leaders = own.agg(F.min_by("node", "own_draw").alias("group"))
+    by_table = hashed.withColumn("buckets", F.explode("buckets"))
+    own = by_table.groupBy(F.col("buckets")[0].alias("bucket"))
+    leaders = own.agg(F.min_by("node", "draw").alias("group"))
+    visits = by_table.select("node", F.explode("buckets").alias("bucket"))
     led = lookup(visits, leaders, ["bucket"]).where(F.col("node") != F.col("group"))
-    return led.select("group", F.explode(F.array("node", "group")).alias("node")).distinct()
+    return led.select("group", "node").distinct()
 
 
 def _with_cores(members: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
@@ -143,42 +166,36 @@ def _with_cores(members: DataFrame, nodes: DataFrame, threshold: float) -> DataF
     half_angle = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
     leaders = nodes.select("node", "vector", "draw").toDF("group", "leader", "draw")
     own = members.join(nodes.select("node", "vector", "copies"), "node")
-    close_draw = F.when(_dot("vector", "leader") >= half_angle, F.col("draw"))
+    vector, leader = F.col("vector"), F.col("leader")
+    is_close = _dot(vector, leader) >= half_angle * vector["length"] * leader["length"]
     return stored(
         lookup(own, leaders, ["group"])
-        .withColumn("draw", close_draw)
+        .withColumns({"draw": F.when(is_close, F.col("draw")), "values": vector["values"]})
         .groupBy("node")
         .agg(
             F.coalesce(F.min_by("group", "draw"), "node").alias("part"),
             F.collect_list("group").alias("groups"),
-            *(F.first(name).alias(name) for name in ("vector", "copies")),
+            *(F.first(name).alias(name) for name in ("values", "copies")),
         )
     )
 
 
-def _visits(
-    index: CrossPolytopeIndex, batches: Iterator[pa.RecordBatch]
+def _hash(
+    index: CrossPolytopeIndex, tables: slice, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lengths = pc.list_value_length(batch["vector"])
+        lengths = pc.list_value_length(batch["values"])
         for length in pc.unique(lengths):
             alike = batch.filter(pc.equal(lengths, length))
             for start in range(0, len(alike), _HASHED_AT_ONCE):
                 nodes = alike.slice(start, _HASHED_AT_ONCE)
-                buckets = index.buckets(_matrix(nodes["vector"]), nodes["block"].to_numpy())
-                rows, _, probes = np.indices(buckets.shape).reshape(3, -1)
-                yield pa.record_batch(
-                    {
-                        "bucket": buckets.ravel(),
-                        "node": nodes["node"].take(rows),
-                        "own_draw": pa.array(nodes["draw"].to_numpy()[rows], mask=probes > 0),
-                    }
-                )
+                keys = index.buckets(_unit_rows(nodes["values"]), nodes["block"].to_numpy(), tables)
+                yield nodes.select(["node", "draw"]).append_column("buckets", _nested_lists(keys))
 
 
 def _verify(threshold: float, tile: pa.Table) -> pa.Table:
     """Each linked node's number of links in this tile, and the smallest part that they reach."""
-    vectors = _matrix(tile["vector"].combine_chunks())
+    vectors = _unit_rows(tile["values"].combine_chunks())
     linked = tiles.open_pairs(tile) & (vectors @ vectors.T >= threshold)
     if linked.any():
         linked &= ~_met_earlier(tile)
@@ -210,5 +227,14 @@ def _met_earlier(tile: pa.Table) -> np.ndarray:
     return shared @ shared.T > 0
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
+    rows = vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), -1)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _nested_lists(values: np.ndarray) -> pa.Array:
+    lists = pa.array(values.ravel())
+    for length in values.shape[:0:-1]:
+        lists = pa.ListArray.from_arrays(np.arange(0, len(lists) + 1, length), lists)
+    return lists

@@ -64,6 +64,23 @@ def test_links_and_components_equal_brute_force(request, session, rows):
     )
 
 
+@pytest.mark.parametrize("kind", ["float", "tinyint", "decimal(5, 1)"])
+def test_vectors_of_any_numeric_type_link_alike(spark, kind):
+    vectors = [[-128, 3, 5], [-120, 30, 5], [-100, 65, 5], [127, 3, 5]]
+    table = spark.createDataFrame([(n, [*map(float, v)], 1) for n, v in enumerate(vectors)], SCHEMA)
+    table = table.withColumn("embedding", table["embedding"].cast(f"array<{kind}>"))
+    assert bag(near_duplicate_vectors(table)) == bag(
+        [(0, 1, 0, True), (1, 2, 0, False), (2, 1, 0, False), (3, 0, 3, True)]
+    )
+
+
+def test_tables_hashed_apart_have_the_same_buckets():
+    vectors, blocks = np.random.default_rng(4).normal(size=(20, 16)), np.arange(20)
+    index = CrossPolytopeIndex(tables=5)
+    apart = [index.buckets(vectors, blocks, tables) for tables in (slice(0, 4), slice(4, 8))]
+    assert (np.concatenate(apart, axis=1) == index.buckets(vectors, blocks)).all()
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).isEmpty()
 
