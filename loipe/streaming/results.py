@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loipe.codes import INDIVIDUAL_DISCIPLINES
+from loipe.files import Note
 from loipe.functions.points import WORLD_CUP, cup_points
 from loipe.functions.seasons import season_of_id
 from loipe.functions.text import place
@@ -41,28 +42,41 @@ def upsert_results(streams: Streams) -> StreamingQuery:
 def live_standings(streams: Streams) -> StreamingQuery:
     """Keep `live_standings` at each athlete's cup total, taking corrected points back.
 
-    Points are stored per race, and the totals of a batch's athletes are summed anew from those.
-    Adding differences would count a batch twice when it is handed over again. The totals are
-    written first, while the stored points still tell whom a corrected list has dropped.
+    Points are also stored per race. A batch takes its races' old points off their athletes' totals
+    and adds the new ones, so it reads only the folders of those races and athletes. That would
+    count twice for a batch that stopped halfway, whose totals are instead summed anew from the
+    season's points. Totals are written first, while the points still tell whom a list has dropped.
     """
     season = season_of_id("race_id").alias("season_id")
 
+    def counted(scores: DataFrame, sign: int = 1) -> DataFrame:
+        starts, points = F.lit(sign).alias("starts"), (sign * F.col("points")).alias("points")
+        return scores.select(season, "cat_id", "ibu_id", starts, points)
+
     def store(lists: DataFrame) -> None:
+        standings = streams.warehouse.table(LIVE_STANDINGS, _BY_ATHLETE_IN_SEASON)
         scores = streams.warehouse.table(f"{LIVE_STANDINGS}_scores")
-        counted = affected = news = materialise(_race_scores(lists))
-        if scores.exists():
+        halfway = Note.about(lists.sparkSession, streams.warehouse.path, f"{LIVE_STANDINGS}.batch")
+        news = materialise(_race_scores(lists))
+        replaced = scores.read_keys(lists) if scores.exists() else news.limit(0)
+        athletes = materialise(stack([news, replaced]).select(season, "ibu_id").distinct())
+        parts = [counted(news)]
+        if scores.exists() and halfway.read():
             # One row per season that the batch mentions.
             seasons = [row.season_id for row in lists.select(season).distinct().collect()]
             others = without_keys(scores.read_seasons(seasons), lists.select("race_id"))
-            counted, affected = stack([news, others]), stack([news, scores.read_keys(lists)])
-        athletes = materialise(affected.select(season, "ibu_id").distinct())
+            parts += [with_keys(counted(others), athletes)]
+        elif scores.exists():
+            parts += [standings.read_keys(athletes), counted(replaced, sign=-1)]
         totals = (
-            with_keys(counted.select("*", season), athletes)
+            stack(parts)
             .groupBy("season_id", "cat_id", "ibu_id")
-            .agg(F.count("*").alias("starts"), F.sum("points").alias("points"))
+            .agg(*(F.sum(name).alias(name) for name in ("starts", "points")))
         )
-        streams.warehouse.table(LIVE_STANDINGS, _BY_ATHLETE_IN_SEASON).replace(athletes, totals)
+        halfway.write(started=True)
+        standings.replace(athletes, totals.where("starts > 0"))
         scores.replace(lists, news)
+        halfway.clear()
 
     return _follow_newest_lists(streams, LIVE_STANDINGS, store)
 

@@ -9,12 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from loipe.files import Note
 from loipe.registry import STREAMS
+from loipe.session import SHARDS_PER_SEASON
+from loipe.sources.keyed import KeyedTable
 from loipe.sources.warehouse import Dataset, Warehouse
 from loipe.streaming import queries_sql
 from loipe.streaming.runner import Streams
 from tests.builders import EVENT, RACE, dataset, land, response, result_list
 from tests.comparing import assert_matches_sql, rows_of
-from tests.stopping import Stopped
+from tests.stopping import Stopped, stopped_at
 
 EMPTIED, SETTLED = f"{EVENT}SWSP", f"{EVENT}SMIN"
 SQL = {
@@ -122,6 +124,36 @@ def test_many_batches_leave_few_files_and_do_not_touch_other_races(spark, tmp_pa
     assert rows_of(streams.warehouse.read("split_loads").select("responses")) == [(1,), (10,)]
 
 
+def standings_after(spark, folder, *lists):
+    """(ibu_id, starts, points) once the stream has taken in some more result lists."""
+    land(folder / "landing", result_payloads=list(lists))
+    streams = Streams(Dataset(spark, folder / "landing"), Warehouse(spark, folder / "live"))
+    STREAMS["live_standings"](streams).awaitTermination()
+    return rows_of(streams.warehouse.read("live_standings").select("ibu_id", "starts", "points"))
+
+
+def test_a_correction_opens_no_points_of_the_season_s_other_races(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SHARDS_PER_SEASON, "64")
+    standings_after(session, tmp_path, result_list("BA", 50, SETTLED))
+    (other_race,) = tmp_path.glob("live/live_standings_scores.parquet/*/*/part-*")
+    # Made-up damage for the test, so that any read of this file fails.
+    other_race.write_bytes(b"no longer Parquet")
+    first = standings_after(session, tmp_path, result_list("ABC", 20))
+    assert first == [("A", 2, 165), ("B", 2, 165), ("C", 1, 60)]
+    corrected = standings_after(session, tmp_path, result_list("BA", 40))
+    assert corrected == [("A", 2, 150), ("B", 2, 180)]
+
+
+@pytest.mark.parametrize("unwritten", ["live_standings_scores", "live_standings_versions"])
+def test_a_batch_that_stopped_after_its_totals_counts_once(spark, tmp_path, unwritten):
+    standings_after(spark, tmp_path, result_list("ABC", 20), result_list("BA", 50, SETTLED))
+    correction = result_list("BA", 40)
+    with stopped_at(KeyedTable, "replace", lambda table, *_: table.name == unwritten):
+        standings_after(spark, tmp_path, correction)
+    assert standings_after(spark, tmp_path, correction) == [("A", 2, 150), ("B", 2, 180)]
+
+
 def test_the_status_board_keeps_no_stream_state(spark, tmp_path):
     landing = Dataset(spark, dataset(tmp_path / "landing", **FIRST))
     query = STREAMS["race_status"](Streams(landing, Warehouse(spark, tmp_path / "live")))
