@@ -195,7 +195,8 @@ class KeyedTable(Table):
         rows, partitions = self._staged_change(definition)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*PARTITION_COLUMNS).mode("overwrite").parquet(self.path)
-        skipped = set(partitions) - set(_distinct_partitions(rows))
+        staged = f"{self._staging}/{definition['staged']}"
+        skipped = [p for p in partitions if not files.exists(self.spark, self._folder(*p, staged))]
         self._empty({self._folder(*partition) for partition in skipped}, rows)
         del definition["staged"], definition["partitions"]
         self._output.note.write(**definition)
@@ -206,8 +207,8 @@ class KeyedTable(Table):
         for folder in folders:
             rows.drop(*PARTITION_COLUMNS).limit(0).write.mode("overwrite").parquet(folder)
 
-    def _folder(self, season: str, shard: int | str) -> str:
-        return f"{self.path}/{SEASON}={season}/{SHARD}={shard}"
+    def _folder(self, season: str, shard: int | str, root: str | None = None) -> str:
+        return f"{root or self.path}/{SEASON}={season}/{SHARD}={shard}"
 
     def _is_fragmented(self, partition: Partition) -> bool:
         sizes = files.sizes(self.spark, f"{self._folder(*partition)}/part-*")
