@@ -55,3 +55,12 @@ def test_no_held_out_label_is_among_the_examples(spark, samples):
     ids_as_texts = corpus.read("documents").selectExpr("doc_id", "string(doc_id) AS text")
     learned = corpus.examples(ids_as_texts, "quality", QUALITY_FOLD).collect()
     assert {zlib.crc32(row.text.encode()) % 3 for row in learned} == {0, 2}
+
+
+def test_labels_are_thinned_only_beyond_their_bound(spark, samples):
+    corpus = Corpus(spark, str(samples / "sf0.01"))
+    every, within, thinned = (
+        corpus.examples(corpus.read("documents"), "quality", QUALITY_FOLD, about).count()
+        for about in (None, 1000, 100)
+    )
+    assert within == every > 200 and 70 < thinned < 130
