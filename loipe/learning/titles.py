@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loipe.codes import CANCELLED, INDIVIDUAL_DISCIPLINES
 from loipe.functions.points import WORLD_CUP, cup_points
 from loipe.operators.groups import Groups
-from loipe.operators.joins import lookup, without_keys
+from loipe.operators.joins import lookup, shuffled_lookup, without_keys
 from loipe.scratch import materialise, self_contained
-from loipe.session import shuffle_partitions
+from loipe.session import shuffle_partitions, slice_rows
+
+# Trials run side by side in batches, a column each: few enough for Spark's generated code.
+_SLOTS = [f"slot_{number}" for number in range(50)]
+_BATCH = ["cat_id", "batch"]
 
 
 @self_contained
@@ -68,31 +74,17 @@ def _races_held_and_left(held: DataFrame, competitions: DataFrame, season_id: st
 def _titles(athletes: DataFrame, by_race: DataFrame, cups: DataFrame, trials: int) -> DataFrame:
     """Per category and entry, the `titles` that each of its athletes wins over all trials."""
     trial = ["cat_id", "trial"]
-    seasons = cups.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
-    seasons = seasons.repartition(shuffle_partitions(cups.sparkSession), *trial)
-    drawn = 1 + F.pmod(F.xxhash64(*trial, "draw"), "races_held")
-    repeats = (
-        seasons.where("races_left > 0")
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), "races_left")))
-        .groupBy(*trial, drawn.alias("race_no"))
-        .count()
-    )
-    gains = lookup(repeats, by_race, ["cat_id", "race_no"]).select(
-        *trial, "entry", F.expr("count * points").alias("points"), F.lit(0).alias("athletes")
-    )
-    so_far = (
-        athletes.groupBy("cat_id", "entry", "points")
-        .agg(F.count("*").alias("athletes"))
-        .repartition(shuffle_partitions(cups.sparkSession), "entry")
-        .withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
-    )
-    totals = materialise(
-        gains.unionByName(so_far)
-        .groupBy(*trial, "entry")
-        .agg(F.sum("points").alias("points"), F.sum("athletes").alias("athletes"))
+    totals = _totals(_entry_scores(athletes, by_race), cups, ceil(trials / len(_SLOTS)))
+    # The totals are by far the largest table, so they are summed twice rather than stored.
+    best = materialise(totals.groupBy(_BATCH).agg(F.array(*map(F.max, _SLOTS)).alias("best")))
+    led = [F.when(F.col(name) == F.col("best")[slot], slot) for slot, name in enumerate(_SLOTS)]
+    leaders = materialise(
+        lookup(totals, best, _BATCH)
+        .where(F.coalesce(*led).isNotNull())
+        .select(*_BATCH, "entry", "athletes", F.explode(F.array(led)).alias("slot"))
+        .where(_trial() <= trials)
+        .select("cat_id", _trial().alias("trial"), "entry", "athletes")
     )
-    best = materialise(totals.groupBy(*trial).agg(F.max("points").alias("points")))
-    leaders = materialise(lookup(totals, best, [*trial, "points"]))
     ties = leaders.groupBy(*trial).agg(F.sum("athletes").alias("tied"))
     # Decimal shares add up to the same value in any order.
     share = (1 / F.col("tied")).cast("decimal(28, 20)")
@@ -101,3 +93,69 @@ def _titles(athletes: DataFrame, by_race: DataFrame, cups: DataFrame, trials: in
         .groupBy("cat_id", "entry")
         .agg(F.sum(share).cast("double").alias("titles"))
     )
+
+
+def _entry_scores(athletes: DataFrame, by_race: DataFrame) -> DataFrame:
+    """Each entry's `points` by race and its number of `athletes`; the one without an id has a 0."""
+    unscored = (
+        athletes.where(F.isnull("entry"))
+        .groupBy("cat_id", "entry", "points")
+        .agg(F.count("*").alias("athletes"))
+        .withColumn("race_no", F.lit(1))
+    )
+    scored = by_race.withColumn("athletes", F.lit(1)).select(unscored.columns)
+    return materialise(scored.unionByName(unscored))
+
+
+def _totals(scores: DataFrame, cups: DataFrame, batches: int) -> DataFrame:
+    """Per batch and entry, the final points in each of the batch's trials.
+
+    Entries are cut into blocks of bounded size, in which those of one race tend to meet. A race's
+    counts travel once to each block that scored in it, and only there are they spread over the
+    entries, so neither the gains nor the totals are shuffled.
+    """
+    spark, entry = scores.sparkSession, ["cat_id", "entry"]
+    width = slice_rows(spark)
+    entries = materialise(scores.groupBy(entry).agg(F.min("race_no").alias("first_race")))
+    numbered = Groups.of(entries, "cat_id").row_number("number", "first_race", "entry").rows()
+    blocks = numbered.select(*entry, F.floor(F.col("number") / width).alias("block"))
+    scorers = materialise(
+        shuffled_lookup(scores, blocks, entry)
+        .groupBy("cat_id", "race_no", "block")
+        .agg(F.collect_list(F.struct("entry", "athletes", "points")).alias("scorers"))
+    )
+    tiles = batches * ceil(entries.count() / width)
+    final = [
+        F.sum(F.col("points") * F.col("counts")[slot]).alias(name)
+        for slot, name in enumerate(_SLOTS)
+    ]
+    return (
+        shuffled_lookup(_race_counts(cups, batches), scorers, ["cat_id", "race_no"])
+        .repartition(max(tiles, shuffle_partitions(spark)), *_BATCH, "block")
+        .select(*_BATCH, "block", "counts", F.inline("scorers"))
+        .groupBy(*_BATCH, "block", "entry", "athletes")
+        .agg(*final)
+    )
+
+
+def _race_counts(cups: DataFrame, batches: int) -> DataFrame:
+    """Per batch and held race, how often it `counts` in each trial: once, and again per draw."""
+    # A further slot without a number lists the held races, so that those never drawn get a row.
+    is_listing = F.isnull("slot")
+    draws = F.when(is_listing, F.col("races_held")).otherwise(F.col("races_left"))
+    drawn = 1 + F.pmod(F.xxhash64("cat_id", _trial(), "draw"), "races_held")
+    counts = [(1 + F.count_if(F.col("slot") == slot)).cast("int") for slot in range(len(_SLOTS))]
+    return materialise(
+        cups.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+        .repartition(shuffle_partitions(cups.sparkSession), *_BATCH)
+        .withColumn("slot", F.explode(F.lit([None, *range(len(_SLOTS))])))
+        .where(draws > 0)
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), draws)))
+        .groupBy(*_BATCH, F.when(is_listing, F.col("draw")).otherwise(drawn).alias("race_no"))
+        .agg(F.array(counts).alias("counts"))
+    )
+
+
+def _trial() -> Column:
+    """The number, from 1, of the trial in a `slot` of a `batch`."""
+    return F.col("batch") * len(_SLOTS) + F.col("slot") + 1
