@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loipe.operators.groups import Groups
-from loipe.operators.joins import lookup, stack
+from loipe.operators.joins import lookup, shuffled_lookup, stack
 from loipe.scratch import LoopState, materialise, self_contained
 from loipe.session import slice_rows
 
@@ -33,7 +33,8 @@ def strengths(starts: DataFrame, iterations: int = 20) -> DataFrame:
     """
     ranked = materialise(starts.dropna(subset="rank").select("race_id", "ibu_id", "rank"))
     fields, careers = _numbered(ranked, "race_id", "race"), _numbered(ranked, "ibu_id", "athlete")
-    entries = lookup(lookup(ranked, fields.drop("count"), ["race_id"]), careers, ["ibu_id"])
+    entries = lookup(ranked, fields.drop("count"), ["race_id"])
+    entries = shuffled_lookup(entries, careers, ["ibu_id"])
     races = Groups.of(
         materialise(entries.select("race", "athlete", "rank")), "race", sizes=fields.drop("race_id")
     ).apply(lambda ordinary: ordinary, _sliced)
@@ -46,13 +47,15 @@ def strengths(starts: DataFrame, iterations: int = 20) -> DataFrame:
         else:
             # With huge fields, several branches of the next iteration read the strengths.
             current = state.advance(partial(_next_strengths, races, current))
-    return careers.join(current, "athlete").drop("athlete").withColumnRenamed("count", "races")
+    fitted = shuffled_lookup(careers, current, ["athlete"])
+    return fitted.drop("athlete").withColumnRenamed("count", "races")
 
 
 def _next_strengths(races: Groups, current: DataFrame) -> DataFrame:
+    # Huge fields are read three times, so they are stored with their strengths and joined once.
     return (
-        races.apply(lambda entries: lookup(entries, current, ["athlete"]))
-        .apply(_loads, _loads_in_slices)
+        races.apply(lambda entries: shuffled_lookup(entries, current, ["athlete"]))
+        .apply(_loads, lambda entries: _loads_in_slices(materialise(entries)))
         .rows()
         .groupBy("athlete")
         .agg(F.expr("(1 + count(*)) / (1 + sum(load))").alias("strength"))

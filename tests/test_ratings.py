@@ -13,6 +13,7 @@ from loipe.ratings import effects, elo, graph
 from loipe.reporting.rivals import head_to_head
 from tests.builders import STARTS, frame, random_starts
 from tests.comparing import assert_same_rows, rows_of
+from tests.watching import steps_of
 
 ROWS = random_starts(seed=4)
 # A pair that met nobody else, and a race in which most share first place.
@@ -53,6 +54,15 @@ def test_strengths(request, session, iterations):
     assert_same_rows(rows_of(fitted), [(a, len(careers[a]), strength[a]) for a in careers])
 
 
+def broadcasts(spark, rating, iterations):
+    steps = steps_of(lambda: rating(frame(spark, STARTS, ROWS), iterations=iterations))
+    return sum(step.broadcasts for step in steps)
+
+
+def test_more_iterations_of_strengths_send_no_more_to_the_driver(spark):
+    assert broadcasts(spark, effects.strengths, 5) == broadcasts(spark, effects.strengths, 1)
+
+
 def test_adjusted_pace(spark):
     timed = [row for row in RANKED if row["seconds"] and row["discipline_id"] != "PU"]
     races, careers = by("race_id", timed), by("ibu_id", timed)
