@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loipe.operators.components import with_component
-from loipe.operators.joins import lookup, stack
+from loipe.operators.joins import lookup, shuffled_lookup, stack
 from loipe.scratch import materialise, self_contained
 
 _PODIUM = (1, 2, 3)
@@ -47,14 +47,14 @@ def win_graph_rank(starts: DataFrame, damping: float = 0.85, iterations: int = 2
     ranked = materialise(starts.dropna(subset="rank").select("race_id", "ibu_id", step))
     podiums = materialise(ranked.where(F.col("step").isin(*_PODIUM)))
     athletes = materialise(_out_weights(ranked, podiums))
-    givers = lookup(ranked, athletes.where(F.col("weight") > 0), ["ibu_id"])
+    givers = shuffled_lookup(ranked, athletes.where(F.col("weight") > 0), ["ibu_id"])
     onward = materialise(givers.where("receives"))
 
     held, arrivals = givers.withColumn("amount", F.lit(1.0)), []
     for hops in range(1, iterations + 1):
         arrived = materialise(_hop(held, podiums, damping))
         arrivals.append(arrived.withColumn("hops", F.lit(hops)))
-        held = lookup(onward, arrived, ["ibu_id"])
+        held = shuffled_lookup(onward, arrived, ["ibu_id"])
     unmoved = athletes.select("ibu_id", F.lit(1.0).alias("amount"), F.lit(0).alias("hops"))
     walks = stack([unmoved, *arrivals])
 
@@ -67,7 +67,7 @@ def _hop(held: DataFrame, podiums: DataFrame, damping: float) -> DataFrame:
     to_steps = [F.expr(f"sum(amount / weight) FILTER (WHERE step > {n})") for n in _PODIUM]
     races = held.groupBy("race_id").agg(F.array(to_steps).alias("to_steps"))
     return (
-        lookup(podiums, races, ["race_id"])
+        shuffled_lookup(podiums, races, ["race_id"])
         .groupBy("ibu_id")
         .agg((damping * F.expr("sum(element_at(to_steps, step))")).alias("amount"))
     )

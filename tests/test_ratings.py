@@ -116,6 +116,10 @@ def test_win_graph_rank(spark):
     assert_same_rows(rows_of(graph.win_graph_rank(frame(spark, STARTS, ROWS))), list(score.items()))
 
 
+def test_more_iterations_of_win_graph_rank_send_no_more_to_the_driver(spark):
+    assert broadcasts(spark, graph.win_graph_rank, 3) == broadcasts(spark, graph.win_graph_rank, 1)
+
+
 def test_pools(spark):
     pools = []
     for field in FIELDS.values():
