@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loipe import scratch
 from loipe.files import Note
-from loipe.session import MAX_SHARD_BYTES, SHARDS_PER_SEASON
+from loipe.session import MAX_SHARD_BYTES, SHARDS_PER_SEASON, temporary_defaults
 from loipe.sources.exports import export_by_season
 from loipe.sources.keyed import KeyedTable
 from loipe.sources.tables import Table, TableError, store
@@ -18,6 +19,7 @@ from loipe.sources.warehouse import Dataset, Warehouse
 from tests.builders import frame, land, result
 from tests.comparing import assert_same_rows, rows_of
 from tests.stopping import stopped_at
+from tests.watching import writes_of
 
 A, B, OLD = "BT2526A", "BT2526B", "BT0001C"
 ROWS = [(A, "1"), (A, "1"), (A, "2"), (B, "1"), (B, None), (OLD, "0"), ("a/b=c", "9"), (None, "9")]
@@ -173,6 +175,39 @@ def test_a_grown_season_is_split_so_that_a_change_leaves_most_files_alone(spark,
     assert table.read_keys(many.where("race_id = 'BT2526R7'")).count() == 10
 
 
+def test_a_change_is_staged_in_short_methods_without_an_extra_copy_of_each_row(table, rows):
+    staging, copying = writes_of(lambda: table.upsert(rows((A, "7"), (OLD, "8"))))
+    assert staging.plan.count("Sort [") == 1 and "empty2null" not in staging.plan
+    assert staging.method_bytes == copying.method_bytes == 1500
+    assert_same_rows(rows_of(table.read()), [(A, "7"), (OLD, "8"), *ROWS[3:5], *ROWS[6:]])
+
+
+def test_a_larger_change_is_copied_by_more_tasks_and_stays_in_key_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    table = Warehouse(session, tmp_path).table("scores")
+    many = session.range(1200).selectExpr("'BT' || (2500 + id % 12) || 'R' || id % 97 AS race_id")
+    table.overwrite(many)
+    _, copying = writes_of(lambda: table.upsert(many))
+    assert copying.tasks >= 3 and len(data_files(table)) == 12
+    assert rows_of(table.read()) == rows_of(many)
+    for path in data_files(table):
+        keys = session.read.parquet(str(path)).collect()
+        assert keys == sorted(keys)
+
+
+def test_temporary_defaults_yield_to_the_owner_and_end_with_the_last_block(spark):
+    session, own, lent = spark.newSession(), MAX_SHARD_BYTES, "spark.sql.files.maxPartitionBytes"
+    session.conf.set(own, "7")
+    first = ExitStack()
+    first.enter_context(temporary_defaults(session, {own: "1", lent: "1"}))
+    with pytest.raises(TableError), temporary_defaults(session, {own: "1", lent: "1"}):
+        first.close()
+        assert (session.conf.get(own), session.conf.get(lent)) == ("7", "1")
+        raise TableError("made-up failure")
+    assert (session.conf.get(own), session.conf.get(lent, None)) == ("7", None)
+
+
 def test_many_small_appends_leave_few_files(absent, rows):
     for number in range(11):
         absent.append_new(rows((A, str(number))), ["rank"])

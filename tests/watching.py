@@ -6,10 +6,13 @@ from collections.abc import Callable
 from contextlib import redirect_stdout
 from io import StringIO
 from typing import NamedTuple
+from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loipe import scratch
+from loipe.sources.keyed import PARTITION_COLUMNS
 
 
 class Step(NamedTuple):
@@ -34,3 +37,33 @@ def steps_of(job: Callable[[], object]) -> list[Step]:
         patch.setattr(scratch, "_written", watched)
         job()
     return steps
+
+
+class Write(NamedTuple):
+    """How Spark writes into a keyed table's folders, and the longest method that it may fuse."""
+
+    plan: str
+    tasks: int
+    method_bytes: int
+
+
+def writes_of(job: Callable[[], object]) -> list[Write]:
+    """Run a job and describe each write that it makes to a keyed table or its staging folder."""
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        rows, name = writer._df, f"planned_{uuid4().hex}"
+        if set(PARTITION_COLUMNS) < set(rows.columns):
+            # Only SQL can explain a write, so this one is planned for an empty table of its shape.
+            spark = rows.sparkSession
+            rows.limit(0).write.partitionBy(*PARTITION_COLUMNS).saveAsTable(name)
+            rows.createOrReplaceTempView(f"{name}_rows")
+            plan = spark.sql(f"EXPLAIN INSERT INTO {name} TABLE {name}_rows").first().plan
+            method_bytes = int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+            writes.append(Write(plan, rows.select("*").rdd.getNumPartitions(), method_bytes))
+        parquet(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        job()
+    return writes
